@@ -1,13 +1,13 @@
 """What the blocklists hold, what they remove, and what slips past them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outlay.functions.money import payments_and_spend, total
+from outlay.functions.money import added_up, payments_and_spend, total
 from outlay.functions.names import member_key, normalize_name
 from outlay.operators.cleaning import add_clean_columns, is_blank
 from outlay.operators.dimensions import distinct_names
-from outlay.operators.screening import KEPT, XML_LIST, BarredNames, only_listed
+from outlay.operators.screening import KEPT, NAME_LIST, XML_LIST, BarredNames, only_listed
 from outlay.operators.similarity import near_matches
 from outlay.sources.scratch import materialize
 
@@ -26,19 +26,36 @@ def blocklist_matches(staged: DataFrame, typed_names: DataFrame) -> DataFrame:
     return staged.select("supplier").join(entries, same_name)
 
 
-def compare_lists(barred: BarredNames) -> DataFrame:
-    """Per normalized name, how often each kind of list holds it, to show what one of them misses."""
-    entries = barred.xml.select("supplier_name", F.lit(True).alias("in_xml")).unionByName(
-        barred.typed.select("supplier_name", F.lit(False).alias("in_xml"))
-    )
-    counts = (
-        entries.dropna()
-        .groupBy(normalize_name("supplier_name").alias("name_key"))
-        .agg(
-            F.count_if("in_xml").alias("xml_entries"),
-            F.count_if(~F.col("in_xml")).alias("typed_entries"),
+def _all_entries(barred: BarredNames) -> DataFrame:
+    xml = barred.xml.select("supplier_name", F.lit(True).alias("in_xml"))
+    return xml.unionByName(barred.typed.select("supplier_name", F.lit(False).alias("in_xml")))
+
+
+def _entry_counts() -> list[Column]:
+    in_xml = F.col("in_xml")
+    return [F.count_if(in_xml).alias("xml_entries"), F.count_if(~in_xml).alias("typed_entries")]
+
+
+def count_entries(barred: BarredNames) -> DataFrame:
+    """One row with the size of each kind of list, repeated and nameless entries included."""
+    return _all_entries(barred).agg(*_entry_counts())
+
+
+def count_excluded(cleaned: DataFrame, barred: BarredNames) -> DataFrame:
+    """One row with the lines that each screening pass would remove, and the lines left."""
+    suppliers = barred.with_outcome(cleaned.groupBy("supplier").count())
+    return suppliers.agg(
+        *(
+            added_up(F.when(F.col("outcome") == outcome, F.col("count"))).alias(f"{outcome}_rows")
+            for outcome in (XML_LIST, NAME_LIST, KEPT)
         )
     )
+
+
+def compare_lists(barred: BarredNames) -> DataFrame:
+    """How often each kind of list holds each normalized name, to show what one of them misses."""
+    name_key = normalize_name("supplier_name").alias("name_key")
+    counts = _all_entries(barred).dropna().groupBy(name_key).agg(*_entry_counts())
     listed_in = (
         F.when(F.col("typed_entries") == 0, "xml_only")
         .when(F.col("xml_entries") == 0, "typed_only")
@@ -56,9 +73,9 @@ def reconcile_load(staged: DataFrame, barred: BarredNames) -> DataFrame:
     )
 
 
-def blocked_spend(cleaned: DataFrame, barred: BarredNames) -> DataFrame:
+def blocked_spend(staged: DataFrame, barred: BarredNames) -> DataFrame:
     """What was paid to each barred supplier, and so is missing from the warehouse."""
-    removed = barred.with_outcome(cleaned).where(F.col("outcome") != KEPT)
+    removed = add_clean_columns(barred.with_outcome(staged).where(F.col("outcome") != KEPT))
     payment_count, total_spend = payments_and_spend("clean_amount")
     return removed.groupBy(normalize_name("supplier").alias("name_key")).agg(
         payment_count,

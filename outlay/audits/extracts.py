@@ -63,7 +63,7 @@ def withheld_names(staged: DataFrame, mask: NameMask = NameMask()) -> DataFrame:
 
 
 def column_profile(staged: DataFrame) -> DataFrame:
-    """Per staging column: its nulls, blanks, distinct values, and values over the declared length."""
+    """Per staging column: nulls, blanks, distinct values, and values over the declared length."""
     cells = staged.unpivot([], list(STAGING_COLUMNS), "column_name", "value")
     values = cells.groupBy("column_name", "value").count()
     # Seen zero times, these give every column its row even when staging is empty.

@@ -2,9 +2,10 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from outlay.functions.evaluation import evaluated_once
 from outlay.functions.names import normalize_name
 from outlay.operators.cleaning import NameMask
 from outlay.operators.quantiles import exact_quantiles
@@ -24,27 +25,31 @@ def suspected_double_payments(
     from daily counts, less those under the payment's own transaction number.
     """
     same_day = ["name_key", "clean_amount", "clean_date"]
+    payment = F.struct(
+        normalize_name("supplier").alias("name_key"), *same_day[1:], "transaction_number"
+    )
     payments = (
-        cleaned.withColumn("name_key", normalize_name("supplier"))
-        .select(*same_day, "transaction_number")
-        .dropna()
+        cleaned.select(evaluated_once(payment).alias("payment"))
+        .select("payment.*")
         .where(mask.names_a_firm(F.col("name_key")) & (F.col("clean_amount") > 0))
+        .where("clean_date IS NOT NULL AND transaction_number IS NOT NULL")
         .distinct()
     )
 
-    def by_day(*partition: str) -> Window:
-        return Window.partitionBy("name_key", "clean_amount", *partition).orderBy("day")
+    def period(days_after: int, *partition: str) -> WindowSpec:
+        same_amount = Window.partitionBy("name_key", "clean_amount", *partition)
+        return same_amount.orderBy("day").rangeBetween(-days, days_after)
 
-    day = F.unix_date("clean_date").alias("day")
     busy_days = (
         payments.groupBy(same_day)
         .count()
-        .select("*", day)
-        .withColumn("recent", F.sum("count").over(by_day().rangeBetween(-days, 0)))
-        .withColumn("nearby", F.sum("count").over(by_day().rangeBetween(-days, days)))
+        .withColumn("day", F.unix_date("clean_date"))
+        .withColumns(
+            {"recent": F.sum("count").over(period(0)), "nearby": F.sum("count").over(period(days))}
+        )
         .where("nearby > 1")
     )
-    own = F.count("*").over(by_day("transaction_number").rangeBetween(-days, 0))
+    own = F.count("*").over(period(0, "transaction_number"))
     return (
         payments.join(busy_days, same_day)
         .select(*payments.columns, (F.col("recent") - own).alias("similar_payments"))

@@ -1,6 +1,6 @@
 """Which supplier names in the extracts belong together."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outlay.functions.names import identifying_code, member_key, normalize_name
@@ -20,10 +20,12 @@ def distinct_suppliers(lines: DataFrame) -> DataFrame:
 
 def spelling_variants(staged: DataFrame) -> DataFrame:
     """Suppliers that stray spacing splits over several members, with their commonest spelling."""
-    spellings = staged.groupBy("supplier").count().withColumn("name_key", normalize_name("supplier"))
     commonest_first = F.struct(-F.col("count"), "supplier")
     return (
-        spellings.where("name_key != ''")
+        staged.groupBy("supplier")
+        .count()
+        .withColumn("name_key", normalize_name("supplier"))
+        .where("name_key != ''")
         .groupBy("name_key")
         .agg(
             F.count_distinct(member_key("supplier")).alias("member_count"),
@@ -36,10 +38,10 @@ def spelling_variants(staged: DataFrame) -> DataFrame:
 
 
 def _memberships(staged: DataFrame, code_columns: list[str], mask: NameMask) -> DataFrame:
-    """Each firm's normalized ``name`` with every ``code`` it has used, null where one is unusable."""
+    """Each firm's normalized ``name`` with every ``code`` it has used (null if unusable)."""
     as_written = staged.select("supplier", *code_columns).distinct()
     # Normalized codes hold no spaces, so a space keeps the parts of a combined code apart.
-    parts: list[Column] = [F.concat(identifying_code(name), F.lit(" ")) for name in code_columns]
+    parts = [F.concat(identifying_code(name), F.lit(" ")) for name in code_columns]
     normalized = as_written.select(
         normalize_name("supplier").alias("name"), F.concat(*parts).alias("code")
     )

@@ -1,11 +1,11 @@
 """The constraints that a database would enforce on the star schema and Parquet does not."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.functions.money import added_up
 from outlay.operators.staging import union_all
-from outlay.operators.star import DIMENSIONS, StarSchema
+from outlay.operators.star import DIMENSIONS, Dimension, StarSchema
 
 
 def check_keys(star: StarSchema) -> DataFrame:
@@ -14,15 +14,13 @@ def check_keys(star: StarSchema) -> DataFrame:
     The facts are read once. Keys from facts and from members are counted side by side, which
     takes the place of four outer joins.
     """
-    fact_keys = F.array(
-        *(F.struct(F.lit(d.table).alias("dimension"), F.col(d.key).alias("key")) for d in DIMENSIONS)
-    )
+
+    def tagged_key(dimension: Dimension) -> list[Column]:
+        return [F.lit(dimension.table).alias("dimension"), F.col(dimension.key).alias("key")]
+
+    fact_keys = F.array(*(F.struct(tagged_key(dimension)) for dimension in DIMENSIONS))
     members = union_all(
-        star[d].select(
-            F.lit(d.table).alias("dimension"),
-            F.col(d.key).alias("key"),
-            d.identity(d.value).cast("string").alias("value"),
-        )
+        star[d].select(*tagged_key(d), d.identity(d.value).cast("string").alias("value"))
         for d in DIMENSIONS
     )
     # Counted as neither fact nor member, these give a row even to an empty, unused dimension.

@@ -1,9 +1,17 @@
 """Errors that stop a job before it publishes anything."""
 
 
-class DataQualityError(Exception):
+class OutlayError(Exception):
+    """Base of the errors that this library raises on purpose."""
+
+
+class DataQualityError(OutlayError):
     """The data breaks a rule that the job must not publish past."""
 
 
-class ConcurrentLoadError(Exception):
-    """Another job published to the same output folder while this one was running."""
+class OutputFolderError(OutlayError):
+    """An output folder is not in the state that the job needs."""
+
+
+class ConfigurationError(OutlayError):
+    """The Spark session lacks a setting that the job needs."""

@@ -1,4 +1,4 @@
-"""Building JSON documents."""
+"""Nesting rows into documents."""
 
 from collections.abc import Sequence
 
@@ -13,8 +13,3 @@ def ordered_list(entry: Column, order_by: Sequence[Column | str]) -> Column:
     """
     keyed = F.struct(F.struct(*order_by).alias("position"), entry.alias("entry"))
     return F.sort_array(F.collect_list(keyed))["entry"]
-
-
-def json_text(document: Column) -> Column:
-    """A struct as compact JSON, leaving out its null fields."""
-    return F.to_json(document, {"ignoreNullFields": "true"})

@@ -9,7 +9,7 @@ area. A payment is always left out of its own supplier's record, so it cannot vo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outlay.operators.skew import join_figures, with_group_figures
+from outlay.operators.skew import join_figures, join_null_safe, with_group_figures
 from outlay.operators.star import (
     DATE,
     DIMENSIONS,
@@ -17,13 +17,14 @@ from outlay.operators.star import (
     EXPENSE_TYPE,
     FACT_COLUMNS,
     SUPPLIER,
-    Dimension,
     StarSchema,
     star_join,
 )
 from outlay.sources.scratch import materialize
 
 _CELL = [EXPENSE_TYPE.key, EXPENSE_AREA.key, "season"]
+_RECORD = [SUPPLIER.key, EXPENSE_TYPE.key, EXPENSE_AREA.key]
+_REASONS = ("amount", EXPENSE_TYPE.value, EXPENSE_AREA.value)
 # How many average payments each estimate is blended with.
 _CELL_PRIOR = 10
 _SUPPLIER_PRIOR = 1
@@ -37,38 +38,28 @@ def score_payments(star: StarSchema) -> DataFrame:
 
     The score adds up surprise in natural-log units. Rows come oddest first.
     """
-    payments = star_join(star, DIMENSIONS, "left").withColumns(
-        {"season": F.month("full_date"), "size": F.log(F.abs("amount"))}
-    )
-    facts = star.facts.join(star[DATE], "date_key", "left").withColumns(
-        {"season": F.col("cal_month"), "size": F.log(F.abs("amount"))}
-    )
+    season = F.month(DATE.value).alias("season")
+    size = F.log(F.abs("amount")).alias("size")
+    facts = star_join(star, [DATE], "left").select("*", season, size)
     cells = _fit_cells(facts)
-    records = materialize(
-        _with_residual(facts, cells)
-        .groupBy(SUPPLIER.key, EXPENSE_TYPE.key, EXPENSE_AREA.key)
-        .agg(*_moments(F.col("residual"))),
-        "supplier-records",
+    records = _fit_suppliers(_with_residual(facts, cells))
+
+    payments = _with_residual(star_join(star, DIMENSIONS, "left").select("*", season, size), cells)
+    scored = join_null_safe(payments, records, _RECORD).withColumns(_other_payments())
+    deviation = (F.col("residual") - F.col("effect")) / F.col("spread")
+    scored = scored.withColumn("amount_surprise", F.zeroifnull(deviation * deviation / 2))
+    surprises = {reason: F.col(f"{reason}_surprise") for reason in _REASONS}
+    main = F.greatest(
+        *(F.struct(size.alias("size"), F.lit(why).alias("why")) for why, size in surprises.items())
     )
-
-    sums = {name: F.sum(name) for name in ("payments", "sized", "sum", "squares")}
-    scored = join_figures(_with_residual(payments, cells), records, [SUPPLIER.key], **sums)
-    surprises = {}
-    for reason, dimension in (("expense_type", EXPENSE_TYPE), ("expense_area", EXPENSE_AREA)):
-        scored, surprises[reason] = _pairing_surprise(scored, records, dimension)
-    effect, spread = _supplier_effect(records)
-    deviation = (F.col("residual") - effect) / spread
-    surprises["amount"] = F.zeroifnull(deviation * deviation / 2)
-
-    ranked = F.greatest(*(F.struct(s.alias("s"), F.lit(r).alias("r")) for r, s in surprises.items()))
     scores = scored.select(
         *FACT_COLUMNS,
         *(dimension.value for dimension in DIMENSIONS),
-        F.round(F.exp(F.col("expected") + effect), 2).alias("usual_amount"),
-        F.round(sum(surprises.values()), 6).alias("anomaly_score"),
-        F.when(ranked["s"] > 0, ranked["r"]).alias("main_reason"),
+        (F.rint(F.exp(F.col("expected") + F.col("effect")) * 100) / 100).alias("usual_amount"),
+        sum(surprises.values()).alias("anomaly_score"),
+        F.when(main["size"] > 0, main["why"]).alias("main_reason"),
     )
-    return materialize(scores, "scores").orderBy(F.desc("anomaly_score"), *FACT_COLUMNS)
+    return scores.orderBy(F.desc("anomaly_score"), *FACT_COLUMNS)
 
 
 def _moments(value: Column) -> list[Column]:
@@ -94,30 +85,41 @@ def _fit_cells(facts: DataFrame) -> DataFrame:
 
 
 def _with_residual(payments: DataFrame, cells: DataFrame) -> DataFrame:
-    expected = join_figures(payments, cells, _CELL, expected=F.max("expected"))
+    expected = join_null_safe(payments, cells, _CELL)
     return expected.withColumn("residual", F.col("size") - F.col("expected"))
 
 
-def _supplier_effect(records: DataFrame) -> tuple[Column, Column]:
-    """Mean and spread of the residuals of the supplier's other payments."""
+def _fit_suppliers(payments: DataFrame) -> DataFrame:
+    """Per supplier, type and area: the supplier's residual moments, and how odd each pairing is.
+
+    A pairing's surprise is how much rarer the type or area is among the supplier's other
+    payments than among all payments.
+    """
+    records = materialize(payments.groupBy(_RECORD).agg(*_moments(F.col("residual"))), "records")
+    count = F.sum("payments")
+    variance = F.try_divide(F.sum("squares"), F.sum("sized"))
+    moments = {name: F.sum(name) for name in ("payments", "sized", "sum", "squares")}
+    fitted = join_figures(records.select(_RECORD), records, [], everyone=count, variance=variance)
+    fitted = join_figures(fitted, records, [SUPPLIER.key], **moments)
+    for dimension in (EXPENSE_TYPE, EXPENSE_AREA):
+        fitted = join_figures(fitted, records, [dimension.key], anyone=count)
+        fitted = join_figures(fitted, records, [SUPPLIER.key, dimension.key], together=count)
+        usual_share = F.col("anyone") / F.col("everyone")
+        supplier_share = (F.col("together") - 1 + usual_share) / F.col("payments")
+        surprise = F.greatest(F.log(usual_share / supplier_share), F.lit(0.0))
+        fitted = fitted.withColumn(f"{dimension.value}_surprise", surprise)
+        fitted = fitted.drop("anyone", "together")
+    return materialize(fitted.drop("everyone", "payments"), "suppliers")
+
+
+def _other_payments() -> dict[str, Column]:
+    """Mean (``effect``) and ``spread`` of the residuals of the supplier's other payments."""
     own = F.zeroifnull("residual")
     others = F.col("sized") - F.isnotnull("residual").cast("int")
     others_sum, others_squares = F.col("sum") - own, F.col("squares") - own * own
     scatter = others_squares - F.zeroifnull(F.try_divide(others_sum * others_sum, others))
-    overall_variance = records.agg(F.try_divide(F.sum("squares"), F.sum("sized"))).scalar()
-    variance = (scatter + _SPREAD_PRIOR * overall_variance) / (others + _SPREAD_PRIOR)
-    spread = F.sqrt(F.greatest(variance, F.lit(_LEAST_SPREAD**2)))
-    return others_sum / (others + _SUPPLIER_PRIOR), spread
-
-
-def _pairing_surprise(
-    scored: DataFrame, records: DataFrame, dimension: Dimension
-) -> tuple[DataFrame, Column]:
-    """How much rarer the member is among the supplier's other payments than among all payments."""
-    together, overall = f"with_{dimension.value}", f"all_{dimension.value}"
-    payments = F.sum("payments")
-    scored = join_figures(scored, records, [dimension.key], **{overall: payments})
-    scored = join_figures(scored, records, [SUPPLIER.key, dimension.key], **{together: payments})
-    usual_share = F.col(overall) / records.agg(payments).scalar()
-    supplier_share = (F.col(together) - 1 + usual_share) / F.col("payments")
-    return scored, F.greatest(F.log(usual_share / supplier_share), F.lit(0.0))
+    variance = (scatter + _SPREAD_PRIOR * F.col("variance")) / (others + _SPREAD_PRIOR)
+    return {
+        "effect": others_sum / (others + _SUPPLIER_PRIOR),
+        "spread": F.sqrt(F.greatest(variance, F.lit(_LEAST_SPREAD**2))),
+    }

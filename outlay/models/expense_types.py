@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.errors import DataQualityError
+from outlay.functions.evaluation import evaluated_once
 from outlay.functions.names import normalize_name, trimmed_key
 from outlay.operators.skew import with_group_figures
 from outlay.sources.scratch import materialize
@@ -38,6 +39,10 @@ def _with_evidence(lines: DataFrame) -> DataFrame:
     )
 
 
+def _habit(label: str, lift: Column) -> Column:
+    return F.struct(F.col(label).cast("int").alias("label"), lift.alias("lift"))
+
+
 @dataclass(frozen=True)
 class ExpenseTypeModel:
     """The known types, the wording model, and per supplier the log odds it adds to each type."""
@@ -54,28 +59,26 @@ class ExpenseTypeModel:
         if not indexer.labels:
             raise DataQualityError("No line has an expense type to learn from")
         labelled = indexer.transform(coded)
-        wording = Pipeline(
-            stages=[
-                HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS),
-                NaiveBayes(smoothing=_WORD_SMOOTHING, rawPredictionCol="log_odds"),
-            ]
-        ).fit(labelled)
+        hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS)
+        bayes = NaiveBayes(smoothing=_WORD_SMOOTHING, probabilityCol="")
+        wording = Pipeline(stages=[hashing, bayes]).fit(labelled)
 
         uses = materialize(labelled.groupBy("name_key", "label").count(), "type-uses")
         uses = with_group_figures(uses, ["label"], type_lines=F.sum("count"))
         prior = F.col("type_lines") / uses.agg(F.sum("count")).scalar()
         lift = F.log1p(F.col("count") / (_PRIOR_LINES * prior))
         # At most one entry per known type.
-        habit = F.collect_list(F.struct(F.col("label").cast("int"), lift.alias("lift")))
-        habits = uses.groupBy("name_key").agg(habit.alias("habits"))
+        habit_list = F.collect_list(_habit("label", lift)).alias("habits")
+        habits = uses.groupBy("name_key").agg(habit_list)
         return cls(indexer.labels, wording, materialize(habits, "habits"))
 
     def predict(self, lines: DataFrame) -> DataFrame:
         """The lines with a ``predicted_type``, which never looks at their own expense type."""
-        evidence = self.wording.transform(_with_evidence(lines).join(self.habits, "name_key", "left"))
-        evidence = evidence.withColumn("log_odds", vector_to_array(F.col("log_odds")))
+        evidence = _with_evidence(lines).join(self.habits, "name_key", "left")
+        log_odds = evaluated_once(vector_to_array(F.col("rawPrediction")))
+        evidence = self.wording.transform(evidence).withColumn("log_odds", log_odds)
         # Habits only add to the odds, so the winner is one of them or the wording's own choice.
-        own_choice = F.struct(F.col("prediction").cast("int").alias("label"), F.lit(0.0).alias("lift"))
+        own_choice = _habit("prediction", F.lit(0.0))
         candidates = F.coalesce(F.array_append("habits", own_choice), F.array(own_choice))
         scored = F.transform(
             candidates,

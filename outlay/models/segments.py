@@ -5,12 +5,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outlay.errors import DataQualityError
 from outlay.functions.money import payments_and_spend, share, total
 from outlay.operators.ranking import number_rows
 from outlay.operators.skew import with_group_figures
 from outlay.operators.star import MONTHLY, StarSchema, dated_facts
 from outlay.sources.scratch import materialize, materialize_counted
 
+_TRAITS = 3
+_SETTLED = 0.98
 _ATTEMPTS = 10
 
 
@@ -63,17 +66,25 @@ def _with_point(activity: DataFrame) -> DataFrame:
 
 
 def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
-    """K-means on weighted distinct points, started afresh in the rare case of an empty cluster."""
+    """K-means on weighted distinct points. It stops early, so the outcome is checked."""
+    means = KMeans(k=segments, weightCol="count", predictionCol="cluster", maxIter=200, tol=0.01)
     for attempt in range(_ATTEMPTS):
-        model = KMeans(
-            k=segments,
-            weightCol="count",
-            predictionCol="cluster",
-            initMode="random" if attempt else "k-means||",
-            maxIter=100,
-            tol=0.01,
-            seed=seed + attempt,
-        ).fit(points)
-        if all(model.summary.clusterSizes):
+        model = means.setSeed(seed + attempt).fit(points)
+        if _is_settled(model.transform(points), segments):
             return model
-    raise RuntimeError(f"K-means left a segment empty in each of {_ATTEMPTS} attempts")
+        means.setInitMode("random").setTol(0.0)
+    raise DataQualityError(f"The suppliers do not settle into {segments} segments")
+
+
+def _is_settled(clustered: DataFrame, segments: int) -> bool:
+    """Whether no segment is empty and nearly all suppliers lie nearest their own segment's mean."""
+    weight, axes = F.col("count"), [F.col("point")[axis] for axis in range(_TRAITS)]
+    centre = (F.sum(axis * weight) / F.sum(weight) for axis in axes)
+    centres = sorted(clustered.groupBy("cluster").agg(*centre).collect())
+    if len(centres) < segments:
+        return False
+    distances = F.array(
+        *(sum((axis - at) ** 2 for axis, at in zip(axes, place)) for _, *place in centres)
+    )
+    at_home = F.get(distances, "cluster") <= F.array_min(distances)
+    return clustered.agg(F.sum(F.when(at_home, weight)) / F.sum(weight)).first()[0] >= _SETTLED

@@ -9,15 +9,15 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.functions.names import identifying_code, normalize_name, trimmed_key
 from outlay.operators.cleaning import NameMask
 from outlay.operators.graph import connected_components
-from outlay.operators.skew import with_group_figures
 from outlay.operators.similarity import MAX_EDITS, near_matches
+from outlay.operators.skew import with_group_figures
 from outlay.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -46,7 +46,8 @@ def match_suppliers(
     profiles = materialize(name_profiles(staged, mask), "profiles")
     pairs, quality = _judge(materialize(_described_pairs(profiles), "pairs"), threshold)
     firms = connected_components(pairs.where("matched").select("name", "other"))
-    members = profiles.join(firms, "name", "left").withColumn("firm", F.coalesce("component", "name"))
+    members = profiles.join(firms, "name", "left")
+    members = members.withColumn("firm", F.coalesce("component", "name"))
     master_list = with_group_figures(
         materialize(members, "firms"), ["firm"], master=_busiest(), firm_names=F.count("*")
     ).selectExpr(
@@ -104,8 +105,9 @@ def _candidate_pairs(profiles: DataFrame) -> DataFrame:
     """
     word = _first_word("spelling")
     blocks = F.array("post_code", word, F.concat("post_code", F.lit(" "), word))
-    blocked = profiles.select("name", "spelling", "lines", F.posexplode(blocks).alias("kind", "block"))
-    led = with_group_figures(blocked.dropna(), ["kind", "block"], other=_busiest()["name"])
+    blocked = profiles.select("*", F.posexplode(blocks).alias("kind", "block"))
+    blocked = blocked.where(F.isnotnull("block"))
+    led = with_group_figures(blocked, ["kind", "block"], other=_busiest()["name"])
     names = profiles.select("name")
     typos = near_matches(names, names).selectExpr("text AS name", "target AS other")
     pairs = led.select("name", "other").unionByName(typos).where("name != other")
@@ -146,12 +148,14 @@ def _described_pairs(profiles: DataFrame) -> DataFrame:
 
 def _judge(pairs: DataFrame, threshold: float) -> tuple[DataFrame, dict[str, float | None]]:
     """Add ``match_probability`` and ``matched``; where contracts are known, they decide."""
-    pairs = pairs.withColumn("features", array_to_vector(F.col("evidence")))
     held_out = F.pmod(F.xxhash64("name", "other"), F.lit(_HOLD_OUT_ONE_IN)) == 0
     training = pairs.where(F.isnotnull("label") & ~held_out)
     if training.select("label").distinct().count() == 2:
-        model = LogisticRegression(regParam=0.001, maxIter=50, tol=1e-4).fit(training)
-        pairs, probability = model.transform(pairs), vector_to_array(F.col("probability"))[1]
+        examples = training.select("label", array_to_vector(F.col("evidence")).alias("features"))
+        model = LogisticRegression(regParam=0.001, maxIter=50, tol=1e-4).fit(examples)
+        weights = model.coefficients.toArray().tolist()
+        terms = (F.col("evidence")[index] * weight for index, weight in enumerate(weights))
+        probability = 1 / (1 + F.exp(-sum(terms, model.intercept)))
     else:
         log.warning("Too few contracts to learn from; names are matched by contract alone")
         probability = F.lit(None).cast("double")

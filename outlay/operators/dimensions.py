@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from outlay.errors import DataQualityError
 from outlay.functions.dates import date_key, date_parts
+from outlay.functions.evaluation import evaluated_once
 from outlay.functions.names import least_spelling, member_key
 from outlay.operators.ranking import number_rows
 from outlay.operators.skew import lookup_table
@@ -49,7 +50,7 @@ def new_members(
 
 
 def _new_dates(lines: DataFrame, stored: DataFrame | None) -> DataFrame:
-    dates = lines.select(F.col(DATE.source).alias(DATE.value)).dropna().distinct()
+    dates = lines.select(evaluated_once(DATE.source).alias(DATE.value)).dropna().distinct()
     if stored is not None:
         dates = dates.join(stored, DATE.value, "left_anti")
     keyed = dates.select(date_key(DATE.value).alias(DATE.key), DATE.value)

@@ -31,7 +31,8 @@ def top_k_per_group(df: DataFrame, value: str, groups: Sequence[str], k: int) ->
 
 def sum_before(column: str, partition: Sequence[str], order: Column | str) -> Column:
     """Window expression: the sum of a column over the partition's earlier rows, 0 for the first."""
-    earlier = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*partition).orderBy(order)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(column).over(earlier), F.lit(0))
 
 

@@ -5,7 +5,7 @@ The windows here run along one member's months, so their size is bounded by the
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from outlay.functions.dates import month_index
@@ -15,21 +15,24 @@ from outlay.operators.skew import with_group_figures
 from outlay.schemas import SPEND
 
 
+def _months_of(partition: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(month_index())
+
+
 def running_spend(value: str, *partition: str) -> Column:
     """Window expression: the sum over this and all earlier months of the partition."""
-    months = Window.partitionBy(*partition).orderBy(month_index())
-    return F.sum(value).over(months.rowsBetween(Window.unboundedPreceding, 0)).cast(SPEND)
+    so_far = _months_of(partition).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(value).over(so_far).cast(SPEND)
 
 
 def previous_row(value: str, *partition: str) -> Column:
     """Window expression: the value in the partition's latest earlier month, however long ago."""
-    return F.lag(value).over(Window.partitionBy(*partition).orderBy(month_index()))
+    return F.lag(value).over(_months_of(partition))
 
 
 def months_earlier(value: str, months: int, *partition: str) -> Column:
     """Window expression: the value exactly so many calendar months earlier, or null."""
-    that_month = Window.partitionBy(*partition).orderBy(month_index()).rangeBetween(-months, -months)
-    return F.first(value).over(that_month)
+    return F.first(value).over(_months_of(partition).rangeBetween(-months, -months))
 
 
 def with_movement(ranked: DataFrame, previous_rank: Column) -> DataFrame:
@@ -43,13 +46,22 @@ def with_movement(ranked: DataFrame, previous_rank: Column) -> DataFrame:
     )
 
 
-def above_average(totals: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
-    """The totals strictly above their group's unweighted mean, added as ``average_spend``.
+def compare_with_average(totals: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
+    """Add the unweighted mean of the group's totals (``average_spend``) and ``is_above_average``.
 
-    Null totals play no part. The comparison multiplies instead of dividing, so it is exact.
+    Null totals play no part in the mean. The comparison is strict, and exact: it multiplies by
+    the number of totals instead of dividing.
     """
-    known = totals.where(F.isnotnull(value))
-    compared = with_group_figures(known, groups, sum=total(value), members=F.count("*"))
-    return compared.where(F.col(value) * F.col("members") > F.col("sum")).select(
-        *totals.columns, share(F.col("sum"), F.col("members")).alias("average_spend")
+    compared = with_group_figures(totals, groups, sum=total(value), members=F.count(value))
+    is_above = F.col(value) * F.col("members") > F.col("sum")
+    return compared.select(
+        *totals.columns,
+        share(F.col("sum"), F.col("members")).alias("average_spend"),
+        is_above.eqNullSafe(True).alias("is_above_average"),
     )
+
+
+def above_average(totals: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
+    """The totals strictly above their group's mean, with that mean as ``average_spend``."""
+    compared = compare_with_average(totals, value, groups)
+    return compared.where("is_above_average").drop("is_above_average")

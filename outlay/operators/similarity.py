@@ -14,7 +14,7 @@ from outlay.operators.staging import union_all
 from outlay.sources.scratch import materialize, materialize_counted
 
 MAX_EDITS = 2
-CROWDED_BUCKET = 32
+CROWDED_BUCKET = 100
 _SEGMENTS = 6
 
 
@@ -84,7 +84,9 @@ def _divide(entries: DataFrame, shifts: int) -> DataFrame:
         F.substr("rest", second_end + 1),
     ]
     return (
-        entries.withColumn("shift", F.explode(F.sequence(F.lit(-shifts), F.lit(shifts))))
+        # Partitions that suit the entries would be far too large once they are expanded.
+        entries.repartition(entries.sparkSession.sparkContext.defaultParallelism)
+        .withColumn("shift", F.explode(F.sequence(F.lit(-shifts), F.lit(shifts))))
         .where(F.abs(shift) + F.abs(surplus - shift) <= shifts)
         .withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(_SEGMENTS - 2))))
         .withColumn("second", F.explode(F.sequence(first + 1, F.lit(_SEGMENTS - 1))))

@@ -18,6 +18,13 @@ def lookup_table(df: DataFrame, keys: Sequence[Column | str], *aggregates: Colum
     return table.select("lookup_key.*", *table.columns[1:])
 
 
+def join_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join on columns that both sides have, with null matching null."""
+    renamed = {key: f"looked_up_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(table.withColumnsRenamed(renamed), same_key, "left").drop(*renamed.values())
+
+
 def join_figures(
     rows: DataFrame, source: DataFrame, groups: Sequence[str], **figures: Column
 ) -> DataFrame:
@@ -29,10 +36,7 @@ def join_figures(
     if not groups:
         overall = source.agg(F.struct(*aggregates)).scalar()
         return rows.withColumn("overall", overall).select(*rows.columns, "overall.*")
-    keys = [F.col(name).alias(f"group_{name}") for name in groups]
-    same_group = [F.col(name).eqNullSafe(F.col(f"group_{name}")) for name in groups]
-    joined = rows.join(lookup_table(source, keys, *aggregates), same_group, "left")
-    return joined.select(*rows.columns, *figures)
+    return join_null_safe(rows, lookup_table(source, groups, *aggregates), groups)
 
 
 def with_group_figures(df: DataFrame, groups: Sequence[str], **figures: Column) -> DataFrame:

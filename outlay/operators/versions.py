@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outlay.schemas import LINE_COLUMNS
+from outlay.sources.csv_deliveries import check_headers, imported_rows
 from outlay.sources.scratch import materialize
 
 VERSION_ORDER = ("published_at", "delivery_id")
@@ -26,7 +27,8 @@ def successions(deliveries: DataFrame) -> DataFrame:
     Versions are chained within each day and the days are then joined end to end, so a file name
     that is delivered over and over is not sorted by one task.
     """
-    in_day = Window.partitionBy("file_name", F.to_date("published_at")).orderBy(*VERSION_ORDER)
+    day = F.floor(F.unix_seconds("published_at") / (24 * 60 * 60))
+    in_day = Window.partitionBy("file_name", day).orderBy(*VERSION_ORDER)
     in_file = Window.partitionBy("file_name").orderBy(*VERSION_ORDER)
     chained = deliveries.where("accepted").select(
         "file_name",
@@ -44,19 +46,21 @@ def successions(deliveries: DataFrame) -> DataFrame:
     return chained.select("delivery_id", "previous_id").unionByName(across_days).dropna()
 
 
-def changed_lines(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+def changed_lines(files: DataFrame) -> DataFrame:
     """The lines whose number of copies differs between a delivery and the one it replaces.
 
     A row counts as "after" for its own delivery and as "before" for the next one, so a single
-    aggregation does the work of an outer join. Files that came only once are never shuffled.
+    aggregation does the work of an outer join. Files that came only once are never parsed.
     """
-    roles = successions(deliveries).select(
+    roles = successions(check_headers(files)).select(
         F.col("delivery_id").alias("later_id"),
         F.explode(F.array("previous_id", "delivery_id")).alias("delivery_id"),
     )
+    roles = materialize(roles, "successions")
     is_after = F.col("delivery_id") == F.col("later_id")
     return (
-        rows.join(materialize(roles, "successions"), "delivery_id")
+        imported_rows(files.join(roles, "delivery_id", "left_semi"))
+        .join(roles, "delivery_id")
         .groupBy("later_id", "source_file", *LINE_COLUMNS)
         .agg(
             F.count_if(~is_after).alias("copies_before"), F.count_if(is_after).alias("copies_after")

@@ -57,8 +57,3 @@ def current_staging(folder: OutputFolder) -> DataFrame:
     """The rows of each file's current version."""
     current = folder.table(CURRENT_DELIVERIES)
     return folder.table(IMPORTED_ROWS).join(current, "delivery_id", "left_semi")
-
-
-def drop_superseded_rows(load: Load) -> None:
-    """Rewrite the imported rows without the versions that have been replaced."""
-    load.replace(IMPORTED_ROWS, current_staging(load))

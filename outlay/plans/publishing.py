@@ -1,26 +1,25 @@
 """The end-to-end jobs: from extracts to exported reports, and from files to the dashboard."""
 
-from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from outlay.operators.cleaning import NameMask
-from outlay.operators.staging import align_schema, union_extracts
+from outlay.operators.staging import align_schema
 from outlay.operators.star import StarSchema
 from outlay.plans.blocklists import Blocklists
 from outlay.plans.deliveries import current_staging, import_deliveries
-from outlay.plans.warehouse import load_warehouse
+from outlay.plans.warehouse import load_warehouse, merge_extracts
 from outlay.reports import dashboard, expenses, suppliers
 from outlay.session import side_by_side
-from outlay.sources.formats import CSV, JSON_LINES
+from outlay.sources.formats import CSV, JSON
 from outlay.sources.output import Load, OutputFolder, new_load
 
 # The standard reports, each with the format it is exported in.
 REPORTS = {
     "top_suppliers_overall": (suppliers.top_suppliers_overall, CSV),
     "top_suppliers_monthly": (suppliers.top_suppliers_monthly, CSV),
-    "expense_types_above_average": (expenses.expense_types_above_average, JSON_LINES),
+    "expense_types_above_average": (expenses.expense_types_above_average, JSON),
     "expense_area_rank_movement": (expenses.expense_area_rank_movement, CSV),
     "supplier_time_hierarchy": (suppliers.supplier_time_hierarchy, CSV),
 }
@@ -44,12 +43,19 @@ def publish_dashboard(load: Load, star: StarSchema) -> None:
 
 
 def load_and_report(
-    extracts: Iterable[DataFrame], blocklists: Blocklists, output: str, mask: NameMask = NameMask()
+    staged: DataFrame,
+    blocklists: Blocklists,
+    output: str,
+    mask: NameMask = NameMask(),
+    merge: bool = False,
 ) -> OutputFolder:
-    """Build a new warehouse from the extracts and export the five reports on it, as one load."""
-    staged = union_extracts(extracts)
+    """Build a warehouse from staged lines and export the five reports on it, as one load.
+
+    With ``merge``, the warehouse that is already in ``output`` is extended instead of replaced.
+    """
+    build = merge_extracts if merge else load_warehouse
     with new_load(staged.sparkSession, output) as load:
-        export_reports(load, load_warehouse(load, staged, blocklists, mask))
+        export_reports(load, build(load, staged, blocklists, mask))
     return load
 
 

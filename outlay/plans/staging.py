@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outlay.errors import DataQualityError
@@ -17,8 +17,13 @@ log = logging.getLogger(__name__)
 
 RAW_STAGING = "staging"
 CLEAN_STAGING = "clean_staging"
-BARRED_PAYMENTS = "barred_payments"
 CONVERSION_FAILURES = "conversion_failures"
+# The table that a cleaned line goes to, by its screening outcome.
+SCREENED_TABLES = {
+    KEPT: CLEAN_STAGING,
+    XML_LIST: "barred_by_xml_list",
+    NAME_LIST: "barred_by_name_list",
+}
 
 
 def load_staging(load: Load, extracts: Iterable[DataFrame], append: bool = False) -> DataFrame:
@@ -37,26 +42,21 @@ def write_clean_staging(load: Load, staged: DataFrame, mask: NameMask = NameMask
 
 
 def append_screened(load: Load, cleaned: DataFrame, barred: BarredNames) -> DataFrame:
-    """Append kept lines to the cleaned staging table and barred ones to a table of their own.
+    """Append kept lines to cleaned staging and set the barred ones aside. Returns the kept lines.
 
-    Returns the kept lines. The count of each outcome is logged and noted under ``screening``.
+    The sizes of the tables of barred lines say how many each kind of list has removed.
     """
-    outcomes = Observation()
-    counts = (F.count_if(F.col("outcome") == o).alias(o) for o in (KEPT, XML_LIST, NAME_LIST))
-    screened = barred.with_outcome(cleaned).observe(outcomes, *counts)
-    written = load.route(
-        screened,
-        F.when(F.col("outcome") == KEPT, CLEAN_STAGING).otherwise(BARRED_PAYMENTS),
-        {CLEAN_STAGING: screened.columns, BARRED_PAYMENTS: screened.columns},
-    )
-    load.notes["screening"] = outcomes.get
-    log.info("Lines by screening outcome: %s", load.notes["screening"])
+    screened = barred.with_outcome(cleaned)
+    tables = F.map_from_arrays(F.lit([*SCREENED_TABLES]), F.lit([*SCREENED_TABLES.values()]))
+    columns = dict.fromkeys(SCREENED_TABLES.values(), screened.columns)
+    written = load.route(screened, tables[F.col("outcome")], columns)
+    log.info("Screened lines: %s", {name: load.row_count(name) for name in written})
     return written[CLEAN_STAGING]
 
 
 def purge_staging(load: Load, cleaned: DataFrame, blocklists: Blocklists) -> DataFrame:
     """Write the cleaned lines without those of barred suppliers, and check that none is left."""
-    load.forget(CLEAN_STAGING, BARRED_PAYMENTS)
+    load.forget(*SCREENED_TABLES.values())
     barred = load_blocklists(load, blocklists)
     kept = append_screened(load, cleaned, barred)
     if barred.with_outcome(kept).where(F.col("outcome") != KEPT).count():

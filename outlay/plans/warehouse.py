@@ -26,9 +26,8 @@ from outlay.operators.star import (
 )
 from outlay.plans.blocklists import Blocklists, load_blocklists
 from outlay.plans.staging import (
-    BARRED_PAYMENTS,
-    CLEAN_STAGING,
     CONVERSION_FAILURES,
+    SCREENED_TABLES,
     append_conversion_failures,
     append_screened,
 )
@@ -49,7 +48,7 @@ def load_warehouse(
     load: Load, staged: DataFrame, blocklists: Blocklists, mask: NameMask = NameMask()
 ) -> StarSchema:
     """Clean and screen staged lines into a new star schema, in place of any earlier one."""
-    load.forget(CLEAN_STAGING, BARRED_PAYMENTS, CONVERSION_FAILURES, LOADED_FILES)
+    load.forget(*SCREENED_TABLES.values(), CONVERSION_FAILURES, LOADED_FILES)
     load.forget(FACTS, BARRED_FACTS, BARRED_SUPPLIERS)
     forget_dimensions(load)
     return merge_extracts(load, staged, blocklists, mask)
@@ -148,14 +147,16 @@ def copy_warehouse(load: Load, stored: StarSchema) -> None:
     )
 
 
-def purge_warehouse(
-    load: Load, facts: DataFrame, suppliers: DataFrame, blocklists: Blocklists
-) -> None:
-    """Write the facts and suppliers without those that the lists bar, and set those aside.
+def purge_warehouse(load: Load, blocklists: Blocklists, stored: StarSchema | None = None) -> None:
+    """Move barred suppliers and their facts out of the warehouse, into tables of their own.
 
-    Both tables are published together, so no fact is ever seen without its member.
+    This purges the output folder's warehouse, or else starts afresh from a copy of ``stored``.
+    Members and facts are published together, so no fact is ever seen without its member.
     """
-    before = load.row_counts()
+    if stored is not None:
+        load.forget(BARRED_SUPPLIERS, BARRED_FACTS)
+    star = stored or StarSchema(load.table)
+    facts, suppliers, before = star.facts, star[SUPPLIER], load.row_counts()
     judged = load_blocklists(load, blocklists).with_outcome(suppliers, SUPPLIER.value)
     load.forget(SUPPLIER.table, FACTS)
     barred = load.route(

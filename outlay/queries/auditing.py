@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from outlay.audits import blocklists, extracts, payments, suppliers, warehouse
 from outlay.queries import inputs
 from outlay.sources.tables import read_table
-from outlay.sources.xml_lists import validate_xml
+from outlay.sources.xml_lists import shred_xml_blocklist, validate_xml
 
 
 def blank_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +54,23 @@ def xml_blocklist_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.select("list_id", "repaired_text", "well_formed", "entry_count", "error_message")
 
 
+def xml_blocklist_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the first fifty entries of the XML lists, to see that they were read as meant."""
+    entries = shred_xml_blocklist(read_table(spark, data_dir, "blocklist_xml"))
+    return entries.orderBy("list_id", "entry_number").limit(50)
+
+
+def count_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the entries of the XML lists and of the typed list."""
+    return blocklists.count_entries(inputs.barred_names(spark, data_dir))
+
+
+def count_excluded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the lines that each blocklist pass would remove: a dry run of the screening."""
+    barred = inputs.barred_names(spark, data_dir)
+    return blocklists.count_excluded(inputs.cleaned(spark, data_dir), barred)
+
+
 def find_listed_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up which names of the typed list occur as suppliers in the extracts."""
     names = read_table(spark, data_dir, "blocklist_names")
@@ -86,7 +103,7 @@ def blocklist_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def blocked_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what was paid to each barred supplier."""
     barred = inputs.barred_names(spark, data_dir)
-    return blocklists.blocked_spend(inputs.cleaned(spark, data_dir), barred)
+    return blocklists.blocked_spend(inputs.staged(spark, data_dir), barred)
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,6 +71,18 @@ SELECT {LINE}, count(*) AS copies, count(DISTINCT source_file) AS file_count,
     min(source_file) AS first_file, sum(clean_amount) - min(clean_amount) AS excess_amount
 FROM {CLEANED} GROUP BY {LINE} HAVING copies > 1"""
 
+XML_BLOCKLIST_PREVIEW = f"SELECT * FROM {XML_ENTRIES} ORDER BY list_id, entry_number LIMIT 50"
+
+COUNT_BLOCKLIST = f"""
+SELECT (SELECT count(*) FROM {XML_ENTRIES}) AS xml_entries, count(*) AS typed_entries
+FROM blocklist_names"""
+
+COUNT_EXCLUDED = f"""
+SELECT count(*) FILTER (outcome = 'xml_list') AS xml_list_rows,
+    count(*) FILTER (outcome = 'name_list') AS name_list_rows,
+    count(*) FILTER (outcome = 'kept') AS kept_rows
+FROM (SELECT {OUTCOME} AS outcome FROM {CLEANED})"""
+
 FIND_LISTED_SUPPLIERS = f"""
 SELECT min(rtrim(s.supplier, ' ')) AS supplier
 FROM {STAGED} s JOIN blocklist_names ON {member("s.supplier")} = {member("supplier_name")}

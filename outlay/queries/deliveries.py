@@ -6,7 +6,6 @@ from outlay.audits.extracts import delivered_files
 from outlay.operators.versions import changed_lines
 from outlay.plans.deliveries import IMPORTED_ROWS, current_staging, import_deliveries
 from outlay.queries import inputs
-from outlay.sources.csv_deliveries import check_headers, imported_rows
 from outlay.sources.output import OutputFolder, new_load
 from outlay.sources.tables import read_table
 
@@ -23,8 +22,7 @@ def redelivery_upsert(spark: SparkSession, data_dir: str, output: str | None = N
 
 def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the lines that each republished file added or withdrew."""
-    files = read_table(spark, data_dir, "extract_files")
-    return changed_lines(imported_rows(files), check_headers(files))
+    return changed_lines(read_table(spark, data_dir, "extract_files"))
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from outlay.operators.staging import union_extracts
 from outlay.operators.star import StarSchema
 from outlay.plans.blocklists import Blocklists
 from outlay.sources.scratch import scratch_path
-from outlay.sources.tables import read_extracts, read_table
+from outlay.sources.tables import read_extracts, read_table, spread
 
 
 def staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +18,11 @@ def staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_extracts(read_extracts(spark, data_dir))
 
 
+def staged_for_loading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same lines, for a job that converts and writes every column of them."""
+    return spread(staged(spark, data_dir))
+
+
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-blank lines with their typed columns."""
     return clean_staging(staged(spark, data_dir))

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outlay.operators.cleaning import clean_staging
 from outlay.operators.staging import union_all
 from outlay.operators.star import (
     DATE,
@@ -29,9 +30,8 @@ from outlay.plans.warehouse import (
 )
 from outlay.queries import inputs
 from outlay.sources.output import Load, new_load
-from outlay.sources.tables import literal_blocklist, read_extracts, read_table
-
-_PURGE_COLUMNS = ("source_file", "transaction_number", "supplier", "clean_date", "clean_amount")
+from outlay.sources.tables import read_extracts, read_table
+from outlay.sources.typed_lists import literal_blocklist
 
 
 def staging_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -43,7 +43,7 @@ def staging_load(spark: SparkSession, data_dir: str, output: str | None = None)
 def staging_clean(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Drop blank lines, convert dates and amounts and mask withheld names, beside the raw text."""
     with new_load(spark, inputs.output_folder(spark, output)) as load:
-        return write_clean_staging(load, inputs.staged(spark, data_dir))
+        return write_clean_staging(load, inputs.staged_for_loading(spark, data_dir))
 
 
 def xml_blocklist_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -56,8 +56,7 @@ def xml_blocklist_load(spark: SparkSession, data_dir: str, output: str | None =
 def xml_blocklist_purge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Remove the lines of suppliers on the XML lists, ignoring case and outer spaces."""
     lists = Blocklists(xml_documents=read_table(spark, data_dir, "blocklist_xml"))
-    with new_load(spark, inputs.output_folder(spark, output)) as load:
-        return purge_staging(load, inputs.cleaned(spark, data_dir), lists).select(*_PURGE_COLUMNS)
+    return _purge(spark, data_dir, output, lists)
 
 
 def name_blocklist_purge(
@@ -71,8 +70,7 @@ def name_blocklist_purge(
         lists = Blocklists(typed_names=read_table(spark, data_dir, "blocklist_names"))
     else:
         lists = Blocklists(typed_names=literal_blocklist(spark, names))
-    with new_load(spark, inputs.output_folder(spark, output)) as load:
-        return purge_staging(load, inputs.cleaned(spark, data_dir), lists).select(*_PURGE_COLUMNS)
+    return _purge(spark, data_dir, output, lists)
 
 
 def date_dimension_build(
@@ -116,14 +114,14 @@ def supplier_dimension_upsert(
 
 def warehouse_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the extracts into a new star schema, and list its facts with their members."""
-    staged, lists = inputs.staged(spark, data_dir), inputs.blocklists(spark, data_dir)
+    staged, lists = inputs.staged_for_loading(spark, data_dir), inputs.blocklists(spark, data_dir)
     with new_load(spark, inputs.output_folder(spark, output)) as load:
         return described_facts(load_warehouse(load, staged, lists))
 
 
 def warehouse_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the extracts, each file once, to a copy of the stored warehouse, and list all facts."""
-    staged, lists = inputs.staged(spark, data_dir), inputs.blocklists(spark, data_dir)
+    staged, lists = inputs.staged_for_loading(spark, data_dir), inputs.blocklists(spark, data_dir)
     with new_load(spark, inputs.output_folder(spark, output)) as load:
         copy_warehouse(load, inputs.warehouse(spark, data_dir))
         return described_facts(merge_extracts(load, staged, lists)).drop("date_key")
@@ -133,12 +131,18 @@ def warehouse_blocklist_purge(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Delete barred suppliers and their past payments from a copy of the stored warehouse."""
-    facts, suppliers = (read_table(spark, data_dir, name) for name in (FACTS, SUPPLIER.table))
     with new_load(spark, inputs.output_folder(spark, output)) as load:
-        purge_warehouse(load, facts, suppliers, inputs.blocklists(spark, data_dir))
+        purge_warehouse(load, inputs.blocklists(spark, data_dir), inputs.warehouse(spark, data_dir))
         return load.table(FACTS).select(*FACT_COLUMNS)
 
 
+def _purge(spark: SparkSession, data_dir: str, output: str | None, lists: Blocklists) -> DataFrame:
+    with new_load(spark, inputs.output_folder(spark, output)) as load:
+        kept = purge_staging(load, clean_staging(inputs.staged_for_loading(spark, data_dir)), lists)
+    raw = ("source_file", "transaction_number", "supplier")
+    return kept.select(*raw, "clean_date", "clean_amount")
+
+
 def _kept_lines(load: Load, data_dir: str) -> DataFrame:
     barred = load_blocklists(load, inputs.blocklists(load.spark, data_dir))
     return barred.exclude(inputs.cleaned(load.spark, data_dir))

@@ -9,7 +9,7 @@ from outlay.models.expense_types import ExpenseTypeModel, accuracy, recorded_typ
 from outlay.models.supplier_matching import match_suppliers
 from outlay.queries import inputs
 from outlay.sources.output import new_load
-from outlay.sources.tables import read_table
+from outlay.sources.tables import read_table, spread
 
 log = logging.getLogger(__name__)
 
@@ -19,7 +19,8 @@ def expense_type_classifier(
 ) -> DataFrame:
     """Learn expense types from the full-layout extracts, and propose one for each short line."""
     model = ExpenseTypeModel.train(read_table(spark, data_dir, "payment_extracts"))
-    proposals = model.predict(read_table(spark, data_dir, "payment_extracts_short")).select(
+    short_lines = spread(read_table(spark, data_dir, "payment_extracts_short"))
+    proposals = model.predict(short_lines).select(
         "source_file",
         "transaction_number",
         "description",

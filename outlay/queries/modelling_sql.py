@@ -3,7 +3,8 @@
 from outlay.queries.reporting_sql import TYPE_MONTHS
 
 SPEND_FORECAST = f"""
-WITH spent AS (SELECT expense_type, year * 12 + month - 1 AS step, monthly_spend FROM {TYPE_MONTHS}),
+WITH spent AS (
+    SELECT expense_type, year * 12 + month - 1 AS step, monthly_spend FROM {TYPE_MONTHS}),
 history AS (
     SELECT expense_type, unnest((SELECT generate_series(min(step), max(step)) FROM spent)) AS step
     FROM (SELECT DISTINCT expense_type FROM spent)),

@@ -9,9 +9,9 @@ from outlay.operators.staging import align_schema, union_all
 from outlay.plans.publishing import REPORTS, export_report, load_and_report, refresh_dashboard
 from outlay.queries import inputs
 from outlay.reports import dashboard, suppliers
-from outlay.sources.formats import CSV, JSON_LINES
+from outlay.sources.formats import CSV, JSON
 from outlay.sources.output import new_load
-from outlay.sources.tables import read_extracts, read_table
+from outlay.sources.tables import read_table
 
 _REPORT_ROW = """
     report string, year int, month_name string, name string, spend decimal(38,2),
@@ -27,9 +27,6 @@ _COMMON_NAMES = {
     "TwoMonthSpend": "spend",
     "supplier_rank": "rank_position",
 }
-_JSON_REPORT = """
-    ExpenseTypesAboveAverage array<struct<ExpenseType: string, TwoMonthSpend: decimal(38,2)>>
-"""
 
 
 def full_load_and_reports(
@@ -37,7 +34,7 @@ def full_load_and_reports(
 ) -> DataFrame:
     """Build a warehouse from the extracts, export the five standard reports and list their rows."""
     folder = load_and_report(
-        read_extracts(spark, data_dir),
+        inputs.staged_for_loading(spark, data_dir),
         inputs.blocklists(spark, data_dir),
         inputs.output_folder(spark, output),
         mask,
@@ -45,9 +42,8 @@ def full_load_and_reports(
 
     def common_rows(report: str) -> DataFrame:
         rows = folder.table(report)
-        if "report_json" in rows.columns:
-            entries = F.from_json("report_json", _JSON_REPORT)["ExpenseTypesAboveAverage"]
-            rows = rows.select(F.inline(entries))
+        if report == "expense_types_above_average":
+            rows = rows.select(F.inline("ExpenseTypesAboveAverage"))
         renamed = rows.withColumnsRenamed(_COMMON_NAMES).withColumn("report", F.lit(report))
         return align_schema(renamed, StructType.fromDDL(_REPORT_ROW))
 
@@ -81,7 +77,8 @@ def expense_types_above_average(
 ) -> DataFrame:
     """Export, as one JSON document, the expense types whose spend exceeds the average type's."""
     with new_load(spark, inputs.output_folder(spark, output)) as load:
-        return export_report(load, inputs.warehouse(spark, data_dir), "expense_types_above_average")
+        export_report(load, inputs.warehouse(spark, data_dir), "expense_types_above_average")
+    return load.lines("expense_types_above_average").toDF("report_json")
 
 
 def supplier_time_hierarchy(
@@ -100,9 +97,11 @@ def supplier_statements_json(
     """Export one JSON document per supplier with its monthly spend."""
     documents = suppliers.supplier_statements(inputs.warehouse(spark, data_dir))
     with new_load(spark, inputs.output_folder(spark, output)) as load:
-        written = load.replace("supplier_statements", documents, format=JSON_LINES)
-    name = F.get_json_object("statement_json", "$.SupplierName")
-    return written.select(name.alias("supplier_name"), "statement_json")
+        load.replace("supplier_statements", documents, format=JSON)
+    return load.lines("supplier_statements").select(
+        F.get_json_object("value", "$.SupplierName").alias("supplier_name"),
+        F.col("value").alias("statement_json"),
+    )
 
 
 def invoice_detail_export(

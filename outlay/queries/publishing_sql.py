@@ -5,8 +5,8 @@ from outlay.queries.inputs_sql import CURRENT_ROWS, KEPT, kept
 from outlay.queries.loading_sql import with_new_warehouse
 
 _TYPES_ABOVE_AVERAGE = f"""(
-SELECT expense_type, sum(monthly_spend) AS spend FROM {reports.TYPE_MONTHS} GROUP BY expense_type
-QUALIFY spend * count(spend) OVER () > sum(spend) OVER ())"""
+SELECT expense_type, total_spend AS spend
+FROM ({reports.AVERAGE_OF_TOTALS}) WHERE is_above_average)"""
 
 EXPENSE_TYPES_ABOVE_AVERAGE = f"""
 SELECT concat(

@@ -52,6 +52,11 @@ def expense_area_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     return expenses.expense_area_rank_movement(inputs.warehouse(spark, data_dir))
 
 
+def rank_areas_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full monthly league table of expense areas, below the top ten too."""
+    return expenses.rank_areas_monthly(inputs.warehouse(spark, data_dir))
+
+
 def expense_area_month_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each expense area's yearly spend, with a column per month."""
     return expenses.expense_area_month_matrix(inputs.warehouse(spark, data_dir))
@@ -67,6 +72,11 @@ def expense_type_year_on_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return expenses.expense_type_year_on_year(inputs.warehouse(spark, data_dir))
 
 
+def average_of_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every expense type's total beside the average that the JSON report compares it with."""
+    return expenses.expense_types_against_average(inputs.warehouse(spark, data_dir))
+
+
 def two_month_types_above_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expense types with above-average spend in each two-month period."""
     return expenses.two_month_types_above_average(inputs.warehouse(spark, data_dir))

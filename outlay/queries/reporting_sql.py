@@ -95,6 +95,8 @@ SELECT * EXCLUDE (month),
     {_MOVEMENT}
 FROM {AREA_MONTHS} WHERE rank_position <= 10"""
 
+RANK_AREAS_MONTHLY = f"SELECT * EXCLUDE (month_name) FROM {AREA_MONTHS}"
+
 _MONTH_COLUMNS = ", ".join(
     f"sum(amount) FILTER (month_name = '{name}') AS {name.lower()}" for name in MONTH_NAMES
 )
@@ -122,6 +124,12 @@ SELECT m.expense_type, m.year, m.month, m.monthly_spend,
 FROM months m LEFT JOIN months p
     ON p.expense_type = m.expense_type AND p.year = m.year - 1 AND p.month = m.month"""
 
+AVERAGE_OF_TOTALS = f"""
+SELECT expense_type, sum(monthly_spend) AS total_spend, avg(total_spend) OVER () AS average_spend,
+    coalesce(total_spend * count(total_spend) OVER () > sum(total_spend) OVER (), false)
+        AS is_above_average
+FROM {TYPE_MONTHS} GROUP BY expense_type"""
+
 TWO_MONTH_TYPES_ABOVE_AVERAGE = f"""
 SELECT *, avg(two_month_spend) OVER two_months AS average_spend
 FROM (

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from outlay.functions.conversions import parse_amount
 from outlay.functions.money import total
 from outlay.functions.names import member_key
-from outlay.operators.staging import union_extracts
+from outlay.operators.staging import union_all, union_extracts
 from outlay.operators.star import NAMED_DIMENSIONS, StarSchema, described_facts
 from outlay.plans.deliveries import CURRENT_DELIVERIES, current_staging
-from outlay.plans.staging import BARRED_PAYMENTS, CLEAN_STAGING
+from outlay.plans.staging import SCREENED_TABLES
 from outlay.queries import inputs
 from outlay.sources.output import OutputFolder
 from outlay.sources.tables import EXTRACT_TABLES, stream_table
@@ -41,7 +41,7 @@ def stream_clean_and_screen(
     lines = union_extracts(stream_table(spark, data_dir, name) for name in EXTRACT_TABLES)
     ingest.screen_lines(lines, inputs.blocklists(spark, data_dir), output).awaitTermination()
     folder = OutputFolder(spark, output)
-    written = folder.table(CLEAN_STAGING).unionByName(folder.table(BARRED_PAYMENTS))
+    written = union_all(map(folder.table, SCREENED_TABLES.values()))
     cleaned = ("clean_supplier", "clean_date", "clean_amount")
     return written.select("source_file", "transaction_number", *cleaned, "outcome")
 

@@ -79,7 +79,8 @@ def approx_frequent_suppliers(
         F.count("*").alias("lines"),
         F.expr(f"approx_top_k_accumulate(name_key, {counters})").alias("sketch"),
     )
-    merged = partial.agg(
+    # Spark fails on combining no sketches at all, which only an aggregate without groups would do.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("lines").alias("lines"),
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
     )

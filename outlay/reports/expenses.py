@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outlay.functions.dates import MONTH_NAMES, month_name
-from outlay.functions.documents import json_text, ordered_list
+from outlay.functions.documents import ordered_list
 from outlay.functions.money import payments_and_spend, share, total
 from outlay.functions.names import member_key
-from outlay.operators.ranking import top_k_per_group
+from outlay.operators.ranking import rank_all, top_k_per_group
 from outlay.operators.screening import BarredNames
 from outlay.operators.series import (
     above_average,
+    compare_with_average,
     months_earlier,
     previous_row,
     running_spend,
@@ -32,23 +33,26 @@ from outlay.sources.scratch import materialize
 AREA_LEVEL_SEPARATOR = " - "
 
 
-def dated_type_totals(star: StarSchema) -> DataFrame:
-    """Each expense type's total over all facts with a known date."""
-    return reaggregate_spend(spend_by(star, EXPENSE_TYPE, periods=["year"]), [EXPENSE_TYPE.member])
+def expense_types_against_average(star: StarSchema) -> DataFrame:
+    """Each type's total over all dated facts, beside the mean of those totals."""
+    yearly = spend_by(star, EXPENSE_TYPE, periods=["year"])
+    totals = compare_with_average(reaggregate_spend(yearly, [EXPENSE_TYPE.member]), "total_spend")
+    return with_names(totals, star, EXPENSE_TYPE).select(
+        "expense_type", "total_spend", "average_spend", "is_above_average"
+    )
 
 
 def expense_types_above_average(star: StarSchema) -> DataFrame:
-    """One JSON document with the types whose total is above the mean, highest first.
+    """One row, for export as JSON, listing the types above the mean total, highest first.
 
     Its consumers know the total as ``TwoMonthSpend``, although it covers every month.
     """
-    above = with_names(above_average(dated_type_totals(star), "total_spend"), star, EXPENSE_TYPE)
+    above = expense_types_against_average(star).where("is_above_average")
     entry = F.struct(
         F.col("expense_type").alias("ExpenseType"), F.col("total_spend").alias("TwoMonthSpend")
     )
-    entries = ordered_list(entry, [-F.col("total_spend"), EXPENSE_TYPE.member])
-    document = F.struct(entries.alias("ExpenseTypesAboveAverage"))
-    return above.agg(json_text(document).alias("report_json"))
+    entries = ordered_list(entry, [-F.col("total_spend"), member_key("expense_type")])
+    return above.agg(entries.alias("ExpenseTypesAboveAverage"))
 
 
 def two_month_types_above_average(star: StarSchema) -> DataFrame:
@@ -84,6 +88,16 @@ def expense_type_year_on_year(star: StarSchema) -> DataFrame:
     )
 
 
+def rank_areas_monthly(star: StarSchema) -> DataFrame:
+    """Every area's spend and rank in every month, in calendar order and then by rank."""
+    ranked = rank_all(monthly_spend_by(star, EXPENSE_AREA), "monthly_spend", MONTHLY)
+    return (
+        with_names(ranked, star, EXPENSE_AREA)
+        .orderBy(*MONTHLY, "rank_position", EXPENSE_AREA.member)
+        .select(*MONTHLY, "expense_area", "monthly_spend", "rank_position")
+    )
+
+
 def expense_area_rank_movement(star: StarSchema, k: int = 10) -> DataFrame:
     """Each month's top ``k`` areas, and how each has moved since it was last among them."""
     leaders = top_k_per_group(monthly_spend_by(star, EXPENSE_AREA), "monthly_spend", MONTHLY, k)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outlay.functions.dates import month_index, month_name
-from outlay.functions.documents import json_text, ordered_list
+from outlay.functions.documents import ordered_list
 from outlay.functions.money import payments_and_spend, share, total
 from outlay.operators.ranking import rank_all, top_k, top_k_per_group
 from outlay.operators.series import months_earlier, running_spend, with_movement
@@ -93,7 +93,8 @@ def supplier_calendar_rollup(star: StarSchema) -> DataFrame:
         F.sum("payment_count").alias("payment_count"), total("total_spend").alias("total_spend")
     )
     year, quarter, month = map(F.zeroifnull, periods)
-    totals = materialize(totals.withColumn("period", year * 1000 + quarter * 100 + month), "periods")
+    period_number = year * 1000 + quarter * 100 + month
+    totals = materialize(totals.withColumn("period", period_number), "periods")
     finest = (F.when(F.isnotnull(period), period) for period in reversed(periods))
     return rank_all(totals, "total_spend", ["period"]).select(
         F.coalesce(*finest, F.lit("all")).alias("period_level"),
@@ -171,7 +172,7 @@ def supplier_trailing_spend(star: StarSchema, days: int = 30) -> DataFrame:
 
 
 def supplier_statements(star: StarSchema) -> DataFrame:
-    """One JSON document per supplier (``statement_json``) with its months in calendar order."""
+    """One row per supplier, for export as JSON, listing its months in calendar order."""
     entry = F.struct(
         F.col("year").alias("Year"),
         month_name("month").alias("MonthName"),
@@ -179,6 +180,5 @@ def supplier_statements(star: StarSchema) -> DataFrame:
     )
     months = ordered_list(entry, MONTHLY).alias("Months")
     statements = monthly_spend_by(star, SUPPLIER).groupBy(SUPPLIER.member).agg(months)
-    document = F.struct(F.col("supplier_name").alias("SupplierName"), "Months")
     named = with_names(statements, star, SUPPLIER)
-    return named.select(json_text(document).alias("statement_json"))
+    return named.select(F.col("supplier_name").alias("SupplierName"), "Months")

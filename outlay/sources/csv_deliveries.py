@@ -8,6 +8,7 @@ built-in expressions instead, so that any mix of layouts is read in a single pas
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outlay.functions.evaluation import evaluated_once
 from outlay.schemas import LINE_COLUMNS, REQUIRED_COLUMNS
 
 LATIN_1 = "ISO-8859-1"
@@ -73,7 +74,7 @@ def _with_header(files: DataFrame) -> DataFrame:
     return (
         files.withColumn("text", _text())
         .withColumn("first_record", F.regexp_extract("text", _RECORD, 1))
-        .withColumn("header", F.coalesce(header, F.array()))
+        .withColumn("header", evaluated_once(F.coalesce(header, F.array())))
         .withColumns(
             {
                 "missing_columns": F.array_join(F.array_except(known, "header"), ","),
@@ -124,7 +125,7 @@ def split_records(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) ->
     block = F.floor(F.col("record_number") / _RECORDS_PER_BLOCK)
     dealt_out = _records(files.where(is_large)).repartition("delivery_id", block)
     records = _records(files.where(~is_large)).unionByName(dealt_out)
-    return records.withColumn("values", _values("record"))
+    return records.withColumn("values", evaluated_once(_values("record")))
 
 
 def parse_deliveries(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:

@@ -9,8 +9,8 @@ from uuid import uuid4
 PARQUET = "parquet"
 # With a header and RFC 4180 quoting. Null is an empty field and empty text is "".
 CSV = "csv"
-# One ready-made document per line, from a single text column.
-JSON_LINES = "text"
+# Each row as one compact document on a line of its own, without its null fields.
+JSON = "json"
 
 _OPTIONS = {
     PARQUET: {},
@@ -23,7 +23,7 @@ _OPTIONS = {
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },
-    JSON_LINES: {"lineSep": "\n"},
+    JSON: {"encoding": "UTF-8", "lineSep": "\n", "ignoreNullFields": "true"},
 }
 
 

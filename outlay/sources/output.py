@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from outlay.errors import ConcurrentLoadError
+from outlay.errors import OutputFolderError
 from outlay.sources.files import SharedPath
 from outlay.sources.formats import PARQUET, read_options, write_options
 
@@ -36,8 +36,9 @@ class _Table:
     folders: list[str] = field(default_factory=list)
     rows: int = 0
 
-    def layout(self) -> tuple[str, str | None, str]:
-        return StructType.fromJson(self.schema).simpleString(), self.partition_by, self.format
+    def __str__(self) -> str:
+        columns = StructType.fromJson(self.schema).simpleString()
+        return f"{self.format} of {columns}, partitioned by {self.partition_by}"
 
 
 class OutputFolder:
@@ -62,6 +63,10 @@ class OutputFolder:
         """The current rows of a table."""
         return self._read(name, self._entry(name).folders)
 
+    def lines(self, name: str) -> DataFrame:
+        """The text of an export's files, line by line; for JSON, that is document by document."""
+        return self.spark.read.text(self.folders(name), lineSep="\n")
+
     def row_count(self, name: str) -> int:
         """The size of a table as counted while it was written; 0 if there is no such table."""
         return self._tables[name].rows if name in self else 0
@@ -74,9 +79,14 @@ class OutputFolder:
         """Where the current files of a table lie; an export has exactly one folder."""
         return [f"{self.path}/{folder}" for folder in self._entry(name).folders]
 
+    def layout(self, name: str) -> tuple[str | None, str]:
+        """A table's partition column and file format."""
+        entry = self._entry(name)
+        return entry.partition_by, entry.format
+
     def _entry(self, name: str) -> _Table:
         if name not in self:
-            raise LookupError(f"{self.path} has no published table {name!r}")
+            raise OutputFolderError(f"{self.path} has no published table {name!r}")
         return self._tables[name]
 
     def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
@@ -153,7 +163,7 @@ class Load(OutputFolder):
         }
         path = SharedPath(self.spark, f"{self.path}/{_MANIFESTS}/{self.version:010d}.json")
         if not path.create(json.dumps(manifest, indent=1, sort_keys=True)):
-            raise ConcurrentLoadError(f"{path} was published by another job; run this one again")
+            raise OutputFolderError(f"{path} was published by another job; run this one again")
         log.info("Published version %d of %s: %s", self.version, self.path, self.row_counts())
 
     def _new_folder(self, name: str) -> str:
@@ -164,8 +174,8 @@ class Load(OutputFolder):
     ) -> None:
         offered = _Table(schema.jsonValue(), partition_by, format)
         declared = self._tables.setdefault(name, offered)
-        if offered.layout() != declared.layout():
-            raise ValueError(f"{name} is {declared.layout()}, not {offered.layout()}")
+        if str(offered) != str(declared):
+            raise OutputFolderError(f"{name} is {declared}; cannot append {offered}")
 
     def _add(self, name: str, folder: str, rows: int, even_if_empty: bool = False) -> DataFrame:
         added = [folder] if rows or even_if_empty else []

@@ -7,6 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from outlay.errors import ConfigurationError
 from outlay.sources.files import SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -20,9 +21,9 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.partition("[")[0] == "local":
+    if spark.sparkContext.master.startswith("local"):
         return tempfile.gettempdir()
-    raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
+    raise ConfigurationError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -1,7 +1,5 @@
 """The input tables of a data folder, each stored as ``<name>.parquet`` (a file or a folder)."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from outlay.schemas import TABLES
@@ -20,6 +18,16 @@ def read_extracts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in EXTRACT_TABLES]
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Deal out a scan of payment lines that would leave most cores idle, ahead of costly work.
+
+    A month's extracts or a micro-batch is often one file. A large input is never shuffled.
+    """
+    if 2 * lines.rdd.getNumPartitions() >= lines.sparkSession.sparkContext.defaultParallelism:
+        return lines
+    return lines.hint("rebalance", "transaction_number")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
@@ -31,8 +39,3 @@ def stream_table(
     reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
     # By default, a file stamped a week before the newest one would be skipped without a word.
     return reader.option("maxFileAge", "36500d").parquet(path)
-
-
-def literal_blocklist(spark: SparkSession, names: Iterable[str | None]) -> DataFrame:
-    """A typed list of barred suppliers from names given in code or on the command line."""
-    return spark.createDataFrame([(name,) for name in names], TABLES["blocklist_names"])

@@ -8,7 +8,7 @@ batches. This is the only Python in the library that runs on executors.
 from xml.parsers import expat
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The repairs in the order they apply: ampersand, en and em dash, curly double quotes, apostrophe.
@@ -26,6 +26,12 @@ ENTRY_PATH = ["Suppliers", "Supplier"]
 NAME_ATTRIBUTE = "SupplierName"
 
 
+def read_xml_lists(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """UTF-8 files as documents, each with its path as ``list_id``."""
+    files = spark.read.text(paths, wholetext=True)
+    return files.selectExpr("_metadata.file_path AS list_id", "value AS xml_text")
+
+
 def sanitize_xml(text: Column | str) -> Column:
     """Repair what word processors and hand editing do to a list.
 

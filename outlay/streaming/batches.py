@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from outlay.errors import DataQualityError
+from outlay.errors import OutputFolderError
 from outlay.session import session_settings
 from outlay.sources.output import Load
 
@@ -39,7 +39,7 @@ def publish_batches(
         load = Load(batch.sparkSession, output)
         last_published = load.notes.get(note, -1)
         if number < last_published:
-            raise DataQualityError(f"The checkpoint of {name} is older than the tables in {output}")
+            raise OutputFolderError(f"The checkpoint of {name} is behind the tables in {output}")
         if number == last_published:
             # The rows are published, but the query's state only advances if they are read.
             batch.write.save(format="noop", mode="append")

@@ -12,6 +12,7 @@ from outlay.plans.staging import append_screened
 from outlay.plans.warehouse import add_payments, copy_warehouse
 from outlay.schemas import LINE_COLUMNS
 from outlay.sources.output import Load, new_load
+from outlay.sources.tables import spread
 from outlay.streaming.batches import publish_batches
 
 DISTINCT_LINES = "distinct_lines"
@@ -34,9 +35,9 @@ def screen_lines(
         barred = load_blocklists(setup, blocklists)
 
     def write(load: Load, batch: DataFrame) -> None:
-        append_screened(load, batch, barred)
+        append_screened(load, clean_staging(spread(batch), mask), barred)
 
-    return publish_batches(clean_staging(staged, mask), output, "screening", write, every)
+    return publish_batches(staged, output, "screening", write, every)
 
 
 def merge_lines(
@@ -57,7 +58,7 @@ def merge_lines(
             copy_warehouse(setup, stored)
 
     def write(load: Load, batch: DataFrame) -> None:
-        add_payments(load, batch, barred, mask)
+        add_payments(load, spread(batch), barred, mask)
 
     return publish_batches(staged, output, "warehouse", write, every)
 

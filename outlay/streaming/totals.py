@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from outlay.functions.dates import year_month
+from outlay.functions.evaluation import evaluated_once
 from outlay.functions.money import payments_and_spend, total
 from outlay.functions.names import member_key
 from outlay.operators.cleaning import NameMask, clean_staging
@@ -89,7 +90,7 @@ def _kept_lines(
     with new_load(staged.sparkSession, output) as setup:
         barred = load_blocklists(setup, blocklists)
     kept = barred.exclude(clean_staging(staged, mask))
-    return kept.withColumn("year_month", year_month("clean_date"))
+    return kept.withColumn("year_month", evaluated_once(year_month("clean_date")))
 
 
 def _upsert(

@@ -26,9 +26,9 @@ SUPPLIERS = [
     *(MARKER, MARKER.upper() + " ", " " + MARKER, "withheld", "", " ", "\t", None, "LONG " * 90),
     *(f"FIRM {letter}" for letter in "ABCDEFGHIJKL"),
 ]
-TYPES = ["Rent", "RENT ", " Rent", 'Grants "Open"', "Plant/Machinery", "Café", "a\tb", "", " ", None]
+TYPES = ["Rent", "RENT ", " Rent", 'Grants "Open"', "Plant/Tools", "Café", "a\tb", "", " ", None]
 AREAS = [
-    *("North", "north ", "North - Stores", "NORTH - Stores - Night", "North -  - X", " - Y", "Z - "),
+    *("North", "north ", "North - Stores", "NORTH - Stores - Day", "North -  - X", " - Y", "Z - "),
     *(f"Unit {number}" for number in range(12)),
     *("", None),
 ]
@@ -124,7 +124,7 @@ XML_LISTS = [
     "",
     None,
 ]
-TYPED_LIST = ["Elm Ltd", "ELM\xa0LTD", "Elm Ltd", "FIRM A", "CAFÉ OST", "Fir", "Never Paid", " ", None]
+TYPED_LIST = ["Elm Ltd", "ELM\xa0LTD", "Elm Ltd", "FIRM A", "CAFÉ OST", "Fir", "Unpaid", " ", None]
 
 
 def date_member(day: date) -> dict:
@@ -188,3 +188,11 @@ def write_tables(folder: Path, rows: dict[str, list[dict]]) -> str:
     for table in TABLES:
         write_file(folder / f"{table}.parquet", table, rows.get(table, []))
     return str(folder)
+
+
+def csv_text(lines: list[dict], columns: tuple[str, ...] = LINE_COLUMNS) -> str:
+    """A well-formed extract with the given columns."""
+    text = io.StringIO()
+    records = ([line.get(column) for column in columns] for line in lines)
+    csv.writer(text).writerows([[column.title() for column in columns], *records])
+    return text.getvalue()
