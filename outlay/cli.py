@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from outlay.errors import OutlayError
+from outlay.functions.text import LATIN_1, UTF_8
 from outlay.operators.cleaning import NameMask
 from outlay.operators.staging import union_all
 from outlay.plans.blocklists import Blocklists
@@ -16,7 +17,7 @@ from outlay.plans.maintenance import compact
 from outlay.plans.publishing import load_and_report, refresh_dashboard
 from outlay.queries.catalog import named_queries
 from outlay.session import build_session
-from outlay.sources.csv_deliveries import LATIN_1, read_delivered_files
+from outlay.sources.csv_deliveries import read_delivered_files
 from outlay.sources.monthly_csv import scan_monthly_csv
 from outlay.sources.output import OutputFolder, new_load
 from outlay.sources.typed_lists import literal_blocklist, read_typed_list
@@ -69,6 +70,12 @@ def _compact(args: argparse.Namespace) -> None:
     _print_tables(load)
 
 
+def _unused(args: argparse.Namespace) -> None:
+    """List the folders that replaced or unfinished loads have left in an output folder."""
+    for folder in OutputFolder(_session(), args.output).unused_folders():
+        print(folder)
+
+
 def _list(args: argparse.Namespace) -> None:
     """List the named queries."""
     for name, query in sorted(named_queries().items()):
@@ -117,7 +124,7 @@ def _load_options() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(add_help=False)
     option = parser.add_argument
     option("--output", required=True, help="the folder to publish to")
-    option("--encoding", choices=["UTF-8", LATIN_1], default="UTF-8", help="of the CSV files")
+    option("--encoding", choices=[UTF_8, LATIN_1], default=UTF_8, help="of the CSV files")
 
     option = parser.add_argument_group("barred suppliers").add_argument
     repeatable = {"action": "append", "default": []}
@@ -146,7 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("load", _load, _load_options())
     option("extracts", nargs="+", help="CSV files; a folder or pattern must hold one layout")
     option("--merge", action="store_true", help="add new files to the warehouse in the output")
-    option("--single-line", action="store_true", help="no field spans lines, so files can be split")
+    option("--single-line", action="store_true", help="faster, if no field holds a line break")
 
     option = command("dashboard", _dashboard, _load_options())
     option("deliveries", help="a folder of CSV files; of equal names, the newest counts")
@@ -159,6 +166,9 @@ def _parser() -> argparse.ArgumentParser:
     option = command("compact", _compact)
     option("output")
 
+    option = command("unused", _unused)
+    option("output")
+
     command("list", _list)
 
     option = command("query", _query)

@@ -55,13 +55,18 @@ def score_payments(star: StarSchema) -> DataFrame:
     scores = scored.select(
         *FACT_COLUMNS,
         *(dimension.value for dimension in DIMENSIONS),
-        (F.rint(F.exp(F.col("expected") + F.col("effect")) * 100) / 100).alias("usual_amount"),
-        sum(surprises.values()).alias("anomaly_score"),
+        _to_places(F.exp(F.col("expected") + F.col("effect")), 2).alias("usual_amount"),
+        _to_places(sum(surprises.values()), 4).alias("anomaly_score"),
         F.when(main["size"] > 0, main["why"]).alias("main_reason"),
     )
     return scores.orderBy(F.desc("anomaly_score"), *FACT_COLUMNS)
 
 
+def _to_places(value: Column, places: int) -> Column:
+    """Spark's own rounding takes every value through a big decimal, which is far slower."""
+    return F.rint(value * 10**places) / 10**places
+
+
 def _moments(value: Column) -> list[Column]:
     return [
         F.count("*").alias("payments"),

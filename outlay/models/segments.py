@@ -29,7 +29,7 @@ def supplier_activity(star: StarSchema) -> DataFrame:
 
 
 def supplier_segments(star: StarSchema, segments: int = 5, seed: int = 0) -> DataFrame:
-    """``supplier_activity`` with a k-means ``segment`` numbered from 1.
+    """``supplier_activity`` with a k-means ``segment`` from 1, the least often paid first.
 
     Suppliers are compared on log payment count, log mean amount and active months, each
     standardised. With no more distinct profiles than segments, each gets its own.
@@ -38,12 +38,18 @@ def supplier_segments(star: StarSchema, segments: int = 5, seed: int = 0) -> Dat
     located = _with_point(activity)
     points, distinct = materialize_counted(located.groupBy("point").count(), "points")
     if distinct <= segments:
-        labelled = located.join(number_rows(points, "point", "cluster", first=0), "point")
+        labelled = located.join(number_rows(points, "point", "segment"), "point")
     else:
         features = array_to_vector(F.col("point"))
         model = _fit(points.withColumn("features", features), segments, seed)
-        labelled = model.transform(located.withColumn("features", features))
-    return labelled.select(*activity.columns, (F.col("cluster") + 1).cast("int").alias("segment"))
+        labelled = _in_centre_order(model, located.withColumn("features", features))
+    return labelled.select(*activity.columns, F.col("segment").cast("int"))
+
+
+def _in_centre_order(model: KMeansModel, suppliers: DataFrame) -> DataFrame:
+    centres = [tuple(centre) for centre in model.clusterCenters()]
+    numbers = F.lit([sorted(centres).index(centre) + 1 for centre in centres])
+    return model.transform(suppliers).withColumn("segment", F.get(numbers, "cluster"))
 
 
 def _with_point(activity: DataFrame) -> DataFrame:

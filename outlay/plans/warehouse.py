@@ -78,10 +78,14 @@ def add_payments(
     lines = append_screened(load, clean_staging(staged, mask), barred)
     members, _ = side_by_side(
         load.spark,
-        lambda: extend_dimensions(load, lines),
+        lambda: _append_members(load, lines, DIMENSIONS),
         lambda: append_conversion_failures(load, lines),
     )
-    _append_facts(load, build_fact(lines, members))
+    side_by_side(
+        load.spark,
+        lambda: validate_keys(members),
+        lambda: _append_facts(load, build_fact(lines, members)),
+    )
 
 
 def extend_dimensions(
@@ -91,6 +95,14 @@ def extend_dimensions(
 
     Stored members never change. Returns the whole dimensions.
     """
+    members = _append_members(load, lines, dimensions)
+    validate_keys(members)
+    return members
+
+
+def _append_members(
+    load: Load, lines: DataFrame, dimensions: Sequence[Dimension]
+) -> dict[Dimension, DataFrame]:
     highest_keys = load.notes.setdefault(_HIGHEST_KEYS, {})
 
     def extend(dimension: Dimension) -> DataFrame:

@@ -17,7 +17,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows routed to a handful of folders need no sort before they are written.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # Recording the call site of every expression triples the time it takes to build a plan.
+    # One load generates more classes than the default cache holds, so each batch would recompile.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

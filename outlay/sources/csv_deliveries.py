@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outlay.functions.evaluation import evaluated_once
+from outlay.functions.text import column_name, decode_text
 from outlay.schemas import LINE_COLUMNS, REQUIRED_COLUMNS
 
-LATIN_1 = "ISO-8859-1"
 IMPORTED_COLUMNS = ("delivery_id", *LINE_COLUMNS, "source_file")
 QUARANTINE_COLUMNS = ("delivery_id", "source_file", "record_number", "reason", "record_text")
 
@@ -39,19 +39,6 @@ def read_delivered_files(spark: SparkSession, path: str, encoding: str | None =
     )
 
 
-def column_name(heading: Column) -> Column:
-    """The column that a heading means: ``DATE OF PAYMENT `` is ``date_of_payment``."""
-    return F.replace(F.lower(F.trim(heading)), F.lit(" "), F.lit("_"))
-
-
-def _text() -> Column:
-    content = F.col("file_bytes")
-    has_mark = F.substring(content, 1, 3) == F.lit("\ufeff".encode())
-    unmarked = F.when(has_mark, F.substr(content, F.lit(4))).otherwise(content)
-    utf_8 = F.make_valid_utf8(unmarked.cast("string"))
-    return F.when(F.col("file_encoding") == LATIN_1, F.decode(content, LATIN_1)).otherwise(utf_8)
-
-
 def _values(record: Column | str) -> Column:
     """The fields of a record without their outer quotes; inner quotes are still doubled."""
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_VALUE_BEFORE_COMMA))
@@ -72,7 +59,7 @@ def _with_header(files: DataFrame) -> DataFrame:
         return F.when(F.size(columns) > 0, listed)
 
     return (
-        files.withColumn("text", _text())
+        files.withColumn("text", decode_text(F.col("file_bytes"), F.col("file_encoding")))
         .withColumn("first_record", F.regexp_extract("text", _RECORD, 1))
         .withColumn("header", evaluated_once(F.coalesce(header, F.array())))
         .withColumns(

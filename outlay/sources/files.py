@@ -26,6 +26,12 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths below this one that match a glob pattern, relative to it."""
+        depth = pattern.count("/") + 1
+        found = self._system.globStatus((self / pattern)._path) or []
+        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in found]
+
     def last_match(self, pattern: str) -> "SharedPath | None":
         """The child with the greatest name among those that match a glob pattern."""
         by_name = self._system.globStatus((self / pattern)._path)

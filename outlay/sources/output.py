@@ -84,6 +84,16 @@ class OutputFolder:
         entry = self._entry(name)
         return entry.partition_by, entry.format
 
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced tables and unfinished loads, safe to delete while no job runs."""
+        in_use = {
+            folder.partition(f"/{_ROUTE}=")[0]
+            for entry in self._tables.values()
+            for folder in entry.folders
+        }
+        written = SharedPath(self.spark, self.path).matches("*/load=*")
+        return [f"{self.path}/{folder}" for folder in written if folder not in in_use]
+
     def _entry(self, name: str) -> _Table:
         if name not in self:
             raise OutputFolderError(f"{self.path} has no published table {name!r}")

@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outlay.functions.text import BYTE_ORDER_MARK
+
 
 def literal_blocklist(spark: SparkSession, names: Iterable[str | None]) -> DataFrame:
     """A list from names given in code or on the command line.
@@ -17,5 +19,5 @@ def literal_blocklist(spark: SparkSession, names: Iterable[str | None]) -> DataF
 
 def read_typed_list(spark: SparkSession, path: str) -> DataFrame:
     """A list from UTF-8 text files with one name per line; blank lines are skipped."""
-    names = spark.read.text(path).select(F.ltrim("value", F.lit("\ufeff")).alias("supplier_name"))
-    return names.where("trim(supplier_name) != ''")
+    name = F.ltrim("value", F.lit(BYTE_ORDER_MARK)).alias("supplier_name")
+    return spark.read.text(path).select(name).where("trim(supplier_name) != ''")

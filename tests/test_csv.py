@@ -2,18 +2,19 @@
 
 import csv
 import io
+import random
 from datetime import UTC, datetime
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from outlay.errors import DataQualityError
 from outlay.schemas import LINE_COLUMNS, REQUIRED_COLUMNS, STAGING, TABLES
+from outlay.session import session_settings
 from outlay.sources.csv_deliveries import imported_rows, parse_deliveries
 from outlay.sources.monthly_csv import scan_monthly_csv
 from outlay.sources.tables import read_table
-from tests.awkward import csv_text
+from tests.awkward import csv_text, payment_line
 from tests.compare import bag, in_order
 
 HEADER = ",".join(REQUIRED_COLUMNS)
@@ -100,11 +101,31 @@ def test_monthly_files_of_two_layouts_become_staging_rows(spark, tmp_path, encod
     ]
 
 
-def test_a_monthly_file_with_another_header_is_never_misread(spark, tmp_path):
+def test_records_that_span_lines_and_splits_are_rejoined(spark, tmp_path):
+    rng = random.Random(12)
+    lines = [payment_line(rng) for _ in range(400)]
+    lines[7]["description"] = 'longer than "a split"\n\n' * 500
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_bytes(("\r\n" + csv_text(lines) + "\n").encode())
+    expected = [tuple(line.get(column) or None for column in LINE_COLUMNS) for line in lines]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        staged = scan_monthly_csv(spark, [str(tmp_path)])
+        assert bag(staged) == bag((*row, name) for row in expected for name in ("a.csv", "b.csv"))
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_a_monthly_record_with_too_few_fields_fails_the_job(spark, tmp_path, multi_line):
+    (tmp_path / "a.csv").write_text(csv_text([{"amount": "1"}]) + "Total,1")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        scan_monthly_csv(spark, [str(tmp_path)], multi_line=multi_line).collect()
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_a_monthly_file_with_another_header_is_never_misread(spark, tmp_path, multi_line):
     (tmp_path / "a.csv").write_text(csv_text([{"amount": "1"}]))
     (tmp_path / "b.csv").write_text(csv_text([{"amount": "1"}], LINE_COLUMNS[::-1]))
-    with pytest.raises(Py4JJavaError, match="header"):
-        scan_monthly_csv(spark, [str(tmp_path)]).collect()
+    with pytest.raises(Exception, match="Unexpected header|header does not conform"):
+        scan_monthly_csv(spark, [str(tmp_path)], multi_line=multi_line).collect()
 
 
 def test_a_monthly_file_without_a_required_column_is_refused(spark, tmp_path):

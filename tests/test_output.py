@@ -71,6 +71,18 @@ def test_routing_fills_several_tables_and_leaves_others_empty(spark, output):
     assert [bag(folder.table(name)) for name in tables] == [[(0,), (1,), (2,), (3,)], [(4, 8)], []]
 
 
+def test_only_replaced_and_unfinished_folders_count_as_unused(spark, output):
+    with new_load(spark, output) as first:
+        first.replace("numbers", spark.range(1))
+        first.route(spark.range(1), F.lit("filled"), {"empty": ["id"], "filled": ["id"]})
+    with new_load(spark, output) as second:
+        second.replace("numbers", spark.range(2))
+    unfinished = Load(spark, output)
+    unfinished.replace("numbers", spark.range(3))
+    expected = first.folders("numbers") + unfinished.folders("numbers")
+    assert OutputFolder(spark, output).unused_folders() == expected
+
+
 def test_compaction_keeps_rows_and_partitions(spark, output):
     for start in (0, 4, 8):
         with new_load(spark, output) as load:
