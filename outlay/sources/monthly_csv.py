@@ -1,4 +1,4 @@
-"""Monthly CSV extracts on storage. A file of any size is read by many tasks.
+"""Monthly CSV extracts on storage, of any size.
 
 This is for well-formed files whose layouts are known. For files from many senders, where a bad one
 must not stop the job, see ``csv_deliveries``.
@@ -18,6 +18,9 @@ from outlay.operators.staging import union_extracts
 from outlay.schemas import LINE_COLUMNS, REQUIRED_COLUMNS, text_schema
 from outlay.sources.scratch import materialize
 
+# Splitting a multi-line file costs several times the work, so only a larger one is split.
+LARGE_FILE_BYTES = 2**30
+
 _RFC_4180 = {"escape": '"', "mode": "FAILFAST"}
 
 
@@ -29,28 +32,36 @@ def tag_source_file(scan: DataFrame) -> DataFrame:
 
 
 def scan_monthly_csv(
-    spark: SparkSession, paths: Iterable[str], encoding: str = UTF_8, multi_line: bool = True
+    spark: SparkSession,
+    paths: Iterable[str],
+    encoding: str = UTF_8,
+    multi_line: bool = True,
+    large_file_bytes: int = LARGE_FILE_BYTES,
 ) -> DataFrame:
     """Staging rows from CSV files with headers; each path is a file, a folder or a pattern.
 
     Layouts may differ from path to path. Within a path, a file with another header or a record
     with another number of fields fails the job. If no quoted field holds a line break, turning
-    ``multi_line`` off saves a pass over the files and a shuffle.
+    ``multi_line`` off makes large files much cheaper to read.
     """
 
     def scan(path: str) -> DataFrame:
         reader = spark.read.options(header=True, enforceSchema=False, **_RFC_4180)
-        rows = reader.csv(path, encoding=encoding)
+        rows = reader.csv(path, encoding=encoding, multiLine=multi_line)
         names = [heading.strip(" ").lower().replace(" ", "_") for heading in rows.columns]
         if lacking := [name for name in REQUIRED_COLUMNS if name not in names]:
             raise DataQualityError(f"The header of {path} lacks {', '.join(lacking)}")
-        if multi_line:
+        if multi_line and _largest_file(spark, path) > large_file_bytes:
             return _parse(_whole_records(spark, path, encoding), names)
         return tag_source_file(rows).toDF(*names, "source_file")
 
     return union_extracts(map(scan, paths))
 
 
+def _largest_file(spark: SparkSession, path: str) -> int:
+    return spark.read.load(path, "binaryFile").agg(F.max("length")).first()[0]
+
+
 def _whole_records(spark: SparkSession, path: str, encoding: str) -> DataFrame:
     """``source_file``, ``is_header`` and the text of every ``record``, line breaks included.
 

@@ -19,6 +19,12 @@ from tests.compare import bag, in_order
 
 HEADER = ",".join(REQUIRED_COLUMNS)
 
+each_way_of_reading = pytest.mark.parametrize(
+    "way",
+    [{}, {"large_file_bytes": 0}, {"multi_line": False}],
+    ids=["whole files", "split files", "single lines"],
+)
+
 
 def deliveries(spark, *texts):
     sent = datetime(2017, 1, 1, tzinfo=UTC)
@@ -85,15 +91,15 @@ def test_quarantine_keeps_the_evidence_and_says_why(spark):
 
 
 @pytest.mark.parametrize("encoding", ["UTF-8", "ISO-8859-1"])
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_monthly_files_of_two_layouts_become_staging_rows(spark, tmp_path, encoding, multi_line):
-    description = "two\nlines" if multi_line else "back\\slash"
+@each_way_of_reading
+def test_monthly_files_of_two_layouts_become_staging_rows(spark, tmp_path, encoding, way):
+    description = "two\nlines" if way.get("multi_line", True) else "back\\slash"
     line = {"supplier": ' "Café", Ltd ', "amount": "£1,000", "description": description}
     july, august = tmp_path / "July 100%+.csv", tmp_path / "august.csv"
     on_disk = "utf-8-sig" if encoding == "UTF-8" else encoding
     july.write_bytes(csv_text([line | {"project_code": "P1"}]).encode(on_disk))
     august.write_bytes(csv_text([line], REQUIRED_COLUMNS[::-1]).encode(encoding))
-    staged = scan_monthly_csv(spark, [str(july), str(august)], encoding, multi_line)
+    staged = scan_monthly_csv(spark, [str(july), str(august)], encoding, **way)
     assert staged.dtypes == [(name, "string") for name in STAGING.names]
     assert bag(staged.select(*line, "project_code", "source_file")) == [
         (*line.values(), None, august.name),
@@ -109,23 +115,23 @@ def test_records_that_span_lines_and_splits_are_rejoined(spark, tmp_path):
         (tmp_path / name).write_bytes(("\r\n" + csv_text(lines) + "\n").encode())
     expected = [tuple(line.get(column) or None for column in LINE_COLUMNS) for line in lines]
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
-        staged = scan_monthly_csv(spark, [str(tmp_path)])
+        staged = scan_monthly_csv(spark, [str(tmp_path)], large_file_bytes=0)
         assert bag(staged) == bag((*row, name) for row in expected for name in ("a.csv", "b.csv"))
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_a_monthly_record_with_too_few_fields_fails_the_job(spark, tmp_path, multi_line):
+@each_way_of_reading
+def test_a_monthly_record_with_too_few_fields_fails_the_job(spark, tmp_path, way):
     (tmp_path / "a.csv").write_text(csv_text([{"amount": "1"}]) + "Total,1")
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        scan_monthly_csv(spark, [str(tmp_path)], multi_line=multi_line).collect()
+        scan_monthly_csv(spark, [str(tmp_path)], **way).collect()
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_a_monthly_file_with_another_header_is_never_misread(spark, tmp_path, multi_line):
+@each_way_of_reading
+def test_a_monthly_file_with_another_header_is_never_misread(spark, tmp_path, way):
     (tmp_path / "a.csv").write_text(csv_text([{"amount": "1"}]))
     (tmp_path / "b.csv").write_text(csv_text([{"amount": "1"}], LINE_COLUMNS[::-1]))
     with pytest.raises(Exception, match="Unexpected header|header does not conform"):
-        scan_monthly_csv(spark, [str(tmp_path)], multi_line=multi_line).collect()
+        scan_monthly_csv(spark, [str(tmp_path)], **way).collect()
 
 
 def test_a_monthly_file_without_a_required_column_is_refused(spark, tmp_path):
