@@ -5,18 +5,17 @@ from pyspark.sql import functions as F
 
 from outlay.functions.money import added_up, payments_and_spend, total
 from outlay.functions.names import member_key, normalize_name
-from outlay.operators.cleaning import add_clean_columns, is_blank
+from outlay.operators.cleaning import add_clean_columns
 from outlay.operators.dimensions import distinct_names
-from outlay.operators.screening import KEPT, NAME_LIST, XML_LIST, BarredNames, only_listed
+from outlay.operators.screening import KEPT, NAME_LIST, XML_LIST, BarredNames, clean_and_screen
 from outlay.operators.similarity import near_matches
 from outlay.sources.scratch import materialize
 
-BLANK = "blank"
-
 
 def find_suppliers(staged: DataFrame, names: DataFrame) -> DataFrame:
     """The suppliers that are among the given names, ignoring case and trailing spaces."""
-    return distinct_names(only_listed(staged, names, member_key), "supplier").select("supplier")
+    listed = staged.join(names, member_key("supplier") == member_key("supplier_name"), "left_semi")
+    return distinct_names(listed, "supplier").select("supplier")
 
 
 def blocklist_matches(staged: DataFrame, typed_names: DataFrame) -> DataFrame:
@@ -26,11 +25,6 @@ def blocklist_matches(staged: DataFrame, typed_names: DataFrame) -> DataFrame:
     return staged.select("supplier").join(entries, same_name)
 
 
-def _all_entries(barred: BarredNames) -> DataFrame:
-    xml = barred.xml.select("supplier_name", F.lit(True).alias("in_xml"))
-    return xml.unionByName(barred.typed.select("supplier_name", F.lit(False).alias("in_xml")))
-
-
 def _entry_counts() -> list[Column]:
     in_xml = F.col("in_xml")
     return [F.count_if(in_xml).alias("xml_entries"), F.count_if(~in_xml).alias("typed_entries")]
@@ -38,7 +32,7 @@ def _entry_counts() -> list[Column]:
 
 def count_entries(barred: BarredNames) -> DataFrame:
     """One row with the size of each kind of list, repeated and nameless entries included."""
-    return _all_entries(barred).agg(*_entry_counts())
+    return barred.entries().agg(*_entry_counts())
 
 
 def count_excluded(cleaned: DataFrame, barred: BarredNames) -> DataFrame:
@@ -55,7 +49,7 @@ def count_excluded(cleaned: DataFrame, barred: BarredNames) -> DataFrame:
 def compare_lists(barred: BarredNames) -> DataFrame:
     """How often each kind of list holds each normalized name, to show what one of them misses."""
     name_key = normalize_name("supplier_name").alias("name_key")
-    counts = _all_entries(barred).dropna().groupBy(name_key).agg(*_entry_counts())
+    counts = barred.entries().dropna().groupBy(name_key).agg(*_entry_counts())
     listed_in = (
         F.when(F.col("typed_entries") == 0, "xml_only")
         .when(F.col("xml_entries") == 0, "typed_only")
@@ -66,9 +60,7 @@ def compare_lists(barred: BarredNames) -> DataFrame:
 
 def reconcile_load(staged: DataFrame, barred: BarredNames) -> DataFrame:
     """Lines and spend per file and outcome: blank, barred by either kind of list, or kept."""
-    screened = barred.with_outcome(add_clean_columns(staged).withColumn(BLANK, is_blank()))
-    outcome = F.when(F.col(BLANK), BLANK).otherwise(F.col("outcome")).alias("outcome")
-    return screened.groupBy("source_file", outcome).agg(
+    return clean_and_screen(staged, barred).groupBy("source_file", "outcome").agg(
         F.count("*").alias("row_count"), total("clean_amount").alias("total_amount")
     )
 

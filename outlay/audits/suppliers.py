@@ -8,13 +8,15 @@ from outlay.operators.cleaning import NameMask
 from outlay.operators.dimensions import distinct_names
 from outlay.operators.graph import connected_components, links_by_code, nearest_sources
 from outlay.operators.ranking import number_rows
+from outlay.operators.screening import BarredNames
 from outlay.operators.skew import with_group_figures
 from outlay.sources.scratch import materialize
 
 
-def distinct_suppliers(lines: DataFrame) -> DataFrame:
-    """The raw supplier names in alphabetical order, numbered by ``sort_position``."""
-    numbered = number_rows(distinct_names(lines, "supplier"), "member", "sort_position")
+def distinct_suppliers(staged: DataFrame, barred: BarredNames) -> DataFrame:
+    """The raw names that no list bars, in alphabetical order and numbered by ``sort_position``."""
+    spellings = barred.exclude(staged.select("supplier").distinct())
+    numbered = number_rows(distinct_names(spellings, "supplier"), "member", "sort_position")
     return numbered.select("supplier", "sort_position").orderBy("sort_position")
 
 

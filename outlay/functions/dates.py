@@ -40,9 +40,10 @@ def date_parts(date: Column | str) -> dict[str, Column]:
     }
 
 
-def year_month(date: str) -> Column:
-    """The month of a date column as the text yyyy-MM."""
-    return F.substring(F.col(date).cast("string"), 1, 7)
+def year_month(date: Column | str) -> Column:
+    """The month of a date as the text yyyy-MM."""
+    date = F.col(date) if isinstance(date, str) else date
+    return F.substring(date.cast("string"), 1, 7)
 
 
 def month_index(year: str = "year", month: str = "month") -> Column:

@@ -1,6 +1,6 @@
 """Deriving dimension members and facts from cleaned payment lines."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from outlay.functions.dates import date_key, date_parts
 from outlay.functions.evaluation import evaluated_once
 from outlay.functions.names import least_spelling, member_key
 from outlay.operators.ranking import number_rows
+from outlay.operators.screening import BarredNames
 from outlay.operators.skew import lookup_table
 from outlay.operators.staging import union_all
 from outlay.operators.star import (
@@ -20,6 +21,7 @@ from outlay.operators.star import (
     SUPPLIER,
     Dimension,
 )
+from outlay.sources.scratch import materialize
 
 
 def distinct_names(rows: DataFrame, column: str) -> DataFrame:
@@ -32,6 +34,19 @@ def distinct_names(rows: DataFrame, column: str) -> DataFrame:
     return members.agg(least_spelling(column).alias(column))
 
 
+def kept_values(
+    cleaned: DataFrame, barred: BarredNames, dimensions: Sequence[Dimension]
+) -> DataFrame:
+    """The values that feed the dimensions, from the lines that no list bars. Some may repeat."""
+    sources = [dimension.source for dimension in dimensions]
+    if sources == [SUPPLIER.source]:
+        # Screening looks at the name alone, so each spelling need only be judged once.
+        cleaned = cleaned.select("supplier", *sources).distinct()
+    values = barred.exclude(cleaned).select(*sources)
+    # Several dimensions share one pass over the lines.
+    return materialize(values.distinct(), "values") if len(sources) > 1 else values
+
+
 def new_members(
     lines: DataFrame, dimension: Dimension, stored: DataFrame | None = None, first_key: int = 1
 ) -> DataFrame:

@@ -1,36 +1,22 @@
 """Screening payments against the lists of barred suppliers.
 
 The XML lists bar a raw supplier name on its trimmed form, the typed list on its normalized form.
-Both come as DataFrames with a ``supplier_name`` column. No broadcast is forced: Spark broadcasts a
-list while it is small, and beyond that shuffles and splits the hot supplier over several tasks.
+Both come as DataFrames with a ``supplier_name`` column. No broadcast is forced: Spark broadcasts
+the lists while they are small, and beyond that shuffles and splits the hot supplier over tasks.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outlay.functions.names import normalize_name, trimmed_key
+from outlay.operators.cleaning import NameMask, add_clean_columns, is_blank
 from outlay.operators.skew import lookup_table
+from outlay.operators.staging import union_all
 
-KEPT, XML_LIST, NAME_LIST = "kept", "xml_list", "name_list"
-
-NameKey = Callable[[Column | str], Column]
-
-
-def _join_listed(
-    rows: DataFrame, column: str, names: DataFrame, key: NameKey, how: str, listed: str = "listed"
-) -> DataFrame:
-    listed_keys = lookup_table(names, [key("supplier_name").alias(listed)])
-    return rows.join(listed_keys, key(column) == F.col(listed), how)
-
-
-def only_listed(
-    rows: DataFrame, names: DataFrame, key: NameKey, column: str = "supplier"
-) -> DataFrame:
-    """The rows whose supplier has the same ``key`` as a listed name, each once."""
-    return _join_listed(rows, column, names, key, "left_semi")
+# What becomes of a staged line.
+BLANK, XML_LIST, NAME_LIST, KEPT = "blank", "xml_list", "name_list", "kept"
 
 
 @dataclass(frozen=True)
@@ -40,21 +26,49 @@ class BarredNames:
     xml: DataFrame | None = None
     typed: DataFrame | None = None
 
-    def _passes(self) -> list[tuple[str, DataFrame, NameKey]]:
-        passes = [(XML_LIST, self.xml, trimmed_key), (NAME_LIST, self.typed, normalize_name)]
-        return [(outcome, names, key) for outcome, names, key in passes if names is not None]
+    def entries(self) -> DataFrame:
+        """The ``supplier_name`` of every entry of either kind, and whether it is ``in_xml``."""
+        return union_all(
+            names.select("supplier_name", F.lit(in_xml).alias("in_xml"))
+            for names, in_xml in ((self.xml, True), (self.typed, False))
+            if names is not None
+        )
+
+    def with_outcome(self, rows: DataFrame, column: str = "supplier") -> DataFrame:
+        """All rows, with an ``outcome``: the first kind of list that bars the row, or ``kept``.
+
+        Names with the same trimmed form also have the same normalized form, so one join on the
+        latter serves both kinds of list, and wide rows are shuffled once at most.
+        """
+        if self.xml is None and self.typed is None:
+            return rows.withColumn("outcome", F.lit(KEPT))
+        in_xml = F.col("in_xml")
+        listings = lookup_table(
+            self.entries(),
+            [normalize_name("supplier_name").alias("listed_key")],
+            # One element per way of spacing this one name, however often it is listed.
+            F.collect_set(F.when(in_xml, trimmed_key("supplier_name"))).alias("xml_spacings"),
+            F.bool_or(~in_xml).alias("is_typed"),
+        )
+        outcome = (
+            F.when(F.array_contains("xml_spacings", trimmed_key(column)), XML_LIST)
+            .when(F.col("is_typed"), NAME_LIST)
+            .otherwise(KEPT)
+        )
+        judged = rows.join(listings, normalize_name(column) == F.col("listed_key"), "left")
+        return judged.withColumn("outcome", outcome).drop(*listings.columns)
 
     def exclude(self, rows: DataFrame, column: str = "supplier") -> DataFrame:
         """The rows that no list bars. A null supplier is never barred."""
-        for _, names, key in self._passes():
-            rows = _join_listed(rows, column, names, key, "left_anti")
-        return rows
+        return self.with_outcome(rows, column).where(F.col("outcome") == KEPT).select(*rows.columns)
 
-    def with_outcome(self, rows: DataFrame, column: str = "supplier") -> DataFrame:
-        """All rows, with an ``outcome``: the first kind of list that bars the row, or ``kept``."""
-        verdicts = []
-        for outcome, names, key in self._passes():
-            rows = _join_listed(rows, column, names, key, "left", listed=outcome)
-            verdicts.append(F.when(F.isnotnull(outcome), outcome))
-        judged = rows.withColumn("outcome", F.coalesce(*verdicts, F.lit(KEPT)))
-        return judged.drop(XML_LIST, NAME_LIST)
+
+def clean_and_screen(
+    staged: DataFrame, barred: BarredNames, mask: NameMask = NameMask()
+) -> DataFrame:
+    """Every staged line with its typed columns and ``outcome``: blank, barred by a list, or kept.
+
+    The typed columns are added last, so that they do not travel through a shuffle.
+    """
+    outcome = F.when(is_blank(), BLANK).otherwise(F.col("outcome"))
+    return add_clean_columns(barred.with_outcome(staged).withColumn("outcome", outcome), mask)

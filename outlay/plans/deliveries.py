@@ -35,7 +35,6 @@ def import_deliveries(load: Load, files: DataFrame) -> None:
     """
     if DELIVERIES in load:
         files = files.join(load.table(DELIVERIES), "delivery_id", "left_anti")
-    quarantined_before = load.row_count(QUARANTINE)
 
     def write_rows() -> None:
         load.route(
@@ -49,7 +48,7 @@ def import_deliveries(load: Load, files: DataFrame) -> None:
         load.replace(CURRENT_DELIVERIES, current_deliveries(load.table(DELIVERIES)))
 
     side_by_side(load.spark, write_rows, record_deliveries)
-    if quarantined := load.row_count(QUARANTINE) - quarantined_before:
+    if quarantined := load.rows_added[QUARANTINE]:
         log.warning("Quarantined %d file(s) and record(s) in %s", quarantined, load.path)
 
 

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from outlay.errors import DataQualityError
 from outlay.operators.cleaning import NameMask, clean_staging, is_blank
-from outlay.operators.screening import KEPT, NAME_LIST, XML_LIST, BarredNames
+from outlay.operators.screening import (
+    BLANK,
+    KEPT,
+    NAME_LIST,
+    XML_LIST,
+    BarredNames,
+    clean_and_screen,
+)
 from outlay.operators.staging import union_extracts
 from outlay.plans.blocklists import Blocklists, load_blocklists
 from outlay.sources.output import Load
@@ -18,11 +25,12 @@ log = logging.getLogger(__name__)
 RAW_STAGING = "staging"
 CLEAN_STAGING = "clean_staging"
 CONVERSION_FAILURES = "conversion_failures"
-# The table that a cleaned line goes to, by its screening outcome.
+# The table that a staged line goes to, by its outcome.
 SCREENED_TABLES = {
     KEPT: CLEAN_STAGING,
     XML_LIST: "barred_by_xml_list",
     NAME_LIST: "barred_by_name_list",
+    BLANK: "blank_lines",
 }
 
 
@@ -41,26 +49,31 @@ def write_clean_staging(load: Load, staged: DataFrame, mask: NameMask = NameMask
     return cleaned
 
 
-def append_screened(load: Load, cleaned: DataFrame, barred: BarredNames) -> DataFrame:
-    """Append kept lines to cleaned staging and set the barred ones aside. Returns the kept lines.
+def append_screened(
+    load: Load, staged: DataFrame, barred: BarredNames, mask: NameMask = NameMask()
+) -> dict[str, DataFrame]:
+    """Clean lines, append the kept ones to cleaned staging, and set the blank and barred aside.
 
-    The sizes of the tables of barred lines say how many each kind of list has removed.
+    This is a load's only pass over its input. Returns the written lines by outcome.
     """
-    screened = barred.with_outcome(cleaned)
+    screened = clean_and_screen(staged, barred, mask)
     tables = F.map_from_arrays(F.lit([*SCREENED_TABLES]), F.lit([*SCREENED_TABLES.values()]))
     columns = dict.fromkeys(SCREENED_TABLES.values(), screened.columns)
     written = load.route(screened, tables[F.col("outcome")], columns)
-    log.info("Screened lines: %s", {name: load.row_count(name) for name in written})
-    return written[CLEAN_STAGING]
+    log.info("Lines kept and removed: %s", {name: load.rows_added[name] for name in written})
+    return {outcome: written[table] for outcome, table in SCREENED_TABLES.items()}
 
 
-def purge_staging(load: Load, cleaned: DataFrame, blocklists: Blocklists) -> DataFrame:
+def purge_staging(
+    load: Load, staged: DataFrame, blocklists: Blocklists, mask: NameMask = NameMask()
+) -> DataFrame:
     """Write the cleaned lines without those of barred suppliers, and check that none is left."""
     load.forget(*SCREENED_TABLES.values())
     barred = load_blocklists(load, blocklists)
-    kept = append_screened(load, cleaned, barred)
-    if barred.with_outcome(kept).where(F.col("outcome") != KEPT).count():
-        raise DataQualityError("Barred suppliers are left after the purge")
+    kept = append_screened(load, staged, barred, mask)[KEPT]
+    suppliers = kept.select("supplier").distinct()
+    if left := barred.with_outcome(suppliers).where(F.col("outcome") != KEPT).first():
+        raise DataQualityError(f"The barred supplier {left.supplier!r} is left after the purge")
     return kept
 
 

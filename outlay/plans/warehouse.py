@@ -11,9 +11,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outlay.operators.cleaning import NameMask, clean_staging
-from outlay.operators.dimensions import build_fact, new_members, validate_keys
+from outlay.errors import OutputFolderError
+from outlay.operators.cleaning import NameMask
+from outlay.operators.dimensions import build_fact, kept_values, new_members, validate_keys
 from outlay.operators.screening import KEPT, BarredNames
+from outlay.operators.staging import union_all
 from outlay.operators.star import (
     DATE,
     DIMENSIONS,
@@ -50,7 +52,7 @@ def load_warehouse(
     """Clean and screen staged lines into a new star schema, in place of any earlier one."""
     load.forget(*SCREENED_TABLES.values(), CONVERSION_FAILURES, LOADED_FILES)
     load.forget(FACTS, BARRED_FACTS, BARRED_SUPPLIERS)
-    forget_dimensions(load)
+    _forget_dimensions(load, DIMENSIONS)
     return merge_extracts(load, staged, blocklists, mask)
 
 
@@ -59,27 +61,27 @@ def merge_extracts(
 ) -> StarSchema:
     """Add the lines of those source files that the warehouse has not loaded before."""
     if LOADED_FILES in load:
-        staged = staged.join(load.table(LOADED_FILES), "source_file", "left_anti").select(
-            *staged.columns
-        )
-    files = staged.groupBy("source_file").agg(F.count("*").alias("row_count"))
-    side_by_side(
-        load.spark,
-        lambda: add_payments(load, staged, load_blocklists(load, blocklists), mask),
-        lambda: load.append(LOADED_FILES, files),
-    )
+        unloaded = staged.join(load.table(LOADED_FILES), "source_file", "left_anti")
+        staged = unloaded.select(*staged.columns)
+    add_payments(load, staged, load_blocklists(load, blocklists), mask)
     return StarSchema(load.table)
 
 
 def add_payments(
     load: Load, staged: DataFrame, barred: BarredNames, mask: NameMask = NameMask()
 ) -> None:
-    """Clean and screen lines, add the members they introduce, and append one fact for each."""
-    lines = append_screened(load, clean_staging(staged, mask), barred)
-    members, _ = side_by_side(
+    """Clean and screen lines, add the members they introduce, and append one fact for each.
+
+    ``staged`` is read once. Every later step reads the few columns it needs from cleaned staging.
+    """
+    written = append_screened(load, staged, barred, mask)
+    lines = written[KEPT]
+    files = union_all(written.values()).groupBy("source_file").agg(F.count("*").alias("row_count"))
+    members, *_ = side_by_side(
         load.spark,
         lambda: _append_members(load, lines, DIMENSIONS),
         lambda: append_conversion_failures(load, lines),
+        lambda: load.append(LOADED_FILES, files),
     )
     side_by_side(
         load.spark,
@@ -88,14 +90,25 @@ def add_payments(
     )
 
 
+def build_dimensions(
+    load: Load, cleaned: DataFrame, blocklists: Blocklists, dimensions: Sequence[Dimension]
+) -> dict[Dimension, DataFrame]:
+    """Write the dimensions of the screened lines alone, in place of any earlier ones."""
+    if FACTS in load:
+        raise OutputFolderError(f"New keys would not fit the facts in {load.path}")
+    _forget_dimensions(load, dimensions)
+    return extend_dimensions(load, cleaned, blocklists, dimensions)
+
+
 def extend_dimensions(
-    load: Load, lines: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS
+    load: Load, cleaned: DataFrame, blocklists: Blocklists, dimensions: Sequence[Dimension]
 ) -> dict[Dimension, DataFrame]:
-    """Append the members that cleaned lines introduce, and validate the dimensions' keys.
+    """Append the members that the screened lines introduce, and validate the dimensions' keys.
 
     Stored members never change. Returns the whole dimensions.
     """
-    members = _append_members(load, lines, dimensions)
+    barred = load_blocklists(load, blocklists)
+    members = _append_members(load, kept_values(cleaned, barred, dimensions), dimensions)
     validate_keys(members)
     return members
 
@@ -115,12 +128,10 @@ def _append_members(
         return load.table(name)
 
     tables = side_by_side(load.spark, *(partial(extend, dimension) for dimension in dimensions))
-    members = dict(zip(dimensions, tables))
-    validate_keys(members)
-    return members
+    return dict(zip(dimensions, tables))
 
 
-def forget_dimensions(load: Load, dimensions: Sequence[Dimension] = DIMENSIONS) -> None:
+def _forget_dimensions(load: Load, dimensions: Sequence[Dimension]) -> None:
     """Start the dimensions afresh, so that their next members are numbered from 1."""
     for dimension in dimensions:
         load.forget(dimension.table)
@@ -168,7 +179,7 @@ def purge_warehouse(load: Load, blocklists: Blocklists, stored: StarSchema | Non
     if stored is not None:
         load.forget(BARRED_SUPPLIERS, BARRED_FACTS)
     star = stored or StarSchema(load.table)
-    facts, suppliers, before = star.facts, star[SUPPLIER], load.row_counts()
+    facts, suppliers = star.facts, star[SUPPLIER]
     judged = load_blocklists(load, blocklists).with_outcome(suppliers, SUPPLIER.value)
     load.forget(SUPPLIER.table, FACTS)
     barred = load.route(
@@ -182,10 +193,7 @@ def purge_warehouse(load: Load, blocklists: Blocklists, stored: StarSchema | Non
         lambda: _append_facts(load, facts.join(barred, SUPPLIER.key, "left_anti")),
         lambda: load.append(BARRED_FACTS, barred_facts),
     )
-    load.notes["purge"] = {
-        name: load.row_count(name) - before.get(name, 0)
-        for name in (BARRED_SUPPLIERS, BARRED_FACTS)
-    }
+    load.notes["purge"] = {name: load.rows_added[name] for name in (BARRED_SUPPLIERS, BARRED_FACTS)}
     log.info("Deleted from the warehouse: %s", load.notes["purge"])
 
 

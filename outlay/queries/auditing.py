@@ -115,7 +115,7 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List alphabetically the raw supplier names left after screening."""
     barred = inputs.barred_names(spark, data_dir)
-    return suppliers.distinct_suppliers(barred.exclude(inputs.staged(spark, data_dir)))
+    return suppliers.distinct_suppliers(inputs.staged(spark, data_dir), barred)
 
 
 def supplier_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outlay.operators.cleaning import clean_staging
 from outlay.operators.staging import union_all
 from outlay.operators.star import (
     DATE,
@@ -20,16 +19,16 @@ from outlay.operators.star import (
 from outlay.plans.blocklists import Blocklists, load_blocklists
 from outlay.plans.staging import load_staging, purge_staging, write_clean_staging
 from outlay.plans.warehouse import (
+    build_dimensions,
     copy_dimensions,
     copy_warehouse,
     extend_dimensions,
-    forget_dimensions,
     load_warehouse,
     merge_extracts,
     purge_warehouse,
 )
 from outlay.queries import inputs
-from outlay.sources.output import Load, new_load
+from outlay.sources.output import new_load
 from outlay.sources.tables import read_extracts, read_table
 from outlay.sources.typed_lists import literal_blocklist
 
@@ -103,9 +102,10 @@ def supplier_dimension_upsert(
 ) -> DataFrame:
     """Add the extracts' new suppliers to a copy of the stored dimension; stored keys stay."""
     stored = read_table(spark, data_dir, SUPPLIER.table)
+    cleaned, lists = inputs.cleaned(spark, data_dir), inputs.blocklists(spark, data_dir)
     with new_load(spark, inputs.output_folder(spark, output)) as load:
         copy_dimensions(load, {SUPPLIER: stored})
-        merged = extend_dimensions(load, _kept_lines(load, data_dir), [SUPPLIER])[SUPPLIER]
+        merged = extend_dimensions(load, cleaned, lists, [SUPPLIER])[SUPPLIER]
     stored_keys = stored.selectExpr("supplier_key", "supplier_key AS stored_key")
     return merged.join(stored_keys, "supplier_key", "left").select(
         "supplier_key", "stored_key", "supplier_name"
@@ -138,19 +138,14 @@ def warehouse_blocklist_purge(
 
 def _purge(spark: SparkSession, data_dir: str, output: str | None, lists: Blocklists) -> DataFrame:
     with new_load(spark, inputs.output_folder(spark, output)) as load:
-        kept = purge_staging(load, clean_staging(inputs.staged_for_loading(spark, data_dir)), lists)
+        kept = purge_staging(load, inputs.staged_for_loading(spark, data_dir), lists)
     raw = ("source_file", "transaction_number", "supplier")
     return kept.select(*raw, "clean_date", "clean_amount")
 
 
-def _kept_lines(load: Load, data_dir: str) -> DataFrame:
-    barred = load_blocklists(load, inputs.blocklists(load.spark, data_dir))
-    return barred.exclude(inputs.cleaned(load.spark, data_dir))
-
-
 def _build_dimensions(
     spark: SparkSession, data_dir: str, output: str | None, dimensions: Sequence[Dimension]
 ) -> dict[Dimension, DataFrame]:
+    cleaned, lists = inputs.cleaned(spark, data_dir), inputs.blocklists(spark, data_dir)
     with new_load(spark, inputs.output_folder(spark, output)) as load:
-        forget_dimensions(load, dimensions)
-        return extend_dimensions(load, _kept_lines(load, data_dir), dimensions)
+        return build_dimensions(load, cleaned, lists, dimensions)

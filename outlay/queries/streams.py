@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from outlay.functions.conversions import parse_amount
 from outlay.functions.money import total
 from outlay.functions.names import member_key
+from outlay.operators.screening import KEPT, NAME_LIST, XML_LIST
 from outlay.operators.staging import union_all, union_extracts
 from outlay.operators.star import NAMED_DIMENSIONS, StarSchema, described_facts
 from outlay.plans.deliveries import CURRENT_DELIVERIES, current_staging
@@ -41,7 +42,7 @@ def stream_clean_and_screen(
     lines = union_extracts(stream_table(spark, data_dir, name) for name in EXTRACT_TABLES)
     ingest.screen_lines(lines, inputs.blocklists(spark, data_dir), output).awaitTermination()
     folder = OutputFolder(spark, output)
-    written = union_all(map(folder.table, SCREENED_TABLES.values()))
+    written = union_all(folder.table(SCREENED_TABLES[o]) for o in (KEPT, XML_LIST, NAME_LIST))
     cleaned = ("clean_supplier", "clean_date", "clean_amount")
     return written.select("source_file", "transaction_number", *cleaned, "outcome")
 
@@ -68,7 +69,7 @@ def stream_monthly_spend(
     output = inputs.output_folder(spark, output)
     lines = stream_table(spark, data_dir, "payment_extracts")
     totals.track_monthly_spend(lines, inputs.blocklists(spark, data_dir), output).awaitTermination()
-    return totals.monthly_spend(OutputFolder(spark, output))
+    return OutputFolder(spark, output).table(totals.AREA_TOTALS)
 
 
 def stream_top_suppliers(

@@ -2,27 +2,31 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# None of these changes a result, so every job also runs on a session built elsewhere.
+# No setting here changes a result, so every job also runs on a session built elsewhere.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Rows routed to a handful of folders need no sort before they are written.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # One load generates more classes than the default cache holds, so each batch would recompile.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+LOAD_SETTINGS = {
+    # Split a hot join key even if the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows routed to a handful of folders need no sort before they are written.
+    "spark.sql.maxConcurrentOutputFileWriters": "5",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -50,6 +54,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def load_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Apply, inside the block, those ``LOAD_SETTINGS`` that the session leaves unset."""
+    unset = {name: value for name, value in LOAD_SETTINGS.items() if not spark.conf.get(name, None)}
+    return session_settings(spark, unset)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that a small one does not idle the cluster.
 

@@ -8,6 +8,7 @@ One job writes to an output folder at a time.
 
 import json
 import logging
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from outlay.errors import OutputFolderError
+from outlay.session import load_settings
 from outlay.sources.files import SharedPath
 from outlay.sources.formats import PARQUET, read_options, write_options
 
@@ -111,11 +113,15 @@ class OutputFolder:
 
 
 class Load(OutputFolder):
-    """The next version of an output folder. It sees its own writes; nobody else does yet."""
+    """The next version of an output folder. It sees its own writes; nobody else does yet.
+
+    ``rows_added`` counts, per table, the rows that this load has written.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.version += 1
+        self.rows_added: Counter[str] = Counter()
 
     def replace(
         self, name: str, df: DataFrame, partition_by: str | None = None, format: str = PARQUET
@@ -191,6 +197,7 @@ class Load(OutputFolder):
         added = [folder] if rows or even_if_empty else []
         self._tables[name].folders += added
         self._tables[name].rows += rows
+        self.rows_added[name] += rows
         return self._read(name, added)
 
 
@@ -198,5 +205,6 @@ class Load(OutputFolder):
 def new_load(spark: SparkSession, path: str) -> Iterator[Load]:
     """A load that is published when the block ends, unless the block raises."""
     load = Load(spark, path)
-    yield load
+    with load_settings(spark):
+        yield load
     load.publish()

@@ -1,4 +1,7 @@
 """Structured Streaming jobs. Each returns its running query and writes to an output folder.
 
-No job sets a watermark: payments are published months late and must still count.
+Payments are published months late and must still count, so no job can set a watermark or expire
+anything. What a job must remember is therefore kept in its output tables, not in Spark's state
+store. That also leaves adaptive execution on, which a stateful query turns off: without it, one
+task would get all lines of the busiest supplier, or all copies of a repeated line.
 """

@@ -2,21 +2,16 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from outlay.errors import OutputFolderError
-from outlay.session import session_settings
+from outlay.session import load_settings
 from outlay.sources.output import Load
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-# State on the executors' disks, saved to the checkpoint as changes, so it can outgrow the heap.
-_STATE_ON_DISK = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# Spark keeps a query's id in its checkpoint, and gives it to every batch as this property.
+_QUERY_ID = "sql.streaming.queryId"
 
 
 def publish_batches(
@@ -25,7 +20,6 @@ def publish_batches(
     name: str,
     write: Callable[[Load, DataFrame], None],
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a query that hands each batch to ``write`` and publishes it as one load.
 
@@ -33,30 +27,33 @@ def publish_batches(
     recognised and skipped. The query takes a batch ``every`` interval, such as ``"5 minutes"``;
     without one, it works off what has arrived and ends.
     """
-    note = f"last_batch_of_{name}"
+    checkpoint = f"{output}/_checkpoints/{name}"
 
     def publish(batch: DataFrame, number: int) -> None:
-        load = Load(batch.sparkSession, output)
-        last_published = load.notes.get(note, -1)
-        if number < last_published:
-            raise OutputFolderError(f"The checkpoint of {name} is behind the tables in {output}")
-        if number == last_published:
-            # The rows are published, but the query's state only advances if they are read.
-            batch.write.save(format="noop", mode="append")
+        spark = batch.sparkSession
+        load, query_id = Load(spark, output), spark.sparkContext.getLocalProperty(_QUERY_ID)
+        if load.notes.setdefault(f"query_of_{name}", query_id) != query_id:
+            raise OutputFolderError(f"{checkpoint} is not the checkpoint that wrote these tables")
+        if number <= load.notes.get(f"last_batch_of_{name}", -1):
             return
-        write(load, batch)
-        load.notes[note] = number
+        with load_settings(spark):
+            write(load, batch)
+        load.notes[f"last_batch_of_{name}"] = number
         load.publish()
 
-    writer = (
+    return (
         stream.writeStream.foreachBatch(publish)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{output}/_checkpoints/{name}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .start()
     )
-    with session_settings(stream.sparkSession, _state_settings(stream.sparkSession)):
-        return writer.start()
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    return {name: value for name, value in _STATE_ON_DISK.items() if not spark.conf.get(name, None)}
+def in_months_of(batch: DataFrame) -> Column:
+    """Whether a row's ``year_month`` occurs in the batch, where null counts as a month too.
+
+    The months are fetched, one value each, because as literals they prune a table's folders.
+    """
+    months = [row.year_month for row in batch.select("year_month").distinct().collect()]
+    is_among = F.col("year_month").isin([month for month in months if month is not None])
+    return is_among | F.isnull("year_month") if None in months else is_among

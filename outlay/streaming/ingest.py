@@ -1,10 +1,12 @@
 """Streams that bring files and payment lines into staging and the warehouse."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from outlay.operators.cleaning import NameMask, clean_staging, drop_blank_rows
+from outlay.functions.conversions import parse_date
+from outlay.functions.dates import year_month
+from outlay.operators.cleaning import NameMask, drop_blank_rows
 from outlay.operators.star import StarSchema
 from outlay.plans.blocklists import Blocklists, load_blocklists
 from outlay.plans.deliveries import import_deliveries
@@ -13,9 +15,10 @@ from outlay.plans.warehouse import add_payments, copy_warehouse
 from outlay.schemas import LINE_COLUMNS
 from outlay.sources.output import Load, new_load
 from outlay.sources.tables import spread
-from outlay.streaming.batches import publish_batches
+from outlay.streaming.batches import in_months_of, publish_batches
 
 DISTINCT_LINES = "distinct_lines"
+SEEN_LINES = "seen_lines"
 
 
 def ingest_deliveries(files: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -35,7 +38,7 @@ def screen_lines(
         barred = load_blocklists(setup, blocklists)
 
     def write(load: Load, batch: DataFrame) -> None:
-        append_screened(load, clean_staging(spread(batch), mask), barred)
+        append_screened(load, spread(batch), barred, mask)
 
     return publish_batches(staged, output, "screening", write, every)
 
@@ -64,15 +67,26 @@ def merge_lines(
 
 
 def pass_distinct_lines(staged: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Append each non-blank line when it is first seen, in whichever file.
+    """Append each non-blank line to ``distinct_lines`` when it is first seen, in whichever file.
 
-    Lines are remembered for good, by their SHA-256 digest: 32 bytes however long the line is.
+    Lines are remembered for good by their SHA-256 digest, in a folder per month of payment. A copy
+    has the date of its original, so a batch reads only the digests of its own months.
     """
-    lines = drop_blank_rows(staged).select(*LINE_COLUMNS)
-    digest = F.unhex(F.sha2(F.to_json(F.array(*LINE_COLUMNS)), 256))
-    unseen = lines.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
 
     def write(load: Load, batch: DataFrame) -> None:
-        load.append(DISTINCT_LINES, batch)
-
-    return publish_batches(unseen, output, DISTINCT_LINES, write, every)
+        lines = drop_blank_rows(batch).select(*LINE_COLUMNS)
+        if SEEN_LINES in load:
+            lines = lines.select("*", *_line_identity())
+            seen = load.table(SEEN_LINES).where(in_months_of(lines))
+            lines = lines.join(seen, "digest", "left_anti")
+        passed = load.append(DISTINCT_LINES, lines.distinct().select(*LINE_COLUMNS))
+        load.append(SEEN_LINES, passed.select(*_line_identity()), partition_by="year_month")
+
+    return publish_batches(staged, output, DISTINCT_LINES, write, every)
+
+
+def _line_identity() -> list[Column]:
+    return [
+        year_month(parse_date("date_of_payment")).alias("year_month"),
+        F.unhex(F.sha2(F.to_json(F.array(*LINE_COLUMNS)), 256)).alias("digest"),
+    ]

@@ -1,13 +1,9 @@
 """Streams that keep monthly totals and rankings current.
 
-Spark's state holds the running sums and emits those that a batch changed. They are upserted by
-appending them with the load's version; a reader takes the newest version of each key.
+Each batch is screened and summed alone, and its sums are then added to the stored ones.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from outlay.functions.dates import year_month
@@ -16,39 +12,40 @@ from outlay.functions.money import payments_and_spend, total
 from outlay.functions.names import member_key
 from outlay.operators.cleaning import NameMask, clean_staging
 from outlay.operators.ranking import top_k_per_group
+from outlay.operators.screening import BarredNames
+from outlay.operators.star import reaggregate_spend
 from outlay.plans.blocklists import Blocklists, load_blocklists
-from outlay.sources.output import Load, OutputFolder, new_load
-from outlay.streaming.batches import publish_batches
+from outlay.sources.output import Load, new_load
+from outlay.streaming.batches import in_months_of, publish_batches
 
 AREA_TOTALS = "area_totals"
-SUPPLIER_TOTALS = "supplier_totals"
+SUPPLIER_SUBTOTALS = "supplier_subtotals"
 SUPPLIER_RANKING = "supplier_ranking"
 
-# After this many upserts a table is rewritten without its outdated rows.
-UPSERTS_BETWEEN_REWRITES = 16
-
-_AREA_KEY = ("year_month", "area_key")
-_SUPPLIER_KEY = ("year_month", "name_key")
+# After this many batches the suppliers' subtotals are rewritten as one row per month and supplier.
+BATCHES_BETWEEN_REWRITES = 16
 
 
 def track_monthly_spend(
     staged: DataFrame, blocklists: Blocklists, output: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep payments and spend per month and expense area; read them with ``monthly_spend``."""
-    lines = _kept_lines(staged, blocklists, output, NameMask())
-    totals = lines.groupBy("year_month", member_key("expense_area").alias("area_key")).agg(
-        *payments_and_spend("clean_amount")
-    )
-
-    def write(load: Load, changed: DataFrame) -> None:
-        _upsert(load, AREA_TOTALS, changed, _AREA_KEY)
+    """Keep the table ``area_totals`` at the payments and spend per month and expense area.
 
-    return publish_batches(totals, output, AREA_TOTALS, write, every, output_mode="update")
+    A batch is upserted: its sums are added to the rows that exist, and the others are inserted.
+    A null month or area is a group of its own.
+    """
+    with new_load(staged.sparkSession, output) as setup:
+        barred = load_blocklists(setup, blocklists)
 
+    def upsert(load: Load, batch: DataFrame) -> None:
+        key = ["year_month", "area_key"]
+        lines = _kept_lines(batch, barred).withColumn("area_key", member_key("expense_area"))
+        totals = lines.groupBy(key).agg(*payments_and_spend("clean_amount"))
+        if AREA_TOTALS in load:
+            totals = reaggregate_spend(totals.unionByName(load.table(AREA_TOTALS)), key)
+        load.replace(AREA_TOTALS, totals)
 
-def monthly_spend(folder: OutputFolder) -> DataFrame:
-    """The current totals of ``track_monthly_spend``; a null month or area is a group of its own."""
-    return _newest(folder.table(AREA_TOTALS), _AREA_KEY).drop("version")
+    return publish_batches(staged, output, AREA_TOTALS, upsert, every)
 
 
 def track_top_suppliers(
@@ -61,47 +58,36 @@ def track_top_suppliers(
 ) -> StreamingQuery:
     """Keep the table ``supplier_ranking`` at each month's ``k`` best-paid suppliers, with ties.
 
-    A credit can push a leader below any other supplier, so all totals are kept, and every month
-    that a batch touches is ranked afresh.
+    A credit can push a leader below any other supplier, so the subtotals of all suppliers are
+    kept, in a folder per month. Only the months that a batch touches are read and ranked afresh.
     """
-    lines = _kept_lines(staged, blocklists, output, mask)
-    totals = (
-        lines.dropna(subset=["year_month", "clean_supplier"])
-        .groupBy("year_month", member_key("clean_supplier").alias("name_key"))
-        .agg(total("clean_amount").alias("monthly_spend"))
-    )
-
-    def write(load: Load, changed: DataFrame) -> None:
-        changed = _upsert(load, SUPPLIER_TOTALS, changed, _SUPPLIER_KEY, "year_month")
-        # One value per calendar month; as literals they prune the other months' folders.
-        touched = F.col("year_month").isin(changed.agg(F.collect_set("year_month")).first()[0])
-        current = _newest(load.table(SUPPLIER_TOTALS).where(touched), _SUPPLIER_KEY).drop("version")
-        ranking = top_k_per_group(current, "monthly_spend", ["year_month"], k)
+    with new_load(staged.sparkSession, output) as setup:
+        barred = load_blocklists(setup, blocklists)
+
+    def rank(load: Load, batch: DataFrame) -> None:
+        lines = _kept_lines(batch, barred, mask).dropna(subset=["year_month", "clean_supplier"])
+        named = lines.withColumn("name_key", member_key("clean_supplier"))
+        touched = in_months_of(_add_subtotals(load, _supplier_totals(named, "clean_amount")))
+        totals = _supplier_totals(load.table(SUPPLIER_SUBTOTALS).where(touched))
+        ranking = top_k_per_group(totals, "monthly_spend", ["year_month"], k)
         if SUPPLIER_RANKING in load:
             ranking = ranking.unionByName(load.table(SUPPLIER_RANKING).where(~touched))
         load.replace(SUPPLIER_RANKING, ranking.hint("rebalance"))
 
-    return publish_batches(totals, output, SUPPLIER_TOTALS, write, every, output_mode="update")
+    return publish_batches(staged, output, SUPPLIER_RANKING, rank, every)
 
 
-def _kept_lines(
-    staged: DataFrame, blocklists: Blocklists, output: str, mask: NameMask
-) -> DataFrame:
-    with new_load(staged.sparkSession, output) as setup:
-        barred = load_blocklists(setup, blocklists)
-    kept = barred.exclude(clean_staging(staged, mask))
+def _kept_lines(staged: DataFrame, barred: BarredNames, mask: NameMask = NameMask()) -> DataFrame:
+    kept = clean_staging(barred.exclude(staged), mask)
     return kept.withColumn("year_month", evaluated_once(year_month("clean_date")))
 
 
-def _upsert(
-    load: Load, name: str, changed: DataFrame, key: Sequence[str], partition_by: str | None = None
-) -> DataFrame:
-    if name in load and len(load.folders(name)) >= UPSERTS_BETWEEN_REWRITES:
-        load.replace(name, _newest(load.table(name), key), partition_by)
-    return load.append(name, changed.withColumn("version", F.lit(load.version)), partition_by)
+def _supplier_totals(rows: DataFrame, amount: str = "monthly_spend") -> DataFrame:
+    return rows.groupBy("year_month", "name_key").agg(total(amount).alias("monthly_spend"))
 
 
-def _newest(versions: DataFrame, key: Sequence[str]) -> DataFrame:
-    values = F.struct(*(column for column in versions.columns if column not in key))
-    newest = versions.groupBy(*key).agg(F.max_by(values, "version").alias("values"))
-    return newest.select(*key, "values.*")
+def _add_subtotals(load: Load, subtotals: DataFrame) -> DataFrame:
+    table = SUPPLIER_SUBTOTALS
+    if table in load and len(load.folders(table)) >= BATCHES_BETWEEN_REWRITES:
+        load.replace(table, _supplier_totals(load.table(table)), partition_by="year_month")
+    return load.append(table, subtotals, partition_by="year_month")

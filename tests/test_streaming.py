@@ -43,7 +43,7 @@ class Arrivals:
 def test_stops_before_and_after_publishing_lose_and_double_nothing(
     spark, awkward_dir, tmp_path, output, monkeypatch, name
 ):
-    monkeypatch.setattr(totals, "UPSERTS_BETWEEN_REWRITES", 2)
+    monkeypatch.setattr(totals, "BATCHES_BETWEEN_REWRITES", 2)
     run, arrivals = getattr(streams, name), Arrivals(tmp_path / "arriving", instalments=3)
     run(spark, arrivals.next(), output)
     data_dir = arrivals.next()
