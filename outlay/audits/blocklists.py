@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from outlay.functions.evaluation import evaluated_once
 from outlay.functions.money import added_up, payments_and_spend, total
 from outlay.functions.names import member_key, normalize_name
 from outlay.operators.cleaning import add_clean_columns
@@ -82,8 +83,8 @@ def near_misses(staged: DataFrame, typed_names: DataFrame) -> DataFrame:
     """Unlisted suppliers within two edits of a typed entry, both as normalized names."""
 
     def name_keys(names: DataFrame, column: str) -> DataFrame:
-        spellings = names.select(column).distinct()
-        return spellings.select(normalize_name(column).alias("key")).where("key != ''").distinct()
+        key = evaluated_once(normalize_name(column)).alias("key")
+        return names.select(column).distinct().select(key).where("key != ''").distinct()
 
     listed = name_keys(typed_names, "supplier_name")
     unlisted = materialize(name_keys(staged, "supplier").join(listed, "key", "left_anti"), "names")

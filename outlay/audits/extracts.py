@@ -13,9 +13,9 @@ from outlay.functions.dates import file_month, year_month
 from outlay.functions.money import added_up
 from outlay.functions.names import trim_name
 from outlay.operators.cleaning import NameMask, is_blank
+from outlay.operators.repeats import possible_repeats
 from outlay.schemas import DECLARED_LENGTHS, LINE_COLUMNS, SPEND, STAGING_COLUMNS
 from outlay.sources.csv_deliveries import check_headers, split_records
-from outlay.sources.scratch import materialize
 
 # The columns from department to description; a line without any of them is wholly empty.
 _MAIN_COLUMNS = STAGING_COLUMNS[:9]
@@ -107,18 +107,8 @@ def quality_by_file(cleaned: DataFrame) -> DataFrame:
 
 
 def repeated_lines(cleaned: DataFrame) -> DataFrame:
-    """The lines published more than once in any files, and the spend that the repeats add.
-
-    Hashes rule out the many lines that occur once; the rest are then compared in full.
-    """
-    line_hash = F.xxhash64(*LINE_COLUMNS)
-    hashes = cleaned.groupBy(line_hash.alias("repeated_hash")).count()
-    repeated_hashes = materialize(hashes.where("count > 1").drop("count"), "repeated")
-    per_file = (
-        cleaned.join(repeated_hashes, line_hash == F.col("repeated_hash"), "left_semi")
-        .groupBy(*STAGING_COLUMNS)
-        .count()
-    )
+    """The lines published more than once in any files, and the spend that the repeats add."""
+    per_file = possible_repeats(cleaned, LINE_COLUMNS).groupBy(*STAGING_COLUMNS).count()
     lines = per_file.groupBy(*LINE_COLUMNS).agg(
         F.sum("count").alias("copies"),
         F.count("*").alias("file_count"),

@@ -1,19 +1,25 @@
 """Payments that deserve an auditor's attention."""
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from outlay.functions.evaluation import evaluated_once
-from outlay.functions.names import normalize_name
-from outlay.operators.cleaning import NameMask
+from outlay.functions.money import added_up, total
+from outlay.functions.names import member_key, normalize_name
+from outlay.operators.cleaning import NameMask, of_named_firms
 from outlay.operators.quantiles import exact_quantiles
+from outlay.operators.repeats import possible_repeats
 from outlay.operators.sampling import stratified_sample
-from outlay.operators.star import FACT_COLUMNS, StarSchema, dated_facts
+from outlay.operators.skew import lookup_table
+from outlay.operators.star import EXPENSE_AREA, FACT_COLUMNS, StarSchema, dated_facts, with_names
 from outlay.sources.scratch import materialize
 
 QUARTILES = {"lower_quartile": Fraction(1, 4), "upper_quartile": Fraction(3, 4)}
+# Benford's law: the share of naturally arising amounts that start with each digit.
+LEADING_DIGIT_SHARES = {digit: math.log10(1 + 1 / digit) for digit in range(1, 10)}
 
 
 def suspected_double_payments(
@@ -25,11 +31,11 @@ def suspected_double_payments(
     from daily counts, less those under the payment's own transaction number.
     """
     same_day = ["name_key", "clean_amount", "clean_date"]
-    payment = F.struct(
-        normalize_name("supplier").alias("name_key"), *same_day[1:], "transaction_number"
-    )
+    name_key = normalize_name("supplier")
+    payment = F.struct(name_key.alias("name_key"), *same_day[1:], "transaction_number")
     payments = (
-        cleaned.select(evaluated_once(payment).alias("payment"))
+        possible_repeats(cleaned, [name_key, "clean_amount"])
+        .select(evaluated_once(payment).alias("payment"))
         .select("payment.*")
         .where(mask.names_a_firm(F.col("name_key")) & (F.col("clean_amount") > 0))
         .where("clean_date IS NOT NULL AND transaction_number IS NOT NULL")
@@ -57,22 +63,50 @@ def suspected_double_payments(
     )
 
 
+def split_purchases(
+    cleaned: DataFrame, approval_limit: int = 5000, mask: NameMask = NameMask()
+) -> DataFrame:
+    """Days on which an entity's smaller transactions with one firm together reach the limit.
+
+    A transaction is the lines that share a number. Only those with a total above zero and below
+    ``approval_limit`` count, so every row stands for at least two.
+    """
+    same_day = ["entity_key", "name_key", "clean_date"]
+    transactions = (
+        of_named_firms(cleaned, mask)
+        .withColumn("clean_date", evaluated_once("clean_date"))
+        .withColumn("entity_key", member_key("entity"))
+        .dropna(subset=["clean_date", "transaction_number"])
+        .groupBy(*same_day, "transaction_number")
+        .agg(total("clean_amount").alias("spend"))
+    )
+    small = transactions.where((F.col("spend") > 0) & (F.col("spend") < approval_limit))
+    days = small.groupBy(same_day).agg(
+        F.count("*").alias("transactions"),
+        F.max("spend").alias("largest_spend"),
+        total("spend").alias("total_spend"),
+    )
+    return days.where(F.col("total_spend") >= approval_limit)
+
+
 def match_credits(star: StarSchema) -> DataFrame:
     """Each credit with the latest payment, on or before its day, that it exactly reverses.
 
-    This is an as-of join by supplier key and amount. It runs over one row per day, so a fee that
-    is paid a million times costs no more than its calendar.
+    This is an as-of join by supplier key and amount. Only amounts that were ever credited take
+    part, as one row per day, so a fee that is paid a million times costs no more than its calendar.
     """
-    same_day = ["supplier_key", "size", "full_date"]
+    same_size = ["supplier_key", "size"]
+    same_day = [*same_size, "full_date"]
     facts = dated_facts(star).withColumn("size", F.abs("amount")).dropna(subset=same_day)
-    days = facts.groupBy(same_day).agg(
-        F.bool_or(F.col("amount") > 0).alias("paid"),
-        F.bool_or(F.col("amount") < 0).alias("credited"),
+    credits = materialize(facts.where("amount < 0").select(*same_day, "amount"), "credits")
+    days = (
+        facts.join(lookup_table(credits, same_size), same_size, "left_semi")
+        .groupBy(same_day)
+        .agg(F.bool_or(F.col("amount") > 0).alias("paid"))
     )
-    so_far = Window.partitionBy("supplier_key", "size").orderBy("full_date")
+    so_far = Window.partitionBy(same_size).orderBy("full_date")
     last_paid = F.max(F.when(F.col("paid"), F.col("full_date"))).over(so_far)
-    matched = days.withColumn("payment_date", last_paid).where("credited")
-    credits = facts.where("amount < 0")
+    matched = days.withColumn("payment_date", last_paid)
     return credits.join(matched, same_day).select(
         "supplier_key",
         "amount",
@@ -92,6 +126,32 @@ def payment_outliers(facts: DataFrame, spreads: int = 3) -> DataFrame:
     return compared.where("amount > fence").select(*FACT_COLUMNS, *QUARTILES)
 
 
+def leading_digit_screen(star: StarSchema) -> DataFrame:
+    """Per expense area, how far the first digits of its positive amounts are from Benford's law.
+
+    ``mean_deviation`` averages the nine absolute differences in share. ``overused_digit`` exceeds
+    its expected share the most, by ``excess_share``.
+    """
+    first_digit = F.left(F.ltrim(F.col("amount").cast("string"), F.lit("0.")), F.lit(1)).cast("int")
+    counts = star.facts.where("amount > 0").groupBy(EXPENSE_AREA.key, first_digit.alias("digit"))
+    by_area = counts.count().join(star[EXPENSE_AREA], EXPENSE_AREA.key)
+    excesses = (
+        added_up(F.when(F.col("digit") == digit, F.col("count"))) / F.sum("count") - expected
+        for digit, expected in LEADING_DIGIT_SHARES.items()
+    )
+    areas = by_area.groupBy(member_key(EXPENSE_AREA.value).alias(EXPENSE_AREA.member)).agg(
+        F.sum("count").alias("payment_count"), F.array(*excesses).alias("excesses")
+    )
+    deviation = F.aggregate("excesses", F.lit(0.0), lambda so_far, excess: so_far + F.abs(excess))
+    return with_names(areas, star, EXPENSE_AREA).select(
+        "expense_area",
+        "payment_count",
+        (deviation / len(LEADING_DIGIT_SHARES)).alias("mean_deviation"),
+        F.array_position("excesses", F.array_max("excesses")).cast("int").alias("overused_digit"),
+        F.array_max("excesses").alias("excess_share"),
+    )
+
+
 def audit_sample(facts: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame:
     """A repeatable random draw of one in ``one_in`` payments from each expense area key."""
     return stratified_sample(facts, "expense_area_key", one_in, seed)

@@ -1,10 +1,11 @@
-"""Which supplier names in the extracts belong together."""
+"""Which supplier names in the extracts belong together, and where each firm has been based."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from outlay.functions.evaluation import evaluated_once
 from outlay.functions.names import identifying_code, member_key, normalize_name
-from outlay.operators.cleaning import NameMask
+from outlay.operators.cleaning import NameMask, of_named_firms
 from outlay.operators.dimensions import distinct_names
 from outlay.operators.graph import connected_components, links_by_code, nearest_sources
 from outlay.operators.ranking import number_rows
@@ -26,7 +27,7 @@ def spelling_variants(staged: DataFrame) -> DataFrame:
     return (
         staged.groupBy("supplier")
         .count()
-        .withColumn("name_key", normalize_name("supplier"))
+        .withColumn("name_key", evaluated_once(normalize_name("supplier")))
         .where("name_key != ''")
         .groupBy("name_key")
         .agg(
@@ -41,13 +42,11 @@ def spelling_variants(staged: DataFrame) -> DataFrame:
 
 def _memberships(staged: DataFrame, code_columns: list[str], mask: NameMask) -> DataFrame:
     """Each firm's normalized ``name`` with every ``code`` it has used (null if unusable)."""
-    as_written = staged.select("supplier", *code_columns).distinct()
+    firms = of_named_firms(staged.select("supplier", *code_columns).distinct(), mask)
     # Normalized codes hold no spaces, so a space keeps the parts of a combined code apart.
     parts = [F.concat(identifying_code(name), F.lit(" ")) for name in code_columns]
-    normalized = as_written.select(
-        normalize_name("supplier").alias("name"), F.concat(*parts).alias("code")
-    )
-    return materialize(normalized.where(mask.names_a_firm(F.col("name"))).distinct(), "codes")
+    memberships = firms.select(F.col("name_key").alias("name"), F.concat(*parts).alias("code"))
+    return materialize(memberships.distinct(), "codes")
 
 
 def identity_clusters(staged: DataFrame, mask: NameMask = NameMask()) -> DataFrame:
@@ -78,3 +77,28 @@ def address_links(
     is_listed = F.col("name") == normalize_name("supplier_name")
     barred = memberships.join(typed_names, is_listed, "left_semi")
     return nearest_sources(memberships, barred).toDF("name_key", "hops", "nearest_barred")
+
+
+def address_history(cleaned: DataFrame, mask: NameMask = NameMask()) -> DataFrame:
+    """One row per firm and stay at a post code, valid from a month until the next stay begins.
+
+    A month's post code is the one on most of its lines, the least on a tie, so a single slip does
+    not count as a move. ``valid_to`` is exclusive, and null for the current address.
+    """
+    as_written = cleaned.groupBy(
+        "supplier", "supplier_post_code", F.trunc("clean_date", "month").alias("valid_from")
+    )
+    post_code = identifying_code("supplier_post_code").alias("post_code")
+    uses = (
+        of_named_firms(as_written.count(), mask)
+        .groupBy("name_key", "valid_from", post_code)
+        .agg(F.sum("count").alias("lines"))
+        .dropna()
+    )
+    commonest = F.min_by("post_code", F.struct(-F.col("lines"), "post_code"))
+    months = uses.groupBy("name_key", "valid_from").agg(commonest.alias("post_code"))
+    in_time = Window.partitionBy("name_key").orderBy("valid_from")
+    has_moved = ~F.lag("post_code").over(in_time).eqNullSafe(F.col("post_code"))
+    moves = months.withColumn("has_moved", has_moved).where("has_moved")
+    valid_to = F.lead("valid_from").over(in_time).alias("valid_to")
+    return moves.select("name_key", "post_code", "valid_from", valid_to)

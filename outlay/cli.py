@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from outlay.errors import OutlayError
@@ -14,14 +15,16 @@ from outlay.operators.cleaning import NameMask
 from outlay.operators.staging import union_all
 from outlay.plans.blocklists import Blocklists
 from outlay.plans.maintenance import compact
-from outlay.plans.publishing import load_and_report, refresh_dashboard
+from outlay.plans.publishing import load_and_report, refresh_dashboard, refresh_published
+from outlay.plans.warehouse import purge_warehouse
 from outlay.queries.catalog import named_queries
 from outlay.session import build_session
-from outlay.sources.csv_deliveries import read_delivered_files
+from outlay.sources.csv_deliveries import read_delivered_files, stream_delivered_files
 from outlay.sources.monthly_csv import scan_monthly_csv
 from outlay.sources.output import OutputFolder, new_load
 from outlay.sources.typed_lists import literal_blocklist, read_typed_list
 from outlay.sources.xml_lists import read_xml_lists
+from outlay.streaming.ingest import ingest_deliveries
 
 Command = Callable[[argparse.Namespace], None]
 
@@ -33,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("outlay").setLevel(logging.INFO)
     try:
         args.command(args)
-    except OutlayError as error:
+    except (OutlayError, AnalysisException) as error:
         print(f"outlay: {error}", file=sys.stderr)
         return 1
     return 0
@@ -54,6 +57,29 @@ def _dashboard(args: argparse.Namespace) -> None:
     _print_tables(refresh_dashboard(files, _blocklists(spark, args), args.output, _mask(args)))
 
 
+def _watch(args: argparse.Namespace) -> None:
+    """Import the CSV files that have arrived in a folder since the last run, or keep doing so."""
+    files = stream_delivered_files(_session(), args.deliveries, args.encoding)
+    ingest_deliveries(files, args.output, args.every).awaitTermination()
+    _print_tables(OutputFolder(files.sparkSession, args.output))
+
+
+def _purge(args: argparse.Namespace) -> None:
+    """Remove newly barred suppliers and their past payments, and bring the reports up to date."""
+    spark = _session()
+    with new_load(spark, args.output) as load:
+        purge_warehouse(load, _blocklists(spark, args))
+        refresh_published(load)
+    _print_tables(load)
+
+
+def _sql(args: argparse.Namespace) -> None:
+    """Run a Spark SQL query on the tables of an output folder."""
+    spark = _session()
+    OutputFolder(spark, args.output).create_views()
+    spark.sql(args.statement).show(args.rows, truncate=False)
+
+
 def _show(args: argparse.Namespace) -> None:
     """List the tables of an output folder, or print the first rows of one."""
     folder = OutputFolder(_session(), args.output)
@@ -77,13 +103,16 @@ def _unused(args: argparse.Namespace) -> None:
 
 
 def _list(args: argparse.Namespace) -> None:
-    """List the named queries."""
+    """List the named queries, or describe one in full."""
+    if args.name:
+        print(inspect.getdoc(named_queries()[args.name]))
+        return
     for name, query in sorted(named_queries().items()):
         print(f"{name:31}{inspect.getdoc(query).splitlines()[0]}")
 
 
 def _query(args: argparse.Namespace) -> None:
-    """Run a named query on a folder of Parquet tables."""
+    """Run a named query on a folder of Parquet tables, or on the output folder of a load."""
     spark, query = _session(), named_queries()[args.name]
     if "output" in inspect.signature(query).parameters:
         result = query(spark, args.data_dir, args.output)
@@ -120,12 +149,13 @@ def _print_tables(folder: OutputFolder) -> None:
         print(f"{name:30}{rows:>14,}  {folders[0] if len(folders) == 1 else ''}".rstrip())
 
 
-def _load_options() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(add_help=False)
+def _file_options(parser: argparse.ArgumentParser) -> None:
     option = parser.add_argument
     option("--output", required=True, help="the folder to publish to")
     option("--encoding", choices=[UTF_8, LATIN_1], default=UTF_8, help="of the CSV files")
 
+
+def _list_options(parser: argparse.ArgumentParser) -> None:
     option = parser.add_argument_group("barred suppliers").add_argument
     repeatable = {"action": "append", "default": []}
     option("--xml-list", **repeatable, metavar="PATH", help="an XML list, or a folder of them")
@@ -134,46 +164,62 @@ def _load_options() -> argparse.ArgumentParser:
     option("--valid-xml", action="store_true", help="do not repair the XML lists")
     option("--fail-on-malformed", action="store_true", help="stop at a malformed XML list")
 
+
+def _mask_options(parser: argparse.ArgumentParser) -> None:
     option = parser.add_argument_group("withheld names").add_argument
     option("--marker", default=NameMask.marker, help="what publishers write (%(default)s)")
     option("--token", default=NameMask.token, help="what reports show (%(default)s)")
     option("--lenient-mask", action="store_true", help="also mask a marker after leading spaces")
-    return parser
+
+
+def _folder_argument(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("output", help="an output folder")
+
+
+def _rows_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--rows", type=int, default=20, help="how many rows to print")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="outlay", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    query_name = {"choices": sorted(named_queries()), "metavar": "name"}
 
-    def command(name: str, run: Command, *parents: argparse.ArgumentParser) -> Callable:
-        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+    def command(name: str, run: Command, *shared_options: Callable) -> Callable:
+        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(command=run)
+        for add_options in shared_options:
+            add_options(sub)
         return sub.add_argument
 
-    option = command("load", _load, _load_options())
+    option = command("load", _load, _file_options, _list_options, _mask_options)
     option("extracts", nargs="+", help="CSV files; a folder or pattern must hold one layout")
     option("--merge", action="store_true", help="add new files to the warehouse in the output")
     option("--single-line", action="store_true", help="faster, if no field holds a line break")
 
-    option = command("dashboard", _dashboard, _load_options())
+    option = command("dashboard", _dashboard, _file_options, _list_options, _mask_options)
     option("deliveries", help="a folder of CSV files; of equal names, the newest counts")
 
-    option = command("show", _show)
-    option("output")
-    option("table", nargs="?")
-    option("--rows", type=int, default=20, help="how many rows to print")
-
-    option = command("compact", _compact)
-    option("output")
+    option = command("watch", _watch, _file_options)
+    option("deliveries", help="a folder of CSV files; a redelivery goes into a new subfolder")
+    option("--every", metavar="INTERVAL", help="keep running, and look this often: '5 minutes'")
 
-    option = command("unused", _unused)
-    option("output")
+    command("purge", _purge, _folder_argument, _list_options)
 
-    command("list", _list)
-
-    option = command("query", _query)
-    option("name", choices=sorted(named_queries()), metavar="name", help="see 'outlay list'")
+    option = command("query", _query, _rows_option)
+    option("name", **query_name, help="see 'outlay list'")
     option("data_dir")
     option("--output", help="the folder to publish the query's tables to")
-    option("--rows", type=int, default=20, help="how many rows to print")
+
+    option = command("list", _list)
+    option("name", nargs="?", **query_name)
+
+    option = command("sql", _sql, _folder_argument, _rows_option)
+    option("statement")
+
+    option = command("show", _show, _folder_argument, _rows_option)
+    option("table", nargs="?")
+
+    command("compact", _compact, _folder_argument)
+    command("unused", _unused, _folder_argument)
     return parser

@@ -42,7 +42,11 @@ def least_spelling(name: Column | str) -> Column:
     return F.min(F.rtrim(name))
 
 
+def is_identifying(code: Column | str) -> Column:
+    """Whether a post code or contract number is real; fillers such as ``N/A`` hold no digit."""
+    return F.rlike(code, F.lit("[0-9]"))
+
+
 def identifying_code(code: Column | str) -> Column:
-    """A normalized post code or contract number; null for digit-free fillers such as ``N/A``."""
-    normalized = normalize_name(code)
-    return F.when(F.rlike(code, F.lit("[0-9]")), normalized)
+    """A normalized post code or contract number; null for a filler."""
+    return F.when(is_identifying(code), normalize_name(code))

@@ -4,12 +4,15 @@ The size of a payment, on a log scale, is modelled as a sum of effects of its ex
 month of the year and supplier, each shrunk towards zero when it rests on few payments. A payment
 is odd if its size is far from that, or if its supplier is seldom paid for that type or by that
 area. A payment is always left out of its own supplier's record, so it cannot vouch for itself.
+
+The model is two tables of sums: one row per *cell* (type, area and season) and one per *record*
+(supplier, type and area). Windows run over those rows only, never over payments.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from outlay.operators.skew import join_figures, join_null_safe, with_group_figures
+from outlay.operators.skew import join_null_safe, with_group_figures
 from outlay.operators.star import (
     DATE,
     DIMENSIONS,
@@ -17,14 +20,15 @@ from outlay.operators.star import (
     EXPENSE_TYPE,
     FACT_COLUMNS,
     SUPPLIER,
+    Dimension,
     StarSchema,
-    star_join,
+    with_members,
 )
 from outlay.sources.scratch import materialize
 
 _CELL = [EXPENSE_TYPE.key, EXPENSE_AREA.key, "season"]
 _RECORD = [SUPPLIER.key, EXPENSE_TYPE.key, EXPENSE_AREA.key]
-_REASONS = ("amount", EXPENSE_TYPE.value, EXPENSE_AREA.value)
+_PAIRINGS = (EXPENSE_TYPE, EXPENSE_AREA)
 # How many average payments each estimate is blended with.
 _CELL_PRIOR = 10
 _SUPPLIER_PRIOR = 1
@@ -38,55 +42,71 @@ def score_payments(star: StarSchema) -> DataFrame:
 
     The score adds up surprise in natural-log units. Rows come oddest first.
     """
-    season = F.month(DATE.value).alias("season")
-    size = F.log(F.abs("amount")).alias("size")
-    facts = star_join(star, [DATE], "left").select("*", season, size)
-    cells = _fit_cells(facts)
-    records = _fit_suppliers(_with_residual(facts, cells))
-
-    payments = _with_residual(star_join(star, DIMENSIONS, "left").select("*", season, size), cells)
-    scored = join_null_safe(payments, records, _RECORD).withColumns(_other_payments())
-    deviation = (F.col("residual") - F.col("effect")) / F.col("spread")
-    scored = scored.withColumn("amount_surprise", F.zeroifnull(deviation * deviation / 2))
-    surprises = {reason: F.col(f"{reason}_surprise") for reason in _REASONS}
+    payments = _with_size_and_season(star.facts, star)
+    cells = _fit_cells(payments)
+    records = _fit_suppliers(_with_residual(payments, cells))
+    records = materialize(with_members(records, star, [SUPPLIER], "left"), "records")
+
+    # The records grow with the suppliers, so they are joined while the facts are still narrow.
+    facts = join_null_safe(star.facts, records, _RECORD)
+    judged = _with_residual(_with_size_and_season(facts, star), cells).withColumns(_own_record())
+    surprises = {"amount": _size_surprise()} | {d.value: _pairing_surprise(d) for d in _PAIRINGS}
     main = F.greatest(
         *(F.struct(size.alias("size"), F.lit(why).alias("why")) for why, size in surprises.items())
     )
-    scores = scored.select(
+    scores = with_members(judged, star, _PAIRINGS, "left").select(
         *FACT_COLUMNS,
         *(dimension.value for dimension in DIMENSIONS),
         _to_places(F.exp(F.col("expected") + F.col("effect")), 2).alias("usual_amount"),
         _to_places(sum(surprises.values()), 4).alias("anomaly_score"),
         F.when(main["size"] > 0, main["why"]).alias("main_reason"),
     )
-    return scores.orderBy(F.desc("anomaly_score"), *FACT_COLUMNS)
+    # The last key tells only identical rows apart, which lets several tasks sort a mass of them.
+    return scores.orderBy(F.desc("anomaly_score"), *FACT_COLUMNS, F.spark_partition_id())
 
 
-def _to_places(value: Column, places: int) -> Column:
-    """Spark's own rounding takes every value through a big decimal, which is far slower."""
-    return F.rint(value * 10**places) / 10**places
+def _with_size_and_season(facts: DataFrame, star: StarSchema) -> DataFrame:
+    dated = with_members(facts, star, [DATE], "left")
+    return dated.withColumns({"size": F.log(F.abs("amount")), "season": F.month(DATE.value)})
 
 
-def _moments(value: Column) -> list[Column]:
+def _moments(value: str) -> list[Column]:
     return [
         F.count("*").alias("payments"),
         F.count(value).alias("sized"),
         F.zeroifnull(F.sum(value)).alias("sum"),
-        F.zeroifnull(F.sum(value * value)).alias("squares"),
+        F.zeroifnull(F.sum(F.col(value) * F.col(value))).alias("squares"),
     ]
 
 
-def _fit_cells(facts: DataFrame) -> DataFrame:
-    """The ``expected`` size per type, area and season, one effect fitted after the other."""
-    cells = materialize(facts.groupBy(_CELL).agg(*_moments(F.col("size"))), "cells")
-    cells = with_group_figures(cells, [], expected=F.try_divide(F.sum("sum"), F.sum("sized")))
-    unexplained = F.sum(F.col("sum") - F.col("sized") * F.col("expected"))
+def _sum_per(value: Column | str, *group: str) -> Column:
+    return F.sum(value).over(Window.partitionBy(*group))
+
+
+def _fit_cells(payments: DataFrame) -> DataFrame:
+    """Per cell: the ``expected`` size, and its type's and area's share of all payments.
+
+    The effects are fitted one after the other. ``variance`` is what they leave unexplained.
+    """
+    sized, size_sum, expected = F.col("sized"), F.col("sum"), F.col("expected")
+    cells = with_group_figures(
+        materialize(payments.groupBy(_CELL).agg(*_moments("size")), "cells"),
+        [],
+        expected=F.try_divide(F.sum(size_sum), F.sum(sized)),
+        everyone=F.sum("payments"),
+    )
     for factor in _CELL:
-        cells = with_group_figures(
-            cells, [factor], effect=unexplained / (F.sum("sized") + _CELL_PRIOR)
+        unexplained = _sum_per(size_sum - sized * expected, factor)
+        cells = cells.withColumns(
+            {
+                "expected": expected + unexplained / (_sum_per(sized, factor) + _CELL_PRIOR),
+                f"{factor}_share": _sum_per("payments", factor) / F.col("everyone"),
+            }
         )
-        cells = cells.withColumn("expected", F.col("expected") + F.col("effect")).drop("effect")
-    return materialize(cells.select(*_CELL, "expected"), "expected")
+    scatter = F.col("squares") - 2 * expected * size_sum + sized * expected * expected
+    cells = with_group_figures(cells, [], variance=F.try_divide(F.sum(scatter), F.sum(sized)))
+    shares = (f"{dimension.key}_share" for dimension in _PAIRINGS)
+    return materialize(cells.select(*_CELL, "expected", "variance", *shares), "expected")
 
 
 def _with_residual(payments: DataFrame, cells: DataFrame) -> DataFrame:
@@ -95,29 +115,17 @@ def _with_residual(payments: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def _fit_suppliers(payments: DataFrame) -> DataFrame:
-    """Per supplier, type and area: the supplier's residual moments, and how odd each pairing is.
+    """Per record: its supplier's residual moments, and its payments of that type and that area."""
+    records = payments.groupBy(_RECORD).agg(*_moments("residual")).repartition(SUPPLIER.key)
+    moments = records.columns[len(_RECORD) :]
+    return records.select(
+        *_RECORD,
+        *(_sum_per(moment, SUPPLIER.key).alias(moment) for moment in moments),
+        *(_sum_per("payments", SUPPLIER.key, d.key).alias(f"{d.key}_payments") for d in _PAIRINGS),
+    )
 
-    A pairing's surprise is how much rarer the type or area is among the supplier's other
-    payments than among all payments.
-    """
-    records = materialize(payments.groupBy(_RECORD).agg(*_moments(F.col("residual"))), "records")
-    count = F.sum("payments")
-    variance = F.try_divide(F.sum("squares"), F.sum("sized"))
-    moments = {name: F.sum(name) for name in ("payments", "sized", "sum", "squares")}
-    fitted = join_figures(records.select(_RECORD), records, [], everyone=count, variance=variance)
-    fitted = join_figures(fitted, records, [SUPPLIER.key], **moments)
-    for dimension in (EXPENSE_TYPE, EXPENSE_AREA):
-        fitted = join_figures(fitted, records, [dimension.key], anyone=count)
-        fitted = join_figures(fitted, records, [SUPPLIER.key, dimension.key], together=count)
-        usual_share = F.col("anyone") / F.col("everyone")
-        supplier_share = (F.col("together") - 1 + usual_share) / F.col("payments")
-        surprise = F.greatest(F.log(usual_share / supplier_share), F.lit(0.0))
-        fitted = fitted.withColumn(f"{dimension.value}_surprise", surprise)
-        fitted = fitted.drop("anyone", "together")
-    return materialize(fitted.drop("everyone", "payments"), "suppliers")
-
-
-def _other_payments() -> dict[str, Column]:
+
+def _own_record() -> dict[str, Column]:
     """Mean (``effect``) and ``spread`` of the residuals of the supplier's other payments."""
     own = F.zeroifnull("residual")
     others = F.col("sized") - F.isnotnull("residual").cast("int")
@@ -128,3 +136,21 @@ def _other_payments() -> dict[str, Column]:
         "effect": others_sum / (others + _SUPPLIER_PRIOR),
         "spread": F.sqrt(F.greatest(variance, F.lit(_LEAST_SPREAD**2))),
     }
+
+
+def _size_surprise() -> Column:
+    """How much less likely the size is than the usual one; none for a zero or null amount."""
+    deviation = (F.col("residual") - F.col("effect")) / F.col("spread")
+    return F.zeroifnull(deviation * deviation / 2)
+
+
+def _pairing_surprise(dimension: Dimension) -> Column:
+    """How much rarer the type or area is among the supplier's other payments than among all."""
+    usual_share = F.col(f"{dimension.key}_share")
+    supplier_share = (F.col(f"{dimension.key}_payments") - 1 + usual_share) / F.col("payments")
+    return F.greatest(F.log(usual_share / supplier_share), F.lit(0.0))
+
+
+def _to_places(value: Column, places: int) -> Column:
+    """Spark's own rounding takes every value through a big decimal, which is far slower."""
+    return F.rint(value * 10**places) / 10**places

@@ -7,17 +7,17 @@ are a table that is joined to the lines.
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.errors import DataQualityError
-from outlay.functions.evaluation import evaluated_once
 from outlay.functions.names import normalize_name, trimmed_key
 from outlay.operators.skew import with_group_figures
+from outlay.session import side_by_side
 from outlay.sources.scratch import materialize
 
 _HASHED_WORDS = 2**12
@@ -33,16 +33,32 @@ def recorded_type() -> Column:
 
 def _with_evidence(lines: DataFrame) -> DataFrame:
     description = F.lower(F.coalesce("description", F.lit("")))
-    words = F.regexp_extract_all(description, F.lit(r"\p{L}+"), 0)
-    return lines.withColumns(
-        {"words": F.array_distinct(words), "name_key": normalize_name("supplier")}
-    )
+    words = F.regexp_replace(description, r"\P{L}+", " ")
+    return lines.withColumns({"words": words, "name_key": normalize_name("supplier")})
+
+
+def _fit_wording(wordings: DataFrame) -> PipelineModel:
+    tokens = RegexTokenizer(inputCol="words", outputCol="tokens")
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASHED_WORDS)
+    bayes = NaiveBayes(weightCol="count", smoothing=_WORD_SMOOTHING, probabilityCol="")
+    return Pipeline(stages=[tokens, hashing.setBinary(True), bayes]).fit(wordings)
 
 
 def _habit(label: str, lift: Column) -> Column:
     return F.struct(F.col(label).cast("int").alias("label"), lift.alias("lift"))
 
 
+def _habits(uses: DataFrame, indexer: Transformer) -> DataFrame:
+    """Per supplier, the log odds that its coded lines add to each type they were coded with."""
+    uses = with_group_figures(uses, [], all_lines=F.sum("count"))
+    uses = with_group_figures(uses, ["type"], type_lines=F.sum("count"))
+    prior = F.col("type_lines") / F.col("all_lines")
+    lifts = uses.withColumn("lift", F.log1p(F.col("count") / (_PRIOR_LINES * prior)))
+    # At most one entry per known type.
+    habit_list = F.collect_list(_habit("label", F.col("lift"))).alias("habits")
+    return indexer.transform(lifts).groupBy("name_key").agg(habit_list)
+
+
 @dataclass(frozen=True)
 class ExpenseTypeModel:
     """The known types, the wording model, and per supplier the log odds it adds to each type."""
@@ -55,28 +71,31 @@ class ExpenseTypeModel:
     def train(cls, lines: DataFrame) -> "ExpenseTypeModel":
         """Learn from all staged lines that have a recorded type."""
         coded = _with_evidence(lines).withColumn("type", recorded_type()).dropna(subset="type")
-        indexer = StringIndexer(inputCol="type", outputCol="label").fit(coded)
+        # Both models learn from counts, of which there are far fewer than lines.
+        uses, wordings = side_by_side(
+            lines.sparkSession,
+            lambda: materialize(coded.groupBy("name_key", "type").count(), "type-uses"),
+            lambda: materialize(coded.groupBy("words", "type").count(), "wordings"),
+        )
+        indexing = StringIndexer(inputCol="type", outputCol="label", stringOrderType="alphabetAsc")
+        indexer = indexing.fit(uses)
         if not indexer.labels:
             raise DataQualityError("No line has an expense type to learn from")
-        labelled = indexer.transform(coded)
-        hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS)
-        bayes = NaiveBayes(smoothing=_WORD_SMOOTHING, probabilityCol="")
-        wording = Pipeline(stages=[hashing, bayes]).fit(labelled)
-
-        uses = materialize(labelled.groupBy("name_key", "label").count(), "type-uses")
-        uses = with_group_figures(uses, ["label"], type_lines=F.sum("count"))
-        prior = F.col("type_lines") / uses.agg(F.sum("count")).scalar()
-        lift = F.log1p(F.col("count") / (_PRIOR_LINES * prior))
-        # At most one entry per known type.
-        habit_list = F.collect_list(_habit("label", lift)).alias("habits")
-        habits = uses.groupBy("name_key").agg(habit_list)
-        return cls(indexer.labels, wording, materialize(habits, "habits"))
+        wording, habits = side_by_side(
+            lines.sparkSession,
+            lambda: _fit_wording(indexer.transform(wordings)),
+            lambda: materialize(_habits(uses, indexer), "habits"),
+        )
+        return cls(indexer.labels, wording, habits)
 
     def predict(self, lines: DataFrame) -> DataFrame:
         """The lines with a ``predicted_type``, which never looks at their own expense type."""
-        evidence = _with_evidence(lines).join(self.habits, "name_key", "left")
-        log_odds = evaluated_once(vector_to_array(F.col("rawPrediction")))
-        evidence = self.wording.transform(evidence).withColumn("log_odds", log_odds)
+        evidence = _with_evidence(lines)
+        wordings = self.wording.transform(evidence.select("words").distinct()).select(
+            "words", "prediction", vector_to_array(F.col("rawPrediction")).alias("log_odds")
+        )
+        evidence = evidence.join(self.habits, "name_key", "left")
+        evidence = evidence.join(materialize(wordings, "log-odds"), "words", "left")
         # Habits only add to the odds, so the winner is one of them or the wording's own choice.
         own_choice = _habit("prediction", F.lit(0.0))
         candidates = F.coalesce(F.array_append("habits", own_choice), F.array(own_choice))

@@ -13,10 +13,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outlay.functions.names import identifying_code, normalize_name, trimmed_key
-from outlay.operators.cleaning import NameMask
+from outlay.functions.names import identifying_code, trimmed_key
+from outlay.operators.cleaning import NameMask, of_named_firms
 from outlay.operators.graph import connected_components
-from outlay.operators.similarity import MAX_EDITS, near_matches
+from outlay.operators.similarity import MAX_EDITS, near_pairs
 from outlay.operators.skew import with_group_figures
 from outlay.sources.scratch import materialize
 
@@ -64,8 +64,8 @@ def match_suppliers(
 def name_profiles(staged: DataFrame, mask: NameMask = NameMask()) -> DataFrame:
     """Per normalized name: its lines and its commonest spelling, post code, contract and type."""
     as_written = staged.groupBy("supplier", "supplier_post_code", "contract_number", "expense_type")
-    traits = as_written.count().select(
-        normalize_name("supplier").alias("name"),
+    traits = of_named_firms(as_written.count(), mask).select(
+        F.col("name_key").alias("name"),
         "count",
         F.trim("supplier").alias("spelling"),
         identifying_code("supplier_post_code").alias("post_code"),
@@ -73,8 +73,7 @@ def name_profiles(staged: DataFrame, mask: NameMask = NameMask()) -> DataFrame:
         trimmed_key("expense_type").alias("purchase"),
     )
     uses = (
-        traits.where(mask.names_a_firm(F.col("name")))
-        .unpivot(["name", "count"], list(_TRAITS), "trait", "value")
+        traits.unpivot(["name", "count"], list(_TRAITS), "trait", "value")
         .where("value != ''")
         .groupBy("name", "trait", "value")
         .agg(F.sum("count").alias("lines"))
@@ -108,8 +107,7 @@ def _candidate_pairs(profiles: DataFrame) -> DataFrame:
     blocked = profiles.select("*", F.posexplode(blocks).alias("kind", "block"))
     blocked = blocked.where(F.isnotnull("block"))
     led = with_group_figures(blocked, ["kind", "block"], other=_busiest()["name"])
-    names = profiles.select("name")
-    typos = near_matches(names, names).selectExpr("text AS name", "target AS other")
+    typos = near_pairs(profiles.select("name")).selectExpr("text AS name", "target AS other")
     pairs = led.select("name", "other").unionByName(typos).where("name != other")
     return pairs.select(
         F.least("name", "other").alias("name"), F.greatest("name", "other").alias("other")

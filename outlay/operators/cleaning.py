@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.functions.conversions import parse_amount, parse_date
+from outlay.functions.evaluation import evaluated_once
 from outlay.functions.names import member_key, normalize_name, trimmed_key
 
 # A line without any of these says nothing about a payment.
@@ -73,3 +74,9 @@ def add_clean_columns(staged: DataFrame, mask: NameMask = NameMask()) -> DataFra
 def clean_staging(staged: DataFrame, mask: NameMask = NameMask()) -> DataFrame:
     """The non-blank lines with their typed columns. Cleaning twice changes nothing."""
     return add_clean_columns(drop_blank_rows(staged), mask)
+
+
+def of_named_firms(rows: DataFrame, mask: NameMask = NameMask()) -> DataFrame:
+    """The rows whose ``supplier`` names one firm, with that name normalized as ``name_key``."""
+    named = rows.withColumn("name_key", evaluated_once(normalize_name("supplier")))
+    return named.where(mask.names_a_firm(F.col("name_key")))

@@ -11,7 +11,7 @@ from outlay.functions.evaluation import evaluated_once
 from outlay.functions.names import least_spelling, member_key
 from outlay.operators.ranking import number_rows
 from outlay.operators.screening import BarredNames
-from outlay.operators.skew import lookup_table
+from outlay.operators.skew import lookup_table, with_group_figures
 from outlay.operators.staging import union_all
 from outlay.operators.star import (
     DATE,
@@ -72,6 +72,21 @@ def _new_dates(lines: DataFrame, stored: DataFrame | None) -> DataFrame:
     return keyed.withColumns(date_parts(DATE.value))
 
 
+def with_surviving_key(members: DataFrame, dimension: Dimension) -> DataFrame:
+    """A named dimension with the lowest key of each name as ``surviving_key``.
+
+    A name that stands under several keys is given the spelling that reports show for it.
+    """
+    grouped = with_group_figures(
+        members.withColumn("member", member_key(dimension.value)),
+        ["member"],
+        surviving_key=F.min(dimension.key),
+        shared_spelling=F.when(F.count("*") > 1, least_spelling(dimension.value)),
+    )
+    spelling = F.coalesce("shared_spelling", dimension.value).alias(dimension.value)
+    return grouped.select(dimension.key, spelling, "surviving_key")
+
+
 def build_fact(lines: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
     """One fact per line, with keys in place of its date and names.
 

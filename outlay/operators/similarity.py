@@ -26,12 +26,24 @@ def near_matches(
     Both inputs are one column of distinct texts. ``targets`` is expanded about ten times as
     much as ``texts``, so it should be the smaller. ``crowded_bucket`` affects only the speed.
     """
-    texts = _whole(texts, length_changes=0)
-    targets = _whole(targets, length_changes=MAX_EDITS)
+    return _join(_whole(texts, 0, 0), _whole(targets, MAX_EDITS, MAX_EDITS), crowded_bucket)
+
+
+def near_pairs(texts: DataFrame, crowded_bucket: int = CROWDED_BUCKET) -> DataFrame:
+    """The ``near_matches`` among one column of distinct texts, each pair once.
+
+    ``text`` is the shorter of the two, or the lesser if they are equally long.
+    """
+    pairs = _join(_whole(texts, 0, 0), _whole(texts, MAX_EDITS, 0), crowded_bucket)
+    return pairs.where("length(text) < length(target) OR text < target")
+
+
+def _join(texts: DataFrame, targets: DataFrame, crowded_bucket: int) -> DataFrame:
+    """Compare the entries of each bucket with few texts, and divide the others until they have."""
     candidates = []
     while True:
         texts, targets = _divide(texts, shifts=0), _divide(targets, shifts=MAX_EDITS)
-        sizes = targets.where(F.col("length") > MAX_EDITS).groupBy("bucket").count()
+        sizes = texts.where(F.col("length") > MAX_EDITS).groupBy("bucket").count()
         crowded, any_crowded = materialize_counted(
             sizes.where(F.col("count") > crowded_bucket).select("bucket"), "crowded"
         )
@@ -48,10 +60,10 @@ def near_matches(
     return union_all(candidates).withColumn("distance", distance).where("distance >= 0").distinct()
 
 
-def _whole(texts: DataFrame, length_changes: int) -> DataFrame:
+def _whole(texts: DataFrame, shorter_by: int, longer_by: int) -> DataFrame:
     """Each text with all of it still to compare (``rest``), once per ``length`` of a partner."""
     size = F.length("text")
-    lengths = F.sequence(F.greatest(size - length_changes, F.lit(0)), size + length_changes)
+    lengths = F.sequence(F.greatest(size - shorter_by, F.lit(0)), size + longer_by)
     return texts.toDF("text").select(
         "text",
         F.lit(0).cast("bigint").alias("bucket"),

@@ -25,20 +25,13 @@ def join_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Da
     return rows.join(table.withColumnsRenamed(renamed), same_key, "left").drop(*renamed.values())
 
 
-def join_figures(
-    rows: DataFrame, source: DataFrame, groups: Sequence[str], **figures: Column
-) -> DataFrame:
-    """Add to each row the aggregates of ``source`` over the same group; null is a group too.
+def with_group_figures(df: DataFrame, groups: Sequence[str], **figures: Column) -> DataFrame:
+    """Add aggregates over each row's own group, which a window would move whole to one task.
 
-    Without group columns, every row gets the aggregates of the whole of ``source``.
+    Null is a group too. Without group columns, every row gets the aggregates of all rows.
     """
     aggregates = [figure.alias(name) for name, figure in figures.items()]
     if not groups:
-        overall = source.agg(F.struct(*aggregates)).scalar()
-        return rows.withColumn("overall", overall).select(*rows.columns, "overall.*")
-    return join_null_safe(rows, lookup_table(source, groups, *aggregates), groups)
-
-
-def with_group_figures(df: DataFrame, groups: Sequence[str], **figures: Column) -> DataFrame:
-    """Add aggregates over each row's own group, which a window would move whole to one task."""
-    return join_figures(df, df, groups, **figures)
+        overall = df.agg(F.struct(*aggregates)).scalar()
+        return df.withColumn("overall", overall).select(*df.columns, "overall.*")
+    return join_null_safe(df, lookup_table(df, groups, *aggregates), groups)

@@ -74,17 +74,23 @@ class StarSchema:
         return StarSchema(lambda name: facts if name == FACTS else self._table(name))
 
 
-def star_join(star: StarSchema, dimensions: Sequence[Dimension], how: str = "inner") -> DataFrame:
-    """The facts with the stored value of each given dimension.
+def with_members(
+    rows: DataFrame, star: StarSchema, dimensions: Sequence[Dimension], how: str = "inner"
+) -> DataFrame:
+    """Rows that hold dimension keys, with the stored value of each given dimension.
 
-    An inner join leaves out facts with a null or unknown key; a left join gives them null.
+    An inner join leaves out rows with a null or unknown key; a left join gives them null.
     """
-    facts = star.facts
-    # Suppliers come first: it is the one join that may need a shuffle, and facts are narrow yet.
+    # Suppliers come first: it is the one join that may need a shuffle, and rows are narrow yet.
     for dimension in sorted(dimensions, key=lambda dimension: dimension != SUPPLIER):
         members = star[dimension].select(dimension.key, dimension.value)
-        facts = facts.join(members, dimension.key, how)
-    return facts
+        rows = rows.join(members, dimension.key, how)
+    return rows
+
+
+def star_join(star: StarSchema, dimensions: Sequence[Dimension], how: str = "inner") -> DataFrame:
+    """The facts joined to the given dimensions, and to no others."""
+    return with_members(star.facts, star, dimensions, how)
 
 
 def described_facts(star: StarSchema) -> DataFrame:

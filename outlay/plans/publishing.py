@@ -42,6 +42,15 @@ def publish_dashboard(load: Load, star: StarSchema) -> None:
     side_by_side(load.spark, *(partial(load.replace, name, rows) for name, rows in datasets))
 
 
+def refresh_published(load: Load) -> None:
+    """After a change to the warehouse, rewrite the reports and the dashboard if it has them."""
+    star = StarSchema(load.table)
+    if any(name in load for name in REPORTS):
+        export_reports(load, star)
+    if "spend_overview" in load:
+        publish_dashboard(load, star)
+
+
 def load_and_report(
     staged: DataFrame,
     blocklists: Blocklists,

@@ -18,7 +18,7 @@ from outlay.operators.screening import (
 )
 from outlay.operators.staging import union_extracts
 from outlay.plans.blocklists import Blocklists, load_blocklists
-from outlay.sources.output import Load
+from outlay.sources.output import Load, OutputFolder
 
 log = logging.getLogger(__name__)
 
@@ -64,6 +64,11 @@ def append_screened(
     return {outcome: written[table] for outcome, table in SCREENED_TABLES.items()}
 
 
+def loaded_lines(folder: OutputFolder) -> DataFrame:
+    """The raw lines that an output folder has taken in, whatever became of them."""
+    return union_extracts(folder.table(name) for name in SCREENED_TABLES.values() if name in folder)
+
+
 def purge_staging(
     load: Load, staged: DataFrame, blocklists: Blocklists, mask: NameMask = NameMask()
 ) -> DataFrame:

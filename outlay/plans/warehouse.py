@@ -1,4 +1,4 @@
-"""Building, extending and purging the star schema.
+"""Building, extending, purging and tidying the star schema.
 
 A first load is a merge into an empty warehouse, and a stream is a merge per batch, so all three
 share their steps.
@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from outlay.errors import OutputFolderError
 from outlay.operators.cleaning import NameMask
-from outlay.operators.dimensions import build_fact, kept_values, new_members, validate_keys
+from outlay.operators.dimensions import (
+    build_fact,
+    kept_values,
+    new_members,
+    validate_keys,
+    with_surviving_key,
+)
 from outlay.operators.screening import KEPT, BarredNames
 from outlay.operators.staging import union_all
 from outlay.operators.star import (
@@ -22,6 +28,7 @@ from outlay.operators.star import (
     FACT_COLUMNS,
     FACT_PARTITION,
     FACTS,
+    NAMED_DIMENSIONS,
     SUPPLIER,
     Dimension,
     StarSchema,
@@ -74,6 +81,8 @@ def add_payments(
 
     ``staged`` is read once. Every later step reads the few columns it needs from cleaned staging.
     """
+    if FACTS in load and (missing := [d.table for d in DIMENSIONS if d.table not in load]):
+        raise OutputFolderError(f"{load.path} holds facts without {', '.join(missing)}")
     written = append_screened(load, staged, barred, mask)
     lines = written[KEPT]
     files = union_all(written.values()).groupBy("source_file").agg(F.count("*").alias("row_count"))
@@ -134,7 +143,7 @@ def _append_members(
 def _forget_dimensions(load: Load, dimensions: Sequence[Dimension]) -> None:
     """Start the dimensions afresh, so that their next members are numbered from 1."""
     for dimension in dimensions:
-        load.forget(dimension.table)
+        load.forget(dimension.table, retired_keys_table(dimension))
         load.notes.get(_HIGHEST_KEYS, {}).pop(dimension.table, None)
 
 
@@ -197,6 +206,43 @@ def purge_warehouse(load: Load, blocklists: Blocklists, stored: StarSchema | Non
     log.info("Deleted from the warehouse: %s", load.notes["purge"])
 
 
+def retired_keys_table(dimension: Dimension) -> str:
+    """The table that gives the ``surviving_key`` of every key that a merge of members gave up."""
+    return f"retired_{dimension.key}s"
+
+
+def merge_repeated_members(load: Load, stored: StarSchema | None = None) -> None:
+    """Leave one member per name in each named dimension, and point the others' facts at it.
+
+    This tidies the output folder's warehouse, or else starts afresh from a copy of ``stored``.
+    Reports that go by name are the same afterwards.
+    """
+    if stored is not None:
+        _forget_dimensions(load, DIMENSIONS)
+        copy_dimensions(load, {d: stored[d] for d in DIMENSIONS}, stored.facts)
+    facts = (stored or StarSchema(load.table)).facts
+
+    def retire_keys(dimension: Dimension) -> DataFrame:
+        members = with_surviving_key(load.table(dimension.table), dimension)
+        key, retired = dimension.key, retired_keys_table(dimension)
+        load.forget(dimension.table)
+        return load.route(
+            members,
+            F.when(F.col(key) == F.col("surviving_key"), dimension.table).otherwise(retired),
+            {dimension.table: (key, dimension.value), retired: (key, "surviving_key")},
+        )[retired]
+
+    retired_keys = side_by_side(load.spark, *(partial(retire_keys, d) for d in NAMED_DIMENSIONS))
+    for dimension, retired in zip(NAMED_DIMENSIONS, retired_keys):
+        facts = (
+            facts.join(retired, dimension.key, "left")
+            .withColumn(dimension.key, F.coalesce("surviving_key", dimension.key))
+            .drop("surviving_key")
+        )
+    load.forget(FACTS)
+    _append_facts(load, facts)
+
+
 def _append_facts(load: Load, facts: DataFrame) -> None:
     by_month = facts.select(*FACT_COLUMNS, F.expr("date_key div 100").alias(FACT_PARTITION))
     load.append(FACTS, by_month, partition_by=FACT_PARTITION)

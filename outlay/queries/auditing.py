@@ -9,145 +9,277 @@ from outlay.sources.xml_lists import shred_xml_blocklist, validate_xml
 
 
 def blank_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the blank lines in staging, before and after cleaning."""
+    """Count the blank lines in staging, before and after cleaning.
+
+    One row. ``empty_rows_left`` should be 0; anything else means that cleaning lets a wholly empty
+    line through.
+    """
     return extracts.count_blank_rows(inputs.staged(spark, data_dir))
 
 
 def rejected_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the lines whose payment date does not convert."""
+    """List the lines whose payment date does not convert.
+
+    One row per line, with its file and the date as written, for the publisher to correct. Such a
+    line is loaded, but is in no monthly report.
+    """
     return extracts.rejected_dates(inputs.cleaned(spark, data_dir))
 
 
 def rejected_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the lines whose amount does not convert."""
+    """List the lines whose amount does not convert.
+
+    One row per line, with its file and the amount as written, for the publisher to correct. Such a
+    line counts as a payment, but adds to no total.
+    """
     return extracts.rejected_amounts(inputs.cleaned(spark, data_dir))
 
 
 def staging_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show fifty cleaned lines beside their raw values."""
+    """Show fifty cleaned lines beside their raw values.
+
+    Any fifty, read without a scan of the rest: a quick look at how a new source converts.
+    """
     return extracts.preview(inputs.cleaned(spark, data_dir))
 
 
 def withheld_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which spellings of the withheld-name marker a load leaves unmasked."""
+    """Show which spellings of the withheld-name marker a load leaves unmasked.
+
+    One row per supplier as written, with its number of lines. ``missed_by_final_rule`` marks a
+    marker after leading spaces, which only ``--lenient-mask`` catches.
+    """
     return extracts.withheld_names(inputs.staged(spark, data_dir))
 
 
 def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each staging column, and count the values over its declared length."""
+    """Profile each staging column, and count the values over its declared length.
+
+    One row per column, with its nulls, blanks and distinct values. Long values are loaded whole
+    here, but would not fit a database with the declared lengths.
+    """
     return extracts.column_profile(inputs.staged(spark, data_dir))
 
 
 def extract_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each extract by bad values, missing suppliers and lines outside its month."""
+    """Score each extract by bad values, missing suppliers and lines outside its month.
+
+    One row per source file, to show which publisher needs a word. Late and future lines are counted
+    only if the file's name ends in its month, as ``canals_2015-07.csv`` does.
+    """
     return extracts.quality_by_file(inputs.cleaned(spark, data_dir))
 
 
 def repeated_payment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the lines published more than once, and the spend that they add."""
+    """Find the lines published more than once, and the spend that they add.
+
+    One row per such line, equal in every column but the file. A load keeps repeats, so
+    ``excess_amount`` is how far they may inflate the reports.
+    """
     return extracts.repeated_lines(inputs.cleaned(spark, data_dir))
 
 
 def xml_blocklist_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each XML list: its repaired text, whether it parses, and its number of entries."""
+    """Check each XML list: its repaired text, whether it parses, and its number of entries.
+
+    One row per list, with the parser's message if it fails. Run it after an edit: a load skips a
+    malformed list, which lets its suppliers through.
+    """
     lists = validate_xml(read_table(spark, data_dir, "blocklist_xml"))
     return lists.select("list_id", "repaired_text", "well_formed", "entry_count", "error_message")
 
 
 def xml_blocklist_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the first fifty entries of the XML lists, to see that they were read as meant."""
+    """Show the first fifty entries of the XML lists, to see that they were read as meant.
+
+    One row per entry, in the order of the lists, with the name as it stands after repair.
+    """
     entries = shred_xml_blocklist(read_table(spark, data_dir, "blocklist_xml"))
     return entries.orderBy("list_id", "entry_number").limit(50)
 
 
 def count_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the entries of the XML lists and of the typed list."""
+    """Count the entries of the XML lists and of the typed list.
+
+    One row. Repeated and nameless entries count, so the figures can be checked against the lists by
+    hand.
+    """
     return blocklists.count_entries(inputs.barred_names(spark, data_dir))
 
 
 def count_excluded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the lines that each blocklist pass would remove: a dry run of the screening."""
+    """Count the lines that each blocklist pass would remove: a dry run of the screening.
+
+    One row. A line that both kinds of list bar counts for the XML lists, which come first.
+    """
     barred = inputs.barred_names(spark, data_dir)
     return blocklists.count_excluded(inputs.cleaned(spark, data_dir), barred)
 
 
 def find_listed_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look up which names of the typed list occur as suppliers in the extracts."""
+    """Look up which names of the typed list occur as suppliers in the extracts.
+
+    One row per supplier found, in its spelling in the extracts. Only case and trailing spaces are
+    ignored, so this is stricter than the purge.
+    """
     names = read_table(spark, data_dir, "blocklist_names")
     return blocklists.find_suppliers(inputs.staged(spark, data_dir), names)
 
 
 def blocklist_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair every payment with every typed entry that bars it."""
+    """Pair every payment with every typed entry that bars it.
+
+    One row per pair, with both names as written, as evidence for a purge. A supplier that is listed
+    twice gives two rows per payment.
+    """
     names = read_table(spark, data_dir, "blocklist_names")
     return blocklists.blocklist_matches(inputs.staged(spark, data_dir), names)
 
 
 def blocklist_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find suppliers that slip past the typed list by a typo or a punctuation mark."""
+    """Find suppliers that slip past the typed list by a typo or a punctuation mark.
+
+    One row per unlisted supplier and entry within two edits of it, both as normalized names. No
+    such pair is missed.
+    """
     names = read_table(spark, data_dir, "blocklist_names")
     return blocklists.near_misses(inputs.staged(spark, data_dir), names)
 
 
 def blocklist_address_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find suppliers tied to a barred one by a chain of shared post codes."""
+    """Find suppliers tied to a barred one by a chain of shared post codes.
+
+    One row per such name, with its distance in ``hops`` and the nearest barred name; a barred name
+    is at 0. It brings up successors that trade on from the same address.
+    """
     names = read_table(spark, data_dir, "blocklist_names")
     return suppliers.address_links(inputs.staged(spark, data_dir), names)
 
 
 def blocklist_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the XML lists with the typed list, name by name."""
+    """Compare the XML lists with the typed list, name by name.
+
+    One row per normalized name on either, with how often each has it, so that whoever keeps the
+    lists can bring them into line.
+    """
     return blocklists.compare_lists(inputs.barred_names(spark, data_dir))
 
 
 def blocked_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report what was paid to each barred supplier."""
+    """Report what was paid to each barred supplier.
+
+    One row per normalized name, with its first and last payment. This money was spent, but is in no
+    report.
+    """
     barred = inputs.barred_names(spark, data_dir)
     return blocklists.blocked_spend(inputs.staged(spark, data_dir), barred)
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every line of every file: blank, barred or loaded."""
+    """Account for every line of every file: blank, barred or loaded.
+
+    One row per source file and outcome, with its lines and spend. The lines add up to the extracts,
+    and the ``kept`` rows to the facts of a load.
+    """
     barred = inputs.barred_names(spark, data_dir)
     return blocklists.reconcile_load(inputs.staged(spark, data_dir), barred)
 
 
 def distinct_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List alphabetically the raw supplier names left after screening."""
+    """List alphabetically the raw supplier names left after screening.
+
+    One row per name, numbered from 1, for reading through in search of firms that should have been
+    barred.
+    """
     barred = inputs.barred_names(spark, data_dir)
     return suppliers.distinct_suppliers(inputs.staged(spark, data_dir), barred)
 
 
 def supplier_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find suppliers that stray spacing splits up, and propose one spelling for each."""
+    """Find suppliers that stray spacing splits up, and propose one spelling for each.
+
+    One row per normalized name that would become several members of the supplier dimension. The
+    proposal is its most used spelling.
+    """
     return suppliers.spelling_variants(inputs.staged(spark, data_dir))
 
 
 def supplier_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group misspelt and renamed suppliers by their shared addresses and contracts."""
+    """Group misspelt and renamed suppliers by their shared addresses and contracts.
+
+    One row per normalized name, with the least name and the size of its group. Names are linked by
+    sharing both a post code and a contract, and links are followed to any length.
+    """
     return suppliers.identity_clusters(inputs.staged(spark, data_dir))
 
 
 def suspected_double_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag amounts paid to a supplier again within a week, under another transaction number."""
+    """Flag amounts paid to a supplier again within a week, under another transaction number.
+
+    One row per flagged payment, with how many like it came that day or in the seven before. A line
+    that was merely published twice is not flagged, nor is a withheld name.
+    """
     return payments.suspected_double_payments(inputs.cleaned(spark, data_dir))
 
 
 def credit_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each credit to the latest payment that it could reverse."""
+    """Trace each credit to the latest payment that it could reverse.
+
+    One row per dated credit with a supplier key. The payment has that key and the opposite amount;
+    a null ``payment_date`` marks a credit that nothing explains.
+    """
     return payments.match_credits(inputs.warehouse(spark, data_dir))
 
 
 def payment_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List payments far above the usual range of their expense type."""
+    """List payments far above the usual range of their expense type.
+
+    One row per payment more than three interquartile ranges above its type's upper quartile, which
+    catches misplaced decimal points. The quartiles are exact.
+    """
     return payments.payment_outliers(inputs.warehouse(spark, data_dir).facts)
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable random one percent of each expense area's payments."""
+    """Draw a repeatable random one percent of each expense area's payments.
+
+    One row per drawn fact. Sizes are rounded up, so auditors see even the smallest area, and the
+    draw does not depend on how the table is stored.
+    """
     return payments.audit_sample(inputs.warehouse(spark, data_dir).facts)
 
 
 def warehouse_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the stored dimensions' keys, and that every fact finds its members."""
+    """Check the stored dimensions' keys, and that every fact finds its members.
+
+    One row per dimension, counting what a database's constraints would refuse and Parquet lets
+    through. Findings do not stop the job.
+    """
     return warehouse.check_keys(inputs.warehouse(spark, data_dir))
+
+
+def split_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag purchases that seem to be split up to stay under an approval limit.
+
+    One row per entity, supplier and day whose transactions of under 5,000 pounds together reach
+    that sum.
+    """
+    return payments.split_purchases(inputs.cleaned(spark, data_dir))
+
+
+def leading_digit_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the first digits of each expense area's amounts against Benford's law.
+
+    One row per area. Invented amounts, or amounts pitched just under a limit, overuse some digit.
+    The deviation means little for an area with fewer than some hundreds of payments.
+    """
+    return payments.leading_digit_screen(inputs.warehouse(spark, data_dir))
+
+
+def supplier_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each supplier's post code through time.
+
+    One row per normalized name and stay at a post code, from ``valid_from`` until ``valid_to``. A
+    sudden move can mean that payments are being diverted.
+    """
+    return suppliers.address_history(inputs.cleaned(spark, data_dir))

@@ -3,6 +3,7 @@
 from outlay.queries.inputs_sql import (
     CLEAN_AMOUNT,
     CLEANED,
+    EXPENSE_AREAS,
     IS_BLANK,
     KEPT,
     LINE,
@@ -209,3 +210,41 @@ FROM {table}"""
         ("dim_expense_area", "expense_area_key", member("expense_area")),
     )
 )
+
+SPLIT_PURCHASES = f"""
+SELECT entity_key, name_key, clean_date, count(*) AS transactions, max(spend) AS largest_spend,
+    sum(spend) AS total_spend
+FROM (
+    SELECT {member("entity")} AS entity_key, {_NAME_KEY} AS name_key, clean_date,
+        transaction_number, sum(clean_amount) AS spend
+    FROM {CLEANED} GROUP BY ALL)
+WHERE name_key NOT IN {NOT_A_FIRM} AND clean_date IS NOT NULL AND transaction_number IS NOT NULL
+    AND spend BETWEEN 0.01 AND 4999.99
+GROUP BY ALL HAVING total_spend >= 5000"""
+
+LEADING_DIGIT_SCREEN = f"""
+WITH payments AS (
+    SELECT expense_area, regexp_extract(amount::VARCHAR, '[1-9]')::INT AS first_digit
+    FROM fact_invoice JOIN {EXPENSE_AREAS} USING (expense_area_key) WHERE amount > 0),
+digits AS (
+    SELECT expense_area, digit, count(*) AS payment_count,
+        avg((first_digit = digit)::INT) - log10(1 + 1 / digit) AS excess
+    FROM (SELECT *, unnest(range(1, 10)) AS digit FROM payments) GROUP BY expense_area, digit)
+SELECT expense_area, payment_count, avg(abs(excess)) AS mean_deviation,
+    arg_max(digit, excess)::INT AS overused_digit, max(excess) AS excess_share
+FROM digits GROUP BY ALL"""
+
+SUPPLIER_ADDRESS_HISTORY = f"""
+WITH months AS (
+    SELECT {_NAME_KEY} AS name_key, {normalized("supplier_post_code")} AS post_code,
+        date_trunc('month', clean_date)::DATE AS month
+    FROM {CLEANED}
+    WHERE name_key NOT IN {NOT_A_FIRM} AND regexp_matches(post_code, '[0-9]') AND month IS NOT NULL
+    GROUP BY name_key, post_code, month
+    QUALIFY row_number() OVER (PARTITION BY name_key, month ORDER BY count(*) DESC, post_code) = 1),
+until_next_move AS (
+    SELECT m.*, min(later.month) AS valid_to
+    FROM months m LEFT JOIN months later
+        ON later.name_key = m.name_key AND later.month > m.month AND later.post_code <> m.post_code
+    GROUP BY ALL)
+SELECT name_key, post_code, min(month) AS valid_from, valid_to FROM until_next_move GROUP BY ALL"""

@@ -11,22 +11,38 @@ from outlay.sources.tables import read_table
 
 
 def csv_import(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Read all deliveries into text rows tagged with their file, quarantining what does not fit."""
+    """Read all deliveries into text rows tagged with their file, quarantining what does not fit.
+
+    One row per usable record of every delivery, replaced ones included. Each file is read in its
+    own encoding and by its own header, so senders need not agree on either.
+    """
     return _imported(spark, data_dir, output).table(IMPORTED_ROWS)
 
 
 def redelivery_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep staging at the newest usable version of every delivered file."""
+    """Keep staging at the newest usable version of every delivered file.
+
+    One row per record of the current versions. Time of publication decides and not of arrival, and
+    a rejected delivery leaves the version before it in force.
+    """
     return current_staging(_imported(spark, data_dir, output))
 
 
 def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the lines that each republished file added or withdrew."""
+    """Show the lines that each republished file added or withdrew.
+
+    One row per redelivery and line that it holds more or less often than the version it replaced. A
+    corrected line shows as one row withdrawn and one added.
+    """
     return changed_lines(read_table(spark, data_dir, "extract_files"))
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every delivery's header, and count its usable and malformed records."""
+    """Check every delivery's header, and count its usable and malformed records.
+
+    One row per delivery, rejected ones too, naming the columns that it lacks: what to tell a sender
+    whose file was turned away.
+    """
     return delivered_files(read_table(spark, data_dir, "extract_files"))
 
 

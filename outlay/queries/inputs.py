@@ -1,4 +1,8 @@
-"""The inputs that the named queries share."""
+"""The inputs that the named queries share.
+
+``data_dir`` is a folder of input tables. The output folder of a load can stand in for it, as far as
+a query reads the extracts or the warehouse.
+"""
 
 from functools import partial
 
@@ -7,14 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from outlay.operators.cleaning import clean_staging
 from outlay.operators.screening import BarredNames
 from outlay.operators.staging import union_extracts
-from outlay.operators.star import StarSchema
+from outlay.operators.star import FACTS, StarSchema
 from outlay.plans.blocklists import Blocklists
+from outlay.plans.staging import CLEAN_STAGING, loaded_lines
+from outlay.sources.output import OutputFolder
 from outlay.sources.scratch import scratch_path
 from outlay.sources.tables import read_extracts, read_table, spread
 
 
 def staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all extracts."""
+    if CLEAN_STAGING in (folder := OutputFolder(spark, data_dir)):
+        return loaded_lines(folder)
     return union_extracts(read_extracts(spark, data_dir))
 
 
@@ -41,6 +49,8 @@ def barred_names(spark: SparkSession, data_dir: str) -> BarredNames:
 
 def warehouse(spark: SparkSession, data_dir: str) -> StarSchema:
     """The stored star schema."""
+    if FACTS in (folder := OutputFolder(spark, data_dir)):
+        return StarSchema(folder.table)
     return StarSchema(partial(read_table, spark, data_dir))
 
 

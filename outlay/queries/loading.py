@@ -25,6 +25,7 @@ from outlay.plans.warehouse import (
     extend_dimensions,
     load_warehouse,
     merge_extracts,
+    merge_repeated_members,
     purge_warehouse,
 )
 from outlay.queries import inputs
@@ -34,26 +35,42 @@ from outlay.sources.typed_lists import literal_blocklist
 
 
 def staging_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Recreate the staging table from the extracts of both layouts, changing no value."""
+    """Recreate the staging table from the extracts of both layouts, changing no value.
+
+    One row per published line, as text. Columns are matched by name and those that a layout lacks
+    are null, so later steps see one schema and can always go back to what was published.
+    """
     with new_load(spark, inputs.output_folder(spark, output)) as load:
         return load_staging(load, read_extracts(spark, data_dir))
 
 
 def staging_clean(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Drop blank lines, convert dates and amounts and mask withheld names, beside the raw text."""
+    """Drop blank lines, convert dates and amounts and mask withheld names, beside the raw text.
+
+    One row per non-blank line, with six ``clean_`` columns after the raw ones. A date or amount
+    that does not convert is null there, and its line stays.
+    """
     with new_load(spark, inputs.output_folder(spark, output)) as load:
         return write_clean_staging(load, inputs.staged_for_loading(spark, data_dir))
 
 
 def xml_blocklist_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Repair and unpack the XML lists into a table of barred names."""
+    """Repair and unpack the XML lists into a table of barred names.
+
+    One row per entry, numbered within its list. A list that does not parse gives no entry at all
+    and is reported in ``malformed_lists``, so one bad edit does not hold up the others.
+    """
     lists = Blocklists(xml_documents=read_table(spark, data_dir, "blocklist_xml"))
     with new_load(spark, inputs.output_folder(spark, output)) as load:
         return load_blocklists(load, lists).xml
 
 
 def xml_blocklist_purge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Remove the lines of suppliers on the XML lists, ignoring case and outer spaces."""
+    """Remove the lines of suppliers on the XML lists, ignoring case and outer spaces.
+
+    One row per cleaned line that is left. The removed lines are counted in the log and kept in
+    ``barred_by_xml_list``.
+    """
     lists = Blocklists(xml_documents=read_table(spark, data_dir, "blocklist_xml"))
     return _purge(spark, data_dir, output, lists)
 
@@ -64,7 +81,11 @@ def name_blocklist_purge(
     output: str | None = None,
     names: Iterable[str] | None = None,
 ) -> DataFrame:
-    """Remove the lines of suppliers on the typed list, or among ``names``, however spaced."""
+    """Remove the lines of suppliers on the typed list, or among ``names``, however spaced.
+
+    One row per cleaned line that is left. The removed lines are counted in the log and kept in
+    ``barred_by_name_list``.
+    """
     if names is None:
         lists = Blocklists(typed_names=read_table(spark, data_dir, "blocklist_names"))
     else:
@@ -75,21 +96,32 @@ def name_blocklist_purge(
 def date_dimension_build(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Build the date dimension from the payment dates of the screened lines."""
+    """Build the date dimension from the payment dates of the screened lines.
+
+    One row per date on which something was paid, keyed as yyyyMMdd, with the calendar columns that
+    reports group by. Days without a payment are not filled in.
+    """
     return _build_dimensions(spark, data_dir, output, [DATE])[DATE]
 
 
 def supplier_dimension_build(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Build the supplier dimension, numbering the screened suppliers from 1."""
+    """Build the supplier dimension, numbering the screened suppliers from 1.
+
+    One row per name, where case and trailing spaces make no difference. Keys follow the order of
+    the names, so a rerun gives the same ones.
+    """
     return _build_dimensions(spark, data_dir, output, [SUPPLIER])[SUPPLIER]
 
 
 def expense_dimensions_build(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Build the expense type and expense area dimensions, each numbered from 1."""
+    """Build the expense type and expense area dimensions, each numbered from 1.
+
+    One row per member of either dimension. Names are merged and keyed as suppliers are.
+    """
     members = _build_dimensions(spark, data_dir, output, [EXPENSE_TYPE, EXPENSE_AREA])
     return union_all(
         table.select(F.lit(dimension.value), "*").toDF("dimension", "member_key", "member_name")
@@ -100,7 +132,11 @@ def expense_dimensions_build(
 def supplier_dimension_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Add the extracts' new suppliers to a copy of the stored dimension; stored keys stay."""
+    """Add the extracts' new suppliers to a copy of the stored dimension; stored keys stay.
+
+    One row per member afterwards, with a null ``stored_key`` if it is new. New keys lie above all
+    stored ones, so facts that are already loaded keep their meaning.
+    """
     stored = read_table(spark, data_dir, SUPPLIER.table)
     cleaned, lists = inputs.cleaned(spark, data_dir), inputs.blocklists(spark, data_dir)
     with new_load(spark, inputs.output_folder(spark, output)) as load:
@@ -113,14 +149,22 @@ def supplier_dimension_upsert(
 
 
 def warehouse_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the extracts into a new star schema, and list its facts with their members."""
+    """Load the extracts into a new star schema, and list its facts with their members.
+
+    One row per line that is neither blank nor barred; a missing date or name gives null. The output
+    also holds the lines that were set aside and those with a value that did not convert.
+    """
     staged, lists = inputs.staged_for_loading(spark, data_dir), inputs.blocklists(spark, data_dir)
     with new_load(spark, inputs.output_folder(spark, output)) as load:
         return described_facts(load_warehouse(load, staged, lists))
 
 
 def warehouse_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Add the extracts, each file once, to a copy of the stored warehouse, and list all facts."""
+    """Add the extracts, each file once, to a copy of the stored warehouse, and list all facts.
+
+    One row per stored or new fact, with its date and names. Dimensions only grow, and
+    ``loaded_files`` remembers the source files, so offering a file again adds nothing.
+    """
     staged, lists = inputs.staged_for_loading(spark, data_dir), inputs.blocklists(spark, data_dir)
     with new_load(spark, inputs.output_folder(spark, output)) as load:
         copy_warehouse(load, inputs.warehouse(spark, data_dir))
@@ -130,12 +174,29 @@ def warehouse_merge(spark: SparkSession, data_dir: str, output: str | None = Non
 def warehouse_blocklist_purge(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Delete barred suppliers and their past payments from a copy of the stored warehouse."""
+    """Delete barred suppliers and their past payments from a copy of the stored warehouse.
+
+    One row per fact that is left. This is for a supplier that is barred after its payments were
+    loaded; what is deleted moves to ``barred_suppliers`` and ``barred_facts``.
+    """
     with new_load(spark, inputs.output_folder(spark, output)) as load:
         purge_warehouse(load, inputs.blocklists(spark, data_dir), inputs.warehouse(spark, data_dir))
         return load.table(FACTS).select(*FACT_COLUMNS)
 
 
+def warehouse_member_merge(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Merge the members that stand under several keys, in a copy of the stored warehouse.
+
+    One row per fact, now holding the lowest key of each of its names, so that tools which group by
+    key agree with the reports. Null and unknown keys stay as they are.
+    """
+    with new_load(spark, inputs.output_folder(spark, output)) as load:
+        merge_repeated_members(load, inputs.warehouse(spark, data_dir))
+        return load.table(FACTS).select(*FACT_COLUMNS)
+
+
 def _purge(spark: SparkSession, data_dir: str, output: str | None, lists: Blocklists) -> DataFrame:
     with new_load(spark, inputs.output_folder(spark, output)) as load:
         kept = purge_staging(load, inputs.staged_for_loading(spark, data_dir), lists)

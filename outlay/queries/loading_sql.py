@@ -116,3 +116,13 @@ WAREHOUSE_BLOCKLIST_PURGE = f"""
 SELECT * FROM fact_invoice ANTI JOIN (
     FROM dim_supplier WHERE {on_xml_list("supplier_name")} OR {on_typed_list("supplier_name")}
 ) USING (supplier_key)"""
+
+_SURVIVING_KEYS = ", ".join(
+    f"""coalesce((
+        SELECT min(b.{key}) FROM {table} a JOIN {table} b
+            ON {member(f"a.{name}")} = {member(f"b.{name}")}
+        WHERE a.{key} = f.{key}), f.{key}) AS {key}"""
+    for table, _, key, name in _NAMED
+)
+
+WAREHOUSE_MEMBER_MERGE = f"SELECT date_key, {_SURVIVING_KEYS}, amount FROM fact_invoice f"

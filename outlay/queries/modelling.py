@@ -17,7 +17,11 @@ log = logging.getLogger(__name__)
 def expense_type_classifier(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Learn expense types from the full-layout extracts, and propose one for each short line."""
+    """Learn expense types from the full-layout extracts, and propose one for each short line.
+
+    One row per line of the short layout, with its recorded and its proposed type: a gap can be
+    filled and a disagreement reviewed. The accuracy is logged and noted in the output.
+    """
     model = ExpenseTypeModel.train(read_table(spark, data_dir, "payment_extracts"))
     short_lines = spread(read_table(spark, data_dir, "payment_extracts_short"))
     proposals = model.predict(short_lines).select(
@@ -37,7 +41,11 @@ def expense_type_classifier(
 def supplier_match_model(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Learn which supplier names are one firm, and write the supplier master list."""
+    """Learn which supplier names are one firm, and write the supplier master list.
+
+    One row per normalized name, with the master name of its firm. The judged pairs are written
+    beside it, and precision and recall on held-out pairs are noted in the output.
+    """
     matches = match_suppliers(inputs.staged(spark, data_dir))
     log.info("Match quality on held-out pairs: %s", matches.quality)
     with new_load(spark, inputs.output_folder(spark, output)) as load:
@@ -47,15 +55,27 @@ def supplier_match_model(
 
 
 def supplier_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide suppliers into five segments by how often, how much and how steadily they are paid."""
+    """Divide suppliers into five segments by how often, how much and how steadily they are paid.
+
+    One row per supplier key with a dated, positive payment, to tell one-off vendors from strategic
+    partners. Segment 1 is the least often paid.
+    """
     return segments.supplier_segments(inputs.warehouse(spark, data_dir))
 
 
 def spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Project each expense type's monthly trend over the next three months."""
+    """Project each expense type's monthly trend over the next three months.
+
+    One row per type and coming month, as a baseline for budgets. The trend is a least-squares line,
+    on which a month without spend counts as zero.
+    """
     return forecast.spend_forecast(inputs.warehouse(spark, data_dir))
 
 
 def payment_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every payment against what is normal for its supplier, type, area and season."""
+    """Score every payment against what is normal for its supplier, type, area and season.
+
+    One row per fact, the oddest first, with the amount that would have been usual and the main
+    reason for its score.
+    """
     return anomalies.score_payments(inputs.warehouse(spark, data_dir))

@@ -32,7 +32,11 @@ _COMMON_NAMES = {
 def full_load_and_reports(
     spark: SparkSession, data_dir: str, output: str | None = None, mask: NameMask = NameMask()
 ) -> DataFrame:
-    """Build a warehouse from the extracts, export the five standard reports and list their rows."""
+    """Build a warehouse from the extracts, export the five standard reports and list their rows.
+
+    One row per line of any report, in common columns that are null where a report has no such
+    figure. Warehouse and exports are published together, so they always agree.
+    """
     folder = load_and_report(
         inputs.staged_for_loading(spark, data_dir),
         inputs.blocklists(spark, data_dir),
@@ -51,7 +55,11 @@ def full_load_and_reports(
 
 
 def files_to_dashboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build a warehouse from the delivered files, publish the dashboard and list its figures."""
+    """Build a warehouse from the delivered files, publish the dashboard and list its figures.
+
+    One row per dataset and label, with its payments and spend. Only the current version of each
+    file counts, and all five datasets come from the same load.
+    """
     folder = refresh_dashboard(
         read_table(spark, data_dir, "extract_files"),
         inputs.blocklists(spark, data_dir),
@@ -75,7 +83,11 @@ def files_to_dashboard(spark: SparkSession, data_dir: str, output: str | None =
 def expense_types_above_average(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Export, as one JSON document, the expense types whose spend exceeds the average type's."""
+    """Export, as one JSON document, the expense types whose spend exceeds the average type's.
+
+    One row, holding the document. The average is that of the types' totals over all dated facts,
+    not that of single payments.
+    """
     with new_load(spark, inputs.output_folder(spark, output)) as load:
         export_report(load, inputs.warehouse(spark, data_dir), "expense_types_above_average")
     return load.lines("expense_types_above_average").toDF("report_json")
@@ -84,7 +96,11 @@ def expense_types_above_average(
 def supplier_time_hierarchy(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Export, as CSV, every supplier's monthly and cumulative spend, ranked within each year."""
+    """Export, as CSV, every supplier's monthly and cumulative spend, ranked within each year.
+
+    One row per supplier and month with facts. The cumulative spend runs on across years, and it is
+    these rows, not the suppliers, that a year's ranks compare.
+    """
     with new_load(spark, inputs.output_folder(spark, output)) as load:
         rows = export_report(load, inputs.warehouse(spark, data_dir), "supplier_time_hierarchy")
     # Spark reads the largest files first, not in the order they were written.
@@ -94,7 +110,11 @@ def supplier_time_hierarchy(
 def supplier_statements_json(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Export one JSON document per supplier with its monthly spend."""
+    """Export one JSON document per supplier with its monthly spend.
+
+    One row per supplier, holding a statement that can be handed on alone. The files have a document
+    per line.
+    """
     documents = suppliers.supplier_statements(inputs.warehouse(spark, data_dir))
     with new_load(spark, inputs.output_folder(spark, output)) as load:
         load.replace("supplier_statements", documents, format=JSON)
@@ -107,14 +127,22 @@ def supplier_statements_json(
 def invoice_detail_export(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Export every fully described payment as CSV, in one folder per month."""
+    """Export every fully described payment as CSV, in one folder per month.
+
+    One row per fact whose date, supplier, type and area are all known, for tools that cannot join a
+    star schema. Any text survives the export, and empty text stays apart from null.
+    """
     detail = dashboard.invoice_detail(inputs.warehouse(spark, data_dir))
     with new_load(spark, inputs.output_folder(spark, output)) as load:
         return load.replace("invoice_detail", detail, partition_by="year_month", format=CSV)
 
 
 def dashboard_slices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the dashboard's headline figures for every mix of month, type and area filters."""
+    """Write the dashboard's headline figures for every mix of month, type and area filters.
+
+    One row per mix that has facts; a null filter means all. Supplier counts cannot be added up from
+    finer slices, which is why the dashboard needs every mix ready-made.
+    """
     slices = dashboard.dashboard_slices(inputs.warehouse(spark, data_dir))
     with new_load(spark, inputs.output_folder(spark, output)) as load:
         return load.replace("dashboard_slices", slices)

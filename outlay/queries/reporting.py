@@ -4,122 +4,236 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outlay.operators.star import EXPENSE_AREA, EXPENSE_TYPE
 from outlay.queries import inputs
-from outlay.reports import dashboard, estimates, expenses, suppliers
+from outlay.reports import dashboard, estimates, expenses, procurement, suppliers
 
 
 def top_suppliers_overall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three suppliers with the highest total spend."""
+    """The three suppliers with the highest total spend.
+
+    Highest first, and undated facts count. A tie for third place goes to the name that sorts first.
+    """
     return suppliers.top_suppliers_overall(inputs.warehouse(spark, data_dir))
 
 
 def top_suppliers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's three best-paid suppliers, ties included."""
+    """Each month's three best-paid suppliers, ties included.
+
+    One row per month and supplier ranked third or better. Within a year, months are sorted by name.
+    """
     return suppliers.top_suppliers_monthly(inputs.warehouse(spark, data_dir))
 
 
 def top_suppliers_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each expense area's three best-paid suppliers, and how much it depends on them."""
+    """Each expense area's three best-paid suppliers, and how much it depends on them.
+
+    One row per area and supplier ranked third or better, with the supplier's fraction of all that
+    the area paid to known suppliers.
+    """
     return suppliers.top_suppliers_by_area(inputs.warehouse(spark, data_dir))
 
 
 def supplier_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every supplier's monthly rank, and its movement since the month before."""
+    """Every supplier's monthly rank, and its movement since the month before.
+
+    One row per supplier and month with facts. A supplier that was not paid in the preceding
+    calendar month is ``New``.
+    """
     return suppliers.supplier_rank_movement(inputs.warehouse(spark, data_dir))
 
 
 def supplier_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every supplier's total and rank per month, quarter, year and for all time."""
+    """Every supplier's total and rank per month, quarter, year and for all time.
+
+    One row per supplier and period with facts, for drilling down the calendar. Calendar columns
+    finer than a row's ``period_level`` are null.
+    """
     return suppliers.supplier_calendar_rollup(inputs.warehouse(spark, data_dir))
 
 
 def supplier_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suppliers by spend with their cumulative share: how few take most of the money."""
+    """Suppliers by spend with their cumulative share: how few take most of the money.
+
+    One row per supplier with a positive total. Suppliers with equal totals share their rank and
+    their cumulative figures.
+    """
     return suppliers.supplier_pareto(inputs.warehouse(spark, data_dir))
 
 
 def supplier_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New, continuing, returning and departing suppliers per month."""
+    """New, continuing, returning and departing suppliers per month.
+
+    One row per month, showing how stable the supplier base is. Any fact makes a supplier active,
+    whatever its amount.
+    """
     return suppliers.supplier_turnover(inputs.warehouse(spark, data_dir))
 
 
 def supplier_trailing_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each supplier's spend over the trailing thirty days, which shows surges within a month."""
+    """Each supplier's spend over the trailing thirty days, which shows surges within a month.
+
+    One row per supplier key and day with facts. The thirty days are calendar days and include that
+    day.
+    """
     return suppliers.supplier_trailing_spend(inputs.warehouse(spark, data_dir))
 
 
 def expense_area_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's top ten expense areas, and their movement since last in the top ten."""
+    """Each month's top ten expense areas, and their movement since last in the top ten.
+
+    One row per month and area ranked tenth or better, in calendar order. An area is ``New`` only
+    the first time that it is among them.
+    """
     return expenses.expense_area_rank_movement(inputs.warehouse(spark, data_dir))
 
 
 def rank_areas_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full monthly league table of expense areas, below the top ten too."""
+    """The full monthly league table of expense areas, below the top ten too.
+
+    One row per area and month with facts. It shows where an area went when it drops out of
+    ``expense_area_rank_movement``.
+    """
     return expenses.rank_areas_monthly(inputs.warehouse(spark, data_dir))
 
 
 def expense_area_month_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each expense area's yearly spend, with a column per month."""
+    """Each expense area's yearly spend, with a column per month.
+
+    One row per area and year, laid out for a spreadsheet. A month without facts is null, not zero.
+    """
     return expenses.expense_area_month_matrix(inputs.warehouse(spark, data_dir))
 
 
 def expense_area_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spend rolled up the organisation tree, from team to unit to group."""
+    """Spend rolled up the organisation tree, from team to unit to group.
+
+    One row per node of the tree that names like ``Group - Unit - Team`` spell out. ``own_spend`` is
+    the part booked on the node itself and not below it.
+    """
     return expenses.expense_area_tree_rollup(inputs.warehouse(spark, data_dir))
 
 
 def expense_type_year_on_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each expense type's monthly spend against a year earlier, and its year to date."""
+    """Each expense type's monthly spend against a year earlier, and its year to date.
+
+    One row per type and month with facts, which takes the seasons out of a comparison. ``growth``
+    is a fraction, and null unless the earlier spend is positive.
+    """
     return expenses.expense_type_year_on_year(inputs.warehouse(spark, data_dir))
 
 
 def average_of_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every expense type's total beside the average that the JSON report compares it with."""
+    """Every expense type's total beside the average that the JSON report compares it with.
+
+    One row per type with dated facts, which explains why a type is in that report or not.
+    """
     return expenses.expense_types_against_average(inputs.warehouse(spark, data_dir))
 
 
 def two_month_types_above_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The expense types with above-average spend in each two-month period."""
+    """The expense types with above-average spend in each two-month period.
+
+    One row per period and such type. Periods start in January, March and so on, and each has its
+    own average over the types paid in it.
+    """
     return expenses.two_month_types_above_average(inputs.warehouse(spark, data_dir))
 
 
 def department_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screened spend by paying department and entity."""
+    """Screened spend by paying department and entity.
+
+    One row per entity, beside the total of its department. It reads the extracts, since the star
+    schema does not record who paid.
+    """
     barred = inputs.barred_names(spark, data_dir)
     return expenses.department_spend(inputs.cleaned(spark, data_dir), barred)
 
 
+def contract_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department's spend under a contract, around one, and without one.
+
+    One row per department and ``coverage``. Spend is ``off_contract`` if its line quotes no
+    contract although the supplier has one: the first place to look for missed terms.
+    """
+    barred = inputs.barred_names(spark, data_dir)
+    return procurement.contract_coverage(inputs.cleaned(spark, data_dir), barred)
+
+
+def supplier_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each expense type depends on a few suppliers.
+
+    One row per type, with its largest supplier's share and the Herfindahl index, which runs from
+    near 0 in a crowded market to 1 for a sole supplier.
+    """
+    return procurement.supplier_concentration(inputs.warehouse(spark, data_dir))
+
+
+def recurring_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixed amounts paid to a supplier month after month.
+
+    One row per supplier key, amount and unbroken run of three months or more. These are the
+    standing charges that tend to outlive their purpose.
+    """
+    return procurement.recurring_charges(inputs.warehouse(spark, data_dir))
+
+
 def spend_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's headline: total spend, payments and suppliers paid."""
+    """The dashboard's headline: total spend, payments and suppliers paid.
+
+    One row, over all facts whether or not their keys are known. Suppliers are counted by name.
+    """
     return dashboard.spend_overview(inputs.warehouse(spark, data_dir))
 
 
 def monthly_spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spend per month, and its change from the month before."""
+    """Spend per month, and its change from the month before.
+
+    One row per month with facts, in calendar order. The change is null after a month without any.
+    """
     return dashboard.monthly_spend_trend(inputs.warehouse(spark, data_dir))
 
 
 def expense_type_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spend and share of the total per expense type."""
+    """Spend and share of the total per expense type.
+
+    One row per type with facts, dated or not, for the dashboard's view of what is bought. Shares
+    add up to 1, and credits can make one negative.
+    """
     star = inputs.warehouse(spark, data_dir)
     return dashboard.breakdown(star, EXPENSE_TYPE).drop("payment_share")
 
 
 def expense_area_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spend and share of the total per expense area."""
+    """Spend and share of the total per expense area.
+
+    One row per area with facts, dated or not, for the dashboard's view of who spends. Shares add up
+    to 1, and credits can make one negative.
+    """
     star = inputs.warehouse(spark, data_dir)
     return dashboard.breakdown(star, EXPENSE_AREA).drop("payment_share")
 
 
 def approx_supplier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated suppliers paid per month and expense area, and for their totals."""
+    """Estimated suppliers paid per month and expense area, and for their totals.
+
+    One row per month and area key, where null means all. Within about 5%, and far cheaper than the
+    exact counts of ``dashboard_slices``.
+    """
     return estimates.approx_supplier_counts(inputs.warehouse(spark, data_dir))
 
 
 def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated typical and large payment sizes of each expense type."""
+    """Estimated typical and large payment sizes of each expense type.
+
+    One row per type, with its median and its 90th and 99th percentile. Each is an amount that was
+    really paid, within half a percent of the wanted rank.
+    """
     return estimates.approx_amount_percentiles(inputs.warehouse(spark, data_dir))
 
 
 def approx_frequent_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The suppliers behind at least one line in two hundred, with estimated counts."""
+    """The suppliers behind at least one line in two hundred, with estimated counts.
+
+    One row per such normalized name; a count is off by less than a thousandth of all lines. These
+    are the hot keys that a load will meet.
+    """
     return estimates.approx_frequent_suppliers(inputs.staged(spark, data_dir))

@@ -1,7 +1,15 @@
 """The exact results of ``reporting`` in DuckDB's SQL."""
 
 from outlay.functions.dates import MONTH_NAMES
-from outlay.queries.inputs_sql import EXPENSE_AREAS, EXPENSE_TYPES, KEPT, SUPPLIERS, member
+from outlay.queries.inputs_sql import (
+    EXPENSE_AREAS,
+    EXPENSE_TYPES,
+    KEPT,
+    NOT_A_FIRM,
+    SUPPLIERS,
+    member,
+    normalized,
+)
 
 SUPPLIER_FACTS = f"fact_invoice JOIN {SUPPLIERS} USING (supplier_key)"
 TYPE_FACTS = f"fact_invoice JOIN {EXPENSE_TYPES} USING (expense_type_key)"
@@ -172,3 +180,38 @@ FROM {facts} GROUP BY {name}"""
 EXPENSE_TYPE_BREAKDOWN = _breakdown(TYPE_FACTS, "expense_type")
 
 EXPENSE_AREA_BREAKDOWN = _breakdown(AREA_FACTS, "expense_area")
+
+CONTRACT_COVERAGE = f"""
+WITH lines AS (
+    SELECT *, {normalized("supplier")} AS name_key,
+        regexp_matches(contract_number, '[0-9]') AS quoted
+    FROM {KEPT})
+SELECT {member("clean_dept")} AS department_key,
+    CASE WHEN quoted THEN 'on_contract'
+        WHEN name_key IN (SELECT name_key FROM lines WHERE quoted AND name_key NOT IN {NOT_A_FIRM})
+        THEN 'off_contract' ELSE 'no_contract' END AS coverage,
+    count(*) AS payment_count, sum(clean_amount) AS total_spend
+FROM lines GROUP BY 1, 2"""
+
+SUPPLIER_CONCENTRATION = f"""
+SELECT expense_type, count(*) AS supplier_count, sum(spend) AS type_spend,
+    max(part) AS largest_share, sum(part * part) AS concentration
+FROM (
+    SELECT expense_type, sum(amount) AS spend,
+        spend::DOUBLE / sum(spend) OVER (PARTITION BY expense_type) AS part
+    FROM {TYPE_FACTS} JOIN {SUPPLIERS} USING (supplier_key)
+    GROUP BY expense_type, supplier_name HAVING spend > 0)
+GROUP BY expense_type"""
+
+RECURRING_CHARGES = """
+WITH paid AS (
+    SELECT *, cal_year * 12 + cal_month AS step FROM fact_invoice JOIN dim_date USING (date_key)
+    WHERE amount > 0 AND supplier_key IS NOT NULL),
+starts AS (
+    SELECT supplier_key, amount, step AS start FROM paid
+    EXCEPT SELECT supplier_key, amount, step + 1 FROM paid)
+SELECT p.supplier_key, p.amount, min(full_date) AS first_date, max(full_date) AS last_date,
+    count(DISTINCT step) AS months, count(*) AS payment_count, sum(p.amount) AS total_spend
+FROM paid p ASOF JOIN starts s
+    ON p.supplier_key = s.supplier_key AND p.amount = s.amount AND step >= start
+GROUP BY p.supplier_key, p.amount, start HAVING months >= 3"""

@@ -21,7 +21,11 @@ from outlay.streaming import ingest, totals
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Import deliveries as they arrive, and summarise the current version of every file."""
+    """Import deliveries as they arrive, and summarise the current version of every file.
+
+    One row per file name, with the lines and spend of its newest accepted version. An older version
+    that arrives late replaces nothing.
+    """
     output = inputs.output_folder(spark, output)
     files = stream_table(spark, data_dir, "extract_files")
     ingest.ingest_deliveries(files, output).awaitTermination()
@@ -37,7 +41,11 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = N
 def stream_clean_and_screen(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Clean lines of both layouts as they arrive, and list the kept and the barred ones."""
+    """Clean lines of both layouts as they arrive, and list the kept and the barred ones.
+
+    One row per non-blank line, with its ``outcome``. Kept lines go to cleaned staging and barred
+    ones to tables of their own.
+    """
     output = inputs.output_folder(spark, output)
     lines = union_extracts(stream_table(spark, data_dir, name) for name in EXTRACT_TABLES)
     ingest.screen_lines(lines, inputs.blocklists(spark, data_dir), output).awaitTermination()
@@ -52,7 +60,8 @@ def stream_warehouse_merge(
 ) -> DataFrame:
     """Extend a copy of the stored warehouse as lines arrive, and list all its facts.
 
-    A new member is spelled as its first batch had it, so names are listed in comparable form.
+    One row per stored or new fact. A new member is spelled as its first batch had it, so names are
+    listed in comparable form. A key never changes once it is given.
     """
     output = inputs.output_folder(spark, output)
     lines = stream_table(spark, data_dir, "payment_extracts")
@@ -65,7 +74,11 @@ def stream_warehouse_merge(
 def stream_monthly_spend(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep spend per month and expense area up to date, however late a line arrives."""
+    """Keep spend per month and expense area up to date, however late a line arrives.
+
+    One row per month of payment and area; lines without either are grouped under null. The
+    dashboard can read the table ``area_totals`` at any time.
+    """
     output = inputs.output_folder(spark, output)
     lines = stream_table(spark, data_dir, "payment_extracts")
     totals.track_monthly_spend(lines, inputs.blocklists(spark, data_dir), output).awaitTermination()
@@ -75,7 +88,11 @@ def stream_monthly_spend(
 def stream_top_suppliers(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep each month's three best-paid suppliers current as payments and credits arrive."""
+    """Keep each month's three best-paid suppliers current as payments and credits arrive.
+
+    One row per month and supplier ranked third or better so far. A supplier that is overtaken, or
+    credited out of the lead, loses its row.
+    """
     output = inputs.output_folder(spark, output)
     lines = stream_table(spark, data_dir, "payment_extracts")
     totals.track_top_suppliers(lines, inputs.blocklists(spark, data_dir), output).awaitTermination()
@@ -85,7 +102,11 @@ def stream_top_suppliers(
 def stream_distinct_lines(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Pass each payment line on once, even when a later extract publishes it again."""
+    """Pass each payment line on once, even when a later extract publishes it again.
+
+    One row per distinct non-blank line, without its file. A copy is held back however long after
+    the original it comes.
+    """
     output = inputs.output_folder(spark, output)
     lines = stream_table(spark, data_dir, "payment_extracts")
     ingest.pass_distinct_lines(lines, output).awaitTermination()

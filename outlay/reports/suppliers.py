@@ -123,8 +123,9 @@ def top_suppliers_by_area(star: StarSchema, k: int = 3) -> DataFrame:
 
 def supplier_pareto(star: StarSchema) -> DataFrame:
     """Suppliers with a positive total, each with the share that it and all larger ones take."""
-    totals = spend_by(star, SUPPLIER).where("total_spend > 0").drop("payment_count")
-    ranked = rank_all(totals, "total_spend", [], cumulative="cumulative_spend")
+    totals = spend_by(star, SUPPLIER).withColumn("is_paid", F.col("total_spend") > 0)
+    totals = totals.where("is_paid").drop("payment_count")
+    ranked = rank_all(totals, "total_spend", ["is_paid"], cumulative="cumulative_spend")
     overall = totals.agg(total("total_spend")).scalar()
     return with_names(ranked, star, SUPPLIER).select(
         "supplier_name",

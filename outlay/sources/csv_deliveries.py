@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from outlay.functions.evaluation import evaluated_once
 from outlay.functions.text import column_name, decode_text
 from outlay.schemas import LINE_COLUMNS, REQUIRED_COLUMNS
+from outlay.sources.tables import file_stream
 
 IMPORTED_COLUMNS = ("delivery_id", *LINE_COLUMNS, "source_file")
 QUARANTINE_COLUMNS = ("delivery_id", "source_file", "record_number", "reason", "record_text")
@@ -29,7 +30,19 @@ _VALUE_BEFORE_COMMA = rf'\G(?:"(?={_QUOTED_TEXT}",))?+((?<="){_QUOTED_TEXT}|[^,]
 
 def read_delivered_files(spark: SparkSession, path: str, encoding: str | None = None) -> DataFrame:
     """CSV files on storage as deliveries, each published at its modification time."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return _as_deliveries(spark.read.load(path, "binaryFile", recursiveFileLookup=True), encoding)
+
+
+def stream_delivered_files(
+    spark: SparkSession, path: str, encoding: str | None = None
+) -> DataFrame:
+    """The same as a stream. Spark reads each path once, so a redelivery needs a new subfolder."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    files = file_stream(spark).load(path, "binaryFile", schema, recursiveFileLookup=True)
+    return _as_deliveries(files, encoding)
+
+
+def _as_deliveries(files: DataFrame, encoding: str | None) -> DataFrame:
     return files.select(
         F.xxhash64("path", "modificationTime", "length").alias("delivery_id"),
         F.substring_index("path", "/", -1).alias("file_name"),

@@ -69,6 +69,11 @@ class OutputFolder:
         """The text of an export's files, line by line; for JSON, that is document by document."""
         return self.spark.read.text(self.folders(name), lineSep="\n")
 
+    def create_views(self) -> None:
+        """Let the session's SQL refer to every table by its name."""
+        for name in self._tables:
+            self.table(name).createOrReplaceTempView(name)
+
     def row_count(self, name: str) -> int:
         """The size of a table as counted while it was written; 0 if there is no such table."""
         return self._tables[name].rows if name in self else 0
@@ -104,8 +109,10 @@ class OutputFolder:
     def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
         entry = self._entry(name)
         schema = StructType.fromJson(entry.schema)
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
         options = read_options(entry.format)
-        if entry.partition_by and folders:
+        if entry.partition_by:
             options["basePath"] = f"{self.path}/{name}"
         paths = [f"{self.path}/{folder}" for folder in folders]
         rows = self.spark.read.load(paths, entry.format, schema, **options)

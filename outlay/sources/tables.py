@@ -1,11 +1,13 @@
 """The input tables of a data folder, each stored as ``<name>.parquet`` (a file or a folder)."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from outlay.schemas import TABLES
 from outlay.sources.files import SharedPath
 
 EXTRACT_TABLES = ("payment_extracts", "payment_extracts_short")
+FILES_PER_BATCH = 10_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,14 +30,18 @@ def spread(lines: DataFrame) -> DataFrame:
     return lines.hint("rebalance", "transaction_number")
 
 
+def file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+    """A reader of arriving files, which works off a long backlog in several batches."""
+    # By default, a file stamped a week before the newest one would be skipped without a word.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """One input table as a stream of its files; a long backlog is worked off in several batches."""
+    """One input table as a stream of its files, under its declared schema."""
     path = f"{data_dir}/{name}.parquet"
     if SharedPath(spark, path).is_file():
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
-    # By default, a file stamped a week before the newest one would be skipped without a word.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    return file_stream(spark, files_per_batch).schema(TABLES[name]).parquet(path)

@@ -1,8 +1,11 @@
-"""Stopping a job at a chosen moment."""
+"""Stopping a job or losing a task at a chosen moment."""
 
 from contextlib import contextmanager
 from unittest.mock import patch
 
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
 from outlay.sources.output import Load
 
 
@@ -39,3 +42,14 @@ def stop_at_batch(number: int, published: bool):
 
     with patch.object(Load, "publish", publish_or_stop):
         yield
+
+
+def with_lost_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows, but every task fails once after it has passed all of its rows on."""
+
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("task lost")
+
+    return rows.mapInArrow(fail_once, rows.schema)

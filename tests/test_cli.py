@@ -7,6 +7,7 @@ import pytest
 
 from outlay import OutputFolder
 from outlay.cli import main
+from outlay.plans.deliveries import current_staging
 from outlay.queries.catalog import named_queries
 from outlay.schemas import REQUIRED_COLUMNS
 from tests.awkward import MARKER, csv_text
@@ -49,6 +50,25 @@ def test_load_and_then_merge(spark, tmp_path, output, capsys):
     assert "Oak & Ash" in capsys.readouterr().out
 
 
+def test_a_loaded_warehouse_can_be_purged_and_queried(spark, tmp_path, output, capsys):
+    july = extract(tmp_path / "july.csv", "01-07-2015", {"Elm": 1000, "Oak": 900, "Yew": 21})
+    assert main(["load", july, "--output", output]) == 0
+    assert main(["purge", output, "--bar", "ELM"]) == 0
+    leaders = OutputFolder(spark, output).table("top_suppliers_overall")
+    assert bag(leaders) == [("Oak", 900), ("Yew", 21)]
+
+    total = "SELECT sum(amount) FROM fact_invoice JOIN dim_supplier USING (supplier_key)"
+    for command in (["sql", output, total], ["query", "spend_overview", output]):
+        capsys.readouterr()
+        assert main(command) == 0
+        assert "|921.00" in capsys.readouterr().out
+
+
+def test_a_missing_file_ends_a_load_with_a_message(tmp_path, output, capsys):
+    assert main(["load", str(tmp_path / "absent.csv"), "--output", output]) == 1
+    assert "absent.csv" in capsys.readouterr().err
+
+
 def test_a_malformed_list_ends_a_strict_load_with_a_message(tmp_path, output, capsys):
     july = extract(tmp_path / "july.csv", "01-07-2015", {"Elm": 1})
     (tmp_path / "cut.xml").write_text("<Suppliers>")
@@ -69,6 +89,17 @@ def test_the_dashboard_follows_the_newest_file_of_a_name(spark, tmp_path, output
         assert bag(folder.table("quarantine").select("source_file")) == [("unusable.csv",)]
 
 
+def test_watching_a_folder_imports_each_arrival_once(spark, tmp_path, output):
+    inbox = tmp_path / "inbox"
+    for sent, amount in ((1000, 10), (2000, 20)):
+        path = extract(inbox / str(sent) / "july 2015.csv", "01-07-2015", {"Elm": amount})
+        os.utime(path, (sent, sent))
+        assert main(["watch", str(inbox), "--output", output]) == 0
+        staging = current_staging(OutputFolder(spark, output))
+        assert bag(staging.select("source_file", "amount")) == [("july 2015.csv", f"£{amount}")]
+    assert OutputFolder(spark, output).row_count("deliveries") == 2
+
+
 def test_a_query_can_publish_its_result(spark, awkward_dir, output):
     assert main(["query", "top_suppliers_overall", awkward_dir, "--output", output]) == 0
     assert OutputFolder(spark, output).row_counts() == {"top_suppliers_overall": 3}
@@ -78,3 +109,10 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == named_queries().keys()
+
+
+@pytest.mark.parametrize("name", named_queries())
+def test_every_query_says_what_its_rows_are(capsys, name):
+    assert main(["list", name]) == 0
+    purpose, _, details = capsys.readouterr().out.strip().partition("\n\n")
+    assert purpose and details

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from outlay import NameMask, OutputFolder, new_load
+from outlay.errors import OutputFolderError
 from outlay.operators.star import DIMENSIONS, FACTS, described_facts
 from outlay.plans.deliveries import IMPORTED_ROWS, QUARANTINE, current_staging, import_deliveries
 from outlay.plans.maintenance import compact
@@ -17,6 +18,7 @@ from outlay.plans.warehouse import (
     BARRED_SUPPLIERS,
     LOADED_FILES,
     copy_warehouse,
+    load_warehouse,
     merge_extracts,
     purge_warehouse,
 )
@@ -25,7 +27,7 @@ from outlay.queries.catalog import named_queries
 from outlay.sources.tables import read_extracts, read_table
 from tests import awkward
 from tests.compare import assert_same_as_sql, bag, statement_of
-from tests.faults import Stopped, stop_after_writing
+from tests.faults import Stopped, stop_after_writing, with_lost_tasks
 
 QUERIES = named_queries()
 
@@ -39,6 +41,7 @@ QUERIES = named_queries()
         ("warehouse_load", "dim_expense_area"),
         ("warehouse_merge", "loaded_files"),
         ("warehouse_blocklist_purge", "fact_invoice"),
+        ("warehouse_member_merge", "fact_invoice"),
         ("redelivery_upsert", "deliveries"),
         ("invoice_detail_export", "invoice_detail"),
         ("full_load_and_reports", "top_suppliers_monthly"),
@@ -74,6 +77,54 @@ def test_a_load_accounts_for_every_line(spark, awkward_dir, output):
     assert all(folder.table(name).count() == rows for name, rows in folder.row_counts().items())
 
 
+def test_lost_tasks_double_neither_rows_nor_counts(spark, awkward_dir, output):
+    staged = with_lost_tasks(inputs.staged(spark, awkward_dir))
+    with new_load(spark, output) as load:
+        star = load_warehouse(load, staged, inputs.blocklists(spark, awkward_dir))
+    assert_same_as_sql(described_facts(star), statement_of("warehouse_load"), awkward_dir)
+    assert all(load.table(name).count() == rows for name, rows in load.row_counts().items())
+
+
+def test_a_load_reads_its_input_once(spark, awkward_dir, output):
+    staged, lines_read = inputs.staged(spark, awkward_dir), spark.sparkContext.accumulator(0)
+
+    def count_lines(batches):
+        for batch in batches:
+            lines_read.add(len(batch))
+            yield batch
+
+    with new_load(spark, output) as load:
+        counted = staged.mapInArrow(count_lines, staged.schema)
+        load_warehouse(load, counted, inputs.blocklists(spark, awkward_dir))
+    assert lines_read.value == staged.count()
+
+
+def test_queries_can_read_the_output_of_a_load(spark, awkward_dir, output):
+    facts = loading.warehouse_load(spark, awkward_dir, output)
+    assert_same_as_sql(inputs.staged(spark, output), statement_of("staging_load"), awkward_dir)
+    assert QUERIES["spend_overview"](spark, output).first().payment_count == facts.count()
+
+
+def test_no_job_leaves_facts_with_keys_of_other_members(spark, awkward_dir, output):
+    loading.warehouse_blocklist_purge(spark, awkward_dir, output)
+    with pytest.raises(OutputFolderError, match="would not fit the facts"):
+        loading.supplier_dimension_build(spark, awkward_dir, output)
+    staged, lists = inputs.staged(spark, awkward_dir), inputs.blocklists(spark, awkward_dir)
+    with pytest.raises(OutputFolderError, match="facts without"), new_load(spark, output) as load:
+        merge_extracts(load, staged, lists)
+
+
+def test_merging_members_leaves_one_per_name_and_changes_no_report(spark, awkward_dir, output):
+    loading.warehouse_member_merge(spark, awkward_dir, output)
+    before, after = (auditing.warehouse_key_check(spark, at) for at in (awkward_dir, output))
+    assert before.where("repeated_values > 0").count() == 3
+    assert after.where("repeated_values > 0").isEmpty()
+    orphans = ("dimension", "null_key_facts", "orphan_facts")
+    assert bag(after.select(*orphans)) == bag(before.select(*orphans))
+    for report in ("top_suppliers_by_area", "expense_type_breakdown"):
+        assert_same_as_sql(QUERIES[report](spark, output), statement_of(report), awkward_dir)
+
+
 def test_staging_can_be_appended_to_one_layout_at_a_time(spark, awkward_dir, output):
     for extract in reversed(read_extracts(spark, awkward_dir)):
         with new_load(spark, output) as load:

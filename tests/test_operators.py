@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 from decimal import Decimal
 from fractions import Fraction
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from outlay.operators.graph import connected_components, links_by_code, nearest_
 from outlay.operators.quantiles import exact_quantiles
 from outlay.operators.ranking import number_rows, rank_all, top_k_per_group
 from outlay.operators.sampling import stratified_sample, with_lots
-from outlay.operators.similarity import near_matches
+from outlay.operators.similarity import near_matches, near_pairs
 from outlay.operators.star import SUPPLIER
 from outlay.session import session_settings
 from tests.compare import bag
@@ -157,6 +158,17 @@ def test_near_matches_misses_no_pair_however_often_it_divides(spark, crowded_buc
     assert bag(near_matches(*frames, crowded_bucket)) == bag(expected)
 
 
+@pytest.mark.parametrize("crowded_bucket", [1000, 3])
+def test_near_pairs_gives_every_pair_once(spark, crowded_bucket):
+    rng = random.Random(13)
+    texts = {"".join(rng.choices("abé", k=rng.randrange(7))) + "ltd" * (n % 3) for n in range(200)}
+    pairs = combinations(sorted(texts, key=lambda text: (len(text), text)), 2)
+    expected = [(a, b, edits) for a, b in pairs if (edits := edit_distance(a, b)) <= 2]
+    found = near_pairs(spark.createDataFrame([(t,) for t in texts], "t string"), crowded_bucket)
+    assert len(expected) > 300
+    assert bag(found) == bag(expected)
+
+
 @pytest.fixture(scope="module")
 def population(spark):
     """Strata of awkward sizes; a third of the largest is copies of one row."""

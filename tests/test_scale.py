@@ -14,6 +14,8 @@ from outlay.operators.star import DIMENSIONS
 from outlay.queries import loading
 from outlay.queries.catalog import named_queries
 from outlay.session import session_settings
+from outlay.streaming.batches import in_months_of, publish_batches
+from outlay.streaming.ingest import SEEN_LINES
 from tests.compare import assert_same_as_sql, statement_of
 
 QUERIES = named_queries()
@@ -77,6 +79,35 @@ def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, hot_lines, oper
     assert rows_per_task.max() < 10_000
 
 
+def test_a_hot_key_is_split_in_the_batches_of_a_stream_too(spark, hot_lines, tmp_path, output):
+    hot_lines.write.parquet(str(tmp_path / "lines"))
+    stream = spark.readStream.schema(hot_lines.schema).parquet(str(tmp_path / "lines"))
+    barred = BarredNames(typed=hot_lines.selectExpr("clean_supplier AS supplier_name"))
+    plans = []
+
+    def write(load, batch):
+        plans.append(executed_plan(barred.with_outcome(batch, "clean_supplier")))
+
+    with session_settings(spark, AS_IF_LARGE):
+        publish_batches(stream, output, "screening", write).awaitTermination()
+    assert "skew=true" in plans[0]
+
+
+def test_both_kinds_of_list_share_one_join(spark, hot_lines):
+    names = hot_lines.selectExpr("clean_supplier AS supplier_name")
+    with session_settings(spark, AS_IF_LARGE):
+        plan = executed_plan(BarredNames(names, names).with_outcome(hot_lines, "clean_supplier"))
+    assert plan.count("Join") == 1
+
+
+def test_a_batch_reads_only_the_seen_lines_of_its_months(spark, awkward_dir, output):
+    QUERIES["stream_distinct_lines"](spark, awkward_dir, output)
+    batch = spark.createDataFrame([("2015-12",), (None,)], "year_month string")
+    seen = OutputFolder(spark, output).table(SEEN_LINES).where(in_months_of(batch))
+    assert re.search(r"PartitionFilters: \[[^\]]*2015-12", executed_plan(seen))
+    assert {row.year_month for row in seen.collect()} == {"2015-12", None}
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -90,6 +121,8 @@ def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, hot_lines, oper
         "expense_type_breakdown",
         "monthly_spend_trend",
         "warehouse_key_check",
+        "supplier_concentration",
+        "leading_digit_screen",
     ],
 )
 def test_reports_read_the_facts_once(spark, sample_dir, name):

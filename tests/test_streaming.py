@@ -1,6 +1,7 @@
 """Streams reach the batch result however their rows are batched and wherever they are stopped."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pytest
@@ -85,6 +86,13 @@ def test_a_running_stream_lets_a_credit_push_a_leader_out(spark, tmp_path, outpu
         query.stop()
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, awkward_dir, tmp_path, output):
+    streams.stream_distinct_lines(spark, awkward_dir, output)
+    moved = shutil.copytree(output, tmp_path / "moved", ignore=shutil.ignore_patterns("_check*"))
+    with pytest.raises(StreamingQueryException, match="not the checkpoint"):
+        streams.stream_distinct_lines(spark, awkward_dir, str(moved))
+
+
 def test_starting_a_stream_leaves_the_session_as_it_was(spark, awkward_dir):
     before = spark.conf.getAll
     streams.stream_distinct_lines(spark, awkward_dir)
