@@ -99,11 +99,8 @@ def match_credits(star: StarSchema) -> DataFrame:
     same_day = [*same_size, "full_date"]
     facts = dated_facts(star).withColumn("size", F.abs("amount")).dropna(subset=same_day)
     credits = materialize(facts.where("amount < 0").select(*same_day, "amount"), "credits")
-    days = (
-        facts.join(lookup_table(credits, same_size), same_size, "left_semi")
-        .groupBy(same_day)
-        .agg(F.bool_or(F.col("amount") > 0).alias("paid"))
-    )
+    ever_credited = facts.join(lookup_table(credits, same_size), same_size, "left_semi")
+    days = lookup_table(ever_credited, same_day, F.bool_or(F.col("amount") > 0).alias("paid"))
     so_far = Window.partitionBy(same_size).orderBy("full_date")
     last_paid = F.max(F.when(F.col("paid"), F.col("full_date"))).over(so_far)
     matched = days.withColumn("payment_date", last_paid)

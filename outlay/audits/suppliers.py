@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outlay.functions.evaluation import evaluated_once
-from outlay.functions.names import identifying_code, member_key, normalize_name
+from outlay.functions.money import payments_and_spend
+from outlay.functions.names import identifying_code, is_identifying, member_key, normalize_name
 from outlay.operators.cleaning import NameMask, of_named_firms
 from outlay.operators.dimensions import distinct_names
 from outlay.operators.graph import connected_components, links_by_code, nearest_sources
@@ -80,25 +81,33 @@ def address_links(
 
 
 def address_history(cleaned: DataFrame, mask: NameMask = NameMask()) -> DataFrame:
-    """One row per firm and stay at a post code, valid from a month until the next stay begins.
+    """One row per firm and post code on its dated lines: when it was in use, and what was paid.
 
-    A month's post code is the one on most of its lines, the least on a tie, so a single slip does
-    not count as a move. ``valid_to`` is exclusive, and null for the current address.
+    ``change`` is ``first`` if no address came into use earlier, ``moved`` if all earlier ones were
+    out of use by then, and otherwise ``additional``.
     """
-    as_written = cleaned.groupBy(
-        "supplier", "supplier_post_code", F.trunc("clean_date", "month").alias("valid_from")
-    )
     post_code = identifying_code("supplier_post_code").alias("post_code")
-    uses = (
-        of_named_firms(as_written.count(), mask)
-        .groupBy("name_key", "valid_from", post_code)
-        .agg(F.sum("count").alias("lines"))
-        .dropna()
+    opening = ["name_key", "first_date"]
+    addresses = (
+        of_named_firms(cleaned.where(is_identifying("supplier_post_code")), mask)
+        .withColumn("clean_date", evaluated_once("clean_date"))
+        .dropna(subset="clean_date")
+        .groupBy("name_key", post_code)
+        .agg(
+            F.min("clean_date").alias("first_date"),
+            F.max("clean_date").alias("last_date"),
+            *payments_and_spend("clean_amount"),
+        )
+    )
+    addresses = materialize(addresses, "addresses")
+    # The window runs over a firm's days, since it may have any number of addresses.
+    by_day = Window.partitionBy("name_key").orderBy("first_date")
+    earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_until = F.max(F.max("last_date")).over(earlier_days)
+    change = (
+        F.when(earlier_until.isNull(), "first")
+        .when(earlier_until < F.col("first_date"), "moved")
+        .otherwise("additional")
     )
-    commonest = F.min_by("post_code", F.struct(-F.col("lines"), "post_code"))
-    months = uses.groupBy("name_key", "valid_from").agg(commonest.alias("post_code"))
-    in_time = Window.partitionBy("name_key").orderBy("valid_from")
-    has_moved = ~F.lag("post_code").over(in_time).eqNullSafe(F.col("post_code"))
-    moves = months.withColumn("has_moved", has_moved).where("has_moved")
-    valid_to = F.lead("valid_from").over(in_time).alias("valid_to")
-    return moves.select("name_key", "post_code", "valid_from", valid_to)
+    changes = addresses.groupBy(opening).agg(change.alias("change"))
+    return addresses.join(changes, opening).select(*addresses.columns, "change")

@@ -14,6 +14,7 @@ from outlay.functions.text import LATIN_1, UTF_8
 from outlay.operators.cleaning import NameMask
 from outlay.operators.staging import union_all
 from outlay.plans.blocklists import Blocklists
+from outlay.plans.deliveries import IMPORTED_ROWS, current_staging
 from outlay.plans.maintenance import compact
 from outlay.plans.publishing import load_and_report, refresh_dashboard, refresh_published
 from outlay.plans.warehouse import purge_warehouse
@@ -76,7 +77,10 @@ def _purge(args: argparse.Namespace) -> None:
 def _sql(args: argparse.Namespace) -> None:
     """Run a Spark SQL query on the tables of an output folder."""
     spark = _session()
-    OutputFolder(spark, args.output).create_views()
+    folder = OutputFolder(spark, args.output)
+    folder.create_views()
+    if IMPORTED_ROWS in folder:
+        current_staging(folder).createOrReplaceTempView("current_staging")
     spark.sql(args.statement).show(args.rows, truncate=False)
 
 

@@ -11,7 +11,8 @@ def lookup_table(df: DataFrame, keys: Sequence[Column | str], *aggregates: Colum
 
     Spark broadcasts the result while it is small. Beyond that it shuffles, and adaptive execution
     splits a hot key over many tasks, but only if both sides are shuffled for that join alone.
-    A join would take over the shuffle of a plain ``groupBy``; grouping by a struct prevents it.
+    A plain ``groupBy`` would share its shuffle with a join just before or after it; grouping by a
+    struct prevents that.
     """
     key = F.struct(*keys).alias("lookup_key")
     table = df.groupBy(key).agg(*aggregates) if aggregates else df.select(key).distinct()

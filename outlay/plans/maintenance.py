@@ -1,16 +1,19 @@
 """Housekeeping for output folders that have been appended to many times."""
 
+from collections.abc import Iterable
+
 from outlay.plans.deliveries import IMPORTED_ROWS, current_staging
 from outlay.sources.output import Load
 
 
-def compact(load: Load, max_folders: int = 1) -> list[str]:
+def compact(load: Load, max_folders: int = 1, tables: Iterable[str] | None = None) -> list[str]:
     """Rewrite each table that is spread over more than ``max_folders``, and return their names.
 
     Readers see the same rows afterwards, except that imported rows of replaced deliveries are
-    dropped. Stop any stream that writes to the folder first.
+    dropped. ``tables`` limits the choice.
     """
-    scattered = [name for name in load.row_counts() if len(load.folders(name)) > max_folders]
+    names = load.row_counts() if tables is None else tables
+    scattered = [name for name in names if len(load.folders(name)) > max_folders]
     for name in scattered:
         rows = current_staging(load) if name == IMPORTED_ROWS else load.table(name)
         load.replace(name, rows.hint("rebalance"), *load.layout(name))

@@ -277,9 +277,9 @@ def leading_digit_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def supplier_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each supplier's post code through time.
+    """Trace each supplier's post codes through time.
 
-    One row per normalized name and stay at a post code, from ``valid_from`` until ``valid_to``. A
-    sudden move can mean that payments are being diverted.
+    One row per normalized name and post code, with its first and last use and whether it replaced
+    the earlier ones or came beside them. A new address can mean that payments are being diverted.
     """
     return suppliers.address_history(inputs.cleaned(spark, data_dir))

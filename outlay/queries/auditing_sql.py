@@ -235,16 +235,16 @@ SELECT expense_area, payment_count, avg(abs(excess)) AS mean_deviation,
 FROM digits GROUP BY ALL"""
 
 SUPPLIER_ADDRESS_HISTORY = f"""
-WITH months AS (
+WITH addresses AS (
     SELECT {_NAME_KEY} AS name_key, {normalized("supplier_post_code")} AS post_code,
-        date_trunc('month', clean_date)::DATE AS month
+        min(clean_date) AS first_date, max(clean_date) AS last_date, count(*) AS payment_count,
+        sum(clean_amount) AS total_spend
     FROM {CLEANED}
-    WHERE name_key NOT IN {NOT_A_FIRM} AND regexp_matches(post_code, '[0-9]') AND month IS NOT NULL
-    GROUP BY name_key, post_code, month
-    QUALIFY row_number() OVER (PARTITION BY name_key, month ORDER BY count(*) DESC, post_code) = 1),
-until_next_move AS (
-    SELECT m.*, min(later.month) AS valid_to
-    FROM months m LEFT JOIN months later
-        ON later.name_key = m.name_key AND later.month > m.month AND later.post_code <> m.post_code
-    GROUP BY ALL)
-SELECT name_key, post_code, min(month) AS valid_from, valid_to FROM until_next_move GROUP BY ALL"""
+    WHERE name_key NOT IN {NOT_A_FIRM} AND regexp_matches(post_code, '[0-9]')
+        AND clean_date IS NOT NULL
+    GROUP BY name_key, post_code)
+SELECT a.*, CASE bool_or(earlier.last_date >= a.first_date)
+    WHEN true THEN 'additional' WHEN false THEN 'moved' ELSE 'first' END AS change
+FROM addresses a LEFT JOIN addresses earlier
+    ON earlier.name_key = a.name_key AND earlier.first_date < a.first_date
+GROUP BY ALL"""

@@ -7,7 +7,6 @@ from outlay.operators.versions import changed_lines
 from outlay.plans.deliveries import IMPORTED_ROWS, current_staging, import_deliveries
 from outlay.queries import inputs
 from outlay.sources.output import OutputFolder, new_load
-from outlay.sources.tables import read_table
 
 
 def csv_import(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -34,7 +33,7 @@ def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per redelivery and line that it holds more or less often than the version it replaced. A
     corrected line shows as one row withdrawn and one added.
     """
-    return changed_lines(read_table(spark, data_dir, "extract_files"))
+    return changed_lines(inputs.deliveries(spark, data_dir))
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,10 +42,10 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per delivery, rejected ones too, naming the columns that it lacks: what to tell a sender
     whose file was turned away.
     """
-    return delivered_files(read_table(spark, data_dir, "extract_files"))
+    return delivered_files(inputs.deliveries(spark, data_dir))
 
 
 def _imported(spark: SparkSession, data_dir: str, output: str | None) -> OutputFolder:
     with new_load(spark, inputs.output_folder(spark, output)) as load:
-        import_deliveries(load, read_table(spark, data_dir, "extract_files"))
+        import_deliveries(load, inputs.deliveries(spark, data_dir))
     return load

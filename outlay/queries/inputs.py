@@ -36,6 +36,11 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_staging(staged(spark, data_dir))
 
 
+def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered CSV files, one per row."""
+    return spread(read_table(spark, data_dir, "extract_files"), by="delivery_id")
+
+
 def blocklists(spark: SparkSession, data_dir: str) -> Blocklists:
     """The XML lists and the typed list."""
     table = partial(read_table, spark, data_dir)

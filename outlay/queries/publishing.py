@@ -11,7 +11,6 @@ from outlay.queries import inputs
 from outlay.reports import dashboard, suppliers
 from outlay.sources.formats import CSV, JSON
 from outlay.sources.output import new_load
-from outlay.sources.tables import read_table
 
 _REPORT_ROW = """
     report string, year int, month_name string, name string, spend decimal(38,2),
@@ -61,7 +60,7 @@ def files_to_dashboard(spark: SparkSession, data_dir: str, output: str | None =
     file counts, and all five datasets come from the same load.
     """
     folder = refresh_dashboard(
-        read_table(spark, data_dir, "extract_files"),
+        inputs.deliveries(spark, data_dir),
         inputs.blocklists(spark, data_dir),
         inputs.output_folder(spark, output),
     )

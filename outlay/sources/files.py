@@ -1,5 +1,7 @@
 """Small file operations through Hadoop's API, so that they work wherever Spark can write."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -56,7 +58,20 @@ class SharedPath:
 
     def new_temporary_child(self, prefix: str) -> "SharedPath":
         """Make a folder under a fresh name, to be removed when the application ends."""
+        child = self._new_child(prefix)
+        self._system.deleteOnExit(child._path)
+        return child
+
+    @contextmanager
+    def short_lived_child(self, prefix: str) -> Iterator["SharedPath"]:
+        """Make a folder under a fresh name, and remove it when the block ends."""
+        child = self._new_child(prefix)
+        try:
+            yield child
+        finally:
+            self._system.delete(child._path, True)
+
+    def _new_child(self, prefix: str) -> "SharedPath":
         child = self / f"{prefix}-{uuid4().hex}"
         self._system.mkdirs(child._path)
-        self._system.deleteOnExit(child._path)
         return child

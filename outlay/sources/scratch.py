@@ -1,6 +1,9 @@
 """Intermediate tables in the cluster's shared folder, where losing an executor cannot hurt them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 from uuid import uuid4
 
@@ -14,6 +17,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[str, str] = {}
 _run_folders_lock = Lock()
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,11 +32,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path inside this run's own folder, which is removed when the application ends."""
+    return f"{_block_folder.get() or _run_folder(spark)}/{label}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made inside the block when it ends, as a stream must."""
+    with SharedPath(spark, _run_folder(spark)).short_lived_child("block") as folder:
+        outer = _block_folder.set(str(folder))
+        try:
+            yield
+        finally:
+            _block_folder.reset(outer)
+
+
+def _run_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     with _run_folders_lock:
         if shared not in _run_folders:
             _run_folders[shared] = str(SharedPath(spark, shared).new_temporary_child("outlay"))
-    return f"{_run_folders[shared]}/{label}-{uuid4().hex[:12]}"
+        return _run_folders[shared]
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

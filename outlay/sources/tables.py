@@ -20,14 +20,14 @@ def read_extracts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in EXTRACT_TABLES]
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Deal out a scan of payment lines that would leave most cores idle, ahead of costly work.
+def spread(scan: DataFrame, by: str = "transaction_number") -> DataFrame:
+    """Deal out a scan that would leave most cores idle, ahead of costly work on every row.
 
     A month's extracts or a micro-batch is often one file. A large input is never shuffled.
     """
-    if 2 * lines.rdd.getNumPartitions() >= lines.sparkSession.sparkContext.defaultParallelism:
-        return lines
-    return lines.hint("rebalance", "transaction_number")
+    if 2 * scan.rdd.getNumPartitions() >= scan.sparkSession.sparkContext.defaultParallelism:
+        return scan
+    return scan.hint("rebalance", by)
 
 
 def file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:

@@ -9,6 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from outlay.errors import OutputFolderError
 from outlay.session import load_settings
 from outlay.sources.output import Load
+from outlay.sources.scratch import short_lived_scratch
+
+# A table that every batch appends to and reads again is rewritten once it has more folders.
+MAX_FOLDERS = 16
 
 # Spark keeps a query's id in its checkpoint, and gives it to every batch as this property.
 _QUERY_ID = "sql.streaming.queryId"
@@ -36,7 +40,7 @@ def publish_batches(
             raise OutputFolderError(f"{checkpoint} is not the checkpoint that wrote these tables")
         if number <= load.notes.get(f"last_batch_of_{name}", -1):
             return
-        with load_settings(spark):
+        with load_settings(spark), short_lived_scratch(spark):
             write(load, batch)
         load.notes[f"last_batch_of_{name}"] = number
         load.publish()

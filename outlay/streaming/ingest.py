@@ -7,15 +7,16 @@ from pyspark.sql.streaming import StreamingQuery
 from outlay.functions.conversions import parse_date
 from outlay.functions.dates import year_month
 from outlay.operators.cleaning import NameMask, drop_blank_rows
-from outlay.operators.star import StarSchema
+from outlay.operators.star import DIMENSIONS, StarSchema
 from outlay.plans.blocklists import Blocklists, load_blocklists
-from outlay.plans.deliveries import import_deliveries
+from outlay.plans.deliveries import DELIVERIES, import_deliveries
+from outlay.plans.maintenance import compact
 from outlay.plans.staging import append_screened
 from outlay.plans.warehouse import add_payments, copy_warehouse
 from outlay.schemas import LINE_COLUMNS
 from outlay.sources.output import Load, new_load
 from outlay.sources.tables import spread
-from outlay.streaming.batches import in_months_of, publish_batches
+from outlay.streaming.batches import MAX_FOLDERS, in_months_of, publish_batches
 
 DISTINCT_LINES = "distinct_lines"
 SEEN_LINES = "seen_lines"
@@ -23,7 +24,12 @@ SEEN_LINES = "seen_lines"
 
 def ingest_deliveries(files: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Import CSV deliveries as they arrive; a newer version replaces its file in staging."""
-    return publish_batches(files, output, "deliveries", import_deliveries, every)
+
+    def write(load: Load, batch: DataFrame) -> None:
+        import_deliveries(load, spread(batch, by="delivery_id"))
+        compact(load, MAX_FOLDERS, [DELIVERIES])
+
+    return publish_batches(files, output, "deliveries", write, every)
 
 
 def screen_lines(
@@ -62,6 +68,7 @@ def merge_lines(
 
     def write(load: Load, batch: DataFrame) -> None:
         add_payments(load, spread(batch), barred, mask)
+        compact(load, MAX_FOLDERS, [dimension.table for dimension in DIMENSIONS])
 
     return publish_batches(staged, output, "warehouse", write, every)
 
@@ -81,6 +88,7 @@ def pass_distinct_lines(staged: DataFrame, output: str, every: str | None = None
             lines = lines.join(seen, "digest", "left_anti")
         passed = load.append(DISTINCT_LINES, lines.distinct().select(*LINE_COLUMNS))
         load.append(SEEN_LINES, passed.select(*_line_identity()), partition_by="year_month")
+        compact(load, MAX_FOLDERS, [SEEN_LINES])
 
     return publish_batches(staged, output, DISTINCT_LINES, write, every)
 

@@ -16,15 +16,12 @@ from outlay.operators.screening import BarredNames
 from outlay.operators.star import reaggregate_spend
 from outlay.plans.blocklists import Blocklists, load_blocklists
 from outlay.sources.output import Load, new_load
-from outlay.streaming.batches import in_months_of, publish_batches
+from outlay.streaming.batches import MAX_FOLDERS, in_months_of, publish_batches
 
 AREA_TOTALS = "area_totals"
 SUPPLIER_SUBTOTALS = "supplier_subtotals"
 SUPPLIER_RANKING = "supplier_ranking"
 
-# After this many batches the suppliers' subtotals are rewritten as one row per month and supplier.
-BATCHES_BETWEEN_REWRITES = 16
-
 
 def track_monthly_spend(
     staged: DataFrame, blocklists: Blocklists, output: str, every: str | None = None
@@ -88,6 +85,6 @@ def _supplier_totals(rows: DataFrame, amount: str = "monthly_spend") -> DataFram
 
 def _add_subtotals(load: Load, subtotals: DataFrame) -> DataFrame:
     table = SUPPLIER_SUBTOTALS
-    if table in load and len(load.folders(table)) >= BATCHES_BETWEEN_REWRITES:
+    if table in load and len(load.folders(table)) >= MAX_FOLDERS:
         load.replace(table, _supplier_totals(load.table(table)), partition_by="year_month")
     return load.append(table, subtotals, partition_by="year_month")

@@ -86,22 +86,23 @@ def test_the_leading_digit_is_the_first_that_is_not_zero(spark):
     assert row.excess_share == pytest.approx(0.75 - math.log10(1.25))
 
 
-def test_an_address_history_ignores_slips_and_gaps_and_records_a_return(spark):
+def test_a_firm_has_moved_only_once_all_its_earlier_addresses_are_out_of_use(spark):
     lines = cleaned(
         spark,
         "supplier date_of_payment supplier_post_code",
-        ("Elm", "1-7-2015", "XB1 1AA"),
-        ("Elm", "1-9-2015", "xb11aa"),
-        ("Elm", "2-9-2015", "XB1 1AA"),
-        ("Elm", "3-9-2015", "XA9 9ZZ"),
+        ("Elm", "1-7-2015", "XA1 1AA"),
+        ("Elm", "1-8-2015", "XB2 2BB"),
+        ("Elm", "1-9-2015", "XC3 3CC"),
+        ("ELM", "1-9-2015", "xa11aa"),
+        ("Elm", "2-9-2015", "XD4 4DD"),
         ("Elm", "1-10-2015", "N/A"),
-        ("Elm", "9-11-2015", "XC2 2BB"),
-        ("Elm", "1-1-2016", "XB1 1AA"),
+        ("Elm", "undated", "XE5 5EE"),
     )
-    assert bag(suppliers.address_history(lines).select("valid_from", "valid_to", "post_code")) == [
-        (date(2015, 7, 1), date(2015, 11, 1), "xb11aa"),
-        (date(2015, 11, 1), date(2016, 1, 1), "xc22bb"),
-        (date(2016, 1, 1), None, "xb11aa"),
+    assert bag(suppliers.address_history(lines).select("post_code", "payment_count", "change")) == [
+        ("xa11aa", 2, "first"),
+        ("xb22bb", 1, "additional"),
+        ("xc33cc", 1, "additional"),
+        ("xd44dd", 1, "moved"),
     ]
 
 

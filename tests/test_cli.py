@@ -89,7 +89,7 @@ def test_the_dashboard_follows_the_newest_file_of_a_name(spark, tmp_path, output
         assert bag(folder.table("quarantine").select("source_file")) == [("unusable.csv",)]
 
 
-def test_watching_a_folder_imports_each_arrival_once(spark, tmp_path, output):
+def test_watching_a_folder_imports_each_arrival_once(spark, tmp_path, output, capsys):
     inbox = tmp_path / "inbox"
     for sent, amount in ((1000, 10), (2000, 20)):
         path = extract(inbox / str(sent) / "july 2015.csv", "01-07-2015", {"Elm": amount})
@@ -98,6 +98,8 @@ def test_watching_a_folder_imports_each_arrival_once(spark, tmp_path, output):
         staging = current_staging(OutputFolder(spark, output))
         assert bag(staging.select("source_file", "amount")) == [("july 2015.csv", f"£{amount}")]
     assert OutputFolder(spark, output).row_count("deliveries") == 2
+    assert main(["sql", output, "SELECT collect_list(amount) FROM current_staging"]) == 0
+    assert "[£20]" in capsys.readouterr().out
 
 
 def test_a_query_can_publish_its_result(spark, awkward_dir, output):

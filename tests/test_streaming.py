@@ -13,7 +13,7 @@ from outlay.queries import inputs, streams
 from outlay.queries.catalog import named_queries
 from outlay.schemas import TABLES
 from outlay.sources.tables import stream_table
-from outlay.streaming import totals
+from outlay.streaming import ingest, totals
 from tests import awkward
 from tests.compare import assert_same_as_sql, bag, statement_of
 from tests.faults import stop_at_batch
@@ -44,7 +44,8 @@ class Arrivals:
 def test_stops_before_and_after_publishing_lose_and_double_nothing(
     spark, awkward_dir, tmp_path, output, monkeypatch, name
 ):
-    monkeypatch.setattr(totals, "BATCHES_BETWEEN_REWRITES", 2)
+    for module in (ingest, totals):
+        monkeypatch.setattr(module, "MAX_FOLDERS", 2)
     run, arrivals = getattr(streams, name), Arrivals(tmp_path / "arriving", instalments=3)
     run(spark, arrivals.next(), output)
     data_dir = arrivals.next()
@@ -93,6 +94,13 @@ def test_tables_without_their_checkpoint_are_refused(spark, awkward_dir, tmp_pat
         streams.stream_distinct_lines(spark, awkward_dir, str(moved))
 
 
+def test_a_stream_leaves_no_intermediate_table_behind(spark, awkward_dir, output):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("*.parquet"))
+    streams.stream_warehouse_merge(spark, awkward_dir, output)
+    assert set(shared.rglob("*.parquet")) == before
+
+
 def test_starting_a_stream_leaves_the_session_as_it_was(spark, awkward_dir):
     before = spark.conf.getAll
     streams.stream_distinct_lines(spark, awkward_dir)
