@@ -14,10 +14,10 @@ from outlay.functions.text import LATIN_1, UTF_8
 from outlay.operators.cleaning import NameMask
 from outlay.operators.staging import union_all
 from outlay.plans.blocklists import Blocklists
+from outlay.plans.corrections import purge_warehouse, reinstate_suppliers, withdraw_files
 from outlay.plans.deliveries import IMPORTED_ROWS, current_staging
 from outlay.plans.maintenance import compact
 from outlay.plans.publishing import load_and_report, refresh_dashboard, refresh_published
-from outlay.plans.warehouse import purge_warehouse
 from outlay.queries.catalog import named_queries
 from outlay.session import build_session
 from outlay.sources.csv_deliveries import read_delivered_files, stream_delivered_files
@@ -48,7 +48,8 @@ def _load(args: argparse.Namespace) -> None:
     spark = _session()
     staged = scan_monthly_csv(spark, args.extracts, args.encoding, not args.single_line)
     lists, mask = _blocklists(spark, args), _mask(args)
-    _print_tables(load_and_report(staged, lists, args.output, mask, merge=args.merge))
+    folder = load_and_report(staged, lists, args.output, mask, args.mode, args.max_failure_share)
+    _print_tables(folder)
 
 
 def _dashboard(args: argparse.Namespace) -> None:
@@ -74,6 +75,24 @@ def _purge(args: argparse.Namespace) -> None:
     _print_tables(load)
 
 
+def _reinstate(args: argparse.Namespace) -> None:
+    """Bring back the payments of all suppliers that the given lists no longer bar."""
+    spark = _session()
+    with new_load(spark, args.output) as load:
+        reinstate_suppliers(load, _blocklists(spark, args), _mask(args))
+        refresh_published(load)
+    _print_tables(load)
+
+
+def _withdraw(args: argparse.Namespace) -> None:
+    """Take wrongly loaded files out of the warehouse, and bring the reports up to date."""
+    spark = _session()
+    with new_load(spark, args.output) as load:
+        withdraw_files(load, spark.createDataFrame(args.files, "string").toDF("source_file"))
+        refresh_published(load)
+    _print_tables(load)
+
+
 def _sql(args: argparse.Namespace) -> None:
     """Run a Spark SQL query on the tables of an output folder."""
     spark = _session()
@@ -159,6 +178,13 @@ def _file_options(parser: argparse.ArgumentParser) -> None:
     option("--encoding", choices=[UTF_8, LATIN_1], default=UTF_8, help="of the CSV files")
 
 
+def _mode_options(parser: argparse.ArgumentParser) -> None:
+    option = parser.add_mutually_exclusive_group().add_argument
+    mode = {"dest": "mode", "action": "store_const", "default": "rebuild"}
+    option("--merge", **mode, const="merge", help="add new files to the warehouse in the output")
+    option("--restate", **mode, const="restate", help="also replace files that it already holds")
+
+
 def _list_options(parser: argparse.ArgumentParser) -> None:
     option = parser.add_argument_group("barred suppliers").add_argument
     repeatable = {"action": "append", "default": []}
@@ -196,10 +222,15 @@ def _parser() -> argparse.ArgumentParser:
             add_options(sub)
         return sub.add_argument
 
-    option = command("load", _load, _file_options, _list_options, _mask_options)
+    option = command("load", _load, _file_options, _mode_options, _list_options, _mask_options)
     option("extracts", nargs="+", help="CSV files; a folder or pattern must hold one layout")
-    option("--merge", action="store_true", help="add new files to the warehouse in the output")
     option("--single-line", action="store_true", help="faster, if no field holds a line break")
+    option(
+        "--max-failure-share",
+        type=float,
+        metavar="FRACTION",
+        help="stop if more of a file's lines than this have a date or amount that does not convert",
+    )
 
     option = command("dashboard", _dashboard, _file_options, _list_options, _mask_options)
     option("deliveries", help="a folder of CSV files; of equal names, the newest counts")
@@ -209,6 +240,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--every", metavar="INTERVAL", help="keep running, and look this often: '5 minutes'")
 
     command("purge", _purge, _folder_argument, _list_options)
+    command("reinstate", _reinstate, _folder_argument, _list_options, _mask_options)
+
+    option = command("withdraw", _withdraw, _folder_argument)
+    option("files", nargs="+", help="file names, as in the table loaded_files")
 
     option = command("query", _query, _rows_option)
     option("name", **query_name, help="see 'outlay list'")

@@ -10,6 +10,8 @@ from outlay.schemas import AMOUNT
 AMOUNT_DECORATION = '£,"'
 
 _DAY_FIRST_DATE = r"\A *([0-9]{1,2})[-/.]([0-9]{1,2})[-/.](?!0000)([0-9]{4}) *\z"
+# Most dates are ten characters long, and cutting them up is much cheaper than rewriting them.
+_FIXED_WIDTH_DATE = r"\A[0-9][0-9][-/.][0-9][0-9][-/.][1-9][0-9][0-9][0-9]\z"
 _PLAIN_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
 
 
@@ -18,8 +20,13 @@ def parse_date(text: Column | str) -> Column:
 
     Two-digit years, year-first forms and trailing times are ambiguous, so they give null.
     """
-    year_first = F.regexp_replace(text, _DAY_FIRST_DATE, "$3-$2-$1")
-    return F.when(F.rlike(text, F.lit(_DAY_FIRST_DATE)), year_first.try_cast("date"))
+    day, month, year = F.substring(text, 1, 2), F.substring(text, 4, 2), F.substring(text, 7, 4)
+    rewritten = F.regexp_replace(text, _DAY_FIRST_DATE, "$3-$2-$1")
+    return (
+        F.when(F.rlike(text, F.lit(_FIXED_WIDTH_DATE)), F.concat_ws("-", year, month, day))
+        .when(F.rlike(text, F.lit(_DAY_FIRST_DATE)), rewritten)
+        .try_cast("date")
+    )
 
 
 def parse_amount(text: Column | str) -> Column:

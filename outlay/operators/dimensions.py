@@ -87,14 +87,15 @@ def with_surviving_key(members: DataFrame, dimension: Dimension) -> DataFrame:
     return grouped.select(dimension.key, spelling, "surviving_key")
 
 
-def build_fact(lines: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """One fact per line, with keys in place of its date and names.
+def build_fact(
+    lines: DataFrame, members: Mapping[Dimension, DataFrame], carried: Sequence[str] = ()
+) -> DataFrame:
+    """One fact per line, with keys in place of its date and names, and its ``carried`` columns.
 
     A null value gives a null key, and a name that stands under several keys gets the lowest.
     """
-    facts = lines.select(
-        *(dimension.source for dimension in members), F.col("clean_amount").alias("amount")
-    )
+    sources = (dimension.source for dimension in members)
+    facts = lines.select(*sources, F.col("clean_amount").alias("amount"), *carried)
     # Suppliers come last: if that join needs a shuffle, the other names are keys by then.
     for dimension in (DATE, EXPENSE_TYPE, EXPENSE_AREA, SUPPLIER):
         keys = lookup_table(
@@ -104,7 +105,7 @@ def build_fact(lines: DataFrame, members: Mapping[Dimension, DataFrame]) -> Data
         )
         same_member = dimension.identity(dimension.source) == F.col(dimension.member)
         facts = facts.join(keys, same_member, "left")
-    return facts.select(*FACT_COLUMNS)
+    return facts.select(*FACT_COLUMNS, *carried)
 
 
 def validate_keys(members: Mapping[Dimension, DataFrame]) -> None:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from outlay.functions.money import added_up, payments_and_spend, total
 from outlay.functions.names import least_spelling, member_key
-from outlay.schemas import TABLES
+from outlay.operators.staging import ensure_columns
+from outlay.schemas import TABLES, text_schema
 
 FACTS = "fact_invoice"
 FACT_COLUMNS = tuple(TABLES[FACTS].names)
@@ -62,6 +63,12 @@ class StarSchema:
     def facts(self) -> DataFrame:
         return self._table(FACTS).select(*FACT_COLUMNS)
 
+    @property
+    def traced_facts(self) -> DataFrame:
+        """The facts with their ``source_file``, which is null if they were loaded elsewhere."""
+        traced = ensure_columns(self._table(FACTS), text_schema(["source_file"]))
+        return traced.select(*FACT_COLUMNS, "source_file")
+
     def __getitem__(self, dimension: Dimension) -> DataFrame:
         return self._table(dimension.table)
 

@@ -1,20 +1,65 @@
-"""Housekeeping for output folders that have been appended to many times."""
+"""Rewriting parts of a table: merging the folders of many loads, and deleting rows."""
 
-from collections.abc import Iterable
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from outlay.plans.deliveries import IMPORTED_ROWS, current_staging
 from outlay.sources.output import Load
 
 
-def compact(load: Load, max_folders: int = 1, tables: Iterable[str] | None = None) -> list[str]:
-    """Rewrite each table that is spread over more than ``max_folders``, and return their names.
+def _in_even_files(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance")
+
+
+def compact(load: Load) -> list[str]:
+    """Rewrite each table that is spread over several folders as one, and return their names.
 
     Readers see the same rows afterwards, except that imported rows of replaced deliveries are
-    dropped. ``tables`` limits the choice.
+    dropped.
     """
-    names = load.row_counts() if tables is None else tables
-    scattered = [name for name in names if len(load.folders(name)) > max_folders]
+    scattered = [name for name in load.row_counts() if len(load.folders(name)) > 1]
     for name in scattered:
-        rows = current_staging(load) if name == IMPORTED_ROWS else load.table(name)
-        load.replace(name, rows.hint("rebalance"), *load.layout(name))
+        if name == IMPORTED_ROWS:
+            load.replace(name, _in_even_files(current_staging(load)))
+        else:
+            load.rewrite(name, load.folder_sizes(name), _in_even_files)
     return scattered
+
+
+def merge_small_folders(
+    load: Load,
+    name: str,
+    max_folders: int,
+    combine: Callable[[DataFrame], DataFrame] = _in_even_files,
+) -> None:
+    """If a table has more than ``max_folders``, ``combine`` the rows of its smaller ones.
+
+    A folder that outweighs all smaller ones together is left alone. A row's folder therefore at
+    least doubles whenever it is rewritten, so a stream does not copy its history over and over.
+    """
+    sizes = load.folder_sizes(name)
+    if len(sizes) <= max_folders:
+        return
+    small = sorted(sizes, key=sizes.get)
+    while small and sizes[small[-1]] > sum(sizes[folder] for folder in small[:-1]):
+        small.pop()
+    if len(small) > 1:
+        load.rewrite(name, small, combine)
+
+
+def delete_rows(load: Load, name: str, keys: DataFrame) -> int:
+    """Delete the rows that match a row of ``keys`` on all of its columns, and count them.
+
+    The key columns alone are searched, and only the folders with a match are rewritten.
+    """
+    rows_before = load.row_count(name)
+    load_id = F.regexp_extract(F.input_file_name(), ".*(/load=[^/]+)", 1).alias("load_id")
+    located = load.table(name).select(*keys.columns, load_id).distinct()
+    # One row per folder.
+    matches = located.join(keys, keys.columns, "left_semi").select("load_id").distinct().collect()
+    folders = [f for f in load.folder_sizes(name) if any(row.load_id in f for row in matches)]
+    if folders:
+        load.rewrite(name, folders, lambda rows: rows.join(keys, keys.columns, "left_anti"))
+    return rows_before - load.row_count(name)

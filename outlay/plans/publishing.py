@@ -8,8 +8,9 @@ from outlay.operators.cleaning import NameMask
 from outlay.operators.staging import align_schema
 from outlay.operators.star import StarSchema
 from outlay.plans.blocklists import Blocklists
+from outlay.plans.corrections import restate_extracts
 from outlay.plans.deliveries import current_staging, import_deliveries
-from outlay.plans.warehouse import load_warehouse, merge_extracts
+from outlay.plans.warehouse import check_conversions, load_warehouse, merge_extracts
 from outlay.reports import dashboard, expenses, suppliers
 from outlay.session import side_by_side
 from outlay.sources.formats import CSV, JSON
@@ -24,6 +25,9 @@ REPORTS = {
     "supplier_time_hierarchy": (suppliers.supplier_time_hierarchy, CSV),
 }
 
+# What a load does with the warehouse that is already in its output folder.
+LOAD_MODES = {"rebuild": load_warehouse, "merge": merge_extracts, "restate": restate_extracts}
+
 
 def export_report(load: Load, star: StarSchema, name: str) -> DataFrame:
     """Export one standard report in its order, and return it as read back from the files."""
@@ -56,15 +60,20 @@ def load_and_report(
     blocklists: Blocklists,
     output: str,
     mask: NameMask = NameMask(),
-    merge: bool = False,
+    mode: str = "rebuild",
+    max_failure_share: float | None = None,
 ) -> OutputFolder:
     """Build a warehouse from staged lines and export the five reports on it, as one load.
 
-    With ``merge``, the warehouse that is already in ``output`` is extended instead of replaced.
+    ``rebuild`` replaces the warehouse in ``output``, ``merge`` adds the files that it lacks, and
+    ``restate`` also replaces those that it has. Nothing is published if more than
+    ``max_failure_share`` of any file's lines have a date or amount that does not convert.
     """
-    build = merge_extracts if merge else load_warehouse
     with new_load(staged.sparkSession, output) as load:
-        export_reports(load, build(load, staged, blocklists, mask))
+        star = LOAD_MODES[mode](load, staged, blocklists, mask)
+        if max_failure_share is not None:
+            check_conversions(load, max_failure_share)
+        export_reports(load, star)
     return load
 
 

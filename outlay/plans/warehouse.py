@@ -1,4 +1,4 @@
-"""Building, extending, purging and tidying the star schema.
+"""Building and extending the star schema.
 
 A first load is a merge into an empty warehouse, and a stream is a merge per batch, so all three
 share their steps.
@@ -11,15 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outlay.errors import OutputFolderError
+from outlay.errors import DataQualityError, OutputFolderError
 from outlay.operators.cleaning import NameMask
-from outlay.operators.dimensions import (
-    build_fact,
-    kept_values,
-    new_members,
-    validate_keys,
-    with_surviving_key,
-)
+from outlay.operators.dimensions import build_fact, kept_values, new_members, validate_keys
 from outlay.operators.screening import KEPT, BarredNames
 from outlay.operators.staging import union_all
 from outlay.operators.star import (
@@ -28,8 +22,6 @@ from outlay.operators.star import (
     FACT_COLUMNS,
     FACT_PARTITION,
     FACTS,
-    NAMED_DIMENSIONS,
-    SUPPLIER,
     Dimension,
     StarSchema,
 )
@@ -48,6 +40,8 @@ log = logging.getLogger(__name__)
 LOADED_FILES = "loaded_files"
 BARRED_SUPPLIERS = "barred_suppliers"
 BARRED_FACTS = "barred_facts"
+# The tables in which every row names the ``source_file`` that it came from.
+TRACED_TABLES = (*SCREENED_TABLES.values(), CONVERSION_FAILURES, LOADED_FILES, FACTS, BARRED_FACTS)
 
 # Note of the highest key in use per dimension, which saves every merge a scan of all facts.
 _HIGHEST_KEYS = "highest_keys"
@@ -57,9 +51,8 @@ def load_warehouse(
     load: Load, staged: DataFrame, blocklists: Blocklists, mask: NameMask = NameMask()
 ) -> StarSchema:
     """Clean and screen staged lines into a new star schema, in place of any earlier one."""
-    load.forget(*SCREENED_TABLES.values(), CONVERSION_FAILURES, LOADED_FILES)
-    load.forget(FACTS, BARRED_FACTS, BARRED_SUPPLIERS)
-    _forget_dimensions(load, DIMENSIONS)
+    load.forget(*TRACED_TABLES, BARRED_SUPPLIERS)
+    forget_dimensions(load, DIMENSIONS)
     return merge_extracts(load, staged, blocklists, mask)
 
 
@@ -84,28 +77,51 @@ def add_payments(
     if FACTS in load and (missing := [d.table for d in DIMENSIONS if d.table not in load]):
         raise OutputFolderError(f"{load.path} holds facts without {', '.join(missing)}")
     written = append_screened(load, staged, barred, mask)
-    lines = written[KEPT]
     files = union_all(written.values()).groupBy("source_file").agg(F.count("*").alias("row_count"))
-    members, *_ = side_by_side(
+    side_by_side(
+        load.spark,
+        lambda: add_kept_lines(load, written[KEPT]),
+        lambda: load.append(LOADED_FILES, files),
+    )
+
+
+def add_kept_lines(load: Load, lines: DataFrame) -> None:
+    """Add the members and the facts of lines that are already cleaned and screened."""
+    members, _ = side_by_side(
         load.spark,
         lambda: _append_members(load, lines, DIMENSIONS),
         lambda: append_conversion_failures(load, lines),
-        lambda: load.append(LOADED_FILES, files),
     )
     side_by_side(
         load.spark,
         lambda: validate_keys(members),
-        lambda: _append_facts(load, build_fact(lines, members)),
+        lambda: append_facts(load, build_fact(lines, members, carried=["source_file"])),
     )
 
 
+def check_conversions(load: Load, max_failure_share: float) -> None:
+    """Raise if, in any file of this load, too many lines have a date or amount that failed.
+
+    A few such lines are normal. Many mean that a publisher has changed its format.
+    """
+    failures = load.added(CONVERSION_FAILURES).groupBy("source_file").count()
+    files = failures.join(load.added(LOADED_FILES), "source_file")
+    failure_share = F.col("count") / F.col("row_count")
+    worst = files.where(failure_share > max_failure_share).orderBy(failure_share.desc()).first()
+    if worst:
+        raise DataQualityError(
+            f"{worst['count']} of the {worst.row_count} lines of {worst.source_file} have a date"
+            " or an amount that does not convert"
+        )
+
+
 def build_dimensions(
     load: Load, cleaned: DataFrame, blocklists: Blocklists, dimensions: Sequence[Dimension]
 ) -> dict[Dimension, DataFrame]:
     """Write the dimensions of the screened lines alone, in place of any earlier ones."""
     if FACTS in load:
         raise OutputFolderError(f"New keys would not fit the facts in {load.path}")
-    _forget_dimensions(load, dimensions)
+    forget_dimensions(load, dimensions)
     return extend_dimensions(load, cleaned, blocklists, dimensions)
 
 
@@ -140,7 +156,7 @@ def _append_members(
     return dict(zip(dimensions, tables))
 
 
-def _forget_dimensions(load: Load, dimensions: Sequence[Dimension]) -> None:
+def forget_dimensions(load: Load, dimensions: Sequence[Dimension]) -> None:
     """Start the dimensions afresh, so that their next members are numbered from 1."""
     for dimension in dimensions:
         load.forget(dimension.table, retired_keys_table(dimension))
@@ -175,74 +191,16 @@ def copy_warehouse(load: Load, stored: StarSchema) -> None:
     side_by_side(
         load.spark,
         lambda: copy_dimensions(load, members, stored.facts),
-        lambda: _append_facts(load, stored.facts),
+        lambda: append_facts(load, stored.traced_facts),
     )
 
 
-def purge_warehouse(load: Load, blocklists: Blocklists, stored: StarSchema | None = None) -> None:
-    """Move barred suppliers and their facts out of the warehouse, into tables of their own.
-
-    This purges the output folder's warehouse, or else starts afresh from a copy of ``stored``.
-    Members and facts are published together, so no fact is ever seen without its member.
-    """
-    if stored is not None:
-        load.forget(BARRED_SUPPLIERS, BARRED_FACTS)
-    star = stored or StarSchema(load.table)
-    facts, suppliers = star.facts, star[SUPPLIER]
-    judged = load_blocklists(load, blocklists).with_outcome(suppliers, SUPPLIER.value)
-    load.forget(SUPPLIER.table, FACTS)
-    barred = load.route(
-        judged,
-        F.when(F.col("outcome") == KEPT, SUPPLIER.table).otherwise(BARRED_SUPPLIERS),
-        {SUPPLIER.table: suppliers.columns, BARRED_SUPPLIERS: judged.columns},
-    )[BARRED_SUPPLIERS]
-    barred_facts = facts.join(barred, SUPPLIER.key, "left_semi").select(*FACT_COLUMNS)
-    side_by_side(
-        load.spark,
-        lambda: _append_facts(load, facts.join(barred, SUPPLIER.key, "left_anti")),
-        lambda: load.append(BARRED_FACTS, barred_facts),
-    )
-    load.notes["purge"] = {name: load.rows_added[name] for name in (BARRED_SUPPLIERS, BARRED_FACTS)}
-    log.info("Deleted from the warehouse: %s", load.notes["purge"])
-
-
 def retired_keys_table(dimension: Dimension) -> str:
     """The table that gives the ``surviving_key`` of every key that a merge of members gave up."""
     return f"retired_{dimension.key}s"
 
 
-def merge_repeated_members(load: Load, stored: StarSchema | None = None) -> None:
-    """Leave one member per name in each named dimension, and point the others' facts at it.
-
-    This tidies the output folder's warehouse, or else starts afresh from a copy of ``stored``.
-    Reports that go by name are the same afterwards.
-    """
-    if stored is not None:
-        _forget_dimensions(load, DIMENSIONS)
-        copy_dimensions(load, {d: stored[d] for d in DIMENSIONS}, stored.facts)
-    facts = (stored or StarSchema(load.table)).facts
-
-    def retire_keys(dimension: Dimension) -> DataFrame:
-        members = with_surviving_key(load.table(dimension.table), dimension)
-        key, retired = dimension.key, retired_keys_table(dimension)
-        load.forget(dimension.table)
-        return load.route(
-            members,
-            F.when(F.col(key) == F.col("surviving_key"), dimension.table).otherwise(retired),
-            {dimension.table: (key, dimension.value), retired: (key, "surviving_key")},
-        )[retired]
-
-    retired_keys = side_by_side(load.spark, *(partial(retire_keys, d) for d in NAMED_DIMENSIONS))
-    for dimension, retired in zip(NAMED_DIMENSIONS, retired_keys):
-        facts = (
-            facts.join(retired, dimension.key, "left")
-            .withColumn(dimension.key, F.coalesce("surviving_key", dimension.key))
-            .drop("surviving_key")
-        )
-    load.forget(FACTS)
-    _append_facts(load, facts)
-
-
-def _append_facts(load: Load, facts: DataFrame) -> None:
-    by_month = facts.select(*FACT_COLUMNS, F.expr("date_key div 100").alias(FACT_PARTITION))
-    load.append(FACTS, by_month, partition_by=FACT_PARTITION)
+def append_facts(load: Load, facts: DataFrame) -> None:
+    """Append facts and their ``source_file``, in a folder per month of payment."""
+    month = F.expr("date_key div 100").alias(FACT_PARTITION)
+    load.append(FACTS, facts.select(*FACT_COLUMNS, "source_file", month), FACT_PARTITION)

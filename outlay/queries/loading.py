@@ -17,6 +17,7 @@ from outlay.operators.star import (
     described_facts,
 )
 from outlay.plans.blocklists import Blocklists, load_blocklists
+from outlay.plans.corrections import merge_repeated_members, purge_warehouse
 from outlay.plans.staging import load_staging, purge_staging, write_clean_staging
 from outlay.plans.warehouse import (
     build_dimensions,
@@ -25,8 +26,6 @@ from outlay.plans.warehouse import (
     extend_dimensions,
     load_warehouse,
     merge_extracts,
-    merge_repeated_members,
-    purge_warehouse,
 )
 from outlay.queries import inputs
 from outlay.sources.output import new_load

@@ -8,8 +8,8 @@ One job writes to an output folder at a time.
 
 import json
 import logging
-from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -35,8 +35,8 @@ class _Table:
     schema: dict[str, Any]
     partition_by: str | None
     format: str
-    folders: list[str] = field(default_factory=list)
-    rows: int = 0
+    # Each current folder, relative to the output folder, with its number of rows.
+    folders: dict[str, int] = field(default_factory=dict)
 
     def __str__(self) -> str:
         columns = StructType.fromJson(self.schema).simpleString()
@@ -76,20 +76,19 @@ class OutputFolder:
 
     def row_count(self, name: str) -> int:
         """The size of a table as counted while it was written; 0 if there is no such table."""
-        return self._tables[name].rows if name in self else 0
+        return sum(self.folder_sizes(name).values()) if name in self else 0
 
     def row_counts(self) -> dict[str, int]:
         """The size of every table, by name."""
-        return {name: entry.rows for name, entry in sorted(self._tables.items())}
+        return {name: self.row_count(name) for name in sorted(self._tables)}
 
     def folders(self, name: str) -> list[str]:
         """Where the current files of a table lie; an export has exactly one folder."""
         return [f"{self.path}/{folder}" for folder in self._entry(name).folders]
 
-    def layout(self, name: str) -> tuple[str | None, str]:
-        """A table's partition column and file format."""
-        entry = self._entry(name)
-        return entry.partition_by, entry.format
+    def folder_sizes(self, name: str) -> dict[str, int]:
+        """The number of rows in each folder of a table, by its path within the output folder."""
+        return dict(self._entry(name).folders)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced tables and unfinished loads, safe to delete while no job runs."""
@@ -106,7 +105,7 @@ class OutputFolder:
             raise OutputFolderError(f"{self.path} has no published table {name!r}")
         return self._tables[name]
 
-    def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
+    def _read(self, name: str, folders: Collection[str]) -> DataFrame:
         entry = self._entry(name)
         schema = StructType.fromJson(entry.schema)
         if not folders:
@@ -122,13 +121,18 @@ class OutputFolder:
 class Load(OutputFolder):
     """The next version of an output folder. It sees its own writes; nobody else does yet.
 
-    ``rows_added`` counts, per table, the rows that this load has written.
+    ``rows_added`` counts, per table, the rows that this load has added.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.version += 1
         self.rows_added: Counter[str] = Counter()
+        self._folders_added: dict[str, list[str]] = defaultdict(list)
+
+    def added(self, name: str) -> DataFrame:
+        """The rows that this load has added to a table."""
+        return self._read(name, self._folders_added[name])
 
     def replace(
         self, name: str, df: DataFrame, partition_by: str | None = None, format: str = PARQUET
@@ -143,15 +147,17 @@ class Load(OutputFolder):
         """Add rows to a table, creating it if need be, and return the added rows as written."""
         is_new = name not in self
         self._declare(name, df.schema, partition_by, format)
-        folder = self._new_folder(name)
-        if partition_by:
-            # Joins the small partitions and splits the hot ones, so files come out evenly sized.
-            df = df.hint("rebalance", partition_by)
-        written = Observation()
-        df.observe(written, F.count("*").alias("rows")).write.save(
-            f"{self.path}/{folder}", format, partitionBy=partition_by, **write_options(format)
-        )
-        return self._add(name, folder, written.get["rows"], even_if_empty=is_new)
+        return self._add(name, *self._write(name, df), even_if_empty=is_new)
+
+    def rewrite(
+        self, name: str, folders: Collection[str], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace some folders of a table by one that holds ``change`` of their rows."""
+        rows = self._read(name, folders)
+        folder, size = self._write(name, change(rows).select(*rows.columns))
+        entry = self._entry(name)
+        kept = {other: size for other, size in entry.folders.items() if other not in folders}
+        entry.folders = kept | {folder: size}
 
     def route(
         self, df: DataFrame, destination: Column, tables: Mapping[str, Sequence[str]]
@@ -189,6 +195,20 @@ class Load(OutputFolder):
             raise OutputFolderError(f"{path} was published by another job; run this one again")
         log.info("Published version %d of %s: %s", self.version, self.path, self.row_counts())
 
+    def _write(self, name: str, df: DataFrame) -> tuple[str, int]:
+        entry, folder = self._entry(name), self._new_folder(name)
+        if entry.partition_by:
+            # Joins the small partitions and splits the hot ones, so files come out evenly sized.
+            df = df.hint("rebalance", entry.partition_by)
+        written = Observation()
+        df.observe(written, F.count("*").alias("rows")).write.save(
+            f"{self.path}/{folder}",
+            entry.format,
+            partitionBy=entry.partition_by,
+            **write_options(entry.format),
+        )
+        return folder, written.get["rows"]
+
     def _new_folder(self, name: str) -> str:
         return f"{name}/load={self.version:06d}-{uuid4().hex[:8]}"
 
@@ -201,9 +221,9 @@ class Load(OutputFolder):
             raise OutputFolderError(f"{name} is {declared}; cannot append {offered}")
 
     def _add(self, name: str, folder: str, rows: int, even_if_empty: bool = False) -> DataFrame:
-        added = [folder] if rows or even_if_empty else []
-        self._tables[name].folders += added
-        self._tables[name].rows += rows
+        added = {folder: rows} if rows or even_if_empty else {}
+        self._tables[name].folders |= added
+        self._folders_added[name].extend(added)
         self.rows_added[name] += rows
         return self._read(name, added)
 

@@ -11,7 +11,7 @@ from outlay.session import load_settings
 from outlay.sources.output import Load
 from outlay.sources.scratch import short_lived_scratch
 
-# A table that every batch appends to and reads again is rewritten once it has more folders.
+# Beyond this many, the small folders of a table that every batch reads again are merged.
 MAX_FOLDERS = 16
 
 # Spark keeps a query's id in its checkpoint, and gives it to every batch as this property.

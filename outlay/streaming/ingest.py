@@ -10,11 +10,12 @@ from outlay.operators.cleaning import NameMask, drop_blank_rows
 from outlay.operators.star import DIMENSIONS, StarSchema
 from outlay.plans.blocklists import Blocklists, load_blocklists
 from outlay.plans.deliveries import DELIVERIES, import_deliveries
-from outlay.plans.maintenance import compact
+from outlay.plans.maintenance import merge_small_folders
 from outlay.plans.staging import append_screened
 from outlay.plans.warehouse import add_payments, copy_warehouse
 from outlay.schemas import LINE_COLUMNS
 from outlay.sources.output import Load, new_load
+from outlay.sources.scratch import materialize
 from outlay.sources.tables import spread
 from outlay.streaming.batches import MAX_FOLDERS, in_months_of, publish_batches
 
@@ -27,7 +28,7 @@ def ingest_deliveries(files: DataFrame, output: str, every: str | None = None) -
 
     def write(load: Load, batch: DataFrame) -> None:
         import_deliveries(load, spread(batch, by="delivery_id"))
-        compact(load, MAX_FOLDERS, [DELIVERIES])
+        merge_small_folders(load, DELIVERIES, MAX_FOLDERS)
 
     return publish_batches(files, output, "deliveries", write, every)
 
@@ -68,7 +69,8 @@ def merge_lines(
 
     def write(load: Load, batch: DataFrame) -> None:
         add_payments(load, spread(batch), barred, mask)
-        compact(load, MAX_FOLDERS, [dimension.table for dimension in DIMENSIONS])
+        for dimension in DIMENSIONS:
+            merge_small_folders(load, dimension.table, MAX_FOLDERS)
 
     return publish_batches(staged, output, "warehouse", write, every)
 
@@ -83,18 +85,30 @@ def pass_distinct_lines(staged: DataFrame, output: str, every: str | None = None
     def write(load: Load, batch: DataFrame) -> None:
         lines = drop_blank_rows(batch).select(*LINE_COLUMNS)
         if SEEN_LINES in load:
-            lines = lines.select("*", *_line_identity())
-            seen = load.table(SEEN_LINES).where(in_months_of(lines))
-            lines = lines.join(seen, "digest", "left_anti")
-        passed = load.append(DISTINCT_LINES, lines.distinct().select(*LINE_COLUMNS))
-        load.append(SEEN_LINES, passed.select(*_line_identity()), partition_by="year_month")
-        compact(load, MAX_FOLDERS, [SEEN_LINES])
+            repeated = _seen_before(lines, load.table(SEEN_LINES))
+            lines = lines.join(repeated, _digest() == F.col("digest"), "left_anti")
+        passed = load.append(DISTINCT_LINES, lines.distinct())
+        load.append(SEEN_LINES, _identities(passed), partition_by="year_month")
+        merge_small_folders(load, SEEN_LINES, MAX_FOLDERS)
 
     return publish_batches(staged, output, DISTINCT_LINES, write, every)
 
 
-def _line_identity() -> list[Column]:
-    return [
-        year_month(parse_date("date_of_payment")).alias("year_month"),
-        F.unhex(F.sha2(F.to_json(F.array(*LINE_COLUMNS)), 256)).alias("digest"),
-    ]
+def _digest() -> Column:
+    return F.unhex(F.sha2(F.to_json(F.array(*LINE_COLUMNS)), 256))
+
+
+def _identities(lines: DataFrame) -> DataFrame:
+    month = year_month(parse_date("date_of_payment"))
+    return lines.select(month.alias("year_month"), _digest().alias("digest"))
+
+
+def _seen_before(lines: DataFrame, seen: DataFrame) -> DataFrame:
+    """The digests of those lines that an earlier batch had.
+
+    The history is searched for the batch and not the batch for the history. That way round, Spark
+    can broadcast a small batch and need not shuffle the history.
+    """
+    arrived = materialize(_identities(lines).distinct(), "arrived")
+    found = seen.where(in_months_of(arrived)).join(arrived, "digest", "left_semi")
+    return materialize(found.select("digest"), "seen-before")

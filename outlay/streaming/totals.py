@@ -15,6 +15,7 @@ from outlay.operators.ranking import top_k_per_group
 from outlay.operators.screening import BarredNames
 from outlay.operators.star import reaggregate_spend
 from outlay.plans.blocklists import Blocklists, load_blocklists
+from outlay.plans.maintenance import merge_small_folders
 from outlay.sources.output import Load, new_load
 from outlay.streaming.batches import MAX_FOLDERS, in_months_of, publish_batches
 
@@ -64,7 +65,9 @@ def track_top_suppliers(
     def rank(load: Load, batch: DataFrame) -> None:
         lines = _kept_lines(batch, barred, mask).dropna(subset=["year_month", "clean_supplier"])
         named = lines.withColumn("name_key", member_key("clean_supplier"))
-        touched = in_months_of(_add_subtotals(load, _supplier_totals(named, "clean_amount")))
+        subtotals = _supplier_totals(named, "clean_amount")
+        touched = in_months_of(load.append(SUPPLIER_SUBTOTALS, subtotals, "year_month"))
+        merge_small_folders(load, SUPPLIER_SUBTOTALS, MAX_FOLDERS, combine=_supplier_totals)
         totals = _supplier_totals(load.table(SUPPLIER_SUBTOTALS).where(touched))
         ranking = top_k_per_group(totals, "monthly_spend", ["year_month"], k)
         if SUPPLIER_RANKING in load:
@@ -81,10 +84,3 @@ def _kept_lines(staged: DataFrame, barred: BarredNames, mask: NameMask = NameMas
 
 def _supplier_totals(rows: DataFrame, amount: str = "monthly_spend") -> DataFrame:
     return rows.groupBy("year_month", "name_key").agg(total(amount).alias("monthly_spend"))
-
-
-def _add_subtotals(load: Load, subtotals: DataFrame) -> DataFrame:
-    table = SUPPLIER_SUBTOTALS
-    if table in load and len(load.folders(table)) >= MAX_FOLDERS:
-        load.replace(table, _supplier_totals(load.table(table)), partition_by="year_month")
-    return load.append(table, subtotals, partition_by="year_month")

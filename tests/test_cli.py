@@ -64,6 +64,35 @@ def test_a_loaded_warehouse_can_be_purged_and_queried(spark, tmp_path, output, c
         assert "|921.00" in capsys.readouterr().out
 
 
+def test_corrections_keep_the_reports_up_to_date(spark, tmp_path, output):
+    def leaders():
+        return bag(OutputFolder(spark, output).table("top_suppliers_overall"))
+
+    july = extract(tmp_path / "july.csv", "01-07-2015", {"Elm": 1000, "Oak": 900})
+    august = extract(tmp_path / "august.csv", "01-08-2015", {"Elm": 50})
+    assert main(["load", july, august, "--output", output, "--bar", "oak"]) == 0
+    extract(tmp_path / "august.csv", "01-08-2015", {"Elm": 5})
+    assert main(["load", august, "--restate", "--output", output]) == 0
+    assert leaders() == [("Elm", 1005)]
+    assert main(["reinstate", output]) == 0
+    assert leaders() == [("Elm", 1005), ("Oak", 900)]
+    assert main(["withdraw", output, "july.csv"]) == 0
+    assert leaders() == [("Elm", 5)]
+
+
+def test_a_file_in_a_changed_format_stops_a_guarded_load(spark, tmp_path, output, capsys):
+    july = extract(tmp_path / "july.csv", "2015-07-01", {"Elm": 1, "Oak": 2})
+    august = extract(tmp_path / "august.csv", "01-08-2015", {"Elm": 3})
+    guarded = ["--merge", "--output", output, "--max-failure-share", "0.2"]
+    assert main(["load", july, august, *guarded]) == 1
+    assert "2 of the 2 lines of july.csv" in capsys.readouterr().err
+    assert OutputFolder(spark, output).row_counts() == {}
+
+    # Once it has been let through, it does not hold up later loads.
+    assert main(["load", july, "--output", output]) == 0
+    assert main(["load", july, august, *guarded]) == 0
+
+
 def test_a_missing_file_ends_a_load_with_a_message(tmp_path, output, capsys):
     assert main(["load", str(tmp_path / "absent.csv"), "--output", output]) == 1
     assert "absent.csv" in capsys.readouterr().err

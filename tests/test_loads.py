@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from outlay import NameMask, OutputFolder, new_load
 from outlay.errors import OutputFolderError
 from outlay.operators.star import DIMENSIONS, FACTS, described_facts
+from outlay.plans.corrections import purge_warehouse
 from outlay.plans.deliveries import IMPORTED_ROWS, QUARANTINE, current_staging, import_deliveries
 from outlay.plans.maintenance import compact
 from outlay.plans.staging import CONVERSION_FAILURES, SCREENED_TABLES, load_staging
@@ -20,7 +21,6 @@ from outlay.plans.warehouse import (
     copy_warehouse,
     load_warehouse,
     merge_extracts,
-    purge_warehouse,
 )
 from outlay.queries import auditing, inputs, loading, publishing
 from outlay.queries.catalog import named_queries
@@ -173,7 +173,7 @@ def test_a_warehouse_purge_sets_aside_what_it_deletes_and_then_finds_nothing(
     folder = OutputFolder(spark, output)
     deleted = {name: folder.table(name).count() for name in (BARRED_SUPPLIERS, BARRED_FACTS)}
     assert folder.notes["purge"] == deleted and all(deleted.values())
-    together = remaining.unionByName(folder.table(BARRED_FACTS))
+    together = remaining.unionByName(folder.table(BARRED_FACTS).drop("source_file"))
     assert bag(together) == bag(read_table(spark, awkward_dir, FACTS))
     with new_load(spark, output) as load:
         purge_warehouse(load, inputs.blocklists(spark, awkward_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from outlay import OutputFolder, new_load
 from outlay.errors import ConfigurationError, OutputFolderError
-from outlay.plans.maintenance import compact
+from outlay.plans.maintenance import compact, delete_rows, merge_small_folders
 from outlay.session import session_settings, side_by_side
 from outlay.sources.formats import CSV
 from outlay.sources.output import Load
@@ -94,6 +94,30 @@ def test_compaction_keeps_rows_and_partitions(spark, output):
     assert len(OutputFolder(spark, output).table("numbers").inputFiles()) == 2
 
 
+def test_merging_small_folders_leaves_a_large_one_alone(spark, output):
+    with new_load(spark, output) as load:
+        load.append("numbers", spark.range(100))
+        (history,) = load.folders("numbers")
+        for number in range(100, 108):
+            load.append("numbers", spark.range(number, number + 1))
+            merge_small_folders(load, "numbers", max_folders=4)
+            assert len(load.folders("numbers")) <= 4
+    assert history in load.folders("numbers")
+    assert ids(spark, output) == list(range(108))
+    assert load.row_count("numbers") == load.rows_added["numbers"] == 108
+
+
+def test_deleting_rows_rewrites_only_the_folders_that_hold_them(spark, output):
+    with new_load(spark, output) as load:
+        for start in (0, 2, 4):
+            rows = spark.range(start, start + 2).withColumn("odd", F.col("id") % 2)
+            load.append("numbers", rows, partition_by="odd")
+        before = load.folders("numbers")
+        assert delete_rows(load, "numbers", spark.range(3, 9)) == 3
+    assert set(before) & set(load.folders("numbers")) == {before[0]}
+    assert ids(spark, output) == [0, 1, 2]
+
+
 def test_any_text_survives_a_csv_export(spark, output):
     rng = random.Random(3)
     pieces = ['"', ",", " ", "\n", "\r", "\r\n", "\\", "\t", "#", "é", "𝔉", "a", "\\N", "null"]
