@@ -15,7 +15,6 @@ from outlay.functions.names import trim_name
 from outlay.operators.cleaning import NameMask, is_blank
 from outlay.operators.repeats import possible_repeats
 from outlay.schemas import DECLARED_LENGTHS, LINE_COLUMNS, SPEND, STAGING_COLUMNS
-from outlay.sources.csv_deliveries import check_headers, split_records
 
 # The columns from department to description; a line without any of them is wholly empty.
 _MAIN_COLUMNS = STAGING_COLUMNS[:9]
@@ -116,14 +115,3 @@ def repeated_lines(cleaned: DataFrame) -> DataFrame:
     )
     excess = parse_amount("amount") * (F.col("copies") - 1)
     return lines.where("copies > 1").withColumn("excess_amount", excess.cast(SPEND))
-
-
-def delivered_files(files: DataFrame) -> DataFrame:
-    """Per delivery, accepted or not: what its header lacks, and its good and bad records."""
-    is_data = F.col("record_number") > 0
-    fits = F.size("values") == F.col("header_fields")
-    records = split_records(files).groupBy("delivery_id").agg(
-        F.count_if(is_data & fits).alias("good_records"),
-        F.count_if(is_data & ~fits).alias("bad_records"),
-    )
-    return check_headers(files).drop("published_at", "rejection").join(records, "delivery_id")

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outlay.functions.evaluation import evaluated_once
-from outlay.functions.money import payments_and_spend
+from outlay.functions.money import payments_and_spend, total
 from outlay.functions.names import identifying_code, is_identifying, member_key, normalize_name
 from outlay.operators.cleaning import NameMask, of_named_firms
 from outlay.operators.dimensions import distinct_names
 from outlay.operators.graph import connected_components, links_by_code, nearest_sources
 from outlay.operators.ranking import number_rows
-from outlay.operators.screening import BarredNames
+from outlay.operators.screening import KEPT, BarredNames
 from outlay.operators.skew import with_group_figures
 from outlay.sources.scratch import materialize
 
@@ -70,6 +70,28 @@ def identity_clusters(staged: DataFrame, mask: NameMask = NameMask()) -> DataFra
     )
 
 
+def firm_spend(cleaned: DataFrame, barred: BarredNames, firms: DataFrame) -> DataFrame:
+    """Spend per firm, where ``firms`` gives the ``firm_key`` of every normalized ``name_key``.
+
+    ``largest_name_spend`` is the most that a report by name could show of it. ``barred_spend`` is
+    the part that the blocklists keep out of the warehouse.
+    """
+    spellings = cleaned.groupBy("supplier").agg(*payments_and_spend("clean_amount"))
+    names = barred.with_outcome(spellings).groupBy(normalize_name("supplier").alias("name_key"))
+    per_name = names.agg(
+        F.sum("payment_count").alias("payments"),
+        total("total_spend").alias("spend"),
+        total(F.when(F.col("outcome") != KEPT, F.col("total_spend"))).alias("barred"),
+    )
+    return per_name.join(firms, "name_key").groupBy("firm_key").agg(
+        F.count("*").alias("name_count"),
+        F.sum("payments").alias("payment_count"),
+        total("spend").alias("total_spend"),
+        F.max("spend").alias("largest_name_spend"),
+        total("barred").alias("barred_spend"),
+    )
+
+
 def address_links(
     staged: DataFrame, typed_names: DataFrame, mask: NameMask = NameMask()
 ) -> DataFrame:

@@ -59,3 +59,13 @@ def calendar_month(index: Column) -> list[Column]:
 def file_month(file_name: Column | str) -> Column:
     """The yyyy-MM of a file named like ``canals_2015-07.csv``; null for any other name."""
     return F.regexp_substr(file_name, F.lit(r"(?<=_)[0-9]{4}-(?:0[1-9]|1[0-2])(?=\.csv\z)"))
+
+
+def file_sender(file_name: Column | str) -> Column:
+    """What stands before the month in such a name: ``canals``."""
+    return F.left(file_name, F.length(file_name) - len("_yyyy-MM.csv"))
+
+
+def utc_date(timestamp: Column | str) -> Column:
+    """The day of a timestamp in UTC."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / (24 * 60 * 60)).cast("int"))

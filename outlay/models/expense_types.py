@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outlay.errors import DataQualityError
@@ -61,11 +61,11 @@ def _habits(uses: DataFrame, indexer: Transformer) -> DataFrame:
 
 @dataclass(frozen=True)
 class ExpenseTypeModel:
-    """The known types, the wording model, and per supplier the log odds it adds to each type."""
+    """The wording model, the log odds each supplier adds to each type, and the types' names."""
 
-    types: list[str]
     wording: PipelineModel
     habits: DataFrame
+    namer: IndexToString
 
     @classmethod
     def train(cls, lines: DataFrame) -> "ExpenseTypeModel":
@@ -86,7 +86,23 @@ class ExpenseTypeModel:
             lambda: _fit_wording(indexer.transform(wordings)),
             lambda: materialize(_habits(uses, indexer), "habits"),
         )
-        return cls(indexer.labels, wording, habits)
+        namer = IndexToString(inputCol="label", outputCol="predicted_type", labels=indexer.labels)
+        return cls(wording, habits, namer)
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder, so that later months need no training."""
+        self.wording.save(f"{path}/wording")
+        self.namer.save(f"{path}/namer")
+        self.habits.write.parquet(f"{path}/habits")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ExpenseTypeModel":
+        """The model that ``save`` wrote."""
+        return cls(
+            PipelineModel.load(f"{path}/wording"),
+            spark.read.parquet(f"{path}/habits"),
+            IndexToString.load(f"{path}/namer"),
+        )
 
     def predict(self, lines: DataFrame) -> DataFrame:
         """The lines with a ``predicted_type``, which never looks at their own expense type."""
@@ -104,8 +120,7 @@ class ExpenseTypeModel:
             lambda c: F.struct(F.get("log_odds", c.label) + c.lift, c.label.alias("label")),
         )
         decided = evidence.select(*lines.columns, F.array_max(scored)["label"].alias("label"))
-        namer = IndexToString(inputCol="label", outputCol="predicted_type", labels=self.types)
-        return namer.transform(decided).drop("label")
+        return self.namer.transform(decided).drop("label")
 
 
 def accuracy(predictions: DataFrame) -> float | None:

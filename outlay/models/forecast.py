@@ -1,39 +1,68 @@
-"""A straight-line forecast of each expense type's monthly spend."""
+"""A straight-line forecast of each expense type's monthly spend, and how well it would have done.
+
+All types share one history, in which a month without spend is zero. Such months add nothing to the
+sums that define a line, so they need no rows, and the sums stay exact decimals.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outlay.functions.dates import calendar_month, month_index
-from outlay.functions.money import share
+from outlay.functions.money import share, total
 from outlay.operators.skew import with_group_figures
 from outlay.operators.star import EXPENSE_TYPE, StarSchema, monthly_spend_by, with_names
 from outlay.sources.scratch import materialize
 
 
 def spend_forecast(star: StarSchema, months_ahead: int = 3) -> DataFrame:
-    """Each type's least-squares line, evaluated in the months after the last one with facts.
+    """Each type's least-squares line, evaluated in the months after the last one with facts."""
+    return _project(_history(star), months_ahead).select(
+        "expense_type", *calendar_month(F.col("index")), "forecast_spend", "monthly_trend"
+    )
+
 
-    All types share one history, in which a month without spend is zero. Such months add nothing
-    to the sums that define the line, so they need no rows, and the sums stay exact decimals.
+def forecast_backtest(star: StarSchema, months_held_out: int = 3) -> DataFrame:
+    """Per type, the forecast for the latest months from the earlier ones, beside what was spent.
+
+    ``trend_error`` is its mean absolute error per month, and ``flat_error`` that of simply
+    expecting the average month. A type without earlier facts has no forecast, and no row.
     """
-    spend, index = F.zeroifnull("monthly_spend"), month_index()
-    sums = monthly_spend_by(star, EXPENSE_TYPE).groupBy(EXPENSE_TYPE.member).agg(
-        F.sum(spend).alias("spend"),
-        F.sum(spend * index).alias("moment"),
-        F.min(index).alias("own_first"),
-        F.max(index).alias("own_last"),
+    history = _history(star)
+    earlier = history.withColumn("last", F.col("last") - months_held_out).where("index <= last")
+    actuals = history.select("expense_type", "index", "spend")
+    compared = _project(earlier, months_held_out).join(actuals, ["expense_type", "index"], "left")
+    actual = F.zeroifnull("spend")
+    return compared.groupBy("expense_type").agg(
+        total(actual).alias("actual_spend"),
+        F.sum("forecast_spend").alias("forecast_spend"),
+        F.avg(F.abs(F.col("forecast_spend") - actual)).alias("trend_error"),
+        F.avg(F.abs(F.col("average_spend") - actual)).alias("flat_error"),
     )
-    sums = materialize(with_names(sums, star, EXPENSE_TYPE), "trend-sums")
-    history = with_group_figures(sums, [], first=F.min("own_first"), last=F.max("own_last"))
 
-    first, last, ahead = F.col("first"), F.col("last"), F.col("ahead")
+
+def _history(star: StarSchema) -> DataFrame:
+    """``spend`` per type and month ``index``, with the ``first`` and ``last`` index of any type."""
+    monthly = with_names(monthly_spend_by(star, EXPENSE_TYPE), star, EXPENSE_TYPE).select(
+        "expense_type", month_index().alias("index"), F.zeroifnull("monthly_spend").alias("spend")
+    )
+    monthly = materialize(monthly, "history")
+    return with_group_figures(monthly, [], first=F.min("index"), last=F.max("index"))
+
+
+def _project(history: DataFrame, months_ahead: int) -> DataFrame:
+    """One row per type and ``index`` of a coming month, with the type's line there."""
+    first, last, spend, ahead = map(F.col, ("first", "last", "spend", "ahead"))
+    sums = history.groupBy("expense_type", first, last).agg(
+        F.sum(spend).alias("spend"), F.sum(spend * F.col("index")).alias("moment")
+    )
     months = (last - first + 1).cast("double")
-    centred_moment = 2 * F.col("moment") - (first + last) * F.col("spend")
+    centred_moment = 2 * F.col("moment") - (first + last) * spend
     slope = F.zeroifnull(share(6 * centred_moment, months * (months * months - 1)))
-    level = share(F.col("spend"), months) + slope * ((months - 1) / 2 + ahead)
-    return history.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(months_ahead)))).select(
+    average = share(spend, months)
+    return sums.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(months_ahead)))).select(
         "expense_type",
-        *calendar_month(last + ahead),
-        level.alias("forecast_spend"),
+        (last + ahead).alias("index"),
+        (average + slope * ((months - 1) / 2 + ahead)).alias("forecast_spend"),
         slope.alias("monthly_trend"),
+        average.alias("average_spend"),
     )

@@ -7,6 +7,7 @@ Versions are ordered by publication time and then by delivery number, never by a
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from outlay.functions.dates import utc_date
 from outlay.schemas import LINE_COLUMNS
 from outlay.sources.csv_deliveries import check_headers, imported_rows
 from outlay.sources.scratch import materialize
@@ -27,8 +28,7 @@ def successions(deliveries: DataFrame) -> DataFrame:
     Versions are chained within each day and the days are then joined end to end, so a file name
     that is delivered over and over is not sorted by one task.
     """
-    day = F.floor(F.unix_seconds("published_at") / (24 * 60 * 60))
-    in_day = Window.partitionBy("file_name", day).orderBy(*VERSION_ORDER)
+    in_day = Window.partitionBy("file_name", utc_date("published_at")).orderBy(*VERSION_ORDER)
     in_file = Window.partitionBy("file_name").orderBy(*VERSION_ORDER)
     chained = deliveries.where("accepted").select(
         "file_name",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outlay.audits import blocklists, extracts, payments, suppliers, warehouse
+from outlay.audits import blocklists, extracts, payments, repairs, suppliers, warehouse
 from outlay.queries import inputs
 from outlay.sources.tables import read_table
 from outlay.sources.xml_lists import shred_xml_blocklist, validate_xml
@@ -35,6 +35,24 @@ def rejected_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.rejected_amounts(inputs.cleaned(spark, data_dir))
 
 
+def date_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a date for each undated line that is written in another known way.
+
+    One row per such line, with the ``rule`` that read it: a time of day, a spreadsheet's serial
+    number, the year or month first and so on. Nothing is changed until the publisher confirms.
+    """
+    return repairs.date_repairs(inputs.cleaned(spark, data_dir))
+
+
+def amount_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose an amount for each line that a load would leave out of the totals or misread.
+
+    One row per such line, with the ``rule`` that read it. Brackets and ``CR`` mean a credit, and
+    ``1.234,50`` is proposed as 1234.50 beside the 1.23 that a load makes of it.
+    """
+    return repairs.amount_repairs(inputs.cleaned(spark, data_dir))
+
+
 def staging_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show fifty cleaned lines beside their raw values.
 
@@ -213,6 +231,20 @@ def supplier_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return suppliers.identity_clusters(inputs.staged(spark, data_dir))
 
 
+def firm_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add up what each firm was paid under all of its names.
+
+    One row per group of ``supplier_identity_clusters``, before screening. A firm whose spend is
+    only partly barred is still being loaded under another name.
+    """
+    clusters = suppliers.identity_clusters(inputs.staged(spark, data_dir))
+    return suppliers.firm_spend(
+        inputs.cleaned(spark, data_dir),
+        inputs.barred_names(spark, data_dir),
+        clusters.selectExpr("name_key", "cluster_key AS firm_key"),
+    )
+
+
 def suspected_double_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag amounts paid to a supplier again within a week, under another transaction number.
 

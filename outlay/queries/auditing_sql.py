@@ -137,6 +137,16 @@ reached(origin, name_key) AS (
 SELECT name_key, min(origin) AS cluster_key, count(DISTINCT origin) AS cluster_size
 FROM reached GROUP BY name_key"""
 
+FIRM_SPEND = f"""
+WITH lines AS (
+    SELECT {_NAME_KEY} AS name_key, clean_amount, {OUTCOME} AS outcome,
+        sum(clean_amount) OVER (PARTITION BY name_key) AS name_spend
+    FROM {CLEANED})
+SELECT cluster_key AS firm_key, cluster_size AS name_count, count(*) AS payment_count,
+    sum(clean_amount) AS total_spend, max(name_spend) AS largest_name_spend,
+    sum(clean_amount) FILTER (outcome <> 'kept') AS barred_spend
+FROM lines JOIN ({SUPPLIER_IDENTITY_CLUSTERS}) USING (name_key) GROUP BY ALL"""
+
 BLOCKLIST_COMPARISON = f"""
 SELECT {_LISTED_KEY} AS name_key, count(list_id) AS xml_entries,
     count(*) - xml_entries AS typed_entries,

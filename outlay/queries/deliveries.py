@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outlay.audits.extracts import delivered_files
+from outlay.audits import deliveries
 from outlay.operators.versions import changed_lines
 from outlay.plans.deliveries import IMPORTED_ROWS, current_staging, import_deliveries
 from outlay.queries import inputs
@@ -42,7 +42,16 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per delivery, rejected ones too, naming the columns that it lacks: what to tell a sender
     whose file was turned away.
     """
-    return delivered_files(inputs.deliveries(spark, data_dir))
+    return deliveries.delivered_files(inputs.deliveries(spark, data_dir))
+
+
+def delivery_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which sender has delivered which month, and whom to chase.
+
+    One row per sender and month since its first: ``received``, ``rejected`` if no delivery was
+    usable, or ``missing``. A month's totals are too low until every sender's file is received.
+    """
+    return deliveries.delivery_calendar(inputs.deliveries(spark, data_dir))
 
 
 def _imported(spark: SparkSession, data_dir: str, output: str | None) -> OutputFolder:

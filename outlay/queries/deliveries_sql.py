@@ -31,3 +31,20 @@ SELECT delivery_id, file_name, accepted, len(header)::INT AS header_fields,
     count(*) FILTER (place > 1 AND len(fields) <> len(header)) AS bad_records
 FROM {CSV_HEADERS} LEFT JOIN {CSV_RECORDS} USING (delivery_id)
 GROUP BY delivery_id, file_name, accepted, header"""
+
+DELIVERY_CALENDAR = f"""
+WITH sent AS (
+    SELECT file_name[:-13] AS sender, try_cast(file_name[-11:-5] || '-01' AS DATE) AS month,
+        timezone('UTC', published_at)::DATE AS published, accepted
+    FROM {CSV_HEADERS}
+    WHERE regexp_matches(file_name, '_[0-9]{{4}}-[0-9]{{2}}[.]csv$') AND month <= published),
+owed AS (
+    SELECT sender, unnest(
+        generate_series(min(month), (SELECT max(month) FROM sent), INTERVAL 1 MONTH))::DATE AS month
+    FROM sent GROUP BY sender)
+SELECT sender, strftime(month, '%Y-%m') AS year_month,
+    CASE bool_or(accepted) WHEN true THEN 'received' WHEN false THEN 'rejected' ELSE 'missing' END
+        AS status,
+    count(accepted) AS deliveries,
+    (min(published) FILTER (accepted) - last_day(month))::INT AS days_after_month
+FROM owed LEFT JOIN sent USING (sender, month) GROUP BY sender, month"""

@@ -72,6 +72,15 @@ def spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.spend_forecast(inputs.warehouse(spark, data_dir))
 
 
+def spend_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the forecast on the last three months, which it is not shown.
+
+    One row per type with earlier facts. Where ``trend_error`` exceeds ``flat_error``, the average
+    month would have made a better budget than the trend.
+    """
+    return forecast.forecast_backtest(inputs.warehouse(spark, data_dir))
+
+
 def payment_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every payment against what is normal for its supplier, type, area and season.
 

@@ -68,6 +68,15 @@ def supplier_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return suppliers.supplier_turnover(inputs.warehouse(spark, data_dir))
 
 
+def spend_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each month's spend differs from the month before.
+
+    One row per month with facts of known suppliers. The difference is split among suppliers that
+    were added, were dropped, were paid more and were paid less, and the four parts add up to it.
+    """
+    return suppliers.spend_change_bridge(inputs.warehouse(spark, data_dir))
+
+
 def supplier_trailing_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's spend over the trailing thirty days, which shows surges within a month.
 

@@ -88,6 +88,18 @@ SELECT year, month, count(*) AS active_suppliers,
     count(*) FILTER (now = list_max(active)) AS final_suppliers
 FROM histories GROUP BY year, month"""
 
+SPEND_CHANGE_BRIDGE = f"""
+WITH paid AS (
+    SELECT supplier_name, year * 12 + month - 1 AS step, coalesce(monthly_spend, 0) AS spend
+    FROM {SUPPLIER_MONTHS}),
+before AS (SELECT supplier_name, step + 1 AS step, spend AS earlier FROM paid)
+SELECT step // 12 AS year, step % 12 + 1 AS month, coalesce(sum(earlier), 0) AS previous_spend,
+    coalesce(sum(spend) FILTER (earlier IS NULL), 0) AS from_added_suppliers,
+    coalesce(-sum(earlier) FILTER (spend IS NULL), 0) AS from_dropped_suppliers,
+    sum(greatest(spend - earlier, 0)) AS from_increases,
+    sum(least(spend - earlier, 0)) AS from_decreases, sum(spend) AS monthly_spend
+FROM paid FULL JOIN before USING (supplier_name, step) GROUP BY step HAVING count(spend) > 0"""
+
 SUPPLIER_TRAILING_SPEND = """
 SELECT supplier_key, full_date, sum(amount) AS daily_spend,
     sum(sum(amount)) OVER thirty_days AS trailing_spend,

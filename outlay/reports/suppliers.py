@@ -1,9 +1,9 @@
 """Who is paid how much, and how that changes over time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from outlay.functions.dates import month_index, month_name
+from outlay.functions.dates import calendar_month, month_index, month_name
 from outlay.functions.documents import ordered_list
 from outlay.functions.money import payments_and_spend, share, total
 from outlay.operators.ranking import rank_all, top_k, top_k_per_group
@@ -157,6 +157,35 @@ def supplier_turnover(star: StarSchema) -> DataFrame:
     )
 
 
+def spend_change_bridge(star: StarSchema) -> DataFrame:
+    """Per month, its change in spend split by suppliers that came, went, rose and fell.
+
+    The four parts lead from ``previous_spend`` to ``monthly_spend``. Null totals count as zero.
+    """
+    # Each total also reports to the next month, in which its supplier may have no row of its own.
+    reports = monthly_spend_by(star, SUPPLIER).withColumn("ahead", F.explode(F.lit([0, 1])))
+    ahead, amount = F.col("ahead"), F.zeroifnull("monthly_spend")
+    paired = reports.groupBy(SUPPLIER.member, (month_index() + ahead).alias("index")).agg(
+        F.max(F.when(ahead == 0, amount)).alias("spend"),
+        F.max(F.when(ahead == 1, amount)).alias("before"),
+    )
+    spend, before = F.col("spend"), F.col("before")
+
+    def part(change: Column, condition: Column) -> Column:
+        return total(F.when(condition, change).otherwise(0))
+
+    parts = {
+        "previous_spend": part(before, before.isNotNull()),
+        "from_added_suppliers": part(spend, before.isNull()),
+        "from_dropped_suppliers": part(-before, spend.isNull()),
+        "from_increases": part(spend - before, spend > before),
+        "from_decreases": part(spend - before, spend < before),
+        "monthly_spend": total(spend),
+    }
+    months = paired.groupBy("index").agg(*(figure.alias(name) for name, figure in parts.items()))
+    return months.dropna(subset="monthly_spend").select(*calendar_month(F.col("index")), *parts)
+
+
 def supplier_trailing_spend(star: StarSchema, days: int = 30) -> DataFrame:
     """Per supplier key and day paid, the spend over the ``days`` calendar days ending then."""
     paid = dated_facts(star).where(F.isnotnull("supplier_key"))

@@ -43,6 +43,11 @@ AMOUNTS = [
     *("1e3", "12\n", "\t12", "١٢", ".", "-", "N/A", "", None),
 ]
 FILES = ["a_2015-07.csv", "a_2015-12.csv", "A_2015-07.csv", "b_2015-13.csv", "notes.txt", ""]
+DELIVERED_FILES = [
+    *("a_2015-11.csv", "a_2016-02.csv", "A_2016-02.csv", "b_c_2016-01.csv", "b_c_2016-03.csv"),
+    *("d_2016-02.csv", "d_2016-03.csv", "_2016-01.csv", "d_2061-01.csv", "e_2016-13.csv"),
+    *("office.csv", ""),
+]
 
 _CHOICES = {
     "department": ["Canals", "CANALS ", "Tides", "", None],
@@ -100,7 +105,7 @@ def _delivery(rng: random.Random, delivery_id: int, lines: list[dict]) -> dict:
     actual, declared = rng.choice(encodings + mistakes)
     return {
         "delivery_id": delivery_id,
-        "file_name": f"office{rng.randrange(12)}.csv",
+        "file_name": rng.choice(DELIVERED_FILES),
         "published_at": datetime(2017, 1, 1, tzinfo=UTC) + timedelta(hours=9 * rng.randrange(8)),
         "file_encoding": declared,
         "file_bytes": content.encode(actual, "replace") if delivery_id % 20 else b"",

@@ -57,6 +57,13 @@ def test_a_lines_own_type_has_no_say_in_its_proposal(spark, sample_dir):
     assert bag(model.predict(short).drop("expense_type")) == bag(blind)
 
 
+def test_a_saved_model_proposes_the_same_types(spark, awkward_dir, output):
+    coded, short = read_extracts(spark, awkward_dir)
+    model = ExpenseTypeModel.train(coded)
+    model.save(output)
+    assert bag(ExpenseTypeModel.load(spark, output).predict(short)) == bag(model.predict(short))
+
+
 def test_training_needs_one_coded_line(spark):
     lines = spark.createDataFrame([{"expense_type": " "}, {"expense_type": "Rent "}], STAGING)
     proposals = ExpenseTypeModel.train(lines).predict(lines)
@@ -72,7 +79,19 @@ def warehouse_of(folder, facts):
         dict(zip(FACT_COLUMNS, (days[month]["date_key"], *keys, Decimal(f"{pounds:.2f}"))))
         for month, *keys, pounds in facts
     ]
-    return awkward.write_tables(folder, {"fact_invoice": rows, "dim_date": list(days.values())})
+    types = [{"expense_type_key": key, "expense_type": f"Type {key}"} for key in range(5)]
+    tables = {"fact_invoice": rows, "dim_date": list(days.values()), "dim_expense_type": types}
+    return awkward.write_tables(folder, tables)
+
+
+def test_the_backtest_is_not_shown_the_months_that_it_is_judged_on(spark, tmp_path):
+    rising = [(month, 1, 1, 1, 10 * month) for month in range(1, 9)]
+    jumping = [(month, 1, 2, 1, 10 if month <= 5 else 70) for month in range(1, 9)]
+    data_dir = warehouse_of(tmp_path, [*rising, *jumping, (8, 1, 3, 1, 5)])
+    assert bag(modelling.spend_forecast_backtest(spark, data_dir)) == [
+        ("Type 1", 210, 210, 0, 40),
+        ("Type 2", 210, 30, 60, 60),
+    ]
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
