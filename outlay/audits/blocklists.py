@@ -10,6 +10,7 @@ from outlay.operators.cleaning import add_clean_columns
 from outlay.operators.dimensions import distinct_names
 from outlay.operators.screening import KEPT, NAME_LIST, XML_LIST, BarredNames, clean_and_screen
 from outlay.operators.similarity import near_matches
+from outlay.operators.skew import lookup_table
 from outlay.sources.scratch import materialize
 
 
@@ -70,7 +71,10 @@ def blocked_spend(staged: DataFrame, barred: BarredNames) -> DataFrame:
     """What was paid to each barred supplier, and so is missing from the warehouse."""
     removed = add_clean_columns(barred.with_outcome(staged).where(F.col("outcome") != KEPT))
     payment_count, total_spend = payments_and_spend("clean_amount")
-    return removed.groupBy(normalize_name("supplier").alias("name_key")).agg(
+    # A plain groupBy would reuse the screening's shuffle, and so keep a hot supplier in one task.
+    return lookup_table(
+        removed,
+        [normalize_name("supplier").alias("name_key")],
         payment_count,
         F.count_if(F.col("outcome") == XML_LIST).alias("xml_count"),
         total_spend,

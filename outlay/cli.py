@@ -5,11 +5,12 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from outlay.errors import OutlayError
+from outlay.errors import ConfigurationError, OutlayError
 from outlay.functions.text import LATIN_1, UTF_8
 from outlay.operators.cleaning import NameMask
 from outlay.operators.staging import union_all
@@ -17,8 +18,14 @@ from outlay.plans.blocklists import Blocklists
 from outlay.plans.corrections import purge_warehouse, reinstate_suppliers, withdraw_files
 from outlay.plans.deliveries import IMPORTED_ROWS, current_staging
 from outlay.plans.maintenance import compact
-from outlay.plans.publishing import load_and_report, refresh_dashboard, refresh_published
-from outlay.queries.catalog import named_queries
+from outlay.plans.publishing import (
+    export_reports,
+    load_and_report,
+    refresh_dashboard,
+    refresh_published,
+)
+from outlay.queries import inputs
+from outlay.queries.catalog import default_settings, named_queries
 from outlay.session import build_session
 from outlay.sources.csv_deliveries import read_delivered_files, stream_delivered_files
 from outlay.sources.monthly_csv import scan_monthly_csv
@@ -52,6 +59,14 @@ def _load(args: argparse.Namespace) -> None:
     _print_tables(folder)
 
 
+def _report(args: argparse.Namespace) -> None:
+    """Export the five standard reports on a warehouse, or on a range of its months."""
+    star = inputs.warehouse(_session(), args.warehouse)
+    with new_load(_session(), args.output) as load:
+        export_reports(load, star.between(*args.months) if args.months else star)
+    _print_tables(load)
+
+
 def _dashboard(args: argparse.Namespace) -> None:
     """Import a folder of delivered CSV files, and publish the dashboard's datasets."""
     spark = _session()
@@ -128,7 +143,10 @@ def _unused(args: argparse.Namespace) -> None:
 def _list(args: argparse.Namespace) -> None:
     """List the named queries, or describe one in full."""
     if args.name:
-        print(inspect.getdoc(named_queries()[args.name]))
+        query = named_queries()[args.name]
+        print(inspect.getdoc(query))
+        for setting, value in default_settings(query).items():
+            print(f"  --set {setting}={value}")
         return
     for name, query in sorted(named_queries().items()):
         print(f"{name:31}{inspect.getdoc(query).splitlines()[0]}")
@@ -136,17 +154,25 @@ def _list(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run a named query on a folder of Parquet tables, or on the output folder of a load."""
-    spark, query = _session(), named_queries()[args.name]
+    query, settings = named_queries()[args.name], dict(args.set)
+    if unknown := settings.keys() - default_settings(query):
+        raise ConfigurationError(f"{args.name} has no setting {', '.join(sorted(unknown))}")
+    run = partial(query, _session(), args.data_dir, **settings)
     if "output" in inspect.signature(query).parameters:
-        result = query(spark, args.data_dir, args.output)
+        result = run(args.output)
     elif args.output:
-        with new_load(spark, args.output) as load:
-            result = load.replace(args.name, query(spark, args.data_dir))
+        with new_load(_session(), args.output) as load:
+            result = load.replace(args.name, run())
     else:
-        result = query(spark, args.data_dir)
+        result = run()
     result.show(args.rows, truncate=False)
 
 
+def _setting(text: str) -> tuple[str, int]:
+    name, _, value = text.partition("=")
+    return name, int(value)
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
@@ -232,6 +258,11 @@ def _parser() -> argparse.ArgumentParser:
         help="stop if more of a file's lines than this have a date or amount that does not convert",
     )
 
+    option = command("report", _report)
+    option("warehouse", help="the output folder of a load, or a folder of Parquet tables")
+    option("--output", required=True, help="the folder to publish the reports to")
+    option("--months", type=int, nargs=2, metavar=("FIRST", "LAST"), help="each as yyyyMM")
+
     option = command("dashboard", _dashboard, _file_options, _list_options, _mask_options)
     option("deliveries", help="a folder of CSV files; of equal names, the newest counts")
 
@@ -249,6 +280,7 @@ def _parser() -> argparse.ArgumentParser:
     option("name", **query_name, help="see 'outlay list'")
     option("data_dir")
     option("--output", help="the folder to publish the query's tables to")
+    option("--set", type=_setting, action="append", default=[], metavar="NAME=N", help="as in k=10")
 
     option = command("list", _list)
     option("name", nargs="?", **query_name)

@@ -14,4 +14,4 @@ class OutputFolderError(OutlayError):
 
 
 class ConfigurationError(OutlayError):
-    """The Spark session lacks a setting that the job needs."""
+    """The session lacks a setting that the job needs, or the job was given an unknown one."""

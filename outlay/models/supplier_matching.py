@@ -2,20 +2,22 @@
 
 Nobody has labelled the names, but a firm keeps its contract number however its name is written.
 Pairs in which both names have a contract therefore teach a logistic regression what a match looks
-like in spelling, post code and purchases, and the model decides the pairs that lack one.
+like in spelling, post code and purchases, and the model decides the pairs that lack one. A renamed
+firm looks nothing like its old name, so names that ever shared a contract at one post code are
+joined as well.
 """
 
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.functions.names import identifying_code, trimmed_key
 from outlay.operators.cleaning import NameMask, of_named_firms
-from outlay.operators.graph import connected_components
+from outlay.operators.graph import connected_components, links_by_code
 from outlay.operators.similarity import MAX_EDITS, near_pairs
 from outlay.operators.skew import with_group_figures
 from outlay.sources.scratch import materialize
@@ -43,9 +45,12 @@ def match_suppliers(
 
     Merging two firms by mistake hides more than missing a misspelling, hence the high threshold.
     """
-    profiles = materialize(name_profiles(staged, mask), "profiles")
+    uses = materialize(_trait_uses(staged, mask), "trait-uses")
+    profiles = materialize(_profiles(uses), "profiles")
     pairs, quality = _judge(materialize(_described_pairs(profiles), "pairs"), threshold)
-    firms = connected_components(pairs.where("matched").select("name", "other"))
+    accounts = uses.where("trait = 'account'").selectExpr("name", "value AS code")
+    links = pairs.where("matched").select("name", "other").unionByName(links_by_code(accounts))
+    firms = connected_components(links)
     members = profiles.join(firms, "name", "left")
     members = members.withColumn("firm", F.coalesce("component", "name"))
     master_list = with_group_figures(
@@ -61,8 +66,11 @@ def match_suppliers(
     return SupplierMatches(master_list, pairs, quality)
 
 
-def name_profiles(staged: DataFrame, mask: NameMask = NameMask()) -> DataFrame:
-    """Per normalized name: its lines and its commonest spelling, post code, contract and type."""
+def _trait_uses(staged: DataFrame, mask: NameMask) -> DataFrame:
+    """The ``lines`` on which each normalized ``name`` has each ``value`` of a ``trait``.
+
+    The trait ``account`` is a post code together with a contract.
+    """
     as_written = staged.groupBy("supplier", "supplier_post_code", "contract_number", "expense_type")
     traits = of_named_firms(as_written.count(), mask).select(
         F.col("name_key").alias("name"),
@@ -72,13 +80,18 @@ def name_profiles(staged: DataFrame, mask: NameMask = NameMask()) -> DataFrame:
         identifying_code("contract_number").alias("contract"),
         trimmed_key("expense_type").alias("purchase"),
     )
-    uses = (
-        traits.unpivot(["name", "count"], list(_TRAITS), "trait", "value")
+    return (
+        traits.withColumn("account", F.concat("post_code", F.lit(" "), "contract"))
+        .unpivot(["name", "count"], [*_TRAITS, "account"], "trait", "value")
         .where("value != ''")
         .groupBy("name", "trait", "value")
         .agg(F.sum("count").alias("lines"))
     )
 
+
+def _profiles(uses: DataFrame) -> DataFrame:
+    """Per name: its lines and its commonest spelling, post code, contract and purchase."""
+
     def of(trait: str, value: Column) -> Column:
         return F.when(F.col("trait") == trait, value)
 
@@ -150,7 +163,9 @@ def _judge(pairs: DataFrame, threshold: float) -> tuple[DataFrame, dict[str, flo
     training = pairs.where(F.isnotnull("label") & ~held_out)
     if training.select("label").distinct().count() == 2:
         examples = training.select("label", array_to_vector(F.col("evidence")).alias("features"))
-        model = LogisticRegression(regParam=0.001, maxIter=50, tol=1e-4).fit(examples)
+        # With so few features, Newton's method needs far fewer passes than a gradient method.
+        logistic = GeneralizedLinearRegression(family="binomial", regParam=0.01, maxIter=8)
+        model = logistic.fit(examples)
         weights = model.coefficients.toArray().tolist()
         terms = (F.col("evidence")[index] * weight for index, weight in enumerate(weights))
         probability = 1 / (1 + F.exp(-sum(terms, model.intercept)))

@@ -96,5 +96,6 @@ def number_rows(df: DataFrame, order_by: str, number: str, first: int = 1) -> Da
     for index, first_serial, size in sorted(ranges):
         shifts[index] = first - first_serial
         first += size
+    # As JSON the list is one constant; as a literal array it would be an expression per range.
     shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), "range")
     return in_order.select(*df.columns, (F.col("serial") + shift).alias(number))

@@ -2,5 +2,6 @@
 
 Each is a function of ``(spark, data_dir)`` that returns a DataFrame. One that writes also takes an
 ``output`` folder; without one it writes to a folder that lasts as long as the application.
+Keyword-only parameters are a query's settings, which the command line can change.
 Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL for the tests.
 """

@@ -245,13 +245,13 @@ def firm_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def suspected_double_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def suspected_double_payments(spark: SparkSession, data_dir: str, *, days: int = 7) -> DataFrame:
     """Flag amounts paid to a supplier again within a week, under another transaction number.
 
     One row per flagged payment, with how many like it came that day or in the seven before. A line
     that was merely published twice is not flagged, nor is a withheld name.
     """
-    return payments.suspected_double_payments(inputs.cleaned(spark, data_dir))
+    return payments.suspected_double_payments(inputs.cleaned(spark, data_dir), days)
 
 
 def credit_matching(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,22 +263,24 @@ def credit_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.match_credits(inputs.warehouse(spark, data_dir))
 
 
-def payment_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_outliers(spark: SparkSession, data_dir: str, *, spreads: int = 3) -> DataFrame:
     """List payments far above the usual range of their expense type.
 
     One row per payment more than three interquartile ranges above its type's upper quartile, which
     catches misplaced decimal points. The quartiles are exact.
     """
-    return payments.payment_outliers(inputs.warehouse(spark, data_dir).facts)
+    return payments.payment_outliers(inputs.warehouse(spark, data_dir).facts, spreads)
 
 
-def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_sample(
+    spark: SparkSession, data_dir: str, *, one_in: int = 100, seed: int = 0
+) -> DataFrame:
     """Draw a repeatable random one percent of each expense area's payments.
 
     One row per drawn fact. Sizes are rounded up, so auditors see even the smallest area, and the
     draw does not depend on how the table is stored.
     """
-    return payments.audit_sample(inputs.warehouse(spark, data_dir).facts)
+    return payments.audit_sample(inputs.warehouse(spark, data_dir).facts, one_in, seed)
 
 
 def warehouse_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,13 +292,13 @@ def warehouse_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.check_keys(inputs.warehouse(spark, data_dir))
 
 
-def split_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_purchases(spark: SparkSession, data_dir: str, *, approval_limit: int = 5000) -> DataFrame:
     """Flag purchases that seem to be split up to stay under an approval limit.
 
     One row per entity, supplier and day whose transactions of under 5,000 pounds together reach
     that sum.
     """
-    return payments.split_purchases(inputs.cleaned(spark, data_dir))
+    return payments.split_purchases(inputs.cleaned(spark, data_dir), approval_limit)
 
 
 def leading_digit_screen(spark: SparkSession, data_dir: str) -> DataFrame:

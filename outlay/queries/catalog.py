@@ -18,3 +18,8 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
         for name, function in inspect.getmembers(topic, inspect.isfunction)
         if function.__module__ == topic.__name__ and not name.startswith("_")
     }
+
+
+def default_settings(query: Callable[..., DataFrame]) -> dict[str, int]:
+    """What can be set on a query, such as the ``k`` of a ranking, with the usual values."""
+    return inspect.getfullargspec(query).kwonlydefaults or {}

@@ -63,22 +63,24 @@ def supplier_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.supplier_segments(inputs.warehouse(spark, data_dir))
 
 
-def spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_forecast(spark: SparkSession, data_dir: str, *, months_ahead: int = 3) -> DataFrame:
     """Project each expense type's monthly trend over the next three months.
 
     One row per type and coming month, as a baseline for budgets. The trend is a least-squares line,
     on which a month without spend counts as zero.
     """
-    return forecast.spend_forecast(inputs.warehouse(spark, data_dir))
+    return forecast.spend_forecast(inputs.warehouse(spark, data_dir), months_ahead)
 
 
-def spend_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_forecast_backtest(
+    spark: SparkSession, data_dir: str, *, months_held_out: int = 3
+) -> DataFrame:
     """Measure the forecast on the last three months, which it is not shown.
 
     One row per type with earlier facts. Where ``trend_error`` exceeds ``flat_error``, the average
     month would have made a better budget than the trend.
     """
-    return forecast.forecast_backtest(inputs.warehouse(spark, data_dir))
+    return forecast.forecast_backtest(inputs.warehouse(spark, data_dir), months_held_out)
 
 
 def payment_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:

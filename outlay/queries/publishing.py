@@ -98,12 +98,11 @@ def supplier_time_hierarchy(
     """Export, as CSV, every supplier's monthly and cumulative spend, ranked within each year.
 
     One row per supplier and month with facts. The cumulative spend runs on across years, and it is
-    these rows, not the suppliers, that a year's ranks compare.
+    these rows, not the suppliers, that a year's ranks compare. Taken by name, the files hold them
+    by year, rank and supplier.
     """
     with new_load(spark, inputs.output_folder(spark, output)) as load:
-        rows = export_report(load, inputs.warehouse(spark, data_dir), "supplier_time_hierarchy")
-    # Spark reads the largest files first, not in the order they were written.
-    return rows.orderBy("year", "supplier_rank", F.lower("supplier_name"))
+        return export_report(load, inputs.warehouse(spark, data_dir), "supplier_time_hierarchy")
 
 
 def supplier_statements_json(

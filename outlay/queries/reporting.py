@@ -7,29 +7,29 @@ from outlay.queries import inputs
 from outlay.reports import dashboard, estimates, expenses, procurement, suppliers
 
 
-def top_suppliers_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_suppliers_overall(spark: SparkSession, data_dir: str, *, k: int = 3) -> DataFrame:
     """The three suppliers with the highest total spend.
 
     Highest first, and undated facts count. A tie for third place goes to the name that sorts first.
     """
-    return suppliers.top_suppliers_overall(inputs.warehouse(spark, data_dir))
+    return suppliers.top_suppliers_overall(inputs.warehouse(spark, data_dir), k)
 
 
-def top_suppliers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_suppliers_monthly(spark: SparkSession, data_dir: str, *, k: int = 3) -> DataFrame:
     """Each month's three best-paid suppliers, ties included.
 
     One row per month and supplier ranked third or better. Within a year, months are sorted by name.
     """
-    return suppliers.top_suppliers_monthly(inputs.warehouse(spark, data_dir))
+    return suppliers.top_suppliers_monthly(inputs.warehouse(spark, data_dir), k)
 
 
-def top_suppliers_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_suppliers_by_area(spark: SparkSession, data_dir: str, *, k: int = 3) -> DataFrame:
     """Each expense area's three best-paid suppliers, and how much it depends on them.
 
     One row per area and supplier ranked third or better, with the supplier's fraction of all that
     the area paid to known suppliers.
     """
-    return suppliers.top_suppliers_by_area(inputs.warehouse(spark, data_dir))
+    return suppliers.top_suppliers_by_area(inputs.warehouse(spark, data_dir), k)
 
 
 def supplier_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,22 +77,22 @@ def spend_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return suppliers.spend_change_bridge(inputs.warehouse(spark, data_dir))
 
 
-def supplier_trailing_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_trailing_spend(spark: SparkSession, data_dir: str, *, days: int = 30) -> DataFrame:
     """Each supplier's spend over the trailing thirty days, which shows surges within a month.
 
     One row per supplier key and day with facts. The thirty days are calendar days and include that
     day.
     """
-    return suppliers.supplier_trailing_spend(inputs.warehouse(spark, data_dir))
+    return suppliers.supplier_trailing_spend(inputs.warehouse(spark, data_dir), days)
 
 
-def expense_area_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+def expense_area_rank_movement(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """Each month's top ten expense areas, and their movement since last in the top ten.
 
     One row per month and area ranked tenth or better, in calendar order. An area is ``New`` only
     the first time that it is among them.
     """
-    return expenses.expense_area_rank_movement(inputs.warehouse(spark, data_dir))
+    return expenses.expense_area_rank_movement(inputs.warehouse(spark, data_dir), k)
 
 
 def rank_areas_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,13 +176,13 @@ def supplier_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return procurement.supplier_concentration(inputs.warehouse(spark, data_dir))
 
 
-def recurring_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+def recurring_charges(spark: SparkSession, data_dir: str, *, least_months: int = 3) -> DataFrame:
     """Fixed amounts paid to a supplier month after month.
 
     One row per supplier key, amount and unbroken run of three months or more. These are the
     standing charges that tend to outlive their purpose.
     """
-    return procurement.recurring_charges(inputs.warehouse(spark, data_dir))
+    return procurement.recurring_charges(inputs.warehouse(spark, data_dir), least_months)
 
 
 def spend_overview(spark: SparkSession, data_dir: str) -> DataFrame:

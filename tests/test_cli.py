@@ -136,6 +136,20 @@ def test_a_query_can_publish_its_result(spark, awkward_dir, output):
     assert OutputFolder(spark, output).row_counts() == {"top_suppliers_overall": 3}
 
 
+def test_a_query_takes_its_own_settings_and_no_others(spark, awkward_dir, output, capsys):
+    query = ["query", "top_suppliers_overall", awkward_dir, "--output", output]
+    assert main([*query, "--set", "k=5"]) == 0
+    assert OutputFolder(spark, output).row_counts() == {"top_suppliers_overall": 5}
+    assert main([*query, "--set", "days=5"]) == 1
+    assert "has no setting days" in capsys.readouterr().err
+
+
+def test_reports_can_be_exported_for_a_range_of_months(spark, awkward_dir, output):
+    assert main(["report", awkward_dir, "--output", output, "--months", "201305", "201312"]) == 0
+    months = OutputFolder(spark, output).table("top_suppliers_monthly").select("year", "month_name")
+    assert set(bag(months)) == {(2013, "May"), (2013, "July"), (2013, "December")}
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

@@ -178,6 +178,18 @@ def test_the_master_list_recovers_planted_firms_even_without_contracts(spark):
     assert matches.quality["precision"] > 0.95 and matches.quality["recall"] > 0.95
 
 
+def test_the_master_list_follows_a_firm_through_several_renamings(spark):
+    contracts = {"Elm": "111", "Oak": "122", "Yew": "2333", "Fir": "4"}
+    lines = [
+        {"supplier": name, "supplier_post_code": "XB1 1AA", "contract_number": f"K{contract}"}
+        for name, used in contracts.items()
+        for contract in used
+    ]
+    master_list = match_suppliers(spark.createDataFrame(lines, STAGING)).master_list
+    masters = dict(master_list.select("supplier_name", "master_name").collect())
+    assert masters == {"Elm": "Yew", "Oak": "Yew", "Yew": "Yew", "Fir": "Fir"}
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir", "empty_dir"])
 def test_the_master_list_holds_every_name_once(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

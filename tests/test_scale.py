@@ -6,14 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from outlay import OutputFolder, StarSchema
+from outlay.audits.blocklists import blocked_spend
 from outlay.operators.dimensions import build_fact, new_members
 from outlay.operators.ranking import rank_all
 from outlay.operators.screening import BarredNames
 from outlay.operators.skew import with_group_figures
+from outlay.operators.staging import align_schema
 from outlay.operators.star import DIMENSIONS
 from outlay.queries import loading
 from outlay.queries.catalog import named_queries
 from outlay.session import session_settings
+from outlay.sources.typed_lists import literal_blocklist
 from outlay.streaming.batches import in_months_of, publish_batches
 from outlay.streaming.ingest import SEEN_LINES
 from tests.compare import assert_same_as_sql, statement_of
@@ -79,6 +82,13 @@ def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, hot_lines, oper
     assert rows_per_task.max() < 10_000
 
 
+def test_a_hot_barred_supplier_is_split_although_its_lines_are_summed_next(spark, hot_lines):
+    lines = hot_lines.selectExpr("clean_supplier AS supplier", "description AS amount")
+    staged, barred = align_schema(lines), BarredNames(typed=literal_blocklist(spark, ["Firm 0"]))
+    with session_settings(spark, AS_IF_LARGE):
+        assert "skew=true" in executed_plan(blocked_spend(staged, barred))
+
+
 def test_a_hot_key_is_split_in_the_batches_of_a_stream_too(spark, hot_lines, tmp_path, output):
     hot_lines.write.parquet(str(tmp_path / "lines"))
     stream = spark.readStream.schema(hot_lines.schema).parquet(str(tmp_path / "lines"))
