@@ -16,8 +16,8 @@ from outlay.sources.scratch import materialize
 
 def find_suppliers(staged: DataFrame, names: DataFrame) -> DataFrame:
     """The suppliers that are among the given names, ignoring case and trailing spaces."""
-    listed = staged.join(names, member_key("supplier") == member_key("supplier_name"), "left_semi")
-    return distinct_names(listed, "supplier").select("supplier")
+    listed = names.select(member_key("supplier_name").alias("member")).distinct()
+    return distinct_names(staged, "supplier").join(listed, "member", "left_semi").select("supplier")
 
 
 def blocklist_matches(staged: DataFrame, typed_names: DataFrame) -> DataFrame:

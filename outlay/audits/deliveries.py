@@ -13,11 +13,11 @@ def delivered_files(files: DataFrame) -> DataFrame:
     """Per delivery, accepted or not: what its header lacks, and its good and bad records."""
     is_data = F.col("record_number") > 0
     fits = F.size("values") == F.col("header_fields")
-    records = split_records(files).groupBy("delivery_id").agg(
+    verdict = ("delivery_id", "file_name", "accepted", "header_fields", "missing_columns")
+    return split_records(files).groupBy(*verdict).agg(
         F.count_if(is_data & fits).alias("good_records"),
         F.count_if(is_data & ~fits).alias("bad_records"),
     )
-    return check_headers(files).drop("published_at", "rejection").join(records, "delivery_id")
 
 
 def delivery_calendar(files: DataFrame) -> DataFrame:

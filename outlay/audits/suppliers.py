@@ -97,8 +97,8 @@ def address_links(
 ) -> DataFrame:
     """Names tied to a barred name by a chain of shared post codes, with the nearest such name."""
     memberships = _memberships(staged, ["supplier_post_code"], mask)
-    is_listed = F.col("name") == normalize_name("supplier_name")
-    barred = memberships.join(typed_names, is_listed, "left_semi")
+    listed = typed_names.select(normalize_name("supplier_name").alias("name")).distinct()
+    barred = memberships.select("name").distinct().join(listed, "name", "left_semi")
     return nearest_sources(memberships, barred).toDF("name_key", "hops", "nearest_barred")
 
 

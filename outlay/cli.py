@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from outlay.errors import ConfigurationError, OutlayError
+from outlay.errors import ConfigurationError, OutlayError, OutputFolderError
 from outlay.functions.text import LATIN_1, UTF_8
 from outlay.operators.cleaning import NameMask
 from outlay.operators.staging import union_all
@@ -24,6 +24,7 @@ from outlay.plans.publishing import (
     refresh_dashboard,
     refresh_published,
 )
+from outlay.plans.warehouse import LOADED_FILES
 from outlay.queries import inputs
 from outlay.queries.catalog import default_settings, named_queries
 from outlay.session import build_session
@@ -102,8 +103,11 @@ def _reinstate(args: argparse.Namespace) -> None:
 def _withdraw(args: argparse.Namespace) -> None:
     """Take wrongly loaded files out of the warehouse, and bring the reports up to date."""
     spark = _session()
+    files = spark.createDataFrame(args.files, "string").toDF("source_file")
     with new_load(spark, args.output) as load:
-        withdraw_files(load, spark.createDataFrame(args.files, "string").toDF("source_file"))
+        if unknown := files.join(load.table(LOADED_FILES), "source_file", "left_anti").first():
+            raise OutputFolderError(f"{load.path} has no loaded file {unknown.source_file!r}")
+        withdraw_files(load, files)
         refresh_published(load)
     _print_tables(load)
 

@@ -104,9 +104,11 @@ def _fit_cells(payments: DataFrame) -> DataFrame:
             }
         )
     scatter = F.col("squares") - 2 * expected * size_sum + sized * expected * expected
-    cells = with_group_figures(cells, [], variance=F.try_divide(F.sum(scatter), F.sum(sized)))
     shares = (f"{dimension.key}_share" for dimension in _PAIRINGS)
-    return materialize(cells.select(*_CELL, "expected", "variance", *shares), "expected")
+    fitted = cells.select(*_CELL, expected, *shares, sized, scatter.alias("scatter"))
+    fitted = materialize(fitted, "expected")
+    variance = F.try_divide(F.sum("scatter"), F.sum(sized))
+    return with_group_figures(fitted, [], variance=variance).drop("sized", "scatter")
 
 
 def _with_residual(payments: DataFrame, cells: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from outlay.session import side_by_side
 from outlay.sources.csv_deliveries import (
     IMPORTED_COLUMNS,
     QUARANTINE_COLUMNS,
-    check_headers,
-    parse_deliveries,
+    VERDICT_COLUMNS,
+    parse_records,
 )
 from outlay.sources.output import Load, OutputFolder
 
@@ -25,6 +25,8 @@ IMPORTED_ROWS = "imported_rows"
 QUARANTINE = "quarantine"
 DELIVERIES = "deliveries"
 CURRENT_DELIVERIES = "current_deliveries"
+# Written beside the rows, so that the verdicts need no second pass over the files. Not published.
+_HEADERS = "headers"
 
 
 def import_deliveries(load: Load, files: DataFrame) -> None:
@@ -35,19 +37,23 @@ def import_deliveries(load: Load, files: DataFrame) -> None:
     """
     if DELIVERIES in load:
         files = files.join(load.table(DELIVERIES), "delivery_id", "left_anti")
-
-    def write_rows() -> None:
-        load.route(
-            parse_deliveries(files),
-            F.when(F.isnull("reason"), IMPORTED_ROWS).otherwise(QUARANTINE),
-            {IMPORTED_ROWS: IMPORTED_COLUMNS, QUARANTINE: QUARANTINE_COLUMNS},
-        )
-
-    def record_deliveries() -> None:
-        load.append(DELIVERIES, check_headers(files))
-        load.replace(CURRENT_DELIVERIES, current_deliveries(load.table(DELIVERIES)))
-
-    side_by_side(load.spark, write_rows, record_deliveries)
+    destination = (
+        F.when(F.col("is_header"), _HEADERS)
+        .when(F.isnull("reason"), IMPORTED_ROWS)
+        .otherwise(QUARANTINE)
+    )
+    parsed = parse_records(files)
+    tables = {IMPORTED_ROWS: IMPORTED_COLUMNS, QUARANTINE: QUARANTINE_COLUMNS}
+    headers = load.route(parsed, destination, {**tables, _HEADERS: parsed.columns})[_HEADERS]
+    load.forget(_HEADERS)
+    verdicts = headers.select(*VERDICT_COLUMNS)
+    so_far = verdicts.unionByName(load.table(DELIVERIES)) if DELIVERIES in load else verdicts
+    side_by_side(
+        load.spark,
+        lambda: load.append(QUARANTINE, headers.where("NOT accepted").select(*QUARANTINE_COLUMNS)),
+        lambda: load.append(DELIVERIES, verdicts),
+        lambda: load.replace(CURRENT_DELIVERIES, current_deliveries(so_far)),
+    )
     if quarantined := load.rows_added[QUARANTINE]:
         log.warning("Quarantined %d file(s) and record(s) in %s", quarantined, load.path)
 

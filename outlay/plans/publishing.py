@@ -46,12 +46,15 @@ def publish_dashboard(load: Load, star: StarSchema) -> None:
     side_by_side(load.spark, *(partial(load.replace, name, rows) for name, rows in datasets))
 
 
-def refresh_published(load: Load) -> None:
-    """After a change to the warehouse, rewrite the reports and the dashboard if it has them."""
+def refresh_published(load: Load, reports: bool = False, datasets: bool = False) -> None:
+    """After a change to the warehouse, rewrite whichever of the reports and the dashboard it has.
+
+    ``reports`` and ``datasets`` ask for them even if the output folder has none yet.
+    """
     star = StarSchema(load.table)
-    if any(name in load for name in REPORTS):
+    if reports or any(name in load for name in REPORTS):
         export_reports(load, star)
-    if "spend_overview" in load:
+    if datasets or "spend_overview" in load:
         publish_dashboard(load, star)
 
 
@@ -70,10 +73,10 @@ def load_and_report(
     ``max_failure_share`` of any file's lines have a date or amount that does not convert.
     """
     with new_load(staged.sparkSession, output) as load:
-        star = LOAD_MODES[mode](load, staged, blocklists, mask)
+        LOAD_MODES[mode](load, staged, blocklists, mask)
         if max_failure_share is not None:
             check_conversions(load, max_failure_share)
-        export_reports(load, star)
+        refresh_published(load, reports=True)
     return load
 
 
@@ -83,6 +86,6 @@ def refresh_dashboard(
     """Import new deliveries, rebuild the warehouse and write the dashboard, as one load."""
     with new_load(files.sparkSession, output) as load:
         import_deliveries(load, files)
-        staged = align_schema(current_staging(load))
-        publish_dashboard(load, load_warehouse(load, staged, blocklists, mask))
+        load_warehouse(load, align_schema(current_staging(load)), blocklists, mask)
+        refresh_published(load, datasets=True)
     return load

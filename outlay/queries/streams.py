@@ -12,7 +12,7 @@ from outlay.functions.names import member_key
 from outlay.operators.screening import KEPT, NAME_LIST, XML_LIST
 from outlay.operators.staging import union_all, union_extracts
 from outlay.operators.star import NAMED_DIMENSIONS, StarSchema, described_facts
-from outlay.plans.deliveries import CURRENT_DELIVERIES, current_staging
+from outlay.plans.deliveries import CURRENT_DELIVERIES, IMPORTED_ROWS
 from outlay.plans.staging import SCREENED_TABLES
 from outlay.queries import inputs
 from outlay.sources.output import OutputFolder
@@ -30,7 +30,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = N
     files = stream_table(spark, data_dir, "extract_files")
     ingest.ingest_deliveries(files, output).awaitTermination()
     folder = OutputFolder(spark, output)
-    sums = current_staging(folder).groupBy("delivery_id").agg(
+    sums = folder.table(IMPORTED_ROWS).groupBy("delivery_id").agg(
         F.count("*").alias("rows"), total(parse_amount("amount")).alias("total_amount")
     )
     return folder.table(CURRENT_DELIVERIES).join(sums, "delivery_id", "left").select(

@@ -15,6 +15,16 @@ from outlay.sources.tables import file_stream
 
 IMPORTED_COLUMNS = ("delivery_id", *LINE_COLUMNS, "source_file")
 QUARANTINE_COLUMNS = ("delivery_id", "source_file", "record_number", "reason", "record_text")
+# The verdict on a delivery's header.
+VERDICT_COLUMNS = (
+    "delivery_id",
+    "file_name",
+    "published_at",
+    "accepted",
+    "header_fields",
+    "missing_columns",
+    "rejection",
+)
 
 # The records of a larger file are dealt out to other tasks, a block at a time.
 LARGE_FILE_BYTES = 8 * 2**20
@@ -49,6 +59,7 @@ def _as_deliveries(files: DataFrame, encoding: str | None) -> DataFrame:
         F.col("modificationTime").alias("published_at"),
         F.lit(encoding).cast("string").alias("file_encoding"),
         F.col("content").alias("file_bytes"),
+        F.col("length").alias("file_size"),
     )
 
 
@@ -58,7 +69,7 @@ def _values(record: Column | str) -> Column:
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    """Adds ``text``, ``header`` (column names), ``missing_columns`` and ``rejection``."""
+    """Adds ``text``, ``header`` (column names) and the verdict on that header."""
     first_record = F.col("first_record")
     header = F.when(first_record != "", F.transform(_values(first_record), column_name))
     known = F.lit(list(LINE_COLUMNS))
@@ -77,12 +88,14 @@ def _with_header(files: DataFrame) -> DataFrame:
         .withColumn("header", evaluated_once(F.coalesce(header, F.array())))
         .withColumns(
             {
+                "header_fields": F.size("header"),
                 "missing_columns": F.array_join(F.array_except(known, "header"), ","),
                 "rejection": F.coalesce(
                     problem("header lacks ", lacking), problem("header repeats ", repeated)
                 ),
             }
         )
+        .withColumn("accepted", F.isnull("rejection"))
     )
 
 
@@ -91,15 +104,7 @@ def check_headers(files: DataFrame) -> DataFrame:
 
     A file is accepted if its header names all required columns and no known column twice.
     """
-    return _with_header(files).select(
-        "delivery_id",
-        "file_name",
-        "published_at",
-        F.col("rejection").isNull().alias("accepted"),
-        F.size("header").alias("header_fields"),
-        "missing_columns",
-        "rejection",
-    )
+    return _with_header(files).select(*VERDICT_COLUMNS)
 
 
 def _records(files: DataFrame) -> DataFrame:
@@ -107,47 +112,45 @@ def _records(files: DataFrame) -> DataFrame:
     positions = F.transform(
         F.lit(list(LINE_COLUMNS)), lambda name: (F.array_position("header", name) - 1).cast("int")
     )
-    bound = _with_header(files).select(
-        "delivery_id",
-        F.col("file_name").alias("source_file"),
-        "rejection",
-        F.size("header").alias("header_fields"),
-        positions.alias("positions"),
-        "text",
-    )
+    bound = _with_header(files).select(*VERDICT_COLUMNS, positions.alias("positions"), "text")
     records = F.posexplode_outer(F.regexp_extract_all("text", F.lit(_RECORD)))
     return bound.select("*", records.alias("record_number", "record")).drop("text")
 
 
 def split_records(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """One row per record with its ``values``. Only the records of large files are shuffled."""
-    is_large = F.length("file_bytes") > large_file_bytes
+    """One row per record with its ``values`` and its file's verdict.
+
+    Only the records of large files are shuffled. Files on storage are told apart by their size
+    without being opened, so each is read once.
+    """
+    size = F.col("file_size") if "file_size" in files.columns else F.length("file_bytes")
+    is_large = size > large_file_bytes
     block = F.floor(F.col("record_number") / _RECORDS_PER_BLOCK)
     dealt_out = _records(files.where(is_large)).repartition("delivery_id", block)
     records = _records(files.where(~is_large)).unionByName(dealt_out)
     return records.withColumn("values", evaluated_once(_values("record")))
 
 
-def parse_deliveries(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """The imported rows (null ``reason``) together with everything that belongs in quarantine.
+def parse_records(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+    """One row per delivery with its verdict (``is_header``), and one per record of an accepted one.
 
-    A rejected file gives one row, which shows its header. In an accepted file, a record is set
-    aside if its number of fields is not the header's. Empty values are null; nothing is trimmed.
+    A rejected header has a ``reason``, and so has a record whose number of fields is not the
+    header's. Empty values are null; nothing is trimmed.
     """
-    rejected = F.col("rejection").isNotNull()
     is_header = F.coalesce("record_number", F.lit(0)) == 0
-    records = split_records(files, large_file_bytes).where(rejected == is_header)
+    records = split_records(files, large_file_bytes).where(is_header | F.col("accepted"))
     misfit = F.when(
         F.size("values") != F.col("header_fields"),
         F.format_string("expected %d fields, found %d", "header_fields", F.size("values")),
     )
     bound = records.select(
-        "delivery_id",
+        *VERDICT_COLUMNS,
+        is_header.alias("is_header"),
         *(
             F.get("values", F.get("positions", index)).alias(name)
             for index, name in enumerate(LINE_COLUMNS)
         ),
-        "source_file",
+        F.col("file_name").alias("source_file"),
         "record_number",
         F.coalesce("rejection", misfit).alias("reason"),
         F.col("record").alias("record_text"),
@@ -160,6 +163,11 @@ def parse_deliveries(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES)
     return bound.withColumns({**unescaped, "record_text": kept_as_evidence})
 
 
+def parse_deliveries(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+    """The imported rows (null ``reason``) together with everything that belongs in quarantine."""
+    return parse_records(files, large_file_bytes).where("NOT (is_header AND accepted)")
+
+
 def imported_rows(files: DataFrame) -> DataFrame:
     """The usable records of the accepted deliveries as staging rows, with their ``delivery_id``."""
     return parse_deliveries(files).where(F.col("reason").isNull()).select(*IMPORTED_COLUMNS)

@@ -154,10 +154,9 @@ class Load(OutputFolder):
     ) -> None:
         """Replace some folders of a table by one that holds ``change`` of their rows."""
         rows = self._read(name, folders)
-        folder, size = self._write(name, change(rows).select(*rows.columns))
-        entry = self._entry(name)
-        kept = {other: size for other, size in entry.folders.items() if other not in folders}
-        entry.folders = kept | {folder: size}
+        new_folder, size = self._write(name, change(rows).select(*rows.columns))
+        sizes = self.folder_sizes(name) | {new_folder: size}
+        self._entry(name).folders = {kept: sizes[kept] for kept in sizes if kept not in folders}
 
     def route(
         self, df: DataFrame, destination: Column, tables: Mapping[str, Sequence[str]]
@@ -181,7 +180,8 @@ class Load(OutputFolder):
     def forget(self, *names: str) -> None:
         """Leave tables out of this version; earlier versions keep their files."""
         for name in names:
-            self._tables.pop(name, None)
+            for per_table in (self._tables, self._folders_added, self.rows_added):
+                per_table.pop(name, None)
 
     def publish(self) -> None:
         """Make everything that this load wrote visible at once."""

@@ -85,7 +85,7 @@ def pass_distinct_lines(staged: DataFrame, output: str, every: str | None = None
     def write(load: Load, batch: DataFrame) -> None:
         lines = drop_blank_rows(batch).select(*LINE_COLUMNS)
         if SEEN_LINES in load:
-            repeated = _seen_before(lines, load.table(SEEN_LINES))
+            repeated = materialize(seen_before(lines, load.table(SEEN_LINES)), "seen-before")
             lines = lines.join(repeated, _digest() == F.col("digest"), "left_anti")
         passed = load.append(DISTINCT_LINES, lines.distinct())
         load.append(SEEN_LINES, _identities(passed), partition_by="year_month")
@@ -103,12 +103,11 @@ def _identities(lines: DataFrame) -> DataFrame:
     return lines.select(month.alias("year_month"), _digest().alias("digest"))
 
 
-def _seen_before(lines: DataFrame, seen: DataFrame) -> DataFrame:
+def seen_before(lines: DataFrame, seen: DataFrame) -> DataFrame:
     """The digests of those lines that an earlier batch had.
 
-    The history is searched for the batch and not the batch for the history. That way round, Spark
+    The history is searched for the batch and not the batch for the history. That way, Spark
     can broadcast a small batch and need not shuffle the history.
     """
     arrived = materialize(_identities(lines).distinct(), "arrived")
-    found = seen.where(in_months_of(arrived)).join(arrived, "digest", "left_semi")
-    return materialize(found.select("digest"), "seen-before")
+    return seen.where(in_months_of(arrived)).join(arrived, "digest", "left_semi").select("digest")

@@ -76,6 +76,7 @@ def test_corrections_keep_the_reports_up_to_date(spark, tmp_path, output):
     assert leaders() == [("Elm", 1005)]
     assert main(["reinstate", output]) == 0
     assert leaders() == [("Elm", 1005), ("Oak", 900)]
+    assert main(["withdraw", output, "august.csv", "juli.csv"]) == 1
     assert main(["withdraw", output, "july.csv"]) == 0
     assert leaders() == [("Elm", 5)]
 
@@ -118,6 +119,14 @@ def test_the_dashboard_follows_the_newest_file_of_a_name(spark, tmp_path, output
         assert bag(folder.table("quarantine").select("source_file")) == [("unusable.csv",)]
 
 
+def test_a_merge_does_not_leave_the_dashboard_behind(spark, tmp_path, output):
+    extract(tmp_path / "inbox" / "july.csv", "01-07-2015", {"Elm": 20})
+    august = extract(tmp_path / "august.csv", "01-08-2015", {"Oak": 5})
+    assert main(["dashboard", str(tmp_path / "inbox"), "--output", output]) == 0
+    assert main(["load", august, "--merge", "--output", output]) == 0
+    assert bag(OutputFolder(spark, output).table("spend_overview")) == [(25, 2, 2)]
+
+
 def test_watching_a_folder_imports_each_arrival_once(spark, tmp_path, output, capsys):
     inbox = tmp_path / "inbox"
     for sent, amount in ((1000, 10), (2000, 20)):

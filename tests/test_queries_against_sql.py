@@ -1,5 +1,7 @@
 """Every named query that SQL can state gives what DuckDB gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from outlay.queries.catalog import named_queries
@@ -8,8 +10,25 @@ from tests.compare import assert_same_as_sql, statement_of
 QUERIES = named_queries()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run a few at a time: one small query leaves most cores idle."""
+
+    def compare(name: str, data_dir: str) -> None:
+        result = QUERIES[name](spark.newSession(), data_dir)
+        assert_same_as_sql(result, statement_of(name), data_dir)
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, tables): pool.submit(compare, name, request.getfixturevalue(tables))
+        for name, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir", "empty_dir"])
-def test_query_matches_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_as_sql(QUERIES[name](spark, data_dir), statement_of(name), data_dir)
+def test_query_matches_its_sql(comparisons, tables, name):
+    comparisons[name, tables].result()

@@ -13,12 +13,13 @@ from outlay.operators.screening import BarredNames
 from outlay.operators.skew import with_group_figures
 from outlay.operators.staging import align_schema
 from outlay.operators.star import DIMENSIONS
-from outlay.queries import loading
+from outlay.queries import inputs, loading
 from outlay.queries.catalog import named_queries
 from outlay.session import session_settings
+from outlay.sources.csv_deliveries import parse_records, read_delivered_files
 from outlay.sources.typed_lists import literal_blocklist
 from outlay.streaming.batches import in_months_of, publish_batches
-from outlay.streaming.ingest import SEEN_LINES
+from outlay.streaming.ingest import SEEN_LINES, seen_before
 from tests.compare import assert_same_as_sql, statement_of
 
 QUERIES = named_queries()
@@ -118,6 +119,21 @@ def test_a_batch_reads_only_the_seen_lines_of_its_months(spark, awkward_dir, out
     assert {row.year_month for row in seen.collect()} == {"2015-12", None}
 
 
+def test_a_small_batch_does_not_shuffle_the_seen_lines(spark, awkward_dir, output):
+    QUERIES["stream_distinct_lines"](spark, awkward_dir, output)
+    seen = OutputFolder(spark, output).table(SEEN_LINES)
+    plan = executed_plan(seen_before(inputs.staged(spark, awkward_dir), seen))
+    assert "LeftSemi, BuildRight" in plan and "hashpartitioning" not in plan
+
+
+def test_delivered_files_are_sorted_by_size_before_they_are_opened(spark, tmp_path):
+    (tmp_path / "small.csv").write_text("Department")
+    (tmp_path / "large.csv").write_text("Department" * 10)
+    plan = executed_plan(parse_records(read_delivered_files(spark, str(tmp_path)), 99))
+    assert plan.count("FileScan") == 2
+    assert "LessThanOrEqual(length,99)" in plan and "GreaterThan(length,99)" in plan
+
+
 @pytest.mark.parametrize(
     "name",
     [
