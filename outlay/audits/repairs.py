@@ -28,7 +28,7 @@ AMOUNT_RULES = {
     "stray_spacing": _STRAY_SPACING,
     "brackets": (r"\((.+)\)", "-$1"),
     "credit_suffix": (r"([^ ]+) *CR", "-$1"),
-    "broken_pound_sign": (r"(-?)(?:Â£|�)(.+)", "$1$2"),
+    "broken_pound_sign": (r"(-?)(?:Â£|\ufffd)(.+)", "$1$2"),
 }
 
 _NAMED_MONTH = r"([0-9]{1,2})[- ]([A-Za-z]{3})[A-Za-z]*[- ]([0-9]{4})"

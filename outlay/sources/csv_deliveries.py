@@ -30,12 +30,15 @@ VERDICT_COLUMNS = (
 LARGE_FILE_BYTES = 8 * 2**20
 _RECORDS_PER_BLOCK = 1000
 
-# RFC 4180. A quote is special only around a whole field, so a stray one spoils one record at
-# most. Possessive quantifiers keep the matcher from backtracking and from recursing.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"(?=,|\r?\n|\z)|(?:[^,\r\n]++|\r(?!\n))*+)'
-_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
-_VALUE_BEFORE_COMMA = rf'\G(?:"(?={_QUOTED_TEXT}",))?+((?<="){_QUOTED_TEXT}|[^,]*+)"?,'
+# RFC 4180. A quote is special only around a whole field, so a stray one spoils one record at most.
+# Atomic groups and possessive quantifiers keep the matcher from backtracking and from recursing.
+# Runs of characters use the former, which Java matches several times as fast.
+_QUOTED_TEXT = r'(?>[^"]*)(?>""[^"]*)*+'
+_QUOTED_FIELD = rf'(?<![^,\n])"{_QUOTED_TEXT}"(?=,|\r?\n|\z)'
+_PLAIN_TEXT = r'(?>[^"\r\n]*)'
+_RECORD_TEXT = rf'{_PLAIN_TEXT}(?:(?>{_QUOTED_FIELD}|"|\r(?!\n)){_PLAIN_TEXT})*+'
+_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_RECORD_TEXT})"
+_VALUE_BEFORE_COMMA = rf'\G(?:"(?={_QUOTED_TEXT}",))?+((?<="){_QUOTED_TEXT}|(?>[^,]*))"?,'
 
 
 def read_delivered_files(spark: SparkSession, path: str, encoding: str | None = None) -> DataFrame:

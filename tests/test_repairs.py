@@ -24,7 +24,7 @@ AMOUNT_HABITS = [
     ("stray_spacing", "\t{}".format),
     ("stray_spacing", "£{:,}\xa0".format),
     ("broken_pound_sign", "Â£{:,}".format),
-    ("broken_pound_sign", "�{}".format),
+    ("broken_pound_sign", "\ufffd{}".format),
     ("decimal_comma", lambda amount: f"{amount:,}".translate(str.maketrans(",.", ".,"))),
 ]
 CREDIT_HABITS = [
