@@ -39,19 +39,26 @@ class SharedPath:
         by_name = self._system.globStatus((self / pattern)._path)
         return self / by_name[len(by_name) - 1].getPath().getName() if by_name else None
 
-    def read_text(self) -> str:
+    def uri(self) -> str:
+        """The absolute path with its file system's scheme, for readers other than Spark."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
+    def read_bytes(self) -> bytes:
         stream = self._system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create(self, text: str) -> bool:
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def create(self, content: str | bytes) -> bool:
         """Make the file appear whole or not at all. False if it is already there."""
         draft = SharedPath(self._spark, f"{self}.{uuid4().hex}.draft")
         stream = self._system.create(draft._path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content.encode() if isinstance(content, str) else content))
         finally:
             stream.close()
         return not self.exists() and self._system.rename(draft._path, self._path)
