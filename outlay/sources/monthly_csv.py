@@ -1,4 +1,4 @@
-"""Monthly CSV extracts on storage, of any size.
+"""Monthly CSV extracts on storage, read by Spark's own parser whatever their size.
 
 This is for well-formed files whose layouts are known. For files from many senders, where a bad one
 must not stop the job, see ``csv_deliveries``.
@@ -10,18 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outlay.errors import DataQualityError
-from outlay.functions.documents import ordered_list
-from outlay.functions.evaluation import evaluated_once
-from outlay.functions.text import UTF_8, column_name, decode_text
-from outlay.operators.ranking import sum_before
+from outlay.functions.text import UTF_8
 from outlay.operators.staging import union_extracts
-from outlay.schemas import LINE_COLUMNS, REQUIRED_COLUMNS, text_schema
-from outlay.sources.scratch import materialize
+from outlay.schemas import REQUIRED_COLUMNS, text_schema
 
-# Splitting a multi-line file costs several times the work, so only a larger one is split.
-LARGE_FILE_BYTES = 2**30
-
-_RFC_4180 = {"escape": '"', "mode": "FAILFAST"}
+_RFC_4180 = {"header": True, "enforceSchema": False, "escape": '"', "mode": "FAILFAST"}
 
 
 def tag_source_file(scan: DataFrame) -> DataFrame:
@@ -32,89 +25,21 @@ def tag_source_file(scan: DataFrame) -> DataFrame:
 
 
 def scan_monthly_csv(
-    spark: SparkSession,
-    paths: Iterable[str],
-    encoding: str = UTF_8,
-    multi_line: bool = True,
-    large_file_bytes: int = LARGE_FILE_BYTES,
+    spark: SparkSession, paths: Iterable[str], encoding: str = UTF_8, multi_line: bool = True
 ) -> DataFrame:
     """Staging rows from CSV files with headers; each path is a file, a folder or a pattern.
 
     Layouts may differ from path to path. Within a path, a file with another header or a record
-    with another number of fields fails the job. If no quoted field holds a line break, turning
-    ``multi_line`` off makes large files much cheaper to read.
+    with another number of fields fails the job. One task streams through each file. If no quoted
+    field holds a line break, turning ``multi_line`` off lets many tasks share a large one.
     """
 
     def scan(path: str) -> DataFrame:
-        reader = spark.read.options(header=True, enforceSchema=False, **_RFC_4180)
-        rows = reader.csv(path, encoding=encoding, multiLine=multi_line)
-        names = [heading.strip(" ").lower().replace(" ", "_") for heading in rows.columns]
+        reader = spark.read.options(encoding=encoding, multiLine=multi_line, **_RFC_4180)
+        headings = reader.csv(path).columns
+        names = [heading.strip(" ").lower().replace(" ", "_") for heading in headings]
         if lacking := [name for name in REQUIRED_COLUMNS if name not in names]:
             raise DataQualityError(f"The header of {path} lacks {', '.join(lacking)}")
-        if multi_line and _largest_file(spark, path) > large_file_bytes:
-            return _parse(_whole_records(spark, path, encoding), names)
-        return tag_source_file(rows).toDF(*names, "source_file")
+        return tag_source_file(reader.csv(path, text_schema(headings))).toDF(*names, "source_file")
 
     return union_extracts(map(scan, paths))
-
-
-def _largest_file(spark: SparkSession, path: str) -> int:
-    return spark.read.load(path, "binaryFile").agg(F.max("length")).first()[0]
-
-
-def _whole_records(spark: SparkSession, path: str, encoding: str) -> DataFrame:
-    """``source_file``, ``is_header`` and the text of every ``record``, line breaks included.
-
-    Spark's own multi-line reader gives a whole file to one task. Here files are read in splits.
-    A line with an odd number of quotes opens or closes a record that spans lines, so counting
-    such lines, first per split and then within each, shows which lines belong together.
-    """
-    split = ["file", "split"]
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    lines = tag_source_file(spark.read.text(path, lineSep="\n")).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
-        "source_file",
-        decode_text(F.col("value").cast("binary"), F.lit(encoding)).alias("record"),
-        (quotes % 2).alias("odd"),
-    )
-    splits = lines.groupBy(split).agg(F.sum("odd").alias("odd"))
-    splits = splits.select(*split, sum_before("odd", ["file"], "split").alias("odd_before"))
-    is_filled = ~F.col("record").isin("", "\r")
-    counted = (
-        lines.join(materialize(splits, "csv-splits"), split)
-        .withColumn("filled", is_filled.cast("int"))
-        .withColumns(
-            {
-                "odd_before": F.col("odd_before") + sum_before("odd", split, "serial"),
-                "is_header": (F.col("split") == 0) & (sum_before("filled", split, "serial") == 0),
-            }
-        )
-    )
-    is_piece = (F.col("odd") == 1) | (F.col("odd_before") % 2 == 1)
-    pieces = ordered_list(F.col("record"), ["split", "serial"])
-    rejoined = (
-        counted.where(is_piece)
-        .groupBy("file", "source_file", F.floor(F.col("odd_before") / 2))
-        .agg(F.bool_or("is_header").alias("is_header"), F.array_join(pieces, "\n").alias("record"))
-    )
-    columns = ["source_file", "is_header", "record"]
-    on_one_line = counted.where(~is_piece & is_filled)
-    return on_one_line.select(columns).unionByName(rejoined.select(columns))
-
-
-def _parse(records: DataFrame, names: list[str]) -> DataFrame:
-    """The data records under the given column names, which every file's header must match."""
-    slots = [f"field_{index}" for index in range(len(names))]
-    fields = F.from_csv(F.rtrim("record", F.lit("\r")), text_schema(slots).toDDL(), _RFC_4180)
-    parsed = records.withColumn("fields", evaluated_once(fields))
-    known = {slot: name for slot, name in zip(slots, names) if name in LINE_COLUMNS}
-    found = F.array(*(column_name(F.col(f"fields.{slot}")) for slot in known))
-    problem = F.concat(F.lit("Unexpected header in "), "source_file")
-    is_data = (
-        F.when(~F.col("is_header"), True)
-        .when(found == F.lit(list(known.values())), False)
-        .otherwise(F.raise_error(problem))
-    )
-    return parsed.where(is_data).select("fields.*", "source_file").toDF(*names, "source_file")
