@@ -1,29 +1,22 @@
 """Proposing an expense type for a payment line, to fill gaps and spot miscoding.
 
-Two kinds of evidence are multiplied, as in naive Bayes: the wording of the line, and how its
-supplier's earlier lines were coded. The wording model has a fixed size; the suppliers' habits
-are a table that is joined to the lines.
+Three kinds of clue are multiplied, as in naive Bayes: the line's exact description, each word or
+number in it, and its supplier. The model is a table of what each clue adds to the log odds of each
+type. It is joined to the lines, so no clue has to be dropped or hashed to keep the model small.
 """
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outlay.errors import DataQualityError
 from outlay.functions.names import normalize_name, trimmed_key
-from outlay.operators.skew import with_group_figures
-from outlay.session import side_by_side
-from outlay.sources.scratch import materialize
+from outlay.operators.skew import lookup_table, with_group_figures
+from outlay.sources.scratch import materialize, materialize_counted
 
-_HASHED_WORDS = 2**12
-_WORD_SMOOTHING = 0.05
-# A supplier's habits are blended with this many lines coded like everybody else's.
-_PRIOR_LINES = 2.0
+# A clue's own lines are blended with this many lines coded like everybody else's.
+_PRIOR_LINES = {"description": 2.0, "word": 20.0, "supplier": 0.5}
 
 
 def recorded_type() -> Column:
@@ -31,96 +24,91 @@ def recorded_type() -> Column:
     return F.nullif(trimmed_key("expense_type"), F.lit(""))
 
 
-def _with_evidence(lines: DataFrame) -> DataFrame:
-    description = F.lower(F.coalesce("description", F.lit("")))
-    words = F.regexp_replace(description, r"\P{L}+", " ")
-    return lines.withColumns({"words": words, "name_key": normalize_name("supplier")})
+def _clue(kind: str, value: Column) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), value.alias("clue"))
 
 
-def _fit_wording(wordings: DataFrame) -> PipelineModel:
-    tokens = RegexTokenizer(inputCol="words", outputCol="tokens")
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASHED_WORDS)
-    bayes = NaiveBayes(weightCol="count", smoothing=_WORD_SMOOTHING, probabilityCol="")
-    return Pipeline(stages=[tokens, hashing.setBinary(True), bayes]).fit(wordings)
+def _wording_clues() -> Column:
+    description = F.col("description")
+    words = F.regexp_extract_all(F.lower(description), F.lit(r"\p{L}+|\p{N}+"), 0)
+    clues = F.transform(F.array_distinct(words), lambda word: _clue("word", word))
+    return F.coalesce(F.array_append(clues, _clue("description", description)), F.array())
 
 
-def _habit(label: str, lift: Column) -> Column:
-    return F.struct(F.col(label).cast("int").alias("label"), lift.alias("lift"))
-
-
-def _habits(uses: DataFrame, indexer: Transformer) -> DataFrame:
-    """Per supplier, the log odds that its coded lines add to each type they were coded with."""
-    uses = with_group_figures(uses, [], all_lines=F.sum("count"))
-    uses = with_group_figures(uses, ["type"], type_lines=F.sum("count"))
-    prior = F.col("type_lines") / F.col("all_lines")
-    lifts = uses.withColumn("lift", F.log1p(F.col("count") / (_PRIOR_LINES * prior)))
-    # At most one entry per known type.
-    habit_list = F.collect_list(_habit("label", F.col("lift"))).alias("habits")
-    return indexer.transform(lifts).groupBy("name_key").agg(habit_list)
+def _odds(log_odds: Column, expense_type: Column) -> Column:
+    """The least of these is the likeliest type, and among equals the first by name."""
+    return F.struct((-F.round(log_odds, 9)).alias("surprise"), expense_type.alias("type"))
 
 
 @dataclass(frozen=True)
 class ExpenseTypeModel:
-    """The wording model, the log odds each supplier adds to each type, and the types' names."""
+    """Per ``kind`` of ``clue`` and ``type``: the type's log ``prior`` and the clue's ``lift``.
 
-    wording: PipelineModel
-    habits: DataFrame
-    namer: IndexToString
+    The kind ``any`` is the clue that every line has, and lifts nothing.
+    """
+
+    lifts: DataFrame
 
     @classmethod
     def train(cls, lines: DataFrame) -> "ExpenseTypeModel":
         """Learn from all staged lines that have a recorded type."""
-        coded = _with_evidence(lines).withColumn("type", recorded_type()).dropna(subset="type")
-        # Both models learn from counts, of which there are far fewer than lines.
-        uses, wordings = side_by_side(
-            lines.sparkSession,
-            lambda: materialize(coded.groupBy("name_key", "type").count(), "type-uses"),
-            lambda: materialize(coded.groupBy("words", "type").count(), "wordings"),
-        )
-        indexing = StringIndexer(inputCol="type", outputCol="label", stringOrderType="alphabetAsc")
-        indexer = indexing.fit(uses)
-        if not indexer.labels:
+        others = F.array(_clue("supplier", normalize_name("supplier")), _clue("any", F.lit("")))
+        clues = F.inline(F.concat(_wording_clues(), others))
+        counts = lines.select(recorded_type().alias("type"), clues).dropna()
+        counts, any_coded = materialize_counted(counts.groupBy(counts.columns).count(), "clues")
+        if not any_coded:
             raise DataQualityError("No line has an expense type to learn from")
-        wording, habits = side_by_side(
-            lines.sparkSession,
-            lambda: _fit_wording(indexer.transform(wordings)),
-            lambda: materialize(_habits(uses, indexer), "habits"),
+        types = with_group_figures(counts.where("kind = 'any'"), [], lines=F.sum("count"))
+        shares = types.select("type", (F.col("count") / F.col("lines")).alias("share"))
+        blends = F.map_from_arrays(F.lit([*_PRIOR_LINES]), F.lit([*_PRIOR_LINES.values()]))
+        lift = F.log1p(F.col("count") / (F.try_element_at(blends, "kind") * F.col("share")))
+        lifts = counts.join(shares, "type").select(
+            "kind", "clue", "type", F.log("share").alias("prior"), F.zeroifnull(lift).alias("lift")
         )
-        namer = IndexToString(inputCol="label", outputCol="predicted_type", labels=indexer.labels)
-        return cls(wording, habits, namer)
+        return cls(materialize(lifts, "lifts"))
 
     def save(self, path: str) -> None:
         """Write the model to a new folder, so that later months need no training."""
-        self.wording.save(f"{path}/wording")
-        self.namer.save(f"{path}/namer")
-        self.habits.write.parquet(f"{path}/habits")
+        self.lifts.write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ExpenseTypeModel":
         """The model that ``save`` wrote."""
-        return cls(
-            PipelineModel.load(f"{path}/wording"),
-            spark.read.parquet(f"{path}/habits"),
-            IndexToString.load(f"{path}/namer"),
-        )
+        return cls(spark.read.parquet(path))
 
     def predict(self, lines: DataFrame) -> DataFrame:
         """The lines with a ``predicted_type``, which never looks at their own expense type."""
-        evidence = _with_evidence(lines)
-        wordings = self.wording.transform(evidence.select("words").distinct()).select(
-            "words", "prediction", vector_to_array(F.col("rawPrediction")).alias("log_odds")
+        commonest = self.lifts.where("kind = 'any'").agg(F.min(_odds(F.col("prior"), F.col("type"))))
+        # At most one entry per known type.
+        habits = lookup_table(
+            self.lifts.where("kind = 'supplier'"),
+            [F.col("clue").alias("name_key")],
+            F.collect_list(F.struct("type", "prior", "lift")).alias("habits"),
+        )
+        evidence = lines.join(habits, normalize_name("supplier") == F.col("name_key"), "left").join(
+            self._wordings(lines), F.md5("description") == F.col("wording"), "left"
         )
-        evidence = evidence.join(self.habits, "name_key", "left")
-        evidence = evidence.join(materialize(wordings, "log-odds"), "words", "left")
-        # Habits only add to the odds, so the winner is one of them or the wording's own choice.
-        own_choice = _habit("prediction", F.lit(0.0))
-        candidates = F.coalesce(F.array_append("habits", own_choice), F.array(own_choice))
-        scored = F.transform(
-            candidates,
-            lambda c: F.struct(F.get("log_odds", c.label) + c.lift, c.label.alias("label")),
+
+        def with_wording(habit: Column) -> Column:
+            worded = F.zeroifnull(F.try_element_at("wording_lifts", habit.type))
+            return _odds(habit.prior + habit.lift + worded, habit.type)
+
+        # Clues only add to the odds, so the winner is a habit, the wording's choice or the commonest.
+        by_habit = F.array_min(F.transform("habits", with_wording))
+        best = F.least(by_habit, "wording_choice", commonest.scalar())
+        return evidence.select(*lines.columns, best["type"].alias("predicted_type"))
+
+    def _wordings(self, lines: DataFrame) -> DataFrame:
+        """For each distinct description, its lift for each type, and its own choice."""
+        descriptions = lines.select("description").distinct()
+        clues = descriptions.select(F.md5("description").alias("wording"), F.inline(_wording_clues()))
+        by_type = clues.join(self.lifts, ["kind", "clue"]).groupBy("wording", "type", "prior")
+        return lookup_table(
+            by_type.agg(F.sum("lift").alias("lift")),
+            ["wording"],
+            F.map_from_entries(F.collect_list(F.struct("type", "lift"))).alias("wording_lifts"),
+            F.min(_odds(F.col("prior") + F.col("lift"), F.col("type"))).alias("wording_choice"),
         )
-        decided = evidence.select(*lines.columns, F.array_max(scored)["label"].alias("label"))
-        return self.namer.transform(decided).drop("label")
 
 
 def accuracy(predictions: DataFrame) -> float | None:

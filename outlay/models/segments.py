@@ -35,7 +35,8 @@ def supplier_segments(star: StarSchema, segments: int = 5, seed: int = 0) -> Dat
     standardised. With no more distinct profiles than segments, each gets its own.
     """
     activity = materialize(supplier_activity(star), "activity")
-    located = _with_point(activity)
+    # Stored, because sums of doubles can differ in their last digit from one pass to the next.
+    located = materialize(_with_point(activity), "located")
     points, distinct = materialize_counted(located.groupBy("point").count(), "points")
     if distinct <= segments:
         labelled = located.join(number_rows(points, "point", "segment"), "point")

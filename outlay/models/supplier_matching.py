@@ -1,32 +1,38 @@
 """Learning which differently written supplier names are one firm, for a supplier master list.
 
-Nobody has labelled the names, but a firm keeps its contract number however its name is written.
-Pairs in which both names have a contract therefore teach a logistic regression what a match looks
-like in spelling, post code and purchases, and the model decides the pairs that lack one. A renamed
-firm looks nothing like its old name, so names that ever shared a contract at one post code are
-joined as well.
+Nobody has labelled the names, but a firm keeps its contract numbers however its name is written.
+Two names that share any contract are therefore a match, and two with contracts but none in common
+are taken for examples of the opposite. From those a logistic regression learns what a match looks
+like in spelling, post codes and purchases, and it decides every pair that shares no contract. A
+renamed firm looks nothing like its old name, so names that ever shared a contract at one post code
+are joined as well.
 """
 
 import logging
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from outlay.errors import DataQualityError
 from outlay.functions.names import identifying_code, trimmed_key
 from outlay.operators.cleaning import NameMask, of_named_firms
 from outlay.operators.graph import connected_components, links_by_code
+from outlay.operators.ranking import number_rows
 from outlay.operators.similarity import MAX_EDITS, near_pairs
 from outlay.operators.skew import with_group_figures
+from outlay.operators.staging import union_all
+from outlay.session import side_by_side
 from outlay.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 # One labelled pair in this many is kept out of training, to measure the model on.
 _HOLD_OUT_ONE_IN = 5
-_TRAITS = ("spelling", "post_code", "contract", "purchase")
+_MOST_ITERATIONS = 300
+_COMPARED_TRAITS = ("post_code", "contract", "purchase")
 
 
 @dataclass(frozen=True)
@@ -47,7 +53,7 @@ def match_suppliers(
     """
     uses = materialize(_trait_uses(staged, mask), "trait-uses")
     profiles = materialize(_profiles(uses), "profiles")
-    pairs, quality = _judge(materialize(_described_pairs(profiles), "pairs"), threshold)
+    pairs, quality = _judge(materialize(_described_pairs(profiles, uses), "pairs"), threshold)
     accounts = uses.where("trait = 'account'").selectExpr("name", "value AS code")
     links = pairs.where("matched").select("name", "other").unionByName(links_by_code(accounts))
     firms = connected_components(links)
@@ -82,23 +88,29 @@ def _trait_uses(staged: DataFrame, mask: NameMask) -> DataFrame:
     )
     return (
         traits.withColumn("account", F.concat("post_code", F.lit(" "), "contract"))
-        .unpivot(["name", "count"], [*_TRAITS, "account"], "trait", "value")
+        .unpivot(["name", "count"], ["spelling", *_COMPARED_TRAITS, "account"], "trait", "value")
         .where("value != ''")
         .groupBy("name", "trait", "value")
         .agg(F.sum("count").alias("lines"))
     )
 
 
-def _profiles(uses: DataFrame) -> DataFrame:
-    """Per name: its lines and its commonest spelling, post code, contract and purchase."""
+def _of(trait: str, value: Column) -> Column:
+    return F.when(F.col("trait") == trait, value)
+
+
+def _lines_by_trait() -> list[Column]:
+    """Aggregates: the lines that have each compared trait; null for none."""
+    return [F.sum(_of(trait, F.col("lines"))).alias(trait) for trait in _COMPARED_TRAITS]
 
-    def of(trait: str, value: Column) -> Column:
-        return F.when(F.col("trait") == trait, value)
 
+def _profiles(uses: DataFrame) -> DataFrame:
+    """Per name: its lines, its commonest spelling, and on how many lines it has each trait."""
     commonest_first = F.struct(-F.col("lines"), "value")
     return uses.groupBy("name").agg(
-        F.sum(of("spelling", F.col("lines"))).alias("lines"),
-        *(F.min(of(trait, commonest_first))["value"].alias(trait) for trait in _TRAITS),
+        F.sum(_of("spelling", F.col("lines"))).alias("lines"),
+        F.min(_of("spelling", commonest_first))["value"].alias("spelling"),
+        *_lines_by_trait(),
     )
 
 
@@ -110,62 +122,100 @@ def _first_word(spelling: str) -> Column:
     return F.regexp_substr(F.lower(spelling), F.lit(r"[\p{L}\p{N}]+"))
 
 
-def _candidate_pairs(profiles: DataFrame) -> DataFrame:
-    """All names within two edits of each other, and each name with the busiest of its blocks.
-
-    A block is a post code, a first word, or both. Its busiest name is the likeliest original.
-    """
-    word = _first_word("spelling")
-    blocks = F.array("post_code", word, F.concat("post_code", F.lit(" "), word))
-    blocked = profiles.select("*", F.posexplode(blocks).alias("kind", "block"))
-    blocked = blocked.where(F.isnotnull("block"))
-    led = with_group_figures(blocked, ["kind", "block"], other=_busiest()["name"])
-    typos = near_pairs(profiles.select("name")).selectExpr("text AS name", "target AS other")
-    pairs = led.select("name", "other").unionByName(typos).where("name != other")
+def _candidate_pairs(profiles: DataFrame, uses: DataFrame) -> DataFrame:
+    """All names within two edits of each other, and the likeliest partners within each block."""
+    typos, in_blocks = side_by_side(
+        profiles.sparkSession,
+        lambda: near_pairs(profiles.select("name")).selectExpr("text AS name", "target AS other"),
+        lambda: _block_pairs(profiles, uses),
+    )
+    pairs = union_all([typos, in_blocks]).where("name != other")
     return pairs.select(
         F.least("name", "other").alias("name"), F.greatest("name", "other").alias("other")
     ).distinct()
 
 
-def _described_pairs(profiles: DataFrame) -> DataFrame:
-    """Candidate pairs with their ``evidence``, and a ``label`` where both have a contract."""
+def _block_pairs(profiles: DataFrame, uses: DataFrame) -> DataFrame:
+    """Each name with the busiest name of each of its blocks, and with the next one in the alphabet.
+
+    A block is any post code that a name has used, its first word, or both. The busiest name is the
+    likeliest original, and the chain of neighbours links the spellings of the other firms there.
+    """
+    word = _first_word("spelling")
+    post_codes = uses.where("trait = 'post_code'").select("name", "value")
+    blocks = F.array("value", word, F.concat("value", F.lit(" "), word))
+    members = (
+        profiles.join(post_codes, "name", "left")
+        .select("name", "lines", "spelling", F.posexplode(blocks).alias("kind", "block"))
+        .dropna()
+        .distinct()
+    )
+    listed = members.withColumn("entry", F.struct("kind", "block", "name"))
+    listed = number_rows(listed, "entry", "place")
+    led = with_group_figures(listed, ["kind", "block"], other=_busiest()["name"])
+    following = listed.selectExpr("kind", "block", "place - 1 AS place", "name AS other")
+    neighbours = listed.join(following, ["kind", "block", "place"])
+    return union_all(pairs.select("name", "other") for pairs in (led, neighbours))
+
+
+def _described_pairs(profiles: DataFrame, uses: DataFrame) -> DataFrame:
+    """Candidate pairs with their ``evidence``, and a ``label`` where both have a contract.
+
+    Traits are compared on all lines: how many of the rarer name's have a value that the busier name
+    has used too. Starting from the rarer one keeps a busy firm's many values out of its many pairs.
+    """
+    profile = F.struct("lines", "name", "spelling", *_COMPARED_TRAITS)
     pairs = (
-        _candidate_pairs(profiles)
-        .join(profiles.select("name", F.struct("*").alias("a")), "name")
-        .join(profiles.select(F.col("name").alias("other"), F.struct("*").alias("b")), "other")
+        _candidate_pairs(profiles, uses)
+        .join(profiles.select("name", profile.alias("a")), "name")
+        .join(profiles.select(F.col("name").alias("other"), profile.alias("b")), "other")
+        .select(F.least("a", "b").alias("rare"), F.greatest("a", "b").alias("busy"))
+        .selectExpr("rare.name AS name", "busy.name AS other", "rare", "busy")
+    )
+    pairs = materialize(pairs, "candidates")
+    compared = uses.where(F.col("trait").isin(*_COMPARED_TRAITS))
+    shared = (
+        pairs.select("name", "other")
+        .join(compared, "name")
+        .join(compared.withColumnRenamed("name", "other"), ["other", "trait", "value"], "left_semi")
+        .groupBy("name", "other")
+        .agg(*_lines_by_trait())
     )
 
-    def same(trait: str) -> Column:
-        return F.col(f"a.{trait}") == F.col(f"b.{trait}")
+    def agreement(trait: str) -> Column:
+        share = F.zeroifnull(trait) / F.col(f"rare.{trait}")
+        return F.when(F.isnotnull(f"busy.{trait}"), share)
 
-    edits = F.levenshtein("name", "other")
+    edits, lengths = F.levenshtein("name", "other"), (F.length("name"), F.length("other"))
     evidence = [
-        edits / F.greatest(F.length("name"), F.length("other")),
+        edits / F.greatest(*lengths),
         edits <= MAX_EDITS,
-        F.startswith("other", "name"),
-        _first_word("a.spelling") == _first_word("b.spelling"),
-        same("post_code"),
-        ~same("post_code"),
-        same("purchase"),
-        F.log(F.least("a.lines", "b.lines")),
+        (edits - F.abs(lengths[0] - lengths[1])) / F.least(*lengths),
+        _first_word("rare.spelling") == _first_word("busy.spelling"),
+        agreement("post_code"),
+        agreement("post_code") == 0,
+        agreement("purchase"),
+        F.log("rare.lines"),
     ]
-    return pairs.select(
+    return pairs.join(shared, ["name", "other"], "left").select(
         "name",
         "other",
         F.array(*(F.zeroifnull(item.cast("double")) for item in evidence)).alias("evidence"),
-        same("contract").cast("double").alias("label"),
+        (agreement("contract") > 0).cast("double").alias("label"),
     )
 
 
 def _judge(pairs: DataFrame, threshold: float) -> tuple[DataFrame, dict[str, float | None]]:
-    """Add ``match_probability`` and ``matched``; where contracts are known, they decide."""
+    """Add ``match_probability``, and ``matched`` for a shared contract or a likely enough pair."""
     held_out = F.pmod(F.xxhash64("name", "other"), F.lit(_HOLD_OUT_ONE_IN)) == 0
     training = pairs.where(F.isnotnull("label") & ~held_out)
     if training.select("label").distinct().count() == 2:
         examples = training.select("label", array_to_vector(F.col("evidence")).alias("features"))
-        # With so few features, Newton's method needs far fewer passes than a gradient method.
-        logistic = GeneralizedLinearRegression(family="binomial", regParam=0.01, maxIter=8)
-        model = logistic.fit(examples)
+        # Unscaled, so that the penalty keeps a rare kind of evidence from explaining a stray label.
+        logistic = LogisticRegression(regParam=0.0005, standardization=False, tol=1e-5)
+        model = logistic.setMaxIter(_MOST_ITERATIONS).fit(examples)
+        if model.summary.totalIterations >= _MOST_ITERATIONS:
+            raise DataQualityError(f"The match model has not converged in {_MOST_ITERATIONS} steps")
         weights = model.coefficients.toArray().tolist()
         terms = (F.col("evidence")[index] * weight for index, weight in enumerate(weights))
         probability = 1 / (1 + F.exp(-sum(terms, model.intercept)))
@@ -184,6 +234,6 @@ def _judge(pairs: DataFrame, threshold: float) -> tuple[DataFrame, dict[str, flo
         "name",
         "other",
         probability.alias("match_probability"),
-        F.coalesce(actual, predicted, F.lit(False)).alias("matched"),
+        F.coalesce(actual | predicted, F.lit(False)).alias("matched"),
     )
     return judged, quality.first().asDict()

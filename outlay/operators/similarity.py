@@ -7,15 +7,21 @@ bucket, and only texts in the same bucket are compared (after Li, Deng, Wang and
 by the same rule, on the part that was left out.
 """
 
+import math
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.operators.staging import union_all
-from outlay.sources.scratch import materialize, materialize_counted
+from outlay.session import side_by_side
+from outlay.sources.scratch import materialize_counted
 
 MAX_EDITS = 2
 CROWDED_BUCKET = 100
 _SEGMENTS = 6
+# An entry is expanded up to 45 times.
+_ENTRIES_PER_TASK = 50_000
 
 
 def near_matches(
@@ -42,6 +48,9 @@ def _join(texts: DataFrame, targets: DataFrame, crowded_bucket: int) -> DataFram
     """Compare the entries of each bucket with few texts, and divide the others until they have."""
     candidates = []
     while True:
+        texts, targets = side_by_side(
+            texts.sparkSession, partial(_in_small_tasks, texts), partial(_in_small_tasks, targets)
+        )
         texts, targets = _divide(texts, shifts=0), _divide(targets, shifts=MAX_EDITS)
         sizes = texts.where(F.col("length") > MAX_EDITS).groupBy("bucket").count()
         crowded, any_crowded = materialize_counted(
@@ -53,13 +62,19 @@ def _join(texts: DataFrame, targets: DataFrame, crowded_bucket: int) -> DataFram
         if not any_crowded:
             break
         texts, targets = (
-            materialize(side.join(crowded, "bucket", "left_semi").distinct(), "undecided")
-            for side in (texts, targets)
+            side.join(crowded, "bucket", "left_semi").distinct() for side in (texts, targets)
         )
     distance = F.levenshtein("text", "target", MAX_EDITS)
     return union_all(candidates).withColumn("distance", distance).where("distance >= 0").distinct()
 
 
+def _in_small_tasks(entries: DataFrame) -> DataFrame:
+    """Stored and dealt out by their number; tasks sized by their bytes would be far too large."""
+    entries, rows = materialize_counted(entries, "undecided")
+    cores = entries.sparkSession.sparkContext.defaultParallelism
+    return entries.repartition(max(cores, math.ceil(rows / _ENTRIES_PER_TASK)))
+
+
 def _whole(texts: DataFrame, shorter_by: int, longer_by: int) -> DataFrame:
     """Each text with all of it still to compare (``rest``), once per ``length`` of a partner."""
     size = F.length("text")
@@ -96,9 +111,7 @@ def _divide(entries: DataFrame, shifts: int) -> DataFrame:
         F.substr("rest", second_end + 1),
     ]
     return (
-        # Partitions that suit the entries would be far too large once they are expanded.
-        entries.repartition(entries.sparkSession.sparkContext.defaultParallelism)
-        .withColumn("shift", F.explode(F.sequence(F.lit(-shifts), F.lit(shifts))))
+        entries.withColumn("shift", F.explode(F.sequence(F.lit(-shifts), F.lit(shifts))))
         .where(F.abs(shift) + F.abs(surplus - shift) <= shifts)
         .withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(_SEGMENTS - 2))))
         .withColumn("second", F.explode(F.sequence(first + 1, F.lit(_SEGMENTS - 1))))

@@ -64,6 +64,18 @@ def test_a_saved_model_proposes_the_same_types(spark, awkward_dir, output):
     assert bag(ExpenseTypeModel.load(spark, output).predict(short)) == bag(model.predict(short))
 
 
+def test_digits_and_word_order_count_even_against_a_suppliers_habit(spark):
+    descriptions = [*(f"Code {100 + number}" for number in range(4)), "hire of van", "van of hire"]
+    coded = [
+        {"description": description, "expense_type": f"type {number}", "supplier": "Elm"}
+        for number, description in enumerate(descriptions)
+        for _ in range(200 if number == 0 else 20)
+    ]
+    lines = spark.createDataFrame(coded, STAGING)
+    proposals = ExpenseTypeModel.train(lines).predict(lines)
+    assert proposals.where("predicted_type != expense_type").isEmpty()
+
+
 def test_training_needs_one_coded_line(spark):
     lines = spark.createDataFrame([{"expense_type": " "}, {"expense_type": "Rent "}], STAGING)
     proposals = ExpenseTypeModel.train(lines).predict(lines)
@@ -153,7 +165,8 @@ def test_every_payment_is_scored_once_and_the_oddest_come_first(spark, request,
     assert scores == sorted(scores, reverse=True)
 
 
-def test_the_master_list_recovers_planted_firms_even_without_contracts(spark):
+def planted_firms():
+    """Lines of 400 firms in three spellings each, and the usual spelling behind each one."""
     rng = random.Random(11)
     lines, firm_of = [], {}
     for firm in range(400):
@@ -168,7 +181,11 @@ def test_the_master_list_recovers_planted_firms_even_without_contracts(spark):
         spellings += [f"{stem} {trade} LIMITED", f"{stem[:3]}{stem[4:]} {trade} LTD"]
         lines += [{"supplier": spelling, **shared} for spelling in spellings]
         firm_of |= dict.fromkeys(spellings, spellings[0])
+    return lines, firm_of
+
 
+def test_the_master_list_recovers_planted_firms_even_without_contracts(spark):
+    lines, firm_of = planted_firms()
     matches = match_suppliers(spark.createDataFrame(lines, STAGING))
     masters = defaultdict(set)
     for row in matches.master_list.collect():
@@ -178,6 +195,23 @@ def test_the_master_list_recovers_planted_firms_even_without_contracts(spark):
     assert matches.quality["precision"] > 0.95 and matches.quality["recall"] > 0.95
 
 
+def test_a_firm_with_two_contracts_keeps_its_misspellings(spark):
+    def paid(supplier, contract, post_code, times=1):
+        line = {"contract_number": contract, "supplier_post_code": post_code}
+        return [line | {"supplier": supplier, "expense_type": "PAPERS"}] * times
+
+    lines = [
+        *paid("QUAYWICK PAPERS LTD", "Z1", "XZ1 1AA", 9),
+        *paid("QUAYWICK PAPERS LTD", "Z2", "XZ2 2BB", 3),
+        *paid("QUAYWICK PAPERS LTD.", "Z3", "XZ1 1AA"),
+        *paid("QUAYWIK PAPERS LTD", "Z2", None),
+        *paid("QUAYWICK PAPERS LIMITED", None, "XZ2 2BB"),
+    ]
+    matches = match_suppliers(spark.createDataFrame(planted_firms()[0] + lines, STAGING))
+    masters = matches.master_list.where("name_key LIKE 'quay%'").select("master_name")
+    assert bag(masters) == [("QUAYWICK PAPERS LTD",)] * 4
+
+
 def test_the_master_list_follows_a_firm_through_several_renamings(spark):
     contracts = {"Elm": "111", "Oak": "122", "Yew": "2333", "Fir": "4"}
     lines = [
