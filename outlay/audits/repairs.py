@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.functions.conversions import parse_amount, parse_date
-from outlay.functions.dates import MONTH_NAMES
+from outlay.functions.dates import MONTH_NAMES, file_month
 from outlay.functions.evaluation import evaluated_once
 
 # A value with a tab or no-break space beside it.
@@ -22,32 +22,40 @@ DATE_RULES = {
     "time_of_day": (r"([-/.0-9]++) [0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?", "$1"),
     "year_first": (r"([0-9]{4})[-/.]([0-9]{1,2})[-/.]([0-9]{1,2})", "$3-$2-$1"),
     "month_first": (r"([0-9]{1,2})[-/.]([0-9]{1,2})[-/.]([0-9]{4})", "$2-$1-$3"),
-    "two_digit_year": (r"([0-9]{1,2})[-/.]([0-9]{1,2})[-/.]([0-9]{2})", "$1-$2-20$3"),
 }
+# One amount can show several habits, so these apply in turn.
 AMOUNT_RULES = {
-    "stray_spacing": _STRAY_SPACING,
+    "stray_spacing": (r"(?=.*[\t\xa0])[ \t\xa0]*+([^ \t\xa0]++(?: ++CR)?)[ \t\xa0]*+", "$1"),
+    "broken_pound_sign": (r"([-(]?)(?:Â£|\ufffd)(.+)", "$1$2"),
     "brackets": (r"\((.+)\)", "-$1"),
     "credit_suffix": (r"([^ ]+) *CR", "-$1"),
-    "broken_pound_sign": (r"(-?)(?:Â£|\ufffd)(.+)", "$1$2"),
 }
 
-_NAMED_MONTH = r"([0-9]{1,2})[- ]([A-Za-z]{3})[A-Za-z]*[- ]([0-9]{4})"
+_MONTH_WORDS = "|".join([*MONTH_NAMES, "Sept", *(month[:3] for month in MONTH_NAMES)])
+_NAMED_MONTH = rf"([0-9]{{1,2}})[- ](?=(...))(?i:{_MONTH_WORDS})[- ]([0-9]{{4}})"
+_TWO_DIGIT_YEAR = r"[0-9]{1,2}[-/.][0-9]{1,2}[-/.][0-9]{2}"
+# Stands in for the year of a file whose name has none.
+_USUAL_YEAR = 2000
 # Spreadsheets count days from here, and five digits reach from 1927 to 2173.
 _SERIAL_ZERO, _SERIAL_NUMBER = "1899-12-30", "[1-9][0-9]{4}"
-_DECIMAL_COMMA = r"-?£?[0-9]++(?:\.[0-9]{3})*+,[0-9]{2}"
+_DECIMAL_COMMA = r'[-+£" ]*+[0-9]++(?:\.[0-9]{3})*+,[0-9]{1,2}[" ]*+'
 
 
 def date_repairs(cleaned: DataFrame) -> DataFrame:
     """The undated lines whose text has a likely reading, with its ``rule`` and ``proposed_date``.
 
-    A text that already converts day first is never read month first.
+    A text that already converts day first is never read month first. A two-digit year gets the
+    century that puts it nearest the month in its file's name.
     """
     text = F.trim("date_of_payment")
     day, name, year = (F.regexp_extract(text, _NAMED_MONTH, group) for group in (1, 2, 3))
     month = F.array_position(F.lit([month[:3] for month in MONTH_NAMES]), F.initcap(name))
     counted = F.date_add(F.lit(_SERIAL_ZERO), text.try_cast("int"))
     counted_parts = (part(counted) for part in (F.dayofmonth, F.month, F.year))
+    near = F.coalesce(F.left(file_month("source_file"), F.lit(4)).cast("int"), F.lit(_USUAL_YEAR))
+    full_year = near - 50 + F.pmod(F.right(text, F.lit(2)).try_cast("int") - near + 50, F.lit(100))
     rules = _substitutions(text, DATE_RULES) | {
+        "two_digit_year": (_TWO_DIGIT_YEAR, F.concat(F.left(text, F.length(text) - 2), full_year)),
         "month_name": (_NAMED_MONTH, F.concat_ws("-", day, month, year)),
         "serial_number": (_SERIAL_NUMBER, F.concat_ws("-", *counted_parts)),
     }
@@ -65,18 +73,25 @@ def date_repairs(cleaned: DataFrame) -> DataFrame:
 def amount_repairs(cleaned: DataFrame) -> DataFrame:
     """The lines whose amount has a better reading, with its ``rule`` and ``proposed_amount``.
 
-    A decimal comma is the one habit that converts without complaint, and to the wrong amount.
+    Several rules for one amount are joined by ``+``. A decimal comma is the one habit that converts
+    without complaint, and to the wrong amount.
     """
-    text = F.trim("amount")
+    text = F.col("text")
     rules = _substitutions(text, AMOUNT_RULES)
     rules["decimal_comma"] = (_DECIMAL_COMMA, F.translate(text, ",.", "."))
-    proposals = _rewritten(cleaned, text, rules).select(
+    lines = cleaned.withColumns({"text": F.trim("amount"), "rules": F.array().cast("array<string>")})
+    lines = lines.where(_fits_any(text, rules))
+    for rule, (pattern, new) in rules.items():
+        lines = lines.withColumn("new", evaluated_once(F.when(text.rlike(_whole(pattern)), new)))
+        applied = F.array_append("rules", F.when(F.isnotnull("new"), rule))
+        lines = lines.withColumns({"text": F.coalesce("new", text), "rules": applied})
+    proposals = lines.select(
         "source_file",
         "transaction_number",
         "amount",
         "clean_amount",
-        "repair.rule",
-        evaluated_once(parse_amount("repair.text")).alias("proposed_amount"),
+        F.array_join("rules", "+").alias("rule"),
+        evaluated_once(parse_amount(text)).alias("proposed_amount"),
     )
     return proposals.where(F.isnotnull("proposed_amount"))
 
@@ -98,9 +113,13 @@ def _rewritten(
         F.when(text.rlike(_whole(pattern)), F.struct(F.lit(rule).alias("rule"), new.alias("text")))
         for rule, (pattern, new) in rules.items()
     )
-    fitting = lines.where(text.rlike(_whole("|".join(pattern for pattern, _ in rules.values()))))
+    fitting = lines.where(_fits_any(text, rules))
     return fitting.withColumn("repair", evaluated_once(F.coalesce(*repairs)))
 
 
+def _fits_any(text: Column, rules: Mapping[str, tuple[str, Column]]) -> Column:
+    return text.rlike(_whole("|".join(pattern for pattern, _ in rules.values())))
+
+
 def _whole(pattern: str) -> str:
     return rf"\A(?:{pattern})\z"

@@ -9,6 +9,11 @@ from outlay.operators.cleaning import clean_staging
 from outlay.schemas import STAGING
 from tests.compare import bag
 
+
+def continental(amount):
+    return f"{amount:,}".translate(str.maketrans(",.", ".,"))
+
+
 DATE_HABITS = [
     ("stray_spacing", "{:%d-%m-%Y}\t".format),
     ("stray_spacing", "\xa0 {:%d/%m/%Y}".format),
@@ -25,12 +30,16 @@ AMOUNT_HABITS = [
     ("stray_spacing", "£{:,}\xa0".format),
     ("broken_pound_sign", "Â£{:,}".format),
     ("broken_pound_sign", "\ufffd{}".format),
-    ("decimal_comma", lambda amount: f"{amount:,}".translate(str.maketrans(",.", ".,"))),
+    ("decimal_comma", continental),
+    ("broken_pound_sign+decimal_comma", lambda amount: f"Â£{continental(amount)}"),
 ]
 CREDIT_HABITS = [
     ("brackets", "(£{:,})".format),
     ("credit_suffix", "{} CR".format),
     ("broken_pound_sign", "-Â£{}".format),
+    ("brackets+decimal_comma", lambda size: f"({continental(size)})"),
+    ("credit_suffix+decimal_comma", lambda size: f"{continental(size)} CR"),
+    ("stray_spacing+broken_pound_sign+brackets", "(Â£{})\t".format),
 ]
 
 
@@ -44,7 +53,7 @@ def test_dates_come_back_from_every_habit_and_nothing_else_is_guessed(spark):
     expected = [(write(day), rule, day) for day in days for rule, write in DATE_HABITS]
     expected += [(f"{day:%m/%d/%Y}", "month_first", day) for day in days if day.day > 12]
     others = ["07/03/2015", "03-07-2015", "31-02-2016", "2015-13-01", "3-Foo-2015", "tbc", "2015"]
-    others += ["9" * 30, "03-07-2015\n", "\t", "", None]
+    others += ["1 Junk 2016", "1 Marc 2016", "9" * 30, "03-07-2015\n", "\t", "", None]
     lines = lines_with(spark, "date_of_payment", [text for text, *_ in expected] + others)
     proposals = date_repairs(lines).select("date_of_payment", "rule", "proposed_date")
     assert bag(proposals) == bag(expected)
@@ -65,3 +74,10 @@ def test_amounts_come_back_from_every_habit_and_nothing_else_is_guessed(spark):
 def test_a_misread_amount_is_shown_beside_its_proposal(spark):
     (row,) = amount_repairs(lines_with(spark, "amount", ["1.234,50"])).collect()
     assert (row.clean_amount, row.proposed_amount) == (Decimal("1.23"), Decimal("1234.50"))
+
+
+def test_a_two_digit_year_gets_the_century_nearest_its_file(spark):
+    files = {"a_2015-07.csv": 1999, "a_2070-01.csv": 2099, "notes.txt": 1999}
+    rows = [{"supplier": "Elm", "date_of_payment": "01-02-99", "source_file": f} for f in files]
+    proposals = date_repairs(clean_staging(spark.createDataFrame(rows, STAGING))).collect()
+    assert {row.source_file: row.proposed_date.year for row in proposals} == files
