@@ -3,6 +3,7 @@
 import math
 from fractions import Fraction
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from outlay.functions.names import member_key, normalize_name
 from outlay.operators.cleaning import NameMask, of_named_firms
 from outlay.operators.quantiles import exact_quantiles
 from outlay.operators.repeats import possible_repeats
-from outlay.operators.sampling import stratified_sample
+from outlay.operators.sampling import sample_by_lots, with_lots, with_lots_by_position
 from outlay.operators.skew import lookup_table
 from outlay.operators.star import EXPENSE_AREA, FACT_COLUMNS, StarSchema, dated_facts, with_names
 from outlay.sources.scratch import materialize
@@ -150,5 +151,12 @@ def leading_digit_screen(star: StarSchema) -> DataFrame:
 
 
 def audit_sample(facts: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame:
-    """A repeatable random draw of one in ``one_in`` payments from each expense area key."""
-    return stratified_sample(facts, "expense_area_key", one_in, seed)
+    """A repeatable random draw of one in ``one_in`` payments from each expense area key.
+
+    Facts that come straight from Parquet files are thinned before anything is shuffled.
+    """
+    try:
+        lots = with_lots_by_position(facts, seed)
+    except AnalysisException:
+        lots = with_lots(facts, seed)
+    return sample_by_lots(facts, lots, "expense_area_key", one_in)

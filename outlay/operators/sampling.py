@@ -1,4 +1,4 @@
-"""Stratified samples of an exact size that depend only on the rows and the seed."""
+"""Stratified samples of an exact size that depend only on the input and the seed."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,6 +7,8 @@ from outlay.operators.ranking import sum_before
 from outlay.sources.scratch import materialize
 
 COPIES_PER_BLOCK = 10_000
+# Standard deviations of candidates to spare: the chance of too few is below 1e-21.
+_SPARE = 10
 
 
 def with_lots(df: DataFrame, seed: int, copies_per_block: int = COPIES_PER_BLOCK) -> DataFrame:
@@ -32,33 +34,49 @@ def with_lots(df: DataFrame, seed: int, copies_per_block: int = COPIES_PER_BLOCK
     return copies.select(*df.columns, lot.alias("lot"))
 
 
+def with_lots_by_position(scan: DataFrame, seed: int) -> DataFrame:
+    """The same for a scan of Parquet files, telling copies apart by their file and row number.
+
+    That needs no shuffle and survives task retries, but rewriting the files changes the lots.
+    """
+    place = scan.metadataColumn("_metadata")
+    lot = F.xxhash64(F.lit(seed), place.file_name, place.row_index, *scan.columns)
+    return scan.withColumn("lot", lot)
+
+
 def stratified_sample(df: DataFrame, stratum: str, one_in: int, seed: int) -> DataFrame:
-    """Exactly ⌈n / one_in⌉ of each stratum's n rows, with n as ``stratum_rows``.
+    """Exactly ⌈n / one_in⌉ of each stratum's n rows, with n as ``stratum_rows``."""
+    return sample_by_lots(df, with_lots(df, seed), stratum, one_in)
+
+
+def sample_by_lots(df: DataFrame, lots: DataFrame, stratum: str, one_in: int) -> DataFrame:
+    """``stratified_sample``, given the same rows with their ``lots``.
 
     Lots deal a stratum into √n slots, which are drawn in order until the quota is full. Only the
     first slots can be reached, so the rest are set aside before anything is sorted (Meng,
     "Scalable Simple Random Sampling and Stratified Sampling", 2013). Each slot is sorted alone.
+    Should those slots ever fail to fill a quota, the job fails.
     """
     sizes = df.groupBy(F.col(stratum).alias("stratum")).agg(F.count("*").alias("stratum_rows"))
     same_stratum = F.col(stratum).eqNullSafe(F.col("stratum"))
     quota = F.expr(f"(stratum_rows - 1) div {one_in} + 1")
     slots = F.ceil(F.sqrt("stratum_rows"))
-    # Ten standard deviations to spare: the chance of too few candidates is below 1e-21.
-    reachable_slots = slots * (quota + 10 * F.sqrt(quota) + 100) / F.col("stratum_rows")
+    reachable_slots = slots * (quota + _SPARE * F.sqrt(quota) + _SPARE**2) / F.col("stratum_rows")
     candidates = materialize(
-        with_lots(df, seed)
-        .join(materialize(sizes, "strata"), same_stratum)
+        lots.join(materialize(sizes, "strata"), same_stratum)
         .select(*df.columns, "stratum_rows", "lot", F.pmod("lot", slots).alias("slot"))
         .where(F.col("slot") < reachable_slots),
         "candidates",
     )
+    is_enough = F.sum("count").over(Window.partitionBy(stratum)) >= quota
+    left = F.when(is_enough, quota - sum_before("count", [stratum], "slot"))
     places = (
         candidates.groupBy(stratum, "stratum_rows", "slot")
         .count()
         .select(
             F.col(stratum).alias("stratum"),
             F.col("slot").alias("open_slot"),
-            (quota - sum_before("count", [stratum], "slot")).alias("places"),
+            left.otherwise(F.raise_error("Too few candidates; try another seed")).alias("places"),
         )
         .where("places > 0")
     )

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from outlay.errors import DataQualityError
+from outlay.operators import sampling
 from outlay.operators.dimensions import validate_keys
 from outlay.operators.graph import connected_components, links_by_code, nearest_sources
 from outlay.operators.quantiles import exact_quantiles
@@ -199,3 +200,9 @@ def test_the_size_of_blocks_does_not_change_the_lots(spark):
     lots = bag(with_lots(copies, seed=1, copies_per_block=7))
     assert lots == bag(with_lots(copies, seed=1))
     assert len({lot for *_, lot in lots}) == 32
+
+
+def test_a_sample_that_falls_short_fails(population, monkeypatch):
+    monkeypatch.setattr(sampling, "_SPARE", -12)
+    with pytest.raises(Exception, match="Too few candidates"):
+        stratified_sample(population, "area", 100, seed=1).collect()
