@@ -5,10 +5,10 @@ with each other, so an office with a million tenants costs a million rows. Every
 written to the shared folder, which keeps plans short and makes a lost executor cheap.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from outlay.operators.skew import lookup_table
+from outlay.operators.skew import lookup_table, with_group_figures
 from outlay.operators.staging import union_all
 from outlay.sources.scratch import materialize, materialize_counted
 
@@ -62,21 +62,24 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """``name``, ``hops`` and ``source`` of every name from which one of ``sources`` is reached.
 
     Of several sources at the same distance, the least is given. The search spreads from all
-    sources at once, one hop per pass, until it finds no new name.
+    sources at once, one hop per pass, until it finds no new name. Codes of a single name lead
+    nowhere and are dropped first, and every other code is dropped once it has been followed.
     """
     start = sources.select("name", F.lit(0).alias("hops"), F.col("name").alias("source"))
     frontier, found = materialize_counted(start.distinct(), "frontier")
     frontiers = [frontier]
-    least_source = F.min("source").alias("source")
+    sized = with_group_figures(memberships.dropna(subset="code"), ["code"], names=F.count("*"))
+    unfollowed = sized.where("names > 1").select("name", "code")
+    is_new = F.isnull("source") & F.isnotnull("reached_from")
     while found:
-        codes = lookup_table(memberships.join(frontier, "name"), ["code"], least_source)
-        # Links work both ways, so only the last two frontiers can be met again.
-        reached = (
-            memberships.join(codes, "code")
-            .groupBy("name")
-            .agg(F.lit(len(frontiers)).alias("hops"), least_source)
-            .join(union_all(frontiers[-2:]), "name", "left_anti")
+        met = unfollowed.join(frontier.drop("hops"), "name", "left")
+        step = with_group_figures(met, ["code"], reached_from=F.min("source"))
+        new_names = Observation()
+        step = materialize(step.observe(new_names, F.count_if(is_new).alias("rows")), "hop")
+        frontier = step.where(is_new).groupBy("name").agg(
+            F.lit(len(frontiers)).alias("hops"), F.min("reached_from").alias("source")
         )
-        frontier, found = materialize_counted(reached, "frontier")
         frontiers.append(frontier)
+        unfollowed = step.where(F.isnull("reached_from")).select("name", "code")
+        found = new_names.get["rows"]
     return union_all(frontiers)
