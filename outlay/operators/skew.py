@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MOST_HOT_KEYS = 500
+
 
 def lookup_table(df: DataFrame, keys: Sequence[Column | str], *aggregates: Column) -> DataFrame:
     """One row per distinct ``keys`` with the aggregates, fit to be joined to skewed rows.
@@ -19,6 +21,23 @@ def lookup_table(df: DataFrame, keys: Sequence[Column | str], *aggregates: Colum
     return table.select("lookup_key.*", *table.columns[1:])
 
 
+def join_around_hot_keys(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+    """Inner or left join of stored rows to a table with one row per key; hot rows stay in place.
+
+    Adaptive execution cannot divide what a single task has read, and repeated rows compress so well
+    that one task may read most of a hot key. So if Spark will not broadcast the whole table, a
+    one-pass sketch finds at most ``MOST_HOT_KEYS`` keys, and only their part of it is broadcast.
+    """
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if size <= settings.autoBroadcastJoinThreshold():
+        return rows.join(table, key, how)
+    frequent = rows.freqItems([key], support=1 / MOST_HOT_KEYS).first()[0]
+    is_hot = F.col(key).isin([value for value in frequent if value is not None])
+    in_place = rows.where(is_hot | F.isnull(key)).join(F.broadcast(table.where(is_hot)), key, how)
+    return rows.where(~is_hot & F.isnotnull(key)).join(table, key, how).unionByName(in_place)
+
+
 def join_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join on columns that both sides have, with null matching null."""
     renamed = {key: f"looked_up_{key}" for key in keys}

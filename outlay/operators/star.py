@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from outlay.functions.money import added_up, payments_and_spend, total
 from outlay.functions.names import least_spelling, member_key
+from outlay.operators.skew import join_around_hot_keys
 from outlay.operators.staging import ensure_columns
 from outlay.schemas import TABLES, text_schema
+from outlay.sources.scratch import materialize
 
 FACTS = "fact_invoice"
 FACT_COLUMNS = tuple(TABLES[FACTS].names)
@@ -78,6 +80,10 @@ class StarSchema:
         facts = facts.where(F.col(DATE.key).between(first_month * 100, last_month * 100 + 99))
         if FACT_PARTITION in facts.columns:
             facts = facts.where(F.col(FACT_PARTITION).between(first_month, last_month))
+        return self.with_facts(facts)
+
+    def with_facts(self, facts: DataFrame) -> "StarSchema":
+        """The same dimensions around other facts."""
         return StarSchema(lambda name: facts if name == FACTS else self._table(name))
 
 
@@ -95,9 +101,15 @@ def with_members(
     return rows
 
 
-def star_join(star: StarSchema, dimensions: Sequence[Dimension], how: str = "inner") -> DataFrame:
-    """The facts joined to the given dimensions, and to no others."""
-    return with_members(star.facts, star, dimensions, how)
+def star_join(
+    star: StarSchema, dimensions: Sequence[Dimension], how: str = "inner", traced: bool = False
+) -> DataFrame:
+    """The facts joined to the given dimensions, and to no others; ``traced`` keeps their file."""
+    facts = star.traced_facts if traced else star.facts
+    if SUPPLIER in dimensions:
+        suppliers = star[SUPPLIER].select(SUPPLIER.key, SUPPLIER.value)
+        facts = join_around_hot_keys(facts, suppliers, SUPPLIER.key, how)
+    return with_members(facts, star, [other for other in dimensions if other != SUPPLIER], how)
 
 
 def described_facts(star: StarSchema) -> DataFrame:
@@ -106,6 +118,32 @@ def described_facts(star: StarSchema) -> DataFrame:
     return star_join(star, DIMENSIONS, "left").select(DATE.key, *values, "amount")
 
 
+def facts_by_file(star: StarSchema) -> DataFrame:
+    """The same with each fact's ``source_file`` in place of its date key."""
+    values = (dimension.value for dimension in DIMENSIONS)
+    return star_join(star, DIMENSIONS, "left", traced=True).select("source_file", *values, "amount")
+
+
+def with_comparable_names(described: DataFrame) -> DataFrame:
+    """Names without the case that depends on which load first met a member."""
+    return described.withColumns({d.value: member_key(d.value) for d in NAMED_DIMENSIONS})
+
+
+def monthly_subtotals(star: StarSchema) -> StarSchema:
+    """The warehouse with its facts summed, in one pass, per month and key of each named dimension.
+
+    A subtotal has a key for its own dimension only, and one day of its month as the date. So any
+    report of spend by one dimension and whole months gives the same rows here; counts do not.
+    """
+    keys, month = [dimension.key for dimension in NAMED_DIMENSIONS], ["cal_year", "cal_month"]
+    subtotals = (
+        star.facts.join(star[DATE], DATE.key, "left")
+        .groupingSets([[key, *month] for key in keys], *keys, *month)
+        .agg(F.min(DATE.key).alias(DATE.key), F.sum("amount").alias("amount"))
+    )
+    return star.with_facts(materialize(subtotals.select(*FACT_COLUMNS), "subtotals"))
+
+
 def dated_facts(star: StarSchema) -> DataFrame:
     """The facts with a known date, and their ``full_date``, ``year``, ``quarter`` and ``month``."""
     calendar = star[DATE].selectExpr(

@@ -17,6 +17,7 @@ from outlay.operators.star import (
     Dimension,
     StarSchema,
     dated_facts,
+    reaggregate_spend,
     spend_by,
     star_join,
     with_names,
@@ -85,29 +86,20 @@ def dashboard_slices(star: StarSchema) -> DataFrame:
     """The headline figures under every mix of month, type and area filters; null means all.
 
     Members go by key, and supplier counts are exact. A cube with a distinct count would shuffle
-    every fact eight times. Here a supplier's distinct cells, at most one per month, type and area,
-    are brought together first, and are counted towards their eight slices where they lie.
+    every fact eight times. Here facts are first summed per supplier and cell, and each sum then
+    counts towards its eight slices. Every shuffle is keyed on a slice too, so no task gathers all
+    of a busy supplier.
     """
     filters = ["year_month", EXPENSE_TYPE.key, EXPENSE_AREA.key]
     months = star[DATE].select("date_key", year_month("full_date").alias("year_month"))
     facts = star_join(star, [EXPENSE_TYPE, EXPENSE_AREA]).join(months, "date_key")
-
-    def in_every_slice(cells: DataFrame) -> DataFrame:
-        for name in filters:
-            cells = cells.withColumn(name, F.explode(F.array(name, F.lit(None))))
-        return cells
-
-    spend = in_every_slice(facts.groupBy(filters).agg(*payments_and_spend()))
-    paid = facts.select(SUPPLIER.key, *filters).dropna().distinct().repartition(SUPPLIER.key)
-    suppliers = in_every_slice(paid).distinct().groupBy(filters).count()
-    return (
-        spend.unionByName(suppliers, allowMissingColumns=True)
-        .groupBy(filters)
-        .agg(
-            added_up("payment_count").alias("payment_count"),
-            total("total_spend").alias("total_spend"),
-            added_up("count").alias("supplier_count"),
-        )
+    cells = facts.groupBy(SUPPLIER.key, *filters).agg(*payments_and_spend())
+    for name in filters:
+        cells = cells.withColumn(name, F.explode(F.array(name, F.lit(None))))
+    return reaggregate_spend(cells, [SUPPLIER.key, *filters]).groupBy(filters).agg(
+        added_up("payment_count").alias("payment_count"),
+        total("total_spend").alias("total_spend"),
+        F.count(SUPPLIER.key).alias("supplier_count"),
     )
 
 
