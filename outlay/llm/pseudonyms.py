@@ -25,23 +25,49 @@ from outlay.llm.tasks import with_computed
 
 FIRST_DATE, LAST_DATE = date(1900, 1, 1), date(2099, 12, 31)
 
+# The countries whose international bank account numbers have each length.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU",
+    21: "CH HR LI LV",
+    22: "BG BH DE GB GE IE ME RS",
+    23: "AE GI IL",
+    24: "AD CZ ES MD PK RO SA SE SK TN",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC SM",
+    28: "AL AZ CY HU LB PL",
+    29: "BR EG QA UA",
+    30: "JO KW MU",
+    31: "MT",
+}
+
 # How each kind is written. Only the layout counts here, so a pseudonym is found where its original
 # was. Where two kinds could start at one place, the first listed wins.
 LAYOUTS = {
-    "email": r"(?<![.%+-])[\w.%+-]{1,64}@(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,24}",
-    "iban": r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)",
+    "email": r"[\w.%+-]{1,64}@(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,24}",
+    "iban": "|".join(
+        rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    ),
     "card": r"(?<!\d\.)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "date": r"\d{4}[-/]\d\d[-/]\d\d|\d\d[-/.]\d\d[-/.]\d{4}",
     "ipv4": r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)",
-    "phone": (
-        r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
-        r"|\+\d(?:[ -]?\(\d{1,4}\))?(?:[ -]?\d){7,14}"
-    ),
 }
+# An international number has no fixed length, so after ten digits it yields to any other value.
+LAYOUTS["phone"] = (
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
+    r"|\+\d{1,3}[ -]?\(\d{1,4}\)(?:[ -]?\d){6,10}"
+    rf"|\+\d(?:[ -]?\d){{7,9}}(?:(?:-| (?!{'|'.join(LAYOUTS.values())}))?\d){{0,5}}"
+)
+_ANY_VALUE = "|".join(f"(?P<{kind}>{layout})" for kind, layout in LAYOUTS.items())
+# The first lookahead only saves time: it skips the words that have no digit and no at sign.
 _FINDER = re.compile(
-    r"(?<!\w)(?:{})(?=T\d\d:|\W|$)".format("|".join(f"(?P<{k}>{v})" for k, v in LAYOUTS.items())),
-    re.ASCII,
+    rf"(?<!\w)(?=[A-Za-z_.%+(-]{{0,64}}+[\d@])(?:{_ANY_VALUE})(?=T\d\d:|\W|$)", re.ASCII
 )
 _OCTETS_BY_LENGTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SSN_FIELDS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
