@@ -1,14 +1,15 @@
 """From raw documents to token ids: language, near copies, benchmark leaks, secrets, encoding.
 
 Each stage takes the documents that the one before it kept and returns them with the same columns;
-the last returns their tokens. Null and repeated values are treated as each operator describes, extra
-columns pass through whatever their names, and an empty table stays empty.
+the last returns their tokens. Null and repeated values are treated as each operator describes,
+extra columns pass through whatever their names, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outlay.llm.bpe import encode_documents
+from outlay.llm.bpe import encode_and_decode
+from outlay.llm.columns import whole_text
 from outlay.llm.decontamination import drop_contaminated
 from outlay.llm.languages import LanguageModel
 from outlay.llm.near_duplicates import Similarity, drop_near_duplicates
@@ -38,9 +39,13 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``ids`` of every document."""
-    encoded = encode_documents(docs.select("doc_id", "text"))
-    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids")
+    """``doc_id``, ``n_tokens`` and ``ids`` of every document, and whether they decode to it."""
+    return encode_and_decode(docs.select("doc_id", "text")).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        "ids",
+        (F.col("decoded") == whole_text()).alias("round_trips"),
+    )
 
 
 STAGES = [
