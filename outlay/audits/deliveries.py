@@ -4,19 +4,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outlay.functions.dates import file_month, file_sender, utc_date, year_month
+from outlay.functions.money import added_up
 from outlay.operators.skew import with_group_figures
-from outlay.sources.csv_deliveries import check_headers, split_records
+from outlay.sources.csv_deliveries import (
+    LARGE_FILE_BYTES,
+    check_headers,
+    cut_records,
+    field_count,
+    is_header,
+)
 from outlay.sources.scratch import materialize
 
 
-def delivered_files(files: DataFrame) -> DataFrame:
+def delivered_files(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """Per delivery, accepted or not: what its header lacks, and its good and bad records."""
-    is_data = F.col("record_number") > 0
-    fits = F.size("values") == F.col("header_fields")
     verdict = ("delivery_id", "file_name", "accepted", "header_fields", "missing_columns")
-    return split_records(files).groupBy(*verdict).agg(
-        F.count_if(is_data & fits).alias("good_records"),
-        F.count_if(is_data & ~fits).alias("bad_records"),
+    is_large = F.col("is_large")
+    # A small file is shuffled as a few counts, and a large one as records for many tasks to parse.
+    alike = cut_records(files, large_file_bytes).groupBy(
+        *verdict,
+        F.when(~is_large & ~is_header(), field_count("record")).alias("fields"),
+        F.when(is_large, F.col("record")).alias("unparsed"),
+    )
+    fits = F.coalesce("fields", field_count("unparsed")) == F.col("header_fields")
+    return alike.count().groupBy(*verdict).agg(
+        added_up(F.when(fits, F.col("count"))).alias("good_records"),
+        added_up(F.when(~fits, F.col("count"))).alias("bad_records"),
     )
 
 
@@ -24,7 +37,8 @@ def delivery_calendar(files: DataFrame) -> DataFrame:
     """Per sender and month, whether a usable file came and how many days after the month's end.
 
     A sender owes every month from its first to the latest that anyone has reported on. A file
-    that is named after a month yet to begin, or after none, is left out.
+    sent before its month began counts for its own sender, but makes nobody else owe that month.
+    A file that is named after no month has no place in the calendar.
     """
     month, published = F.col("month"), F.col("published")
     named = check_headers(files).select(
@@ -33,20 +47,22 @@ def delivery_calendar(files: DataFrame) -> DataFrame:
         utc_date("published_at").alias("published"),
         "accepted",
     )
-    delivered = named.where(month <= published).groupBy("sender", month).agg(
+    delivered = named.where(month.isNotNull()).groupBy("sender", month).agg(
+        F.bool_or(month <= published).alias("had_begun"),
         F.count("*").alias("deliveries"),
         F.min(F.when(F.col("accepted"), published)).alias("first_accepted"),
     )
     delivered = materialize(delivered, "delivered")
-    senders = with_group_figures(delivered, [], latest=F.max(month)).groupBy("sender", "latest")
+    latest = F.max(F.when(F.col("had_begun"), month))
+    due = with_group_figures(delivered, [], latest=latest).where(month <= F.col("latest"))
     months = F.sequence(F.min(month), F.col("latest"), F.expr("INTERVAL '1' MONTH"))
-    owed = senders.agg(F.explode(months).alias("month"))
+    owed = due.groupBy("sender", "latest").agg(F.explode(months).alias("month"))
     status = (
         F.when(F.isnotnull("first_accepted"), "received")
         .when(F.isnotnull("deliveries"), "rejected")
         .otherwise("missing")
     )
-    return owed.join(delivered, ["sender", "month"], "left").select(
+    return owed.join(delivered, ["sender", "month"], "full").select(
         "sender",
         year_month(month).alias("year_month"),
         status.alias("status"),

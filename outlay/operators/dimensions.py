@@ -108,6 +108,12 @@ def build_fact(
     return facts.select(*FACT_COLUMNS, *carried)
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A short text that is the same for the same rows in any order, and else almost surely not."""
+    hashes = F.xxhash64(*rows.columns).cast("decimal(28,0)")
+    return "{} rows, {}".format(*rows.agg(F.count("*"), F.sum(hashes)).first())
+
+
 def validate_keys(members: Mapping[Dimension, DataFrame]) -> None:
     """Raise unless every dimension's keys are unique and not null; Parquet enforces neither."""
     keys = union_all(

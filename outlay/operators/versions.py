@@ -1,7 +1,7 @@
 """Versions of a file that its publisher delivered more than once.
 
 Versions are ordered by publication time and then by delivery number, never by arrival.
-``deliveries`` is always the result of ``check_headers``.
+``deliveries`` always has one row per delivery, with the verdict on its header.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from outlay.functions.dates import utc_date
 from outlay.schemas import LINE_COLUMNS
-from outlay.sources.csv_deliveries import check_headers, imported_rows
+from outlay.sources.csv_deliveries import cut_records, deal_out, is_header, parse_records
 from outlay.sources.scratch import materialize
 
 VERSION_ORDER = ("published_at", "delivery_id")
@@ -50,16 +50,21 @@ def changed_lines(files: DataFrame) -> DataFrame:
     """The lines whose number of copies differs between a delivery and the one it replaces.
 
     A row counts as "after" for its own delivery and as "before" for the next one, so a single
-    aggregation does the work of an outer join. Files that came only once are never parsed.
+    aggregation does the work of an outer join. The bytes are read once, and those of a file that
+    came only once are not even decoded.
     """
-    roles = successions(check_headers(files)).select(
+    resent = materialize(files.groupBy("file_name").count().where("count > 1"), "resent")
+    records = cut_records(files.join(resent, "file_name", "left_semi"))
+    records = materialize(records, "records")
+    roles = successions(records.where(is_header())).select(
         F.col("delivery_id").alias("later_id"),
         F.explode(F.array("previous_id", "delivery_id")).alias("delivery_id"),
     )
     roles = materialize(roles, "successions")
     is_after = F.col("delivery_id") == F.col("later_id")
     return (
-        imported_rows(files.join(roles, "delivery_id", "left_semi"))
+        parse_records(deal_out(records))
+        .where("NOT is_header AND reason IS NULL")
         .join(roles, "delivery_id")
         .groupBy("later_id", "source_file", *LINE_COLUMNS)
         .agg(

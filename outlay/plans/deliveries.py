@@ -1,7 +1,7 @@
 """Importing delivered CSV files, and keeping staging current when a file is sent again.
 
-Imported rows are only ever appended. Staging is those rows whose delivery is the current one of
-its file, so replacing a file changes one row of ``current_deliveries`` and rewrites no data.
+``imported_rows`` is the history: every usable record of every delivery, only ever appended to.
+``current_staging`` holds just the current version of each file, and is what later steps read.
 """
 
 import logging
@@ -10,14 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outlay.operators.versions import current_deliveries
+from outlay.plans.maintenance import delete_rows
 from outlay.session import side_by_side
 from outlay.sources.csv_deliveries import (
     IMPORTED_COLUMNS,
+    LARGE_FILE_BYTES,
     QUARANTINE_COLUMNS,
+    RECORD_COLUMNS,
     VERDICT_COLUMNS,
+    cut_records,
+    deal_out,
     parse_records,
 )
-from outlay.sources.output import Load, OutputFolder
+from outlay.sources.output import Load
+from outlay.sources.scratch import materialize_counted
 
 log = logging.getLogger(__name__)
 
@@ -25,40 +31,74 @@ IMPORTED_ROWS = "imported_rows"
 QUARANTINE = "quarantine"
 DELIVERIES = "deliveries"
 CURRENT_DELIVERIES = "current_deliveries"
-# Written beside the rows, so that the verdicts need no second pass over the files. Not published.
-_HEADERS = "headers"
+CURRENT_STAGING = "current_staging"
+# Written beside the rows, so that nothing needs a second pass over the files. Not published.
+_HEADERS, _UNPARSED = "headers", "unparsed"
 
 
-def import_deliveries(load: Load, files: DataFrame) -> None:
-    """Import the deliveries not seen before, and record which version of each file is current.
+def import_deliveries(
+    load: Load, files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES
+) -> None:
+    """Import the deliveries not seen before, and keep ``current_staging`` current if there is one.
 
     Rejected files and records go to quarantine with their reason. Deliveries may come in any
-    order, in any batches and more than once.
+    order, in any batches and more than once. The bytes are read once: small files are parsed on
+    the spot, while the records of large ones are set aside and then parsed by many tasks.
     """
     if DELIVERIES in load:
         files = files.join(load.table(DELIVERIES), "delivery_id", "left_anti")
-    destination = (
-        F.when(F.col("is_header"), _HEADERS)
-        .when(F.isnull("reason"), IMPORTED_ROWS)
-        .otherwise(QUARANTINE)
-    )
-    parsed = parse_records(files)
-    tables = {IMPORTED_ROWS: IMPORTED_COLUMNS, QUARANTINE: QUARANTINE_COLUMNS}
-    headers = load.route(parsed, destination, {**tables, _HEADERS: parsed.columns})[_HEADERS]
-    load.forget(_HEADERS)
-    verdicts = headers.select(*VERDICT_COLUMNS)
-    so_far = verdicts.unionByName(load.table(DELIVERIES)) if DELIVERIES in load else verdicts
+    written = _route(load, parse_records(cut_records(files, large_file_bytes), put_off_large=True))
+    if load.rows_added[_UNPARSED]:
+        _route(load, parse_records(deal_out(written[_UNPARSED])))
+    headers = written[_HEADERS]
+    load.forget(_HEADERS, _UNPARSED)
     side_by_side(
         load.spark,
         lambda: load.append(QUARANTINE, headers.where("NOT accepted").select(*QUARANTINE_COLUMNS)),
-        lambda: load.append(DELIVERIES, verdicts),
-        lambda: load.replace(CURRENT_DELIVERIES, current_deliveries(so_far)),
+        lambda: load.append(DELIVERIES, headers.select(*VERDICT_COLUMNS)),
     )
     if quarantined := load.rows_added[QUARANTINE]:
         log.warning("Quarantined %d file(s) and record(s) in %s", quarantined, load.path)
+    if CURRENT_STAGING in load:
+        _replace_versions(load, load.added(IMPORTED_ROWS))
+
+
+def upsert_deliveries(load: Load, files: DataFrame) -> DataFrame:
+    """Import deliveries, and return ``current_staging`` with each file at its newest version.
+
+    ``current_deliveries`` records which version that is. Of the rows already in staging, only the
+    folders that hold a replaced version are rewritten.
+    """
+    import_deliveries(load, files)
+    if CURRENT_STAGING not in load:
+        _replace_versions(load, load.table(IMPORTED_ROWS))
+    return load.table(CURRENT_STAGING)
+
+
+def _route(load: Load, parsed: DataFrame) -> dict[str, DataFrame]:
+    destination = (
+        F.when(F.col("is_header"), _HEADERS)
+        .when(F.col("is_large"), _UNPARSED)
+        .when(F.isnull("reason"), IMPORTED_ROWS)
+        .otherwise(QUARANTINE)
+    )
+    tables = {
+        IMPORTED_ROWS: IMPORTED_COLUMNS,
+        QUARANTINE: QUARANTINE_COLUMNS,
+        _HEADERS: parsed.columns,
+        _UNPARSED: RECORD_COLUMNS,
+    }
+    return load.route(parsed, destination, tables)
 
 
-def current_staging(folder: OutputFolder) -> DataFrame:
-    """The rows of each file's current version."""
-    current = folder.table(CURRENT_DELIVERIES)
-    return folder.table(IMPORTED_ROWS).join(current, "delivery_id", "left_semi")
+def _replace_versions(load: Load, offered: DataFrame) -> None:
+    """Take replaced versions out of staging, and put in the ``offered`` rows that are current."""
+    before = load.table(CURRENT_DELIVERIES) if CURRENT_STAGING in load else None
+    entering = load.replace(CURRENT_DELIVERIES, current_deliveries(load.table(DELIVERIES)))
+    if before is not None:
+        leaving = before.join(entering, "delivery_id", "left_anti").select("delivery_id")
+        leaving, any_leaving = materialize_counted(leaving, "replaced")
+        if any_leaving:
+            delete_rows(load, CURRENT_STAGING, leaving)
+        entering = entering.join(before, "delivery_id", "left_anti")
+    load.append(CURRENT_STAGING, offered.join(entering, "delivery_id", "left_semi"))

@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outlay.plans.deliveries import IMPORTED_ROWS, current_staging
 from outlay.sources.output import Load
 
 
@@ -14,17 +13,10 @@ def _in_even_files(rows: DataFrame) -> DataFrame:
 
 
 def compact(load: Load) -> list[str]:
-    """Rewrite each table that is spread over several folders as one, and return their names.
-
-    Readers see the same rows afterwards, except that imported rows of replaced deliveries are
-    dropped.
-    """
+    """Rewrite each table that is spread over several folders as one, and return their names."""
     scattered = [name for name in load.row_counts() if len(load.folders(name)) > 1]
     for name in scattered:
-        if name == IMPORTED_ROWS:
-            load.replace(name, _in_even_files(current_staging(load)))
-        else:
-            load.rewrite(name, load.folder_sizes(name), _in_even_files)
+        load.rewrite(name, load.folder_sizes(name), _in_even_files)
     return scattered
 
 

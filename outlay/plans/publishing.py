@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from outlay.operators.cleaning import NameMask
 from outlay.operators.staging import align_schema
-from outlay.operators.star import StarSchema
+from outlay.operators.star import StarSchema, monthly_subtotals
 from outlay.plans.blocklists import Blocklists
 from outlay.plans.corrections import restate_extracts
-from outlay.plans.deliveries import current_staging, import_deliveries
+from outlay.plans.deliveries import upsert_deliveries
 from outlay.plans.warehouse import check_conversions, load_warehouse, merge_extracts
 from outlay.reports import dashboard, expenses, suppliers
 from outlay.session import side_by_side
@@ -36,8 +36,9 @@ def export_report(load: Load, star: StarSchema, name: str) -> DataFrame:
 
 
 def export_reports(load: Load, star: StarSchema) -> None:
-    """Export all five standard reports."""
-    side_by_side(load.spark, *(partial(export_report, load, star, name) for name in REPORTS))
+    """Export all five standard reports, from one pass over the facts."""
+    subtotals = monthly_subtotals(star)
+    side_by_side(load.spark, *(partial(export_report, load, subtotals, name) for name in REPORTS))
 
 
 def publish_dashboard(load: Load, star: StarSchema) -> None:
@@ -85,7 +86,6 @@ def refresh_dashboard(
 ) -> OutputFolder:
     """Import new deliveries, rebuild the warehouse and write the dashboard, as one load."""
     with new_load(files.sparkSession, output) as load:
-        import_deliveries(load, files)
-        load_warehouse(load, align_schema(current_staging(load)), blocklists, mask)
+        load_warehouse(load, align_schema(upsert_deliveries(load, files)), blocklists, mask)
         refresh_published(load, datasets=True)
     return load

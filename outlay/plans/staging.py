@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outlay.errors import DataQualityError
+from outlay.errors import DataQualityError, OutputFolderError
 from outlay.operators.cleaning import NameMask, clean_staging, is_blank
 from outlay.operators.screening import (
     BLANK,
@@ -17,6 +17,7 @@ from outlay.operators.screening import (
     clean_and_screen,
 )
 from outlay.operators.staging import union_extracts
+from outlay.operators.star import FACTS
 from outlay.plans.blocklists import Blocklists, load_blocklists
 from outlay.sources.output import Load, OutputFolder
 
@@ -43,6 +44,8 @@ def load_staging(load: Load, extracts: Iterable[DataFrame], append: bool = False
 
 def write_clean_staging(load: Load, staged: DataFrame, mask: NameMask = NameMask()) -> DataFrame:
     """Write the cleaned lines, and check that no blank line is among them."""
+    if SCREENED_TABLES[BLANK] in load:
+        raise OutputFolderError(f"Unscreened lines cannot replace the screened ones in {load.path}")
     cleaned = load.replace(CLEAN_STAGING, clean_staging(staged, mask))
     if cleaned.where(is_blank()).count():
         raise DataQualityError("Blank rows are left after cleaning")
@@ -73,6 +76,8 @@ def purge_staging(
     load: Load, staged: DataFrame, blocklists: Blocklists, mask: NameMask = NameMask()
 ) -> DataFrame:
     """Write the cleaned lines without those of barred suppliers, and check that none is left."""
+    if FACTS in load:
+        raise OutputFolderError(f"New staging tables would not fit the facts in {load.path}")
     load.forget(*SCREENED_TABLES.values())
     barred = load_blocklists(load, blocklists)
     kept = append_screened(load, staged, barred, mask)[KEPT]

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from outlay.errors import DataQualityError, OutputFolderError
 from outlay.operators.cleaning import NameMask
-from outlay.operators.dimensions import build_fact, kept_values, new_members, validate_keys
+from outlay.operators.dimensions import (
+    build_fact,
+    fingerprint,
+    kept_values,
+    new_members,
+    validate_keys,
+)
 from outlay.operators.screening import KEPT, BarredNames
 from outlay.operators.staging import union_all
 from outlay.operators.star import (
@@ -40,19 +46,23 @@ log = logging.getLogger(__name__)
 LOADED_FILES = "loaded_files"
 BARRED_SUPPLIERS = "barred_suppliers"
 BARRED_FACTS = "barred_facts"
+RESTATED_FILES = "restated_files"
 # The tables in which every row names the ``source_file`` that it came from.
 TRACED_TABLES = (*SCREENED_TABLES.values(), CONVERSION_FAILURES, LOADED_FILES, FACTS, BARRED_FACTS)
 
 # Note of the highest key in use per dimension, which saves every merge a scan of all facts.
 _HIGHEST_KEYS = "highest_keys"
+# Note, per copied dimension, of what it was copied from and above which key its own keys start.
+_ORIGINS = "origins"
+# Note of whether batch jobs or a stream add to the warehouse.
+_FED_BY = "fed_by"
 
 
 def load_warehouse(
     load: Load, staged: DataFrame, blocklists: Blocklists, mask: NameMask = NameMask()
 ) -> StarSchema:
     """Clean and screen staged lines into a new star schema, in place of any earlier one."""
-    load.forget(*TRACED_TABLES, BARRED_SUPPLIERS)
-    forget_dimensions(load, DIMENSIONS)
+    forget_warehouse(load)
     return merge_extracts(load, staged, blocklists, mask)
 
 
@@ -60,11 +70,29 @@ def merge_extracts(
     load: Load, staged: DataFrame, blocklists: Blocklists, mask: NameMask = NameMask()
 ) -> StarSchema:
     """Add the lines of those source files that the warehouse has not loaded before."""
+    add_new_files(load, staged, load_blocklists(load, blocklists), mask)
+    return StarSchema(load.table)
+
+
+def add_new_files(
+    load: Load, staged: DataFrame, barred: BarredNames, mask: NameMask = NameMask()
+) -> None:
+    """``merge_extracts`` for lists that are already loaded."""
+    claim_warehouse(load, "batch jobs")
     if LOADED_FILES in load:
         unloaded = staged.join(load.table(LOADED_FILES), "source_file", "left_anti")
         staged = unloaded.select(*staged.columns)
-    add_payments(load, staged, load_blocklists(load, blocklists), mask)
-    return StarSchema(load.table)
+    add_payments(load, staged, barred, mask)
+
+
+def claim_warehouse(load: Load, feeder: str) -> None:
+    """Raise if another kind of feeder adds to this warehouse.
+
+    Batch jobs know what they have loaded by file name and a stream by its checkpoint, so together
+    they would load some lines twice and others not at all.
+    """
+    if (current := load.notes.setdefault(_FED_BY, feeder)) != feeder:
+        raise OutputFolderError(f"The warehouse in {load.path} is fed by {current}")
 
 
 def add_payments(
@@ -74,8 +102,8 @@ def add_payments(
 
     ``staged`` is read once. Every later step reads the few columns it needs from cleaned staging.
     """
-    if FACTS in load and (missing := [d.table for d in DIMENSIONS if d.table not in load]):
-        raise OutputFolderError(f"{load.path} holds facts without {', '.join(missing)}")
+    if FACTS in load:
+        _require_dimensions(load)
     written = append_screened(load, staged, barred, mask)
     files = union_all(written.values()).groupBy("source_file").agg(F.count("*").alias("row_count"))
     side_by_side(
@@ -132,6 +160,7 @@ def extend_dimensions(
 
     Stored members never change. Returns the whole dimensions.
     """
+    claim_warehouse(load, "batch jobs")
     barred = load_blocklists(load, blocklists)
     members = _append_members(load, kept_values(cleaned, barred, dimensions), dimensions)
     validate_keys(members)
@@ -156,43 +185,68 @@ def _append_members(
     return dict(zip(dimensions, tables))
 
 
+def forget_warehouse(load: Load) -> None:
+    """Leave out the facts, the dimensions and every record of how they were loaded."""
+    load.forget(*TRACED_TABLES, BARRED_SUPPLIERS, RESTATED_FILES)
+    load.notes.pop(_FED_BY, None)
+    forget_dimensions(load, DIMENSIONS)
+
+
 def forget_dimensions(load: Load, dimensions: Sequence[Dimension]) -> None:
     """Start the dimensions afresh, so that their next members are numbered from 1."""
     for dimension in dimensions:
         load.forget(dimension.table, retired_keys_table(dimension))
-        load.notes.get(_HIGHEST_KEYS, {}).pop(dimension.table, None)
+        for note in (_HIGHEST_KEYS, _ORIGINS):
+            load.notes.get(note, {}).pop(dimension.table, None)
 
 
 def copy_dimensions(
     load: Load, members: Mapping[Dimension, DataFrame], facts: DataFrame | None = None
 ) -> None:
-    """Start from a copy of each stored dimension, unless the output folder already has it.
+    """Start from a copy of each stored dimension, or carry on with the copy made earlier.
 
     New keys will lie above those of the members and of ``facts``, so that a new member cannot
-    adopt a stored fact whose own member is missing.
+    adopt a stored fact whose own member is missing. A dimension in the output folder that came from
+    elsewhere, or whose new keys are not clear of ``facts``, is refused.
     """
-    highest_keys = load.notes.setdefault(_HIGHEST_KEYS, {})
+    highest_keys, origins = (load.notes.setdefault(note, {}) for note in (_HIGHEST_KEYS, _ORIGINS))
 
     def copy(dimension: Dimension) -> None:
-        keys = load.replace(dimension.table, members[dimension]).select(dimension.key)
-        if facts is not None:
-            keys = keys.unionByName(facts.select(dimension.key))
-        if dimension != DATE:
-            highest_keys[dimension.table] = keys.agg(F.max(dimension.key)).first()[0] or 0
+        name, stored = dimension.table, members[dimension]
+        source, highest = fingerprint(stored), _highest_key(dimension, stored, facts)
+        if name not in load:
+            load.replace(name, stored)
+            origins[name], highest_keys[name] = {"source": source, "keys_above": highest}, highest
+        elif origins.get(name, {}).get("source") != source:
+            raise OutputFolderError(f"{name} in {load.path} is not a copy of the stored dimension")
+        elif origins[name]["keys_above"] < highest:
+            raise OutputFolderError(f"{name} in {load.path} gives out keys that stored facts use")
 
-    side_by_side(load.spark, *(partial(copy, d) for d in members if d.table not in load))
+    side_by_side(load.spark, *(partial(copy, dimension) for dimension in members))
+
+
+def _highest_key(dimension: Dimension, members: DataFrame, facts: DataFrame | None) -> int:
+    """0 for dates, whose keys are not counted up."""
+    if dimension == DATE:
+        return 0
+    keys = union_all(rows.select(dimension.key) for rows in (members, facts) if rows is not None)
+    return keys.agg(F.max(dimension.key)).first()[0] or 0
 
 
 def copy_warehouse(load: Load, stored: StarSchema) -> None:
-    """Start from a copy of a stored warehouse, unless the output folder already has one."""
-    if FACTS in load:
-        return
+    """Start from a copy of a stored warehouse, or carry on with the copy made earlier."""
     members = {dimension: stored[dimension] for dimension in DIMENSIONS}
-    side_by_side(
-        load.spark,
-        lambda: copy_dimensions(load, members, stored.facts),
-        lambda: append_facts(load, stored.traced_facts),
-    )
+    steps = [lambda: copy_dimensions(load, members, stored.facts)]
+    if FACTS in load:
+        _require_dimensions(load)
+    else:
+        steps.append(lambda: append_facts(load, stored.traced_facts))
+    side_by_side(load.spark, *steps)
+
+
+def _require_dimensions(load: Load) -> None:
+    if missing := [dimension.table for dimension in DIMENSIONS if dimension.table not in load]:
+        raise OutputFolderError(f"{load.path} holds facts without {', '.join(missing)}")
 
 
 def retired_keys_table(dimension: Dimension) -> str:

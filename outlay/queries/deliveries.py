@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outlay.audits import deliveries
 from outlay.operators.versions import changed_lines
-from outlay.plans.deliveries import IMPORTED_ROWS, current_staging, import_deliveries
+from outlay.plans.deliveries import IMPORTED_ROWS, import_deliveries, upsert_deliveries
 from outlay.queries import inputs
-from outlay.sources.output import OutputFolder, new_load
+from outlay.sources.output import new_load
 
 
 def csv_import(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -15,7 +15,9 @@ def csv_import(spark: SparkSession, data_dir: str, output: str | None = None) ->
     One row per usable record of every delivery, replaced ones included. Each file is read in its
     own encoding and by its own header, so senders need not agree on either.
     """
-    return _imported(spark, data_dir, output).table(IMPORTED_ROWS)
+    with new_load(spark, inputs.output_folder(spark, output)) as load:
+        import_deliveries(load, inputs.deliveries(spark, data_dir))
+    return load.table(IMPORTED_ROWS)
 
 
 def redelivery_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -24,7 +26,8 @@ def redelivery_upsert(spark: SparkSession, data_dir: str, output: str | None = N
     One row per record of the current versions. Time of publication decides and not of arrival, and
     a rejected delivery leaves the version before it in force.
     """
-    return current_staging(_imported(spark, data_dir, output))
+    with new_load(spark, inputs.output_folder(spark, output)) as load:
+        return upsert_deliveries(load, inputs.deliveries(spark, data_dir))
 
 
 def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +55,3 @@ def delivery_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     usable, or ``missing``. A month's totals are too low until every sender's file is received.
     """
     return deliveries.delivery_calendar(inputs.deliveries(spark, data_dir))
-
-
-def _imported(spark: SparkSession, data_dir: str, output: str | None) -> OutputFolder:
-    with new_load(spark, inputs.output_folder(spark, output)) as load:
-        import_deliveries(load, inputs.deliveries(spark, data_dir))
-    return load

@@ -37,11 +37,13 @@ WITH sent AS (
     SELECT file_name[:-13] AS sender, try_cast(file_name[-11:-5] || '-01' AS DATE) AS month,
         timezone('UTC', published_at)::DATE AS published, accepted
     FROM {CSV_HEADERS}
-    WHERE regexp_matches(file_name, '_[0-9]{{4}}-[0-9]{{2}}[.]csv$') AND month <= published),
+    WHERE regexp_matches(file_name, '_[0-9]{{4}}-[0-9]{{2}}[.]csv$') AND month IS NOT NULL),
 owed AS (
-    SELECT sender, unnest(
-        generate_series(min(month), (SELECT max(month) FROM sent), INTERVAL 1 MONTH))::DATE AS month
-    FROM sent GROUP BY sender)
+    SELECT sender, unnest(generate_series(
+        min(month), (SELECT max(month) FROM sent WHERE month <= published), INTERVAL 1 MONTH
+    ))::DATE AS month
+    FROM sent GROUP BY sender
+    UNION SELECT sender, month FROM sent)
 SELECT sender, strftime(month, '%Y-%m') AS year_month,
     CASE bool_or(accepted) WHEN true THEN 'received' WHEN false THEN 'rejected' ELSE 'missing' END
         AS status,

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from outlay.functions.conversions import parse_amount
 from outlay.functions.money import total
-from outlay.functions.names import member_key
 from outlay.operators.screening import KEPT, NAME_LIST, XML_LIST
 from outlay.operators.staging import union_all, union_extracts
-from outlay.operators.star import NAMED_DIMENSIONS, StarSchema, described_facts
-from outlay.plans.deliveries import CURRENT_DELIVERIES, IMPORTED_ROWS
+from outlay.operators.star import StarSchema, described_facts, with_comparable_names
+from outlay.plans.deliveries import CURRENT_DELIVERIES, CURRENT_STAGING
 from outlay.plans.staging import SCREENED_TABLES
 from outlay.queries import inputs
 from outlay.sources.output import OutputFolder
@@ -30,7 +29,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = N
     files = stream_table(spark, data_dir, "extract_files")
     ingest.ingest_deliveries(files, output).awaitTermination()
     folder = OutputFolder(spark, output)
-    sums = folder.table(IMPORTED_ROWS).groupBy("delivery_id").agg(
+    sums = folder.table(CURRENT_STAGING).groupBy("delivery_id").agg(
         F.count("*").alias("rows"), total(parse_amount("amount")).alias("total_amount")
     )
     return folder.table(CURRENT_DELIVERIES).join(sums, "delivery_id", "left").select(
@@ -68,7 +67,7 @@ def stream_warehouse_merge(
     lists, stored = inputs.blocklists(spark, data_dir), inputs.warehouse(spark, data_dir)
     ingest.merge_lines(lines, lists, output, stored).awaitTermination()
     facts = described_facts(StarSchema(OutputFolder(spark, output).table)).drop("date_key")
-    return facts.withColumns({d.value: member_key(d.value) for d in NAMED_DIMENSIONS})
+    return with_comparable_names(facts)
 
 
 def stream_monthly_spend(

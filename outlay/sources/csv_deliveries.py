@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from outlay.functions.evaluation import evaluated_once
 from outlay.functions.text import column_name, decode_text
 from outlay.schemas import LINE_COLUMNS, REQUIRED_COLUMNS
+from outlay.sources.scratch import materialize
 from outlay.sources.tables import file_stream
 
 IMPORTED_COLUMNS = ("delivery_id", *LINE_COLUMNS, "source_file")
@@ -25,6 +26,7 @@ VERDICT_COLUMNS = (
     "missing_columns",
     "rejection",
 )
+RECORD_COLUMNS = (*VERDICT_COLUMNS, "positions", "is_large", "record_number", "record")
 
 # The records of a larger file are dealt out to other tasks, a block at a time.
 LARGE_FILE_BYTES = 8 * 2**20
@@ -62,7 +64,6 @@ def _as_deliveries(files: DataFrame, encoding: str | None) -> DataFrame:
         F.col("modificationTime").alias("published_at"),
         F.lit(encoding).cast("string").alias("file_encoding"),
         F.col("content").alias("file_bytes"),
-        F.col("length").alias("file_size"),
     )
 
 
@@ -110,45 +111,61 @@ def check_headers(files: DataFrame) -> DataFrame:
     return _with_header(files).select(*VERDICT_COLUMNS)
 
 
-def _records(files: DataFrame) -> DataFrame:
-    """One row per record, the header being number 0; a file without any gives one null record."""
+def cut_records(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+    """One row per record, the header being number 0; a file without any gives one null record.
+
+    This is the only step that reads the bytes. It marks the data records of large files with
+    ``is_large``, so that the costly parsing of their fields can be left to other tasks.
+    """
     positions = F.transform(
         F.lit(list(LINE_COLUMNS)), lambda name: (F.array_position("header", name) - 1).cast("int")
     )
-    bound = _with_header(files).select(*VERDICT_COLUMNS, positions.alias("positions"), "text")
+    bound = _with_header(files).select(
+        *VERDICT_COLUMNS, positions.alias("positions"), F.length("file_bytes").alias("size"), "text"
+    )
     records = F.posexplode_outer(F.regexp_extract_all("text", F.lit(_RECORD)))
-    return bound.select("*", records.alias("record_number", "record")).drop("text")
+    is_large = (F.col("size") > large_file_bytes) & ~is_header()
+    cut = bound.select("*", records.alias("record_number", "record"))
+    return cut.withColumn("is_large", is_large).select(*RECORD_COLUMNS)
 
 
-def split_records(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """One row per record with its ``values`` and its file's verdict.
+def is_header() -> Column:
+    """Whether a row of ``cut_records`` is the one that every delivery has."""
+    return F.zeroifnull("record_number") == 0
 
-    Only the records of large files are shuffled. Files on storage are told apart by their size
-    without being opened, so each is read once.
-    """
-    size = F.col("file_size") if "file_size" in files.columns else F.length("file_bytes")
-    is_large = size > large_file_bytes
+
+def field_count(record: Column | str) -> Column:
+    """The number of fields in a record; null for null."""
+    return F.array_size(_values(record))
+
+
+def deal_out(records: DataFrame) -> DataFrame:
+    """Stored records, with those of large files shuffled in blocks and the others left in place."""
     block = F.floor(F.col("record_number") / _RECORDS_PER_BLOCK)
-    dealt_out = _records(files.where(is_large)).repartition("delivery_id", block)
-    records = _records(files.where(~is_large)).unionByName(dealt_out)
-    return records.withColumn("values", evaluated_once(_values("record")))
+    dealt_out = records.where("is_large").repartition("delivery_id", block)
+    return records.where("NOT is_large").unionByName(dealt_out)
 
 
-def parse_records(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+def parse_records(records: DataFrame, put_off_large: bool = False) -> DataFrame:
     """One row per delivery with its verdict (``is_header``), and one per record of an accepted one.
 
     A rejected header has a ``reason``, and so has a record whose number of fields is not the
-    header's. Empty values are null; nothing is trimmed.
+    header's. Empty values are null; nothing is trimmed. With ``put_off_large``, the records of
+    large files are passed on as they came, and only they are still marked ``is_large``.
     """
-    is_header = F.coalesce("record_number", F.lit(0)) == 0
-    records = split_records(files, large_file_bytes).where(is_header | F.col("accepted"))
+    put_off = F.col("is_large") & F.lit(put_off_large)
+    records = records.where(is_header() | F.col("accepted")).withColumn(
+        "values", evaluated_once(F.when(~put_off, _values("record")))
+    )
     misfit = F.when(
-        F.size("values") != F.col("header_fields"),
+        F.array_size("values") != F.col("header_fields"),
         F.format_string("expected %d fields, found %d", "header_fields", F.size("values")),
     )
     bound = records.select(
         *VERDICT_COLUMNS,
-        is_header.alias("is_header"),
+        put_off.alias("is_large"),
+        *(F.when(put_off, F.col(name)).alias(name) for name in ("positions", "record")),
+        is_header().alias("is_header"),
         *(
             F.get("values", F.get("positions", index)).alias(name)
             for index, name in enumerate(LINE_COLUMNS)
@@ -168,7 +185,8 @@ def parse_records(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) ->
 
 def parse_deliveries(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """The imported rows (null ``reason``) together with everything that belongs in quarantine."""
-    return parse_records(files, large_file_bytes).where("NOT (is_header AND accepted)")
+    records = materialize(cut_records(files, large_file_bytes), "records")
+    return parse_records(deal_out(records)).where("NOT (is_header AND accepted)")
 
 
 def imported_rows(files: DataFrame) -> DataFrame:

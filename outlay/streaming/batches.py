@@ -29,8 +29,10 @@ def publish_batches(
 
     The batch's number is published with its rows, so a batch that Spark repeats after a stop is
     recognised and skipped. The query takes a batch ``every`` interval, such as ``"5 minutes"``;
-    without one, it works off what has arrived and ends.
+    without one, it works off what has arrived and ends. A new stream's tables are published empty
+    first, so that they can be read before anything arrives.
     """
+    _declare_tables(stream, output, name, write)
     checkpoint = f"{output}/_checkpoints/{name}"
 
     def publish(batch: DataFrame, number: int) -> None:
@@ -53,6 +55,17 @@ def publish_batches(
     )
 
 
+def _declare_tables(
+    stream: DataFrame, output: str, name: str, write: Callable[[Load, DataFrame], None]
+) -> None:
+    spark = stream.sparkSession
+    load = Load(spark, output)
+    if f"query_of_{name}" not in load.notes:
+        with load_settings(spark), short_lived_scratch(spark):
+            write(load, spark.createDataFrame([], stream.schema).limit(0))
+        load.publish()
+
+
 def in_months_of(batch: DataFrame) -> Column:
     """Whether a row's ``year_month`` occurs in the batch, where null counts as a month too.
 

@@ -7,12 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from outlay.functions.conversions import parse_date
 from outlay.functions.dates import year_month
 from outlay.operators.cleaning import NameMask, drop_blank_rows
-from outlay.operators.star import DIMENSIONS, StarSchema
+from outlay.operators.star import StarSchema
 from outlay.plans.blocklists import Blocklists, load_blocklists
-from outlay.plans.deliveries import DELIVERIES, import_deliveries
+from outlay.plans.deliveries import upsert_deliveries
 from outlay.plans.maintenance import merge_small_folders
 from outlay.plans.staging import append_screened
-from outlay.plans.warehouse import add_payments, copy_warehouse
+from outlay.plans.warehouse import add_payments, claim_warehouse, copy_warehouse
 from outlay.schemas import LINE_COLUMNS
 from outlay.sources.output import Load, new_load
 from outlay.sources.scratch import materialize
@@ -27,8 +27,8 @@ def ingest_deliveries(files: DataFrame, output: str, every: str | None = None) -
     """Import CSV deliveries as they arrive; a newer version replaces its file in staging."""
 
     def write(load: Load, batch: DataFrame) -> None:
-        import_deliveries(load, spread(batch, by="delivery_id"))
-        merge_small_folders(load, DELIVERIES, MAX_FOLDERS)
+        upsert_deliveries(load, spread(batch, by="delivery_id"))
+        _tidy(load)
 
     return publish_batches(files, output, "deliveries", write, every)
 
@@ -46,6 +46,7 @@ def screen_lines(
 
     def write(load: Load, batch: DataFrame) -> None:
         append_screened(load, spread(batch), barred, mask)
+        _tidy(load)
 
     return publish_batches(staged, output, "screening", write, every)
 
@@ -63,14 +64,14 @@ def merge_lines(
     A batch's new members and its facts are published together.
     """
     with new_load(staged.sparkSession, output) as setup:
+        claim_warehouse(setup, "a stream")
         barred = load_blocklists(setup, blocklists)
         if stored is not None:
             copy_warehouse(setup, stored)
 
     def write(load: Load, batch: DataFrame) -> None:
         add_payments(load, spread(batch), barred, mask)
-        for dimension in DIMENSIONS:
-            merge_small_folders(load, dimension.table, MAX_FOLDERS)
+        _tidy(load)
 
     return publish_batches(staged, output, "warehouse", write, every)
 
@@ -84,16 +85,22 @@ def pass_distinct_lines(staged: DataFrame, output: str, every: str | None = None
 
     def write(load: Load, batch: DataFrame) -> None:
         lines = drop_blank_rows(batch).select(*LINE_COLUMNS)
-        if SEEN_LINES in load:
+        if load.row_count(SEEN_LINES):
             repeated = materialize(seen_before(lines, load.table(SEEN_LINES)), "seen-before")
             lines = lines.join(repeated, _digest() == F.col("digest"), "left_anti")
         passed = load.append(DISTINCT_LINES, lines.distinct())
         load.append(SEEN_LINES, _identities(passed), partition_by="year_month")
-        merge_small_folders(load, SEEN_LINES, MAX_FOLDERS)
+        _tidy(load)
 
     return publish_batches(staged, output, DISTINCT_LINES, write, every)
 
 
+def _tidy(load: Load) -> None:
+    """Keep the number of folders small in every table that a batch has added to."""
+    for name in list(load.rows_added):
+        merge_small_folders(load, name, MAX_FOLDERS)
+
+
 def _digest() -> Column:
     return F.unhex(F.sha2(F.to_json(F.array(*LINE_COLUMNS)), 256))
 

@@ -8,7 +8,10 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from outlay import new_load
+from outlay.audits.deliveries import delivered_files, delivery_calendar
 from outlay.errors import DataQualityError
+from outlay.plans.deliveries import import_deliveries
 from outlay.schemas import LINE_COLUMNS, REQUIRED_COLUMNS, STAGING, TABLES
 from outlay.session import session_settings
 from outlay.sources.csv_deliveries import imported_rows, parse_deliveries
@@ -20,9 +23,7 @@ from tests.compare import bag, in_order
 HEADER = ",".join(REQUIRED_COLUMNS)
 
 each_way_of_reading = pytest.mark.parametrize(
-    "way",
-    [{}, {"large_file_bytes": 0}, {"multi_line": False}],
-    ids=["whole files", "split files", "single lines"],
+    "way", [{}, {"multi_line": False}], ids=["whole files", "single lines"]
 )
 
 
@@ -53,9 +54,35 @@ def test_deliveries_are_read_as_pythons_csv_module_reads_them(spark, request, ta
     assert bag(imported_rows(files)) == bag(expected)
 
 
-def test_dealing_out_large_files_changes_nothing(spark, awkward_dir):
+def test_dealing_out_large_files_changes_nothing(spark, awkward_dir, tmp_path):
     files = read_table(spark, awkward_dir, "extract_files")
     assert bag(parse_deliveries(files, large_file_bytes=1500)) == bag(parse_deliveries(files))
+    assert bag(delivered_files(files, large_file_bytes=1500)) == bag(delivered_files(files))
+
+    def imported(large_file_bytes):
+        with new_load(spark, str(tmp_path / str(large_file_bytes))) as load:
+            import_deliveries(load, files, large_file_bytes)
+        return {name: bag(load.table(name)) for name in load.row_counts()}
+
+    assert imported(1500) == imported(10**9)
+
+
+def test_an_early_delivery_is_received_and_makes_nobody_owe_its_month(spark):
+    def sent(number, name, *day):
+        return number, name, datetime(*day, tzinfo=UTC), None, HEADER.encode()
+
+    files = [
+        sent(1, "a_2016-11.csv", 2016, 10, 31),
+        sent(2, "b_2016-12.csv", 2017, 1, 2),
+        sent(3, "b_2061-12.csv", 2017, 1, 2),
+    ]
+    calendar = delivery_calendar(spark.createDataFrame(files, TABLES["extract_files"]))
+    assert bag(calendar.drop("days_after_month")) == [
+        ("a", "2016-11", "received", 1),
+        ("a", "2016-12", "missing", 0),
+        ("b", "2016-12", "received", 1),
+        ("b", "2061-12", "received", 1),
+    ]
 
 
 def test_one_large_file_is_parsed_by_several_tasks(spark):
@@ -90,7 +117,7 @@ def test_quarantine_keeps_the_evidence_and_says_why(spark):
     ]
 
 
-@pytest.mark.parametrize("encoding", ["UTF-8", "ISO-8859-1"])
+@pytest.mark.parametrize("encoding", ["UTF-8", "ISO-8859-1", "iso-8859-1"])
 @each_way_of_reading
 def test_monthly_files_of_two_layouts_become_staging_rows(spark, tmp_path, encoding, way):
     description = "two\nlines" if way.get("multi_line", True) else "back\\slash"
@@ -107,15 +134,27 @@ def test_monthly_files_of_two_layouts_become_staging_rows(spark, tmp_path, encod
     ]
 
 
-def test_records_that_span_lines_and_splits_are_rejoined(spark, tmp_path):
+@each_way_of_reading
+def test_a_stray_quote_in_a_monthly_file_is_an_ordinary_character(spark, tmp_path, way):
+    (tmp_path / "a.csv").write_text(f'{HEADER}\n12" pipe{"," * 11}\nnext{"," * 11}\n')
+    staged = scan_monthly_csv(spark, [str(tmp_path)], **way)
+    assert bag(staged.select("department")) == [('12" pipe',), ("next",)]
+
+
+@pytest.mark.parametrize("split_bytes", ["1500", "128m"])
+def test_records_that_span_lines_are_read_alike_at_any_size(spark, tmp_path, split_bytes):
     rng = random.Random(12)
     lines = [payment_line(rng) for _ in range(400)]
     lines[7]["description"] = 'longer than "a split"\n\n' * 500
     for name in ("a.csv", "b.csv"):
         (tmp_path / name).write_bytes(("\r\n" + csv_text(lines) + "\n").encode())
-    expected = [tuple(line.get(column) or None for column in LINE_COLUMNS) for line in lines]
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
-        staged = scan_monthly_csv(spark, [str(tmp_path)], large_file_bytes=0)
+    # A line break inside a field is read as a line feed, whichever kind the file uses.
+    expected = [
+        tuple((line.get(column) or "").replace("\r\n", "\n") or None for column in LINE_COLUMNS)
+        for line in lines
+    ]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        staged = scan_monthly_csv(spark, [str(tmp_path)])
         assert bag(staged) == bag((*row, name) for row in expected for name in ("a.csv", "b.csv"))
 
 

@@ -11,7 +11,13 @@ from outlay import NameMask, OutputFolder, new_load
 from outlay.errors import OutputFolderError
 from outlay.operators.star import DIMENSIONS, FACTS, described_facts
 from outlay.plans.corrections import purge_warehouse
-from outlay.plans.deliveries import IMPORTED_ROWS, QUARANTINE, current_staging, import_deliveries
+from outlay.plans.deliveries import (
+    CURRENT_STAGING,
+    IMPORTED_ROWS,
+    QUARANTINE,
+    import_deliveries,
+    upsert_deliveries,
+)
 from outlay.plans.maintenance import compact
 from outlay.plans.staging import CONVERSION_FAILURES, SCREENED_TABLES, load_staging
 from outlay.plans.warehouse import (
@@ -114,6 +120,50 @@ def test_no_job_leaves_facts_with_keys_of_other_members(spark, awkward_dir, outp
         merge_extracts(load, staged, lists)
 
 
+@pytest.mark.parametrize(
+    ("first", "refused", "accepted"),
+    [
+        (
+            "supplier_dimension_build",
+            ["supplier_dimension_upsert", "warehouse_merge", "stream_warehouse_merge"],
+            "staging_clean",
+        ),
+        (
+            "supplier_dimension_upsert",
+            ["warehouse_merge", "stream_warehouse_merge", "monthly_close"],
+            "supplier_dimension_build",
+        ),
+        (
+            "warehouse_merge",
+            ["stream_warehouse_merge", "staging_clean", "name_blocklist_purge"],
+            "supplier_dimension_upsert",
+        ),
+        (
+            "stream_warehouse_merge",
+            ["warehouse_merge", "supplier_dimension_upsert", "supplier_dimension_build"],
+            "warehouse_load",
+        ),
+        ("warehouse_load", ["warehouse_merge", "staging_clean"], "warehouse_member_merge"),
+        ("staging_clean", ["warehouse_merge"], "supplier_dimension_upsert"),
+        ("csv_import", [], "redelivery_upsert"),
+    ],
+)
+def test_a_job_that_finds_another_jobs_tables_is_right_or_publishes_nothing(
+    spark, awkward_dir, output, first, refused, accepted
+):
+    QUERIES[first](spark, awkward_dir, output)
+    version = OutputFolder(spark, output).version
+    for name in refused:
+        with pytest.raises(OutputFolderError):
+            QUERIES[name](spark, awkward_dir, output)
+    assert OutputFolder(spark, output).version == version
+    # Which new keys are given out depends on whether stored facts had to be avoided.
+    result = QUERIES[accepted](spark, awkward_dir, output)
+    result = result.drop("supplier_key") if "stored_key" in result.columns else result
+    statement = f"SELECT {', '.join(result.columns)} FROM ({statement_of(accepted)})"
+    assert_same_as_sql(result, statement, awkward_dir)
+
+
 def test_merging_members_leaves_one_per_name_and_changes_no_report(spark, awkward_dir, output):
     loading.warehouse_member_merge(spark, awkward_dir, output)
     before, after = (auditing.warehouse_key_check(spark, at) for at in (awkward_dir, output))
@@ -186,8 +236,9 @@ def test_deliveries_may_come_in_any_order_and_twice(spark, awkward_dir, output,
     order = random.Random(8).sample(range(1, 61), 60)
     for batch in (order[:25], order[15:45], order[45:], order[:10]):
         with new_load(spark, output) as load:
-            import_deliveries(load, files.where(F.col("delivery_id").isin(batch)))
-    assert_same_as_sql(current_staging(load), statement_of("redelivery_upsert"), awkward_dir)
+            upsert_deliveries(load, files.where(F.col("delivery_id").isin(batch)))
+    published = spark.read.parquet(*OutputFolder(spark, output).folders(CURRENT_STAGING))
+    assert_same_as_sql(published, statement_of("redelivery_upsert"), awkward_dir)
 
     with new_load(spark, str(tmp_path / "at-once")) as at_once:
         import_deliveries(at_once, files)
@@ -195,7 +246,19 @@ def test_deliveries_may_come_in_any_order_and_twice(spark, awkward_dir, output,
 
     with new_load(spark, output) as load:
         compact(load)
-    assert_same_as_sql(load.table(IMPORTED_ROWS), statement_of("redelivery_upsert"), awkward_dir)
+    assert_same_as_sql(load.table(CURRENT_STAGING), statement_of("redelivery_upsert"), awkward_dir)
+    assert_same_as_sql(load.table(IMPORTED_ROWS), statement_of("csv_import"), awkward_dir)
+
+
+def test_a_redelivery_rewrites_only_the_folders_that_held_its_file(spark, awkward_dir, output):
+    files = read_table(spark, awkward_dir, "extract_files")
+    one_file, early = F.col("file_name") == awkward.DELIVERED_FILES[0], F.col("delivery_id") < 30
+    folders = []
+    for batch in (one_file, ~one_file & early, ~one_file):
+        with new_load(spark, output) as load:
+            upsert_deliveries(load, files.where(batch))
+        folders.append(set(load.folders(CURRENT_STAGING)))
+    assert folders[1] & folders[2] == folders[0]
 
 
 def test_the_detail_export_has_one_folder_per_month(spark, awkward_dir, output):

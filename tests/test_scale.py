@@ -5,22 +5,27 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from outlay import OutputFolder, StarSchema
+from outlay import OutputFolder, StarSchema, new_load
 from outlay.audits.blocklists import blocked_spend
+from outlay.audits.deliveries import delivered_files
 from outlay.operators.dimensions import build_fact, new_members
 from outlay.operators.ranking import rank_all
 from outlay.operators.screening import BarredNames
 from outlay.operators.skew import with_group_figures
 from outlay.operators.staging import align_schema
-from outlay.operators.star import DIMENSIONS
+from outlay.operators.star import DIMENSIONS, FACTS, described_facts
+from outlay.operators.versions import changed_lines
+from outlay.plans.deliveries import import_deliveries
 from outlay.queries import inputs, loading
 from outlay.queries.catalog import named_queries
+from outlay.reports.dashboard import dashboard_slices
 from outlay.session import session_settings
-from outlay.sources.csv_deliveries import parse_records, read_delivered_files
+from outlay.sources.scratch import materialize
+from outlay.sources.tables import read_table
 from outlay.sources.typed_lists import literal_blocklist
 from outlay.streaming.batches import in_months_of, publish_batches
 from outlay.streaming.ingest import SEEN_LINES, seen_before
-from tests.compare import assert_same_as_sql, statement_of
+from tests.compare import assert_same_as_sql, bag, statement_of
 
 QUERIES = named_queries()
 
@@ -101,7 +106,7 @@ def test_a_hot_key_is_split_in_the_batches_of_a_stream_too(spark, hot_lines, tmp
 
     with session_settings(spark, AS_IF_LARGE):
         publish_batches(stream, output, "screening", write).awaitTermination()
-    assert "skew=true" in plans[0]
+    assert "skew=true" in plans[-1]
 
 
 def test_both_kinds_of_list_share_one_join(spark, hot_lines):
@@ -126,12 +131,45 @@ def test_a_small_batch_does_not_shuffle_the_seen_lines(spark, awkward_dir, outpu
     assert "LeftSemi, BuildRight" in plan and "hashpartitioning" not in plan
 
 
-def test_delivered_files_are_sorted_by_size_before_they_are_opened(spark, tmp_path):
-    (tmp_path / "small.csv").write_text("Department")
-    (tmp_path / "large.csv").write_text("Department" * 10)
-    plan = executed_plan(parse_records(read_delivered_files(spark, str(tmp_path)), 99))
-    assert plan.count("FileScan") == 2
-    assert "LessThanOrEqual(length,99)" in plan and "GreaterThan(length,99)" in plan
+@pytest.mark.parametrize("job", ["import", "audit", "changes"])
+def test_the_bytes_of_a_delivery_are_read_once(spark, awkward_dir, output, job):
+    files, reads = read_table(spark, awkward_dir, "extract_files"), spark.sparkContext.accumulator(0)
+
+    @F.udf("binary", useArrow=False)
+    def counted(content):
+        reads.add(1)
+        return content
+
+    files = files.withColumn("file_bytes", counted.asNondeterministic()("file_bytes"))
+    if job == "import":
+        with new_load(spark, output) as load:
+            import_deliveries(load, files, large_file_bytes=1500)
+    else:
+        (delivered_files(files, 1500) if job == "audit" else changed_lines(files)).collect()
+    assert reads.value == files.count()
+
+
+@pytest.fixture(scope="module")
+def hot_star(hot_lines):
+    members = {d: materialize(new_members(hot_lines, d), d.table) for d in DIMENSIONS}
+    tables = {dimension.table: rows for dimension, rows in members.items()}
+    return StarSchema((tables | {FACTS: materialize(build_fact(hot_lines, members), FACTS)}).get)
+
+
+def test_the_facts_of_a_hot_supplier_meet_their_member_without_a_shuffle(spark, hot_star):
+    expected = bag(described_facts(hot_star))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}):
+        described = described_facts(hot_star)
+        plan = executed_plan(described)
+        assert bag(described) == expected
+    assert re.search(r"PushedFilters: \[.*Not\((In|EqualTo)\(supplier_key, ?\[?1\b", plan)
+    assert re.search(r"BroadcastHashJoin \[supplier_key", plan)
+
+
+def test_slices_never_gather_one_supplier_in_one_task(spark, hot_star):
+    plan = executed_plan(dashboard_slices(hot_star))
+    assert not re.search(r"hashpartitioning\(supplier_key#\w+, \d+\)", plan)
+    assert len(re.findall(r"FileScan.*amount", plan)) == 1
 
 
 @pytest.mark.parametrize(

@@ -19,6 +19,9 @@ from tests.compare import assert_same_as_sql, bag, statement_of
 from tests.faults import stop_at_batch
 
 STREAMED = ("payment_extracts", "payment_extracts_short", "extract_files")
+each_stream = pytest.mark.parametrize(
+    "name", [name for name in named_queries() if name.startswith("stream_")]
+)
 
 
 class Arrivals:
@@ -40,7 +43,7 @@ class Arrivals:
         return str(self.folder)
 
 
-@pytest.mark.parametrize("name", [name for name in named_queries() if name.startswith("stream_")])
+@each_stream
 def test_stops_before_and_after_publishing_lose_and_double_nothing(
     spark, awkward_dir, tmp_path, output, monkeypatch, name
 ):
@@ -55,6 +58,24 @@ def test_stops_before_and_after_publishing_lose_and_double_nothing(
     assert_same_as_sql(run(spark, arrivals.next(), output), statement_of(name), awkward_dir)
 
 
+@each_stream
+def test_a_stream_has_its_tables_before_anything_arrives(spark, empty_dir, tmp_path, name):
+    for table in TABLES:
+        if table in STREAMED:
+            (tmp_path / f"{table}.parquet").mkdir()
+        else:
+            awkward.write_file(tmp_path / f"{table}.parquet", table, [])
+    assert_same_as_sql(getattr(streams, name)(spark, str(tmp_path)), statement_of(name), empty_dir)
+
+
+def test_a_stream_merges_the_folders_of_its_batches(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(ingest, "MAX_FOLDERS", 2)
+    arrivals = Arrivals(tmp_path / "arriving", instalments=3)
+    for _ in range(3):
+        streams.stream_clean_and_screen(spark, arrivals.next(), output)
+    assert len(OutputFolder(spark, output).folders("clean_staging")) == 1
+
+
 def test_no_member_is_added_twice_across_batches(spark, awkward_dir, tmp_path, output):
     arrivals = Arrivals(tmp_path / "arriving", instalments=2)
     for _ in range(2):
