@@ -5,14 +5,18 @@ from pyspark.sql import functions as F
 
 from outlay.functions.evaluation import evaluated_once
 from outlay.functions.money import added_up, payments_and_spend, total
-from outlay.functions.names import member_key, normalize_name
+from outlay.functions.names import member_key, normalize_name, trimmed_key
 from outlay.operators.cleaning import add_clean_columns
 from outlay.operators.dimensions import distinct_names
 from outlay.operators.screening import KEPT, NAME_LIST, XML_LIST, BarredNames, clean_and_screen
 from outlay.operators.similarity import near_matches
 from outlay.operators.skew import lookup_table
+from outlay.operators.star import reaggregate_spend
 from outlay.sources.scratch import materialize
 
+# How closely an XML entry fits a payment: by name only, by entity too, or by expense area as well.
+SCOPES = ("elsewhere", "listed_entity", "listed_area")
+
 
 def find_suppliers(staged: DataFrame, names: DataFrame) -> DataFrame:
     """The suppliers that are among the given names, ignoring case and trailing spaces."""
@@ -83,6 +87,34 @@ def blocked_spend(staged: DataFrame, barred: BarredNames) -> DataFrame:
     )
 
 
+def spend_by_scope(cleaned: DataFrame, entries: DataFrame) -> DataFrame:
+    """Payments and spend per supplier on the XML lists and closest ``scope`` of its entries.
+
+    An attribute that an entry lacks covers everything. Payments are summed per name, entity and
+    area, and each sum looks up the seven forms of entry that could cover it, so it does not matter
+    how often a supplier is listed.
+    """
+    place = ["name_key", "entity", "expense_area"]
+    entity, area, absent = F.col("entity"), F.col("expense_area"), F.lit(None).cast("string")
+
+    def comparable(supplier: str) -> list[Column]:
+        return [trimmed_key(raw).alias(name) for raw, name in zip([supplier, *place[1:]], place)]
+
+    def covers(entities: list[Column], areas: list[Column]) -> Column:
+        forms = [(0, absent, absent), *((1, one, absent) for one in entities)]
+        forms += [(2, one, other) for one in entities for other in areas]
+        keys = (F.struct(F.lit(closeness), "name_key", *named) for closeness, *named in forms)
+        form = "struct<closeness: int, name: string, entity: string, area: string>"
+        return F.explode(F.array(*(key.cast(form) for key in keys))).alias("cover")
+
+    listed = entries.select(comparable("supplier_name")).dropna(subset="name_key")
+    listed = listed.select(covers([entity], [area])).distinct()
+    sums = cleaned.groupBy(comparable("supplier")).agg(*payments_and_spend("clean_amount"))
+    covered = sums.select("*", covers([entity, absent], [area, absent])).join(listed, "cover")
+    scope = F.lit(list(SCOPES))[F.max("cover.closeness")].alias("scope")
+    return reaggregate_spend(covered.groupBy(sums.columns).agg(scope), ["name_key", "scope"])
+
+
 def near_misses(staged: DataFrame, typed_names: DataFrame) -> DataFrame:
     """Unlisted suppliers within two edits of a typed entry, both as normalized names."""
 

@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -13,10 +14,10 @@ from pyspark.sql import SparkSession
 from outlay.errors import ConfigurationError, OutlayError, OutputFolderError
 from outlay.functions.text import LATIN_1, UTF_8
 from outlay.operators.cleaning import NameMask
-from outlay.operators.staging import union_all
 from outlay.plans.blocklists import Blocklists
+from outlay.plans.closing import close_month
 from outlay.plans.corrections import purge_warehouse, reinstate_suppliers, withdraw_files
-from outlay.plans.deliveries import IMPORTED_ROWS, current_staging
+from outlay.plans.loose_files import gather_blocklists
 from outlay.plans.maintenance import compact
 from outlay.plans.publishing import (
     export_reports,
@@ -31,8 +32,7 @@ from outlay.session import build_session
 from outlay.sources.csv_deliveries import read_delivered_files, stream_delivered_files
 from outlay.sources.monthly_csv import scan_monthly_csv
 from outlay.sources.output import OutputFolder, new_load
-from outlay.sources.typed_lists import literal_blocklist, read_typed_list
-from outlay.sources.xml_lists import read_xml_lists
+from outlay.sources.typed_lists import read_typed_list
 from outlay.streaming.ingest import ingest_deliveries
 
 Command = Callable[[argparse.Namespace], None]
@@ -60,6 +60,19 @@ def _load(args: argparse.Namespace) -> None:
     _print_tables(folder)
 
 
+def _close(args: argparse.Namespace) -> None:
+    """Purge, tidy, extend and correct a copy of a stored warehouse, and export the reports."""
+    spark = _session()
+    scan = partial(scan_monthly_csv, spark, encoding=args.encoding)
+    staged, stored = scan(args.extracts), inputs.warehouse(spark, args.warehouse)
+    corrected = scan(args.corrected) if args.corrected else staged.limit(0)
+    lists = _blocklists(spark, args)
+    folder = close_month(stored, staged, corrected, lists, args.output, _mask(args))
+    _print_tables(folder)
+    for step, facts in folder.notes["close"].items():
+        print(f"{step}: {facts['added']:,} facts added, {facts['removed']:,} removed")
+
+
 def _report(args: argparse.Namespace) -> None:
     """Export the five standard reports on a warehouse, or on a range of its months."""
     star = inputs.warehouse(_session(), args.warehouse)
@@ -115,10 +128,7 @@ def _withdraw(args: argparse.Namespace) -> None:
 def _sql(args: argparse.Namespace) -> None:
     """Run a Spark SQL query on the tables of an output folder."""
     spark = _session()
-    folder = OutputFolder(spark, args.output)
-    folder.create_views()
-    if IMPORTED_ROWS in folder:
-        current_staging(folder).createOrReplaceTempView("current_staging")
+    OutputFolder(spark, args.output).create_views()
     spark.sql(args.statement).show(args.rows, truncate=False)
 
 
@@ -183,12 +193,8 @@ def _session() -> SparkSession:
 
 def _blocklists(spark: SparkSession, args: argparse.Namespace) -> Blocklists:
     typed = [read_typed_list(spark, path) for path in args.typed_list]
-    return Blocklists(
-        xml_documents=read_xml_lists(spark, args.xml_list) if args.xml_list else None,
-        typed_names=union_all([literal_blocklist(spark, args.bar), *typed]),
-        repair_xml=not args.valid_xml,
-        fail_on_malformed=args.fail_on_malformed,
-    )
+    lists = gather_blocklists(spark, args.xml_list, typed, args.bar)
+    return replace(lists, repair_xml=not args.valid_xml, fail_on_malformed=args.fail_on_malformed)
 
 
 def _mask(args: argparse.Namespace) -> NameMask:
@@ -262,6 +268,11 @@ def _parser() -> argparse.ArgumentParser:
         help="stop if more of a file's lines than this have a date or amount that does not convert",
     )
 
+    option = command("close", _close, _file_options, _list_options, _mask_options)
+    option("warehouse", help="the warehouse that the first close into the output starts from")
+    option("extracts", nargs="+", help="the month's CSV files")
+    option("--corrected", action="append", metavar="PATH", help="new versions of earlier files")
+
     option = command("report", _report)
     option("warehouse", help="the output folder of a load, or a folder of Parquet tables")
     option("--output", required=True, help="the folder to publish the reports to")

@@ -27,12 +27,13 @@ from outlay.plans.staging import SCREENED_TABLES, append_screened
 from outlay.plans.warehouse import (
     BARRED_FACTS,
     BARRED_SUPPLIERS,
+    RESTATED_FILES,
     TRACED_TABLES,
     add_kept_lines,
+    add_payments,
     append_facts,
     copy_dimensions,
-    forget_dimensions,
-    merge_extracts,
+    forget_warehouse,
     retired_keys_table,
 )
 from outlay.session import side_by_side
@@ -42,24 +43,42 @@ from outlay.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 
-def withdraw_files(load: Load, files: DataFrame) -> None:
-    """Delete the lines and facts of every ``source_file`` in ``files``; dimension members stay.
+def withdraw_files(load: Load, files: DataFrame) -> DataFrame:
+    """Delete the lines and facts of every ``source_file`` in ``files``, and return those names.
 
-    Only the loads that brought those files in are rewritten. The files can then be merged again.
+    Dimension members stay. Only the loads that brought those files in are rewritten. The files can
+    then be merged again.
     """
     names = materialize(files.select("source_file").distinct(), "withdrawn")
     tables = [table for table in TRACED_TABLES if load.row_count(table)]
     deleted = side_by_side(load.spark, *(partial(delete_rows, load, t, names) for t in tables))
     load.notes["withdrawal"] = dict(zip(tables, deleted))
     log.info("Rows withdrawn: %s", load.notes["withdrawal"])
+    return names
 
 
 def restate_extracts(
     load: Load, staged: DataFrame, blocklists: Blocklists, mask: NameMask = NameMask()
 ) -> StarSchema:
-    """Merge staged files, each in place of whatever was loaded under its name before."""
-    withdraw_files(load, staged)
-    return merge_extracts(load, staged, blocklists, mask)
+    """Merge staged files, each in place of whatever was loaded under its name before.
+
+    ``restated_files`` records their names with the version of the output folder that took them in.
+    """
+    restate_lines(load, staged, load_blocklists(load, blocklists), mask)
+    return StarSchema(load.table)
+
+
+def restate_lines(
+    load: Load, staged: DataFrame, barred: BarredNames, mask: NameMask = NameMask()
+) -> int:
+    """``restate_extracts`` for lists that are already loaded. Returns the facts it removed."""
+    names = withdraw_files(load, staged)
+    side_by_side(
+        load.spark,
+        lambda: add_payments(load, staged, barred, mask),
+        lambda: load.append(RESTATED_FILES, names.withColumn("version", F.lit(load.version))),
+    )
+    return load.notes["withdrawal"].get(FACTS, 0)
 
 
 def purge_warehouse(load: Load, blocklists: Blocklists, stored: StarSchema | None = None) -> None:
@@ -69,19 +88,28 @@ def purge_warehouse(load: Load, blocklists: Blocklists, stored: StarSchema | Non
     Members and facts are published together, so no fact is ever seen without its member.
     """
     if stored is not None:
-        load.forget(BARRED_SUPPLIERS, BARRED_FACTS)
+        forget_warehouse(load)
+    purge_barred(load, load_blocklists(load, blocklists), stored)
+
+
+def purge_barred(load: Load, barred: BarredNames, stored: StarSchema | None = None) -> int:
+    """The purge itself, for lists that are already loaded. Returns the facts it removed."""
     star = stored or StarSchema(load.table)
     suppliers, facts = star[SUPPLIER], star.traced_facts
     load.forget(SUPPLIER.table, FACTS)
-    _append_screened_members(load, suppliers, facts, load_blocklists(load, blocklists))
+    _append_screened_members(load, suppliers, facts, barred)
     load.notes["purge"] = {name: load.rows_added[name] for name in (BARRED_SUPPLIERS, BARRED_FACTS)}
     log.info("Deleted from the warehouse: %s", load.notes["purge"])
+    return load.notes["purge"][BARRED_FACTS]
 
 
-def reinstate_suppliers(load: Load, blocklists: Blocklists, mask: NameMask = NameMask()) -> None:
+def reinstate_suppliers(
+    load: Load, blocklists: Blocklists, mask: NameMask = NameMask()
+) -> DataFrame:
     """Bring back the payments of suppliers that ``blocklists``, the lists now in force, let pass.
 
     That covers lines held back at their load and facts purged since. No loaded fact is read.
+    Returns the facts that this load added, which the note ``reinstatement`` counts.
     """
     barred = load_blocklists(load, blocklists)
     if BARRED_SUPPLIERS in load:
@@ -93,7 +121,11 @@ def reinstate_suppliers(load: Load, blocklists: Blocklists, mask: NameMask = Nam
         lines = union_extracts(map(load.table, held_back))
         load.forget(*held_back)
         add_kept_lines(load, append_screened(load, lines, barred, mask)[KEPT])
-    log.info("Reinstated %d payment(s)", load.rows_added[FACTS])
+    restored = load.added(FACTS)
+    counts = restored.agg(F.count_distinct(SUPPLIER.key), F.count("*")).first()
+    load.notes["reinstatement"] = dict(zip(("suppliers", "facts"), counts))
+    log.info("Reinstated: %s", load.notes["reinstatement"])
+    return restored
 
 
 def _append_screened_members(
@@ -121,7 +153,7 @@ def merge_repeated_members(load: Load, stored: StarSchema | None = None) -> None
     Reports that go by name are the same afterwards.
     """
     if stored is not None:
-        forget_dimensions(load, DIMENSIONS)
+        forget_warehouse(load)
         copy_dimensions(load, {d: stored[d] for d in DIMENSIONS}, stored.facts)
     facts = (stored or StarSchema(load.table)).traced_facts
 
@@ -136,6 +168,9 @@ def merge_repeated_members(load: Load, stored: StarSchema | None = None) -> None
         )[retired]
 
     retired_keys = side_by_side(load.spark, *(partial(retire_keys, d) for d in NAMED_DIMENSIONS))
+    any_retired = any(load.rows_added[retired_keys_table(d)] for d in NAMED_DIMENSIONS)
+    if stored is None and not any_retired:
+        return
 
     def repointed(rows: DataFrame) -> DataFrame:
         for dimension, retired in zip(NAMED_DIMENSIONS, retired_keys):

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from outlay.audits import blocklists, extracts, payments, repairs, suppliers, warehouse
 from outlay.queries import inputs
 from outlay.sources.tables import read_table
-from outlay.sources.xml_lists import shred_xml_blocklist, validate_xml
+from outlay.sources.xml_lists import scoped_entries, shred_xml_blocklist, validate_xml
 
 
 def blank_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,6 +193,16 @@ def blocked_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocklists.blocked_spend(inputs.staged(spark, data_dir), barred)
 
 
+def blocklist_scope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of the spend that the XML lists remove lies outside what their entries name.
+
+    One row per barred name and ``scope``: ``listed_area``, ``listed_entity`` or ``elsewhere``.
+    Screening goes by name alone, so this is what an entry for one unit costs all the others.
+    """
+    entries = scoped_entries(read_table(spark, data_dir, "blocklist_xml"))
+    return blocklists.spend_by_scope(inputs.cleaned(spark, data_dir), entries)
+
+
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of every file: blank, barred or loaded.
 
@@ -278,7 +288,7 @@ def audit_sample(
     """Draw a repeatable random one percent of each expense area's payments.
 
     One row per drawn fact. Sizes are rounded up, so auditors see even the smallest area, and the
-    draw does not depend on how the table is stored.
+    same files and seed give the same draw on any cluster.
     """
     return payments.audit_sample(inputs.warehouse(spark, data_dir).facts, one_in, seed)
 

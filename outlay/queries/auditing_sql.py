@@ -12,10 +12,12 @@ from outlay.queries.inputs_sql import (
     OUTCOME,
     STAGED,
     XML_ENTRIES,
+    XML_LISTS,
     member,
     normalized,
     on_typed_list,
     trimmed,
+    xml_attribute,
 )
 from outlay.queries.loading_sql import named_members
 from outlay.schemas import DECLARED_LENGTHS
@@ -258,3 +260,22 @@ SELECT a.*, CASE bool_or(earlier.last_date >= a.first_date)
 FROM addresses a LEFT JOIN addresses earlier
     ON earlier.name_key = a.name_key AND earlier.first_date < a.first_date
 GROUP BY ALL"""
+
+BLOCKLIST_SCOPE_AUDIT = f"""
+WITH listed AS (
+    SELECT {trimmed(xml_attribute("tag", "SupplierName"))} AS name,
+        {trimmed(xml_attribute("tag", "Entity"))} AS body,
+        {trimmed(xml_attribute("tag", "ExpenseArea"))} AS area
+    FROM (SELECT unnest(entries) AS tag FROM {XML_LISTS})),
+met AS (
+    SELECT line, name, clean_amount, body IS NULL OR body = {trimmed("entity")} AS in_entity,
+        area IS NULL OR area = {trimmed("expense_area")} AS in_area
+    FROM (SELECT *, row_number() OVER () AS line FROM {CLEANED})
+    JOIN listed ON name = {trimmed("supplier")}),
+scoped AS (
+    SELECT name, clean_amount,
+        CASE WHEN bool_or(in_entity AND in_area) THEN 'listed_area'
+            WHEN bool_or(in_entity) THEN 'listed_entity' ELSE 'elsewhere' END AS scope
+    FROM met GROUP BY line, name, clean_amount)
+SELECT name AS name_key, scope, count(*) AS payment_count, sum(clean_amount) AS total_spend
+FROM scoped GROUP BY name, scope"""

@@ -31,6 +31,11 @@ def staged_for_loading(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(staged(spark, data_dir))
 
 
+def corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole new versions of the extracts that their publishers have corrected."""
+    return spread(read_table(spark, data_dir, "corrected_extracts"))
+
+
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-blank lines with their typed columns."""
     return clean_staging(staged(spark, data_dir))

@@ -94,18 +94,24 @@ documents AS (
             AND bool_and(NOT closes OR element IS NOT DISTINCT FROM last_opened)
             AND bool_and(depth > 0 OR regexp_matches(token, '^(<[?!]|\s*$)')) AS balanced,
         bool_or(depth = 1 AND element = 'Suppliers') AS is_list,
-        list(regexp_extract_all(token, '\sSupplierName\s*=\s*"([^"]*)"', 1)[1] ORDER BY place)
-            FILTER (opens AND depth = 2 AND element = 'Supplier') AS found
+        list(token ORDER BY place) FILTER (opens AND depth = 2 AND element = 'Supplier') AS found
     FROM paired GROUP BY list_id)
 SELECT list_id, xml AS repaired_text,
     coalesce(balanced AND covered = length(xml), false) AS well_formed,
     CASE WHEN well_formed THEN coalesce(if(is_list, found, NULL), []) END AS entries
 FROM repaired LEFT JOIN documents USING (list_id))"""
 
-XML_ENTRIES = rf"""(
+
+def xml_attribute(tag: str, name: str) -> str:
+    """The value of an attribute in an opening tag; null if it has none."""
+    written = rf"""regexp_extract_all({tag}, '\s{name}\s*=\s*"([^"]*)"', 1)[1]"""
+    return rf"""regexp_replace({written}, '\r\n|[\t\r\n]', ' ', 'g')
+        .replace('&apos;', '''').replace('&amp;', '&')"""
+
+
+XML_ENTRIES = f"""(
 SELECT list_id, generate_subscripts(entries, 1)::INT AS entry_number,
-    regexp_replace(unnest(entries), '\r\n|[\t\r\n]', ' ', 'g')
-        .replace('&apos;', '''').replace('&amp;', '&') AS supplier_name
+    {xml_attribute("unnest(entries)", "SupplierName")} AS supplier_name
 FROM {XML_LISTS})"""
 
 

@@ -14,10 +14,18 @@ from outlay.operators.star import (
     FACTS,
     SUPPLIER,
     Dimension,
+    StarSchema,
     described_facts,
+    facts_by_file,
+    with_comparable_names,
 )
 from outlay.plans.blocklists import Blocklists, load_blocklists
-from outlay.plans.corrections import merge_repeated_members, purge_warehouse
+from outlay.plans.corrections import (
+    merge_repeated_members,
+    purge_warehouse,
+    reinstate_suppliers,
+    restate_extracts,
+)
 from outlay.plans.staging import load_staging, purge_staging, write_clean_staging
 from outlay.plans.warehouse import (
     build_dimensions,
@@ -196,6 +204,41 @@ def warehouse_member_merge(
         return load.table(FACTS).select(*FACT_COLUMNS)
 
 
+def warehouse_restate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load a warehouse, then let each corrected extract replace all facts of its earlier version.
+
+    One row per fact afterwards, with its file and its names in comparable form. Other files' facts
+    and all keys stay as they are, and ``restated_files`` records what was replaced.
+    """
+    output, lists = inputs.output_folder(spark, output), inputs.blocklists(spark, data_dir)
+    with new_load(spark, output) as first:
+        load_warehouse(first, inputs.staged_for_loading(spark, data_dir), lists)
+    with new_load(spark, output) as load:
+        star = restate_extracts(load, inputs.corrections(spark, data_dir), lists)
+    return with_comparable_names(facts_by_file(star))
+
+
+def supplier_reinstatement(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load a warehouse, then lift the XML lists and restore the payments that only they kept out.
+
+    One row per fact afterwards, with its file, its names in comparable form and whether it was
+    ``reinstated``. The extracts are not read again: the first load set those lines aside.
+    """
+    output, lists = inputs.output_folder(spark, output), inputs.blocklists(spark, data_dir)
+    with new_load(spark, output) as first:
+        load_warehouse(first, inputs.staged_for_loading(spark, data_dir), lists)
+    with new_load(spark, output) as load:
+        restored = reinstate_suppliers(load, Blocklists(typed_names=lists.typed_names))
+    star = StarSchema(load.table)
+    described = union_all(
+        facts_by_file(star.with_facts(facts)).withColumn("reinstated", F.lit(facts is restored))
+        for facts in (first.table(FACTS), restored)
+    )
+    return with_comparable_names(described)
+
+
 def _purge(spark: SparkSession, data_dir: str, output: str | None, lists: Blocklists) -> DataFrame:
     with new_load(spark, inputs.output_folder(spark, output)) as load:
         kept = purge_staging(load, inputs.staged_for_loading(spark, data_dir), lists)

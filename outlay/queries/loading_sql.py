@@ -5,6 +5,7 @@ from outlay.queries.inputs_sql import (
     KEPT,
     STAGED,
     XML_ENTRIES,
+    kept,
     member,
     on_typed_list,
     on_xml_list,
@@ -126,3 +127,40 @@ _SURVIVING_KEYS = ", ".join(
 )
 
 WAREHOUSE_MEMBER_MERGE = f"SELECT date_key, {_SURVIVING_KEYS}, amount FROM fact_invoice f"
+
+_RESTATED_LINES = kept(f"""(
+FROM {STAGED} ANTI JOIN corrected_extracts USING (source_file)
+UNION ALL BY NAME FROM corrected_extracts)""")
+
+_COMPARABLE_NAMES = ", ".join(f"{member(source)} AS {name}" for _, source, _, name in _NAMED)
+_FACT_OF_LINE = f"source_file, clean_date AS full_date, {_COMPARABLE_NAMES}, clean_amount AS amount"
+
+WAREHOUSE_RESTATE = f"SELECT {_FACT_OF_LINE} FROM {_RESTATED_LINES}"
+
+SUPPLIER_REINSTATEMENT = f"""
+SELECT {_FACT_OF_LINE}, {on_xml_list("supplier")} AS reinstated
+FROM {CLEANED} WHERE NOT {on_typed_list("supplier")}"""
+
+_NAMES_AS_KEYS = ", ".join(f"{member(name)} AS {key}" for _, _, key, name in _NAMED)
+_STORED_MEMBERS = " ".join(f"LEFT JOIN main.{table} USING ({key})" for table, _, key, _ in _NAMED)
+_MEMBERS_IN_USE = ", ".join(
+    f"{table} AS (SELECT DISTINCT {key}, {key} AS {name} FROM closed)"
+    for table, _, key, name in _NAMED
+)
+
+# The warehouse after a monthly close, in place of the stored one. Names serve as their own keys.
+WITH_CLOSED_WAREHOUSE = f"""
+WITH corrected AS MATERIALIZED {_RESTATED_LINES},
+closed AS MATERIALIZED (
+    SELECT date_key, {_NAMES_AS_KEYS}, amount
+    FROM (FROM main.fact_invoice {_STORED_MEMBERS}) stored
+    WHERE NOT {on_xml_list("stored.supplier_name")} AND NOT {on_typed_list("stored.supplier_name")}
+    UNION ALL
+    SELECT coalesce(date_key, strftime(clean_date, '%Y%m%d')::BIGINT), {_COMPARABLE_NAMES},
+        clean_amount
+    FROM corrected LEFT JOIN main.dim_date ON full_date = clean_date),
+days AS (SELECT clean_date FROM {KEPT} UNION SELECT clean_date FROM corrected),
+calendar AS (
+    FROM main.dim_date
+    UNION ALL FROM ({date_members("days")}) ANTI JOIN main.dim_date USING (full_date)),
+dim_date AS (FROM calendar), fact_invoice AS (FROM closed), {_MEMBERS_IN_USE}"""

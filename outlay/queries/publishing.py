@@ -6,11 +6,12 @@ from pyspark.sql.types import StructType
 
 from outlay.operators.cleaning import NameMask
 from outlay.operators.staging import align_schema, union_all
+from outlay.plans.closing import close_month
 from outlay.plans.publishing import REPORTS, export_report, load_and_report, refresh_dashboard
 from outlay.queries import inputs
 from outlay.reports import dashboard, suppliers
 from outlay.sources.formats import CSV, JSON
-from outlay.sources.output import new_load
+from outlay.sources.output import OutputFolder, new_load
 
 _REPORT_ROW = """
     report string, year int, month_name string, name string, spend decimal(38,2),
@@ -42,7 +43,26 @@ def full_load_and_reports(
         inputs.output_folder(spark, output),
         mask,
     )
+    return _report_rows(folder)
 
+
+def monthly_close(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Purge, tidy, extend and correct a copy of the stored warehouse, and list its five reports.
+
+    One row per line of any report, as in ``full_load_and_reports`` but with names in lower case.
+    Running it again changes nothing and undoes no correction.
+    """
+    folder = close_month(
+        inputs.warehouse(spark, data_dir),
+        inputs.staged_for_loading(spark, data_dir),
+        inputs.corrections(spark, data_dir),
+        inputs.blocklists(spark, data_dir),
+        inputs.output_folder(spark, output),
+    )
+    return _report_rows(folder).withColumn("name", F.lower("name"))
+
+
+def _report_rows(folder: OutputFolder) -> DataFrame:
     def common_rows(report: str) -> DataFrame:
         rows = folder.table(report)
         if report == "expense_types_above_average":

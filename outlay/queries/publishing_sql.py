@@ -2,7 +2,7 @@
 
 from outlay.queries import reporting_sql as reports
 from outlay.queries.inputs_sql import CURRENT_ROWS, KEPT, kept
-from outlay.queries.loading_sql import with_new_warehouse
+from outlay.queries.loading_sql import WITH_CLOSED_WAREHOUSE, with_new_warehouse
 
 _TYPES_ABOVE_AVERAGE = f"""(
 SELECT expense_type, total_spend AS spend
@@ -49,7 +49,7 @@ SELECT strftime(full_date, '%Y-%m') AS year_month, expense_type_key, expense_are
 FROM {_DESCRIBED_FACTS}
 GROUP BY CUBE (year_month, expense_type_key, expense_area_key) HAVING payment_count > 0"""
 
-FULL_LOAD_AND_REPORTS = f"""{with_new_warehouse(KEPT)}
+_REPORT_ROWS = f"""
 SELECT 'expense_area_rank_movement' AS report, year, month_name, expense_area AS name,
     monthly_spend AS spend, rank_position, previous_rank
 FROM ({reports.EXPENSE_AREA_RANK_MOVEMENT})
@@ -68,6 +68,10 @@ UNION ALL BY NAME
 SELECT 'expense_types_above_average' AS report, expense_type AS name, spend
 FROM {_TYPES_ABOVE_AVERAGE}"""
 
+FULL_LOAD_AND_REPORTS = with_new_warehouse(KEPT) + _REPORT_ROWS
+
+MONTHLY_CLOSE = WITH_CLOSED_WAREHOUSE + _REPORT_ROWS
+
 FILES_TO_DASHBOARD = f"""{with_new_warehouse(kept(CURRENT_ROWS))}
 SELECT 'overview' AS dataset, 'total' AS label, payment_count, total_spend
 FROM ({reports.SPEND_OVERVIEW})

@@ -66,6 +66,7 @@ CLEAN_COLUMNS = _schema(
 TABLES = {
     "payment_extracts": STAGING,
     "payment_extracts_short": text_schema((*REQUIRED_COLUMNS, "source_file")),
+    "corrected_extracts": STAGING,
     "extract_files": _schema(
         delivery_id=LongType(),
         file_name=StringType(),

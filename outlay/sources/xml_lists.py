@@ -2,7 +2,7 @@
 
 Spark's ``from_xml`` accepts text after the root and ignores the case of names, and ``xpath``
 fails the job on a broken document. Each list therefore goes through a strict XML parser, in Arrow
-batches. This is the only Python in the library that runs on executors.
+batches. This is the only Python that the spend jobs run on executors.
 """
 
 from xml.parsers import expat
@@ -10,6 +10,7 @@ from xml.parsers import expat
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 # The repairs in the order they apply: ampersand, en and em dash, curly double quotes, apostrophe.
 XML_REPAIRS = (
@@ -21,9 +22,9 @@ XML_REPAIRS = (
     ("'", "&apos;"),
 )
 
-# Where an entry stands in a list, and the attribute that names its supplier.
+# Where an entry stands in a list, and its attributes by the columns that they become.
 ENTRY_PATH = ["Suppliers", "Supplier"]
-NAME_ATTRIBUTE = "SupplierName"
+ATTRIBUTES = {"supplier_name": "SupplierName", "entity": "Entity", "expense_area": "ExpenseArea"}
 
 
 def read_xml_lists(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -43,7 +44,7 @@ def sanitize_xml(text: Column | str) -> Column:
 
 
 def _parse(text: str) -> Column:
-    """``supplier_names`` and ``error_message`` of each document; one of the two is null.
+    """``entries`` and ``error_message`` of each document; one of the two is null.
 
     The functions are nested so that they travel by value: executors need not have this package.
     """
@@ -51,12 +52,12 @@ def _parse(text: str) -> Column:
     def parse_document(document: str | None) -> dict:
         if document is None:
             return {"error_message": "no document"}
-        names, open_elements = [], []
+        entries, open_elements = [], []
 
         def enter(element: str, attributes: dict[str, str]) -> None:
             open_elements.append(element)
             if open_elements == ENTRY_PATH:
-                names.append(attributes.get(NAME_ATTRIBUTE))
+                entries.append(tuple(map(attributes.get, ATTRIBUTES.values())))
 
         parser = expat.ParserCreate()
         parser.StartElementHandler = enter
@@ -65,11 +66,13 @@ def _parse(text: str) -> Column:
             parser.Parse(document, True)
         except expat.ExpatError as error:
             return {"error_message": str(error)}
-        return {"supplier_names": names}
+        return {"entries": entries}
 
-    @F.arrow_udf("struct<supplier_names: array<string>, error_message: string>")
+    entry = pa.struct(dict.fromkeys(ATTRIBUTES, pa.string()))
+    parsed = pa.struct({"entries": pa.list_(entry), "error_message": pa.string()})
+
+    @F.arrow_udf(from_arrow_type(parsed))
     def parse_documents(documents: pa.Array) -> pa.Array:
-        parsed = pa.struct({"supplier_names": pa.list_(pa.string()), "error_message": pa.string()})
         return pa.array([parse_document(document) for document in documents.to_pylist()], parsed)
 
     # Keeps the optimizer from copying the call into filters, which would parse everything twice.
@@ -87,7 +90,8 @@ def validate_xml(documents: DataFrame, repair: bool = True) -> DataFrame:
     return parsed.withColumns(
         {
             "well_formed": F.col("error_message").isNull(),
-            "entry_count": F.array_size("supplier_names").cast("bigint"),
+            "supplier_names": F.col("entries.supplier_name"),
+            "entry_count": F.array_size("entries").cast("bigint"),
         }
     )
 
@@ -108,3 +112,8 @@ def shred_xml_blocklist(documents: DataFrame, repair: bool = True) -> DataFrame:
     """``list_id``, ``entry_number`` and ``supplier_name`` of the well-formed lists' entries."""
     rows = entries_and_errors(documents, repair)
     return rows.where(F.col("error_message").isNull()).drop("error_message")
+
+
+def scoped_entries(documents: DataFrame, repair: bool = True) -> DataFrame:
+    """The entries' ``supplier_name``, with the ``entity`` and ``expense_area`` that they name."""
+    return validate_xml(documents, repair).select(F.inline("entries"))

@@ -82,6 +82,14 @@ def _extract(rng: random.Random, size: int) -> list[dict]:
     return [{**line, "source_file": rng.choice(FILES)} for line in lines]
 
 
+def _corrections(rng: random.Random) -> list[dict]:
+    """New versions of two files, a file that was never loaded, and one that comes back blank."""
+    files = [FILES[0], FILES[4], "late_2015-07.csv"]
+    lines = [{**line, "source_file": rng.choice(files)} for line in _extract(rng, 150)]
+    unseen = {"supplier": "NEWCOMER", "expense_area": "South", "date_of_payment": "02-02-2016"}
+    return [*lines, lines[0] | unseen, {"source_file": FILES[1]}]
+
+
 def _delivery(rng: random.Random, delivery_id: int, lines: list[dict]) -> dict:
     columns = list(rng.choice([LINE_COLUMNS, LINE_COLUMNS, REQUIRED_COLUMNS]))
     columns = rng.choice([columns] * 5 + [columns + ["notes"], columns + ["amount"], columns[1:]])
@@ -128,6 +136,10 @@ XML_LISTS = [
     "<Suppliers/>",
     "",
     None,
+    '<Suppliers><Supplier SupplierName="FIRM H" Entity=" BOARD" ExpenseArea="north"/>'
+    '<Supplier SupplierName="firm h" Entity="Nobody"/>'
+    '<Supplier SupplierName="FIRM I" Entity="Agency"/>'
+    '<Supplier SupplierName="FIRM J" ExpenseArea=""/></Suppliers>',
 ]
 TYPED_LIST = ["Elm Ltd", "ELM\xa0LTD", "Elm Ltd", "FIRM A", "CAFÉ OST", "Fir", "Unpaid", " ", None]
 
@@ -179,6 +191,7 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
         "blocklist_xml": [{"list_id": i, "xml_text": text} for i, text in enumerate(XML_LISTS)],
         "blocklist_names": [{"supplier_name": name} for name in TYPED_LIST],
         **_warehouse(rng),
+        "corrected_extracts": _corrections(rng),
     }
 
 

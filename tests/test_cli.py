@@ -7,7 +7,7 @@ import pytest
 
 from outlay import OutputFolder
 from outlay.cli import main
-from outlay.plans.deliveries import current_staging
+from outlay.plans.deliveries import CURRENT_STAGING
 from outlay.queries.catalog import named_queries
 from outlay.schemas import REQUIRED_COLUMNS
 from tests.awkward import MARKER, csv_text
@@ -50,6 +50,16 @@ def test_load_and_then_merge(spark, tmp_path, output, capsys):
     assert "Oak & Ash" in capsys.readouterr().out
 
 
+def test_two_closes_add_a_month_each_and_take_in_a_correction(spark, empty_dir, tmp_path, output):
+    july = extract(tmp_path / "july.csv", "01-07-2015", {"Elm": 1000, "Oak": 900})
+    august = extract(tmp_path / "august.csv", "01-08-2015", {"Elm": 5})
+    corrected = extract(tmp_path / "again" / "july.csv", "01-07-2015", {"Elm": 100, "Oak": 900})
+    assert main(["close", empty_dir, july, "--output", output]) == 0
+    second = ["close", empty_dir, august, "--corrected", corrected, "--bar", "Oak"]
+    assert main([*second, "--output", output]) == 0
+    assert bag(OutputFolder(spark, output).table("top_suppliers_overall")) == [("Elm", 105)]
+
+
 def test_a_loaded_warehouse_can_be_purged_and_queried(spark, tmp_path, output, capsys):
     july = extract(tmp_path / "july.csv", "01-07-2015", {"Elm": 1000, "Oak": 900, "Yew": 21})
     assert main(["load", july, "--output", output]) == 0
@@ -133,7 +143,7 @@ def test_watching_a_folder_imports_each_arrival_once(spark, tmp_path, output, ca
         path = extract(inbox / str(sent) / "july 2015.csv", "01-07-2015", {"Elm": amount})
         os.utime(path, (sent, sent))
         assert main(["watch", str(inbox), "--output", output]) == 0
-        staging = current_staging(OutputFolder(spark, output))
+        staging = OutputFolder(spark, output).table(CURRENT_STAGING)
         assert bag(staging.select("source_file", "amount")) == [("july 2015.csv", f"£{amount}")]
     assert OutputFolder(spark, output).row_count("deliveries") == 2
     assert main(["sql", output, "SELECT collect_list(amount) FROM current_staging"]) == 0

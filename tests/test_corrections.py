@@ -17,14 +17,16 @@ from outlay.plans.staging import CONVERSION_FAILURES, SCREENED_TABLES
 from outlay.plans.warehouse import (
     BARRED_FACTS,
     LOADED_FILES,
+    RESTATED_FILES,
     copy_warehouse,
     load_warehouse,
     merge_extracts,
 )
-from outlay.queries import inputs
+from outlay.queries import inputs, loading, publishing
 from outlay.sources.typed_lists import literal_blocklist
 from tests.awkward import FILES, TYPED_LIST
 from tests.compare import assert_same_as_sql, bag, statement_of
+from tests.faults import Stopped, stop_after_writing
 
 
 @pytest.fixture
@@ -103,3 +105,35 @@ def test_purged_facts_find_their_members_after_a_merge_of_members(
     assert bag(orphans) == bag(check_keys(stored).select(*orphans.columns))
     merged = StarSchema(load.table).facts
     assert_same_as_sql(merged, statement_of("warehouse_member_merge"), awkward_dir)
+
+
+def test_a_close_can_be_stopped_and_repeated_and_accounts_for_every_fact(spark, awkward_dir, output):
+    with stop_after_writing(RESTATED_FILES), pytest.raises(Stopped):
+        publishing.monthly_close(spark, awkward_dir, output)
+    assert OutputFolder(spark, output).row_counts() == {}
+
+    stored = inputs.warehouse(spark, awkward_dir)
+    facts = stored.facts.count()
+    for _ in range(2):
+        reports = publishing.monthly_close(spark, awkward_dir, output)
+        assert_same_as_sql(reports, statement_of("monthly_close"), awkward_dir)
+        folder = OutputFolder(spark, output)
+        facts += sum(step["added"] - step["removed"] for step in folder.notes["close"].values())
+        assert folder.table(FACTS).count() == facts
+    assert all(step["added"] == step["removed"] for step in folder.notes["close"].values())
+    before, after = (
+        check_keys(star).where("dimension != 'dim_date'")
+        for star in (stored, StarSchema(folder.table))
+    )
+    orphans = ("dimension", "orphan_facts")
+    assert bag(after.select(*orphans)) == bag(before.select(*orphans))
+    corrected = inputs.corrections(spark, awkward_dir).select("source_file").distinct()
+    assert bag(folder.table(RESTATED_FILES).where("version = 2").drop("version")) == bag(corrected)
+
+
+def test_a_reinstatement_reports_what_it_restored(spark, awkward_dir, output):
+    restored = loading.supplier_reinstatement(spark, awkward_dir, output).where("reinstated")
+    suppliers = [row.supplier_name for row in restored.collect()]
+    reported = OutputFolder(spark, output).notes["reinstatement"]
+    assert reported == {"suppliers": len(set(suppliers)), "facts": len(suppliers)}
+    assert suppliers
