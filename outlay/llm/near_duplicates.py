@@ -5,8 +5,9 @@ and everything that shares a bucket with a hub is that hub's *circle*. A circle
 *tiles* of bounded size, which return a spanning forest and never a list of pairs.
 
 A crowded circle takes two passes. In the first, its tiles have only the hub in common, which joins
-any number of close copies at linear cost. The second compares just the members that are still
-apart from their hub with the rest, so that no link is lost.
+any number of close copies at linear cost. The second compares the *stragglers*, which are still
+outside the circle's largest group, with the rest, so that no link is lost. It first sets aside
+every member that has too many shingles of its own to gain one.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from outlay.llm.arrays import cut_lists, hash_columns, owners, ranges, sorted_distinct
+from outlay.llm.arrays import cut_lists, hash_columns, owners, ranges, scramble, sorted_distinct
 from outlay.llm.columns import CarriedColumns, document_key, whole_text
 from outlay.llm.superminhash import Banding
 from outlay.llm.tasks import ids_and_texts, materialize_and_release, slices
@@ -50,6 +51,11 @@ class Similarity:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1 or not 0 < self.miss_chance < 1:
             raise ValueError(f"{self} is out of range")
 
+    def is_reached[T: (Column, np.ndarray)](self, common: T, both_sizes: T) -> T:
+        """Whether sets with that many shingles in common are linked, in exact arithmetic."""
+        least = Fraction(self.threshold).limit_denominator(1_000_000)
+        return common * least.denominator >= (both_sizes - common) * least.numerator
+
 
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), tile_bytes: int = TILE_BYTES
@@ -72,7 +78,8 @@ def near_duplicate_groups(
     )
     candidates = texts.join(_hubs_by_document(originals), "doc_id")
     weight = F.octet_length("text").cast("bigint") + _ROW_WEIGHT
-    candidates = materialize_and_release(candidates.withColumn("weight", weight), "candidates")
+    candidates = candidates.withColumns({"weight": weight, "row": F.monotonically_increasing_id()})
+    candidates = materialize_and_release(candidates, "candidates")
     groups = _verified_groups(candidates, similarity, tile_bytes)
 
     components = _with_root(originals, "doc_id", groups, "first").select("fingerprint", "first")
@@ -92,7 +99,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     no group and stay too.
     """
     groups = near_duplicate_groups(docs, similarity)
-    copies = materialize(groups.where(~F.col("kept")).select(F.col("doc_id").alias("key")), "copies")
+    copies = materialize(groups.where("NOT kept").selectExpr("doc_id AS key"), "copies")
     carried = CarriedColumns(docs)
     rows = carried.set_aside(key=document_key(), content=F.xxhash64(whole_text()))
     repeat = F.row_number().over(Window.partitionBy("key", "content").orderBy("key"))
@@ -108,15 +115,20 @@ def _shingle_columns(words: Words, values: np.ndarray, width: int) -> tuple[list
     return [padded[starts + place] for place in range(width)], counts
 
 
+def _shingle_sets(texts: pa.Array, width: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each text's distinct shingles as sorted 64-bit hashes, and how many it has."""
+    words = split_words(texts, lower=True)
+    columns, counts = _shingle_columns(words, words.hashes()[0], width)
+    sets = list(map(sorted_distinct, np.split(hash_columns(columns), counts.cumsum()[:-1])))
+    return sets, np.array([len(shingles) for shingles in sets])
+
+
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     banding = Banding.for_threshold(similarity.threshold, similarity.miss_chance)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
-            words = split_words(rows["text"], lower=True)
-            columns, counts = _shingle_columns(words, words.hashes()[0], similarity.shingle_words)
-            sets = list(map(sorted_distinct, np.split(hash_columns(columns), counts.cumsum()[:-1])))
-            sizes = np.array([len(shingles) for shingles in sets])
+            sets, sizes = _shingle_sets(rows["text"], similarity.shingle_words)
             buckets = banding.buckets(np.concatenate(sets), sizes)
             yield pa.record_batch(
                 {
@@ -158,9 +170,11 @@ def _verified_groups(candidates: DataFrame, similarity: Similarity, tile_bytes:
     groups = group_links(_confirmed_links(tiles, similarity))
     if not any_crowded:
         return groups
-    in_crowds = members.join(crowded, "hub", "left_semi").select("hub", "doc_id", "weight")
-    plan = _straggler_tiles(in_crowds, groups, tile_bytes)
-    tiles = candidates.join(plan, "doc_id").select(
+    crowds = members.join(crowded, "hub", "left_semi").select("hub", "row", "doc_id", "weight")
+    crowds = _around_largest_groups(_with_root(crowds, "doc_id", groups, "node"))
+    overlaps = _possible_overlaps(candidates.join(crowds, "row", "left_semi"), similarity)
+    undecided = _within_reach(materialize(crowds.join(overlaps, "row"), "overlaps"), similarity)
+    tiles = candidates.join(_straggler_tiles(undecided, tile_bytes), "row").select(
         "hub", F.explode("tiles").alias("tile"), "node", "text"
     )
     return group_links(groups.unionByName(_confirmed_links(tiles, similarity)))
@@ -172,29 +186,81 @@ def _parts(counted: Column, tile_bytes: int) -> Column:
     return F.least(F.ceil(weight / tile_bytes), F.count_if(counted))
 
 
-def _straggler_tiles(members: DataFrame, groups: DataFrame, tile_bytes: int) -> DataFrame:
+def _around_largest_groups(members: DataFrame) -> DataFrame:
+    """Make the root of each circle's largest group its hub, which merges the circles of a crowd."""
+    members = materialize(members, "members")
+    sizes = members.groupBy("hub", "node").count()
+    largest = lookup_table(sizes, ["hub"], F.max(F.struct("count", "node")).alias("largest"))
+    moved = members.join(largest, "hub").withColumn("hub", F.col("largest.node"))
+    return materialize(moved.drop("largest").distinct(), "crowds")
+
+
+def _is_straggler() -> Column:
+    return F.col("node") != F.col("hub")
+
+
+def _possible_overlaps(rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per ``row``: its ``size``, and how many of its shingles are ``shared`` with any other."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets, sizes = _shingle_sets(batch["text"], similarity.shingle_words)
+            numbers = batch["row"].to_numpy()
+            # Each row also gets one shingle that nobody shares, so that none goes uncounted.
+            shingles = np.concatenate([*sets, scramble(numbers.view(np.uint64))])
+            distinct, first, counts = np.unique(shingles, return_index=True, return_counts=True)
+            holders = np.append(owners(sizes), np.arange(len(sets)))[first]
+            columns = [distinct.view(np.int64), counts, numbers[holders], sizes[holders]]
+            yield pa.record_batch(columns, ["shingle", "holders", "row", "size"])
+
+    schema = "shingle bigint, holders bigint, row bigint, size bigint"
+    shingles = rows.select("row", "text").mapInArrow(tally, schema).groupBy("shingle")
+    shingles = shingles.agg(
+        F.sum("holders").alias("holders"), F.max("row").alias("row"), F.max("size").alias("size")
+    )
+    unshared = shingles.where("holders = 1").groupBy("row", "size")
+    return unshared.agg((F.col("size") + 1 - F.count("*")).alias("shared"))
+
+
+def _within_reach(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that could still gain a link, if all their shared shingles were one partner's.
+
+    A circle is summed up by at most two entries for each size of set.
+    """
+    size, shared = F.col("size"), F.col("shared")
+    kinds = members.groupBy("hub", _is_straggler().alias("apart"), size)
+    listed = F.collect_list(F.struct("apart", size, "most")).alias("kinds")
+    summaries = lookup_table(kinds.agg(F.max(shared).alias("most")), ["hub"], listed)
+
+    def could_link(other: Column) -> Column:
+        reached = similarity.is_reached(F.least(shared, other.most), size + other["size"])
+        return reached & (_is_straggler() | other.apart)
+
+    undecided = members.join(summaries, "hub").where(F.exists("kinds", could_link))
+    return materialize(undecided.drop("kinds"), "undecided")
+
+
+def _straggler_tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
     """For each member, the ``tiles`` in which stragglers meet each other and the hub's group.
 
-    Circles whose hubs are in one group are merged. The stragglers' parts are numbered first, and
-    a tile is a pair of parts of which at least one holds stragglers.
+    The stragglers' parts are numbered first, and a tile is a pair of parts of which at least one
+    holds stragglers.
     """
-    members = _with_root(_with_root(members, "doc_id", groups, "node"), "hub", groups, "hub")
-    members = materialize(members.distinct(), "crowds")
-    straggler = F.col("node") != F.col("hub")
+    straggler = _is_straggler()
     circles = lookup_table(
         members,
         ["hub"],
         _parts(straggler, tile_bytes).alias("apart"),
         _parts(~straggler, tile_bytes).alias("joined"),
     )
-    apart, joined, lot = F.col("apart"), F.col("joined"), F.xxhash64("doc_id")
+    apart, joined, lot = F.col("apart"), F.col("joined"), F.xxhash64("row")
     part = F.when(straggler, F.pmod(lot, apart)).otherwise(apart + F.pmod(lot, joined))
     others = F.sequence(F.lit(0), F.when(straggler, apart + joined).otherwise(apart) - 1)
     tiles = F.transform(
         others, lambda other: F.least(part, other) * (apart + joined) + F.greatest(part, other)
     )
     return members.join(circles.where(apart > 0), "hub").select(
-        "doc_id", "hub", "node", tiles.alias("tiles")
+        "row", "hub", "node", tiles.alias("tiles")
     )
 
 
@@ -204,12 +270,9 @@ def _with_root(rows: DataFrame, member: str, groups: DataFrame, name: str) -> Da
 
 
 def _confirmed_links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    threshold = Fraction(similarity.threshold).limit_denominator(1_000_000)
-
     def link(tile: pa.Table) -> pa.Table:
         common, sizes = _common_shingles(tile["text"], similarity.shingle_words)
-        union = sizes[:, None] + sizes - common
-        similar = common * threshold.denominator >= union * threshold.numerator
+        similar = similarity.is_reached(common, sizes[:, None] + sizes)
         left, right = np.nonzero(np.triu(similar & (common > 0), 1))
         nodes = tile["node"].to_numpy()
         return disjoint_sets(nodes[left], nodes[right])
