@@ -70,7 +70,7 @@ class Covering:
 def learn_decision_list(
     labelled: DataFrame, statistics: Sequence[str], covering: Covering = Covering()
 ) -> DecisionList:
-    """Learn from non-negative, non-null ``statistics`` and the booleans ``bad`` and ``for_pruning``.
+    """Learn from ``statistics`` of zero or more, and the booleans ``bad`` and ``for_pruning``.
 
     The table is read several times per rule, so it should be stored. Ties go to the statistic
     listed first. Without both bad and good rows there is nothing to tell apart and no rule.

@@ -10,7 +10,7 @@ Words are runs of digits, letters and any characters beyond ASCII, with A to Z l
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -30,7 +30,9 @@ from outlay.sources.scratch import materialize, scratch_path
 SEGMENT_BYTES = 8 << 20
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Each segment has a row per term, and one row without a term that lists its documents.
-_INDEX = "segment bigint, term string, gaps array<int>, doc_ids array<bigint>, lengths array<bigint>"
+_INDEX = (
+    "segment bigint, term string, gaps array<int>, doc_ids array<bigint>, lengths array<bigint>"
+)
 _MATCHES = (
     "segment bigint, row bigint, doc_id bigint, item_id string, start bigint, end bigint,"
     " exact boolean"
@@ -130,7 +132,8 @@ class PositionalIndex:
         terms = materialize(items.select("block", term).distinct().coalesce(blocks), "terms")
 
         postings = self._scan().select("segment", "term", "gaps").join(terms, "term")
-        listed = items.groupBy("block").agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
+        item = F.struct("item_id", "text")
+        listed = items.groupBy("block").agg(F.collect_list(item).alias("items"))
         every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1)))
         questions = self._segments().withColumn("block", every_block).join(listed, "block")
 
@@ -149,7 +152,7 @@ def drop_contaminated(
     Rows that share an id go together. A row with a null id is judged by its text.
     """
     index = PositionalIndex.build(docs.select(document_key().alias("doc_id"), "text"))
-    exact = index.matches(benchmark, Matching(matching.window, 0, matching.block_bytes))
+    exact = index.matches(benchmark, replace(matching, slop=0))
     keys = materialize_and_release(exact.select(F.col("doc_id").alias("key")).distinct(), "leaks")
     carried = CarriedColumns(docs)
     return carried.restore(carried.set_aside(key=document_key()).join(keys, "key", "left_anti"))

@@ -214,11 +214,13 @@ def _fitted_machines(
     labelled: DataFrame, counts: Mapping[str, int], contests: Sequence[Contest], training: Training
 ) -> DataFrame:
     highest = [highest_lot(training.rows_per_class, count) for count in counts.values()]
-    drawn = labelled.where(lot() < F.map_from_arrays(F.lit(list(counts)), F.lit(highest))[F.col("lang")])
-    ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(lot())))
+    highest = F.map_from_arrays(F.lit(list(counts)), F.lit(highest))[F.col("lang")]
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(lot()))
+    drawn = labelled.where(lot() < highest).withColumn("rank", rank)
+    drawn = drawn.where(F.col("rank") <= training.rows_per_class)
     names = ["lang", "machine", "sign", "quota"]
     entries = pa.table(list(zip(*_entries(contests, training.rows_per_class))), names)
-    rows = ranked.join(labelled.sparkSession.createDataFrame(entries), "lang").where("rank <= quota")
+    rows = drawn.join(labelled.sparkSession.createDataFrame(entries), "lang").where("rank <= quota")
 
     def fit(sample: pa.Table) -> pa.Table:
         sample = sample.sort_by([("lang", "ascending"), ("rank", "ascending")])

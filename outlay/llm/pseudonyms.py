@@ -13,7 +13,7 @@ import re
 from collections.abc import Callable, Collection, Sequence
 from datetime import date, timedelta
 from math import prod
-from string import ascii_lowercase, ascii_uppercase, digits
+from string import ascii_lowercase, digits
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -151,7 +151,7 @@ def _permute_characters(value: str, cipher: Feistel, tweak: str) -> str:
 def _in_layout_of(value: str, characters: str) -> str:
     supply = iter(characters)
     filled = (next(supply) if old.isalnum() else old for old in value)
-    return "".join(new.upper() if old in ascii_uppercase else new for old, new in zip(value, filled))
+    return "".join(new.upper() if old.isupper() else new for old, new in zip(value, filled))
 
 
 def _email(value: str, cipher: Feistel) -> str:

@@ -120,7 +120,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier runs of twenty, and a digest of the rest."""
     cleaned = remove_repeats(corpus_table(spark, data_dir), RepeatSearch(min_words=20))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,7 +82,7 @@ _SCOPE_BREAK = Detector(
     "break", "break", r"(\n[ \t\r]*(?=\n|---|\[[^\]\n]{1,80}\][ \t\r]*(?:\n|\z)))"
 )
 # Whatever is reported is, or is linked to, a strong match, a setting or a URL.
-_WORTH_SEARCHING = (
+_QUICK_HINT = (
     r"""AKIA|[0-9a-f]{32}|[:=](?://|(?<=(?i:word|wd|pass|phrase|pin|secret|token|key|user|name"""
     r"""|login|id|host|server|[\x20"']).))"""
 )
@@ -97,8 +97,8 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
 
     A finding has its ``kind``; ``start``, ``end`` and ``value_start`` in code points; whether the
     value is ``confidential``; whether the detector is ``strong``; and whether it is ``linked`` to a
-    complementary part that starts at most ``reach`` code points away. A weak match that ends
-    inside a strong one is not reported again.
+    complementary part that starts at most ``reach`` code points away. A weak match whose
+    value lies inside a strong one is not reported again.
 
     A null or empty text has no findings. Every row stays, whatever its id, with all its columns;
     one named ``secrets`` is replaced.
@@ -134,7 +134,8 @@ def _with_findings(carried: CarriedColumns, reach: int, **working: Column) -> Da
     """Texts that cannot hold a finding, which is nearly all, bypass the search and the join."""
     document = F.struct(document_key().alias("key"), F.xxhash64(whole_text()).alias("content"))
     rows = carried.set_aside(document=document, text=F.col("text").cast("string"), **working)
-    worth_searching = whole_text().rlike(_WORTH_SEARCHING)
+    any_secret = "|".join(d.pattern for d in DETECTORS if d.strong or d.role == "secret")
+    worth_searching = whole_text().rlike(_QUICK_HINT) & whole_text().rlike(any_secret)
     suspects = rows.where(worth_searching)
     parts = materialize(_scoped_parts(suspects), "parts")
     searched = suspects.join(_findings(_with_links(parts, reach)), "document", "left")
@@ -189,12 +190,9 @@ def _scoped_parts(docs: DataFrame) -> DataFrame:
     is_break = F.col("role") == _SCOPE_BREAK.role
     ending_later = Window.partitionBy("document").orderBy(F.desc("end"))
     covered_from = F.min(F.when(F.col("strong"), F.col("start"))).over(ending_later)
-    return parts.withColumns(
-        {
-            "scope": F.count_if(is_break).over(ending_later),
-            "is_new": F.col("strong") | F.coalesce(covered_from > F.col("value_start"), F.lit(True)),
-        }
-    ).where(~is_break & F.col("is_new"))
+    is_new = F.col("strong") | covered_from.isNull() | (covered_from > F.col("value_start"))
+    scoped = parts.withColumns({"scope": F.count_if(is_break).over(ending_later), "is_new": is_new})
+    return scoped.where(~is_break & F.col("is_new")).drop("is_new")
 
 
 def _with_links(parts: DataFrame, reach: int) -> DataFrame:
@@ -215,10 +213,8 @@ def _with_links(parts: DataFrame, reach: int) -> DataFrame:
 
 
 def _findings(parts: DataFrame) -> DataFrame:
-    confidential = F.col("strong") | (F.col("role") == "secret")
-    finding = F.struct(
-        "kind", "start", "end", "value_start", confidential.alias("confidential"), "strong", "linked"
-    )
+    confidential = (F.col("strong") | (F.col("role") == "secret")).alias("confidential")
+    finding = F.struct("kind", "start", "end", "value_start", confidential, "strong", "linked")
     in_order = F.sort_array(F.collect_list(F.struct("start", "rank", finding.alias("finding"))))
     reported = parts.where(F.col("strong") | F.col("linked"))
     return reported.groupBy("document").agg(in_order["finding"].alias("secrets"))

@@ -106,7 +106,8 @@ def find_splitters(keys: DataFrame, end: Boundary, ranges: int, balance: Balance
             found = bisect_right(parts, target, key=lambda part: part[0].bytes_below) - 1
             lower, upper, divisible = parts[found]
             splitters[number] = min(lower, upper, key=lambda edge: abs(edge.bytes_below - target))
-            if divisible and abs(splitters[number].bytes_below - target) > balance.tolerance * share:
+            miss = abs(splitters[number].bytes_below - target)
+            if divisible and miss > balance.tolerance * share:
                 open_cells[number] = lower
             else:
                 del open_cells[number]

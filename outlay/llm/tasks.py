@@ -3,8 +3,8 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
 from pathlib import Path
+from weakref import WeakSet
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,6 +20,8 @@ from outlay.sources.scratch import materialize, shared_folder
 
 SLICE_SIZE = 2 << 20
 
+_supplied: WeakSet[SparkContext] = WeakSet()
+
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column can clash with a working one."""
@@ -29,22 +31,19 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 
 def ship_library(spark: SparkSession) -> None:
     """Let executors import this library without having it installed."""
-    _ship_once(spark.sparkContext, shared_folder(spark))
-
-
-@cache
-def _ship_once(context: SparkContext, shared: str) -> None:
-    package = Path(__file__).parents[1]
-    if not package.is_dir():
-        return  # It was imported from an archive, which Spark has already handed out.
+    context, package = spark.sparkContext, Path(__file__).parents[1]
+    # A library that was imported from an archive has already been handed out by Spark.
+    if context in _supplied or not package.is_dir():
+        return
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    folder = SharedPath(SparkSession(context), shared).new_temporary_child(package.name)
+    folder = SharedPath(spark, shared_folder(spark)).new_temporary_child(package.name)
     target = folder / f"{Path(str(folder)).name}.zip"
     target.create(packed.getvalue())
     context.addPyFile(target.uri())
+    _supplied.add(context)
 
 
 def materialize_and_release(df: DataFrame, label: str) -> DataFrame:

@@ -67,7 +67,7 @@ def _repeated_words(words: Column) -> Column:
 
 def _repeated_starts(windows: Column) -> Column:
     """In order, the places of the windows that equal a neighbour once all are sorted."""
-    placed = F.transform(windows, lambda window, at: F.struct(window.alias("words"), at.alias("at")))
+    placed = F.transform(windows, lambda run, at: F.struct(run.alias("words"), at.alias("at")))
 
     def with_twin(ordered: Column) -> Column:
         def has_twin(window: Column, rank: Column) -> Column:

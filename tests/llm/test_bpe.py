@@ -116,7 +116,7 @@ def test_a_chain_of_merges_needs_a_lookahead_as_long_as_itself(definition):
 
 
 @repeatably
-@given(ids=st.lists(st.integers(0, 255) | st.integers(0, 50_300), max_size=20), size=st.integers(1, 4))
+@given(ids=st.lists(st.integers(0, 255) | st.integers(0, 50_300)), size=st.integers(1, 4))
 def test_any_ids_decode_as_in_the_library(decoder, tokenizer, ids, size):
     assert decoder.decode(chunks(ids, size)) == tokenizer.decode(ids, skip_special_tokens=False)
 

@@ -62,7 +62,8 @@ def test_exactly_the_words_inside_benchmark_windows_are_hit(spark, segment_bytes
 
 def test_a_stored_index_tells_exact_matches_from_near_ones(spark, output):
     inserted = [QUESTION.replace("is the", f"is {'very ' * count}the") for count in range(4)]
-    PositionalIndex.build(documents(spark, [(n, f"Q: {t}?") for n, t in enumerate(inserted)]), output)
+    rows = [(number, f"Q: {text}?") for number, text in enumerate(inserted)]
+    PositionalIndex.build(documents(spark, rows), output)
     index, benchmark = PositionalIndex(spark, output), spark.createDataFrame([(7, QUESTION)], ITEMS)
     assert bag(index.matches(benchmark)) == [
         (0, "7", 1, 13, True),

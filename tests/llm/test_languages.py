@@ -29,7 +29,8 @@ def model(labelled):
 def test_the_machine_finds_the_widest_margin():
     points = np.array([[1.0, 1.0], [4.0, 2.0], [-1.0, 1.0], [-2.0, 5.0]])
     vectors = [(np.arange(2), point) for point in points]
-    assert fit_svm(vectors, np.array([1, 1, -1, -1]), 2, cost=1000) == pytest.approx([1, 0], abs=0.05)
+    weights = fit_svm(vectors, np.array([1, 1, -1, -1]), 2, cost=1000)
+    assert weights == pytest.approx([1, 0], abs=0.05)
 
 
 def test_relatives_meet_only_within_their_family(model):

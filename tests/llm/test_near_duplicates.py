@@ -39,9 +39,8 @@ def test_stopping_early_changes_no_signature():
 def test_similarity_is_estimated_without_bias_and_with_less_variance_than_by_minhash():
     pairs, slots = 600, 128
     union = np.random.default_rng(2).integers(0, 2**64, (pairs, 60), np.uint64)
-    one, other = (
-        signatures(sets.ravel(), np.full(pairs, 45), slots) for sets in (union[:, :45], union[:, 15:])
-    )
+    overlapping = union[:, :45], union[:, 15:]
+    one, other = (signatures(sets.ravel(), np.full(pairs, 45), slots) for sets in overlapping)
     estimates = (one == other).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.005)
     assert estimates.var() < 0.65 * 0.5 * 0.5 / slots
@@ -82,7 +81,8 @@ def corpus():
     ("width", "threshold", "tile_bytes"), [(3, 0.85, 2 << 20), (3, 0.85, 30_000), (5, 0.8, 60_000)]
 )
 def test_groups_are_those_of_comparing_all_pairs(spark, corpus, width, threshold, tile_bytes):
-    groups = near_duplicate_groups(documents(spark, corpus), Similarity(width, threshold), tile_bytes)
+    similarity = Similarity(width, threshold)
+    groups = near_duplicate_groups(documents(spark, corpus), similarity, tile_bytes)
     assert bag(groups) == bag(brute_force.near_duplicate_groups(corpus, width, threshold))
 
 

@@ -18,7 +18,7 @@ LABELS = "doc_id bigint, quality int"
 
 def test_counts_are_those_of_plain_python(spark):
     rng = random.Random(19)
-    fragments = ["a ", "a ", "b ", "é😀\t", "\n", "\r\n", " \n", "#|", "one two three four five six "]
+    fragments = ["a ", "a ", "b ", "é😀\t", "\n", "\r\n", " \n", "#|", "c d e f g h "]
     texts = ["".join(rng.choices(fragments, k=rng.randrange(60))) for _ in range(500)]
     long = prose(rng, 60_000)
     rows = numbered([*texts, *ODD_TEXTS, "a " * 8, "a " * 9, long + long[:5000], "la " * 50_000])
@@ -41,8 +41,8 @@ def test_planted_rules_are_recovered_in_order_of_their_reach(spark, noise):
         for _ in range(2)
     )
     learned = learn_decision_list(labelled, ["idle", "x", "y", "z"])
-    conditions = [sorted(c.statistic + c.operator for c in rule.conditions) for rule in learned.rules]
-    assert sorted(conditions) == [["x>", "y<="], ["z>"]]
+    shapes = [sorted(c.statistic + c.operator for c in rule.conditions) for rule in learned.rules]
+    assert sorted(shapes) == [["x>", "y<="], ["z>"]]
     assert unseen.where(learned.first_rule().isNotNull() != F.col("truth")).isEmpty()
     assert learned.sql().startswith(f"CASE\n  WHEN {learned.rules[0]} THEN")
 

@@ -57,7 +57,8 @@ def empty_corpus(tmp_path_factory):
 @each_query
 def test_every_odd_row_gets_one_result_and_no_rows_get_none(spark, odd_corpus, empty_corpus, query):
     result, nothing = query(spark, odd_corpus), query(spark, empty_corpus)
-    assert bag(row[:1] for row in result.collect()) == bag(read_rows(odd_corpus, "documents", "doc_id"))
+    ids = read_rows(odd_corpus, "documents", "doc_id")
+    assert bag(row[:1] for row in result.collect()) == bag(ids)
     assert nothing.collect() == [] and nothing.dtypes == result.dtypes
 
 
