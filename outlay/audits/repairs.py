@@ -79,8 +79,8 @@ def amount_repairs(cleaned: DataFrame) -> DataFrame:
     text = F.col("text")
     rules = _substitutions(text, AMOUNT_RULES)
     rules["decimal_comma"] = (_DECIMAL_COMMA, F.translate(text, ",.", "."))
-    lines = cleaned.withColumns({"text": F.trim("amount"), "rules": F.array().cast("array<string>")})
-    lines = lines.where(_fits_any(text, rules))
+    lines = cleaned.withColumn("text", F.trim("amount")).where(_fits_any(text, rules))
+    lines = lines.withColumn("rules", F.array().cast("array<string>"))
     for rule, (pattern, new) in rules.items():
         lines = lines.withColumn("new", evaluated_once(F.when(text.rlike(_whole(pattern)), new)))
         applied = F.array_append("rules", F.when(F.isnotnull("new"), rule))

@@ -78,7 +78,8 @@ class ExpenseTypeModel:
 
     def predict(self, lines: DataFrame) -> DataFrame:
         """The lines with a ``predicted_type``, which never looks at their own expense type."""
-        commonest = self.lifts.where("kind = 'any'").agg(F.min(_odds(F.col("prior"), F.col("type"))))
+        types = self.lifts.where("kind = 'any'")
+        commonest = types.agg(F.min(_odds(F.col("prior"), F.col("type"))))
         # At most one entry per known type.
         habits = lookup_table(
             self.lifts.where("kind = 'supplier'"),
@@ -93,7 +94,7 @@ class ExpenseTypeModel:
             worded = F.zeroifnull(F.try_element_at("wording_lifts", habit.type))
             return _odds(habit.prior + habit.lift + worded, habit.type)
 
-        # Clues only add to the odds, so the winner is a habit, the wording's choice or the commonest.
+        # Clues only add to the odds, so no type can win but these.
         by_habit = F.array_min(F.transform("habits", with_wording))
         best = F.least(by_habit, "wording_choice", commonest.scalar())
         return evidence.select(*lines.columns, best["type"].alias("predicted_type"))
@@ -101,7 +102,8 @@ class ExpenseTypeModel:
     def _wordings(self, lines: DataFrame) -> DataFrame:
         """For each distinct description, its lift for each type, and its own choice."""
         descriptions = lines.select("description").distinct()
-        clues = descriptions.select(F.md5("description").alias("wording"), F.inline(_wording_clues()))
+        wording = F.md5("description").alias("wording")
+        clues = descriptions.select(wording, F.inline(_wording_clues()))
         by_type = clues.join(self.lifts, ["kind", "clue"]).groupBy("wording", "type", "prior")
         return lookup_table(
             by_type.agg(F.sum("lift").alias("lift")),

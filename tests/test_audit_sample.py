@@ -24,8 +24,8 @@ def test_each_area_gives_its_quota_of_real_facts(spark, request, tables):
 
 def test_the_draw_depends_on_the_seed_and_not_on_the_cluster(spark, sample_dir):
     drawn = bag(auditing.audit_sample(spark, sample_dir))
-    other_cluster = {"spark.sql.files.maxPartitionBytes": "20k", "spark.sql.shuffle.partitions": "3"}
-    with session_settings(spark, other_cluster):
+    elsewhere = {"spark.sql.files.maxPartitionBytes": "20k", "spark.sql.shuffle.partitions": "3"}
+    with session_settings(spark, elsewhere):
         assert bag(auditing.audit_sample(spark, sample_dir)) == drawn
     assert bag(auditing.audit_sample(spark, sample_dir, seed=1)) != drawn
 

@@ -107,7 +107,7 @@ def test_purged_facts_find_their_members_after_a_merge_of_members(
     assert_same_as_sql(merged, statement_of("warehouse_member_merge"), awkward_dir)
 
 
-def test_a_close_can_be_stopped_and_repeated_and_accounts_for_every_fact(spark, awkward_dir, output):
+def test_a_close_can_be_stopped_or_repeated_and_accounts_for_every_fact(spark, awkward_dir, output):
     with stop_after_writing(RESTATED_FILES), pytest.raises(Stopped):
         publishing.monthly_close(spark, awkward_dir, output)
     assert OutputFolder(spark, output).row_counts() == {}

@@ -133,7 +133,8 @@ def test_a_small_batch_does_not_shuffle_the_seen_lines(spark, awkward_dir, outpu
 
 @pytest.mark.parametrize("job", ["import", "audit", "changes"])
 def test_the_bytes_of_a_delivery_are_read_once(spark, awkward_dir, output, job):
-    files, reads = read_table(spark, awkward_dir, "extract_files"), spark.sparkContext.accumulator(0)
+    files = read_table(spark, awkward_dir, "extract_files")
+    reads = spark.sparkContext.accumulator(0)
 
     @F.udf("binary", useArrow=False)
     def counted(content):
