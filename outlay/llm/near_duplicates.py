@@ -71,10 +71,11 @@ def near_duplicate_groups(
     """
     texts = ids_and_texts(docs)
     sketches = materialize(_sketches(texts, similarity), "sketches")
-    originals = (
-        sketches.where(F.col("fingerprint").isNotNull())
-        .groupBy("fingerprint")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"))
+    originals = lookup_table(
+        sketches.where(F.col("fingerprint").isNotNull()),
+        ["fingerprint"],
+        F.min("doc_id").alias("doc_id"),
+        F.first("buckets").alias("buckets"),
     )
     candidates = texts.join(_hubs_by_document(originals), "doc_id")
     weight = F.octet_length("text").cast("bigint") + _ROW_WEIGHT
