@@ -34,11 +34,6 @@ class SharedPath:
         found = self._system.globStatus((self / pattern)._path) or []
         return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in found]
 
-    def last_match(self, pattern: str) -> "SharedPath | None":
-        """The child with the greatest name among those that match a glob pattern."""
-        by_name = self._system.globStatus((self / pattern)._path)
-        return self / by_name[len(by_name) - 1].getPath().getName() if by_name else None
-
     def uri(self) -> str:
         """The absolute path with its file system's scheme, for readers other than Spark."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()

@@ -8,6 +8,7 @@ One job writes to an output folder at a time.
 
 import json
 import logging
+from bisect import bisect
 from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -52,9 +53,8 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        newest = SharedPath(spark, f"{self.path}/{_MANIFESTS}").last_match("*.json")
-        manifest = json.loads(newest.read_text()) if newest else {}
-        self.version: int = manifest.get("version", 0)
+        self.version = self._newest_version()
+        manifest = json.loads(self._manifest(self.version).read_text()) if self.version else {}
         self.notes: dict[str, Any] = manifest.get("notes", {})
         self._tables = {name: _Table(**entry) for name, entry in manifest.get("tables", {}).items()}
 
@@ -100,6 +100,17 @@ class OutputFolder:
         written = SharedPath(self.spark, self.path).matches("*/load=*")
         return [f"{self.path}/{folder}" for folder in written if folder not in in_use]
 
+    def _manifest(self, version: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.path}/{_MANIFESTS}/{version:010d}.json")
+
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last without listing them all."""
+        beyond = 1
+        while self._manifest(beyond).exists():
+            beyond *= 2
+        unknown = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect(unknown, False, key=lambda v: not self._manifest(v).exists())
+
     def _entry(self, name: str) -> _Table:
         if name not in self:
             raise OutputFolderError(f"{self.path} has no published table {name!r}")
@@ -190,7 +201,7 @@ class Load(OutputFolder):
             "notes": self.notes,
             "tables": {name: asdict(entry) for name, entry in self._tables.items()},
         }
-        path = SharedPath(self.spark, f"{self.path}/{_MANIFESTS}/{self.version:010d}.json")
+        path = self._manifest(self.version)
         if not path.create(json.dumps(manifest, indent=1, sort_keys=True)):
             raise OutputFolderError(f"{path} was published by another job; run this one again")
         log.info("Published version %d of %s: %s", self.version, self.path, self.row_counts())
