@@ -21,8 +21,10 @@ from outlay.llm.sharding import assign_shards
 from outlay.llm.token_store import write_token_store
 from outlay.sources.scratch import scratch_path
 
+# Spark hides a setting with "secret" in its name from its logs.
+KEY_SETTING = "spark.outlay.pseudonyms.secret"
 # Public, so it protects nothing; it lets the query be tried out and repeated.
-EXAMPLE_KEY = b"an example key that everybody knows"
+EXAMPLE_KEY = "an example key that everybody knows"
 
 log = logging.getLogger(__name__)
 
@@ -45,11 +47,12 @@ def stored_tokens(spark: SparkSession, data_dir: str, output: str | None = None)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def pseudonymized_texts(spark: SparkSession, data_dir: str, key: bytes = EXAMPLE_KEY) -> DataFrame:
-    """Each text with its personal data replaced, and how many values of which kinds there were."""
+def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text with its personal data replaced under the session's key, and where that was."""
+    key = spark.conf.get(KEY_SETTING, EXAMPLE_KEY)
     if key == EXAMPLE_KEY:
-        log.warning("Pseudonyms made with the example key can be undone by anyone")
-    replaced = pseudonymize(corpus_table(spark, data_dir).select("doc_id", "text"), key)
+        log.warning("Anyone can undo these pseudonyms; set %s to a key of your own", KEY_SETTING)
+    replaced = pseudonymize(corpus_table(spark, data_dir).select("doc_id", "text"), key.encode())
     return replaced.select(
         "doc_id", "text", _count("pii").alias("n_pii"), _listed(F.col("pii")).alias("spans")
     )
