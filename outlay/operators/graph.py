@@ -69,17 +69,19 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     frontier, found = materialize_counted(start.distinct(), "frontier")
     frontiers = [frontier]
     sized = with_group_figures(memberships.dropna(subset="code"), ["code"], names=F.count("*"))
-    unfollowed = sized.where("names > 1").select("name", "code")
-    is_new = F.isnull("source") & F.isnotnull("reached_from")
+    unfollowed = sized.where("names > 1")
+    least_source, leads_on = F.min("source").alias("source"), F.col("known") < F.col("names")
     while found:
-        met = unfollowed.join(frontier.drop("hops"), "name", "left")
-        step = with_group_figures(met, ["code"], reached_from=F.min("source"))
-        new_names = Observation()
-        step = materialize(step.observe(new_names, F.count_if(is_new).alias("rows")), "hop")
-        frontier = step.where(is_new).groupBy("name").agg(
-            F.lit(len(frontiers)).alias("hops"), F.min("reached_from").alias("source")
-        )
-        frontiers.append(frontier)
-        unfollowed = step.where(F.isnull("reached_from")).select("name", "code")
-        found = new_names.get["rows"]
-    return union_all(frontiers)
+        known = F.count("*").alias("known")
+        codes = lookup_table(unfollowed.join(frontier, "name"), ["code"], least_source, known)
+        reached = Observation()
+        step = unfollowed.join(codes, "code", "left")
+        step = materialize(step.observe(reached, F.count_if(leads_on).alias("rows")), "hop")
+        # This includes part of the last frontier, but those names have no code left to follow.
+        frontier = lookup_table(step.where(leads_on), ["name"], least_source)
+        hops = F.lit(len(frontiers)).alias("hops")
+        frontiers.append(step.where(leads_on).select("name", hops, "source"))
+        unfollowed = step.where(F.isnull("known")).select(sized.columns)
+        found = reached.get["rows"]
+    nearest = F.min(F.struct("hops", "source")).alias("nearest")
+    return union_all(frontiers).groupBy("name").agg(nearest).select("name", "nearest.*")

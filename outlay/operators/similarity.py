@@ -1,7 +1,7 @@
 """An exact join on edit distance that never compares all pairs.
 
-Cut a text into six segments. Two edits touch at most two of them, so a near match holds the other
-four unchanged, shifted by at most two places. Each choice of two segments to leave out gives a
+Cut a text into five segments. Two edits touch at most two of them, so a near match holds the other
+three unchanged, shifted by at most two places. Each choice of two segments to leave out gives a
 bucket, and only texts in the same bucket are compared (after Li, Deng, Wang and Feng, "Pass-Join",
 2011). Names that share a long ending would crowd one bucket, so a crowded bucket is divided again,
 by the same rule, on the part that was left out.
@@ -19,8 +19,8 @@ from outlay.sources.scratch import materialize_counted
 
 MAX_EDITS = 2
 CROWDED_BUCKET = 100
-_SEGMENTS = 6
-# An entry is expanded up to 45 times.
+_SEGMENTS = 5
+# An entry is expanded up to 30 times.
 _ENTRIES_PER_TASK = 50_000
 
 

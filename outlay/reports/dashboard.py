@@ -86,16 +86,20 @@ def dashboard_slices(star: StarSchema) -> DataFrame:
     """The headline figures under every mix of month, type and area filters; null means all.
 
     Members go by key, and supplier counts are exact. A cube with a distinct count would shuffle
-    every fact eight times. Here facts are first summed per supplier and cell, and each sum then
-    counts towards its eight slices. Every shuffle is keyed on a slice too, so no task gathers all
-    of a busy supplier.
+    every fact eight times. Here facts are summed per supplier and cell, once with their area and
+    once without. A supplier's sums for one area, at most one per month and type, are then brought
+    together and counted towards their four slices where they lie.
     """
     filters = ["year_month", EXPENSE_TYPE.key, EXPENSE_AREA.key]
     months = star[DATE].select("date_key", year_month("full_date").alias("year_month"))
     facts = star_join(star, [EXPENSE_TYPE, EXPENSE_AREA]).join(months, "date_key")
-    cells = facts.groupBy(SUPPLIER.key, *filters).agg(*payments_and_spend())
-    for name in filters:
-        cells = cells.withColumn(name, F.explode(F.array(name, F.lit(None))))
+
+    def also_unfiltered(rows: DataFrame, name: str) -> DataFrame:
+        return rows.withColumn(name, F.explode(F.array(name, F.lit(None))))
+
+    cells = also_unfiltered(facts, EXPENSE_AREA.key).groupBy(SUPPLIER.key, *filters)
+    cells = cells.agg(*payments_and_spend()).repartition(SUPPLIER.key, EXPENSE_AREA.key)
+    cells = also_unfiltered(also_unfiltered(cells, "year_month"), EXPENSE_TYPE.key)
     return reaggregate_spend(cells, [SUPPLIER.key, *filters]).groupBy(filters).agg(
         added_up("payment_count").alias("payment_count"),
         total("total_spend").alias("total_spend"),
