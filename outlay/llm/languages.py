@@ -175,7 +175,8 @@ def ngram_vector(text: str, bits: int) -> SparseVector:
         grams[0] = grams[0][letters > 0]
         counts += np.bincount(np.concatenate(grams) >> (32 - bits), minlength=len(counts))
     places = np.flatnonzero(counts > 0)
-    return places, np.sqrt(counts[places] / max(counts.sum(), 1), dtype=np.float32)
+    shares = counts[places] / max(counts.sum(), 1)
+    return places.astype(np.min_scalar_type(len(counts) - 1)), np.sqrt(shares, dtype=np.float32)
 
 
 @cache

@@ -108,12 +108,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return carried.restore(firsts.where("repeat = 1"))
 
 
-def _shingle_columns(words: Words, values: np.ndarray, width: int) -> tuple[list, np.ndarray]:
+def _shingle_columns(words: Words, values: np.ndarray, width: int) -> tuple[Iterator, np.ndarray]:
     """The values at each place of all shingles, 0 past a text's end, and the shingles per text."""
     counts = np.where(words.counts > 0, np.maximum(words.counts - width + 1, 1), 0)
     padded = np.insert(values, np.repeat(words.bounds[1:], width - 1), 0)
     starts = ranges(words.bounds[:-1] + np.arange(len(counts)) * (width - 1), counts)
-    return [padded[starts + place] for place in range(width)], counts
+    return (padded[starts + place] for place in range(width)), counts
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -281,14 +281,20 @@ def _confirmed_links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     return tiles.groupBy("hub", "tile").applyInArrow(link, LINKS)
 
 
+def _numbered_shingles(texts: pa.ChunkedArray, width: int) -> np.ndarray:
+    """Every shingle's exact number in the upper 32 bits, and that of its text in the lower."""
+    words = split_words(texts, lower=True)
+    columns, counts = _shingle_columns(words, words.codes + 1, width)
+    shingles = next(columns)
+    for column in columns:
+        longer = pa.array(shingles.astype(np.int64) << 32 | column)
+        shingles = longer.dictionary_encode().indices.to_numpy()
+    return shingles.astype(np.int64) << 32 | owners(counts)
+
+
 def _common_shingles(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """How many shingles any two different texts share, and each text's set size; no hashing."""
-    words = split_words(texts, lower=True)
-    (shingles, *others), counts = _shingle_columns(words, words.codes.astype(np.int64) + 1, width)
-    for column in others:
-        longer = pa.array(shingles << 32 | column).dictionary_encode()
-        shingles = longer.indices.to_numpy().astype(np.int64)
-    shingles, holders = np.divmod(sorted_distinct(shingles << 32 | owners(counts)), 1 << 32)
+    shingles, holders = np.divmod(sorted_distinct(_numbered_shingles(texts, width)), 1 << 32)
     sizes = np.bincount(holders, minlength=len(texts))
 
     is_shared = np.bincount(shingles) > 1

@@ -53,6 +53,12 @@ def materialize_and_release(df: DataFrame, label: str) -> DataFrame:
         return materialize(df, label)
 
 
+def release_memory() -> None:
+    """Hand freed memory back, since a worker is reused and would otherwise stay at its peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_SIZE
 ) -> Iterator[pa.RecordBatch]:
@@ -62,6 +68,7 @@ def slices(
         measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
         for run in bounded_runs(measure(values).fill_null(0).to_numpy(), size):
             yield batch[run]
+            release_memory()
 
 
 def with_computed(

@@ -16,15 +16,13 @@ NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 class Words:
     """The words of several texts, one text after another.
 
-    Word ``i`` is ``vocabulary[codes[i]]`` and fills the bytes from ``starts[i]`` to ``ends[i]`` of
-    the joined texts. Text ``t`` has the words from ``bounds[t]`` to ``bounds[t + 1]``.
+    Word ``i`` is ``vocabulary[codes[i]]``. Text ``t`` has the words from ``bounds[t]`` to
+    ``bounds[t + 1]``.
     """
 
     codes: np.ndarray
     vocabulary: pa.Array
     bounds: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
 
     @property
     def counts(self) -> np.ndarray:
@@ -52,14 +50,18 @@ def split_words(
     data, offsets = flat_bytes(texts)
     if lower:
         data = data.lower()
+    word_offsets, bounds = _word_edges(data, offsets, separators)
+    coded = cut_bytes(data.translate(None, separators), word_offsets).dictionary_encode()
+    return Words(coded.indices.to_numpy(), coded.dictionary, bounds)
+
+
+def _word_edges(data: bytes, offsets: np.ndarray, separators: bytes) -> tuple[np.ndarray, ...]:
+    """The words' offsets once the separators are gone, and the number of each text's first word."""
     in_word = data.translate(bytes(code not in separators for code in range(256)))
     in_word = np.frombuffer(in_word, bool)
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = in_word[1:] & in_word[:-1]
     joined[offsets] = False
-    starts = np.flatnonzero(in_word & ~joined[:-1])
-    ends = np.flatnonzero(in_word & ~joined[1:]) + 1
-    words = cut_bytes(data.translate(None, separators), offsets_of(ends - starts))
-    coded = words.dictionary_encode()
-    bounds = np.searchsorted(starts, offsets)
-    return Words(coded.indices.to_numpy(), coded.dictionary, bounds, starts, ends)
+    firsts = np.flatnonzero(in_word > joined[:-1])
+    lengths = np.flatnonzero(in_word > joined[1:]) - firsts + 1
+    return offsets_of(lengths), np.searchsorted(firsts, offsets)
