@@ -16,6 +16,7 @@ from outlay.plans.corrections import (
 from outlay.plans.staging import CONVERSION_FAILURES, SCREENED_TABLES
 from outlay.plans.warehouse import (
     BARRED_FACTS,
+    BARRED_SUPPLIERS,
     LOADED_FILES,
     RESTATED_FILES,
     copy_warehouse,
@@ -121,10 +122,10 @@ def test_a_close_can_be_stopped_or_repeated_and_accounts_for_every_fact(spark, a
         facts += sum(step["added"] - step["removed"] for step in folder.notes["close"].values())
         assert folder.table(FACTS).count() == facts
     assert all(step["added"] == step["removed"] for step in folder.notes["close"].values())
-    purged = folder.table(BARRED_FACTS).select(stored.facts.columns)
+    unpurged = stored.facts.join(folder.table(BARRED_SUPPLIERS), "supplier_key", "left_anti")
     before, after = (
         check_keys(star).where("dimension != 'dim_date'")
-        for star in (stored.with_facts(stored.facts.exceptAll(purged)), StarSchema(folder.table))
+        for star in (stored.with_facts(unpurged), StarSchema(folder.table))
     )
     orphans = ("dimension", "orphan_facts")
     assert bag(after.select(*orphans)) == bag(before.select(*orphans))
