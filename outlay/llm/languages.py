@@ -3,11 +3,15 @@
 Both steps are votes of one-versus-one linear support vector machines on hashed character n-grams.
 A machine for two close relatives sees only those two, so all its weight goes to what tells them
 apart. Each machine is fitted in a task of its own, on a bounded sample.
+
+A machine must choose one of its two sides even for a text that is like neither. So the model also
+learns which scripts its languages use, and letters in any other script count against the score.
 """
 
 import math
 import sys
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cache
@@ -21,8 +25,11 @@ from pyspark.sql import functions as F
 from outlay.errors import DataQualityError
 from outlay.llm.columns import CarriedColumns, document_id, whole_text
 from outlay.llm.sampling import highest_lot, lot
+from outlay.llm.scripts import script_shares
 from outlay.llm.svm import SparseVector, fit_svm
 from outlay.llm.tasks import ship_library, with_computed
+from outlay.session import side_by_side
+from outlay.sources.scratch import materialize
 
 UNDETERMINED = "und"
 # Just above the 0.25 that two toss-ups give.
@@ -57,12 +64,17 @@ _CONFIDENCE_SLOPE = 4.0
 
 @dataclass(frozen=True)
 class Training:
-    """``rows_per_class`` bounds the documents that one side of any machine is fitted on."""
+    """``rows_per_class`` bounds the documents that one side of any machine is fitted on.
+
+    A language uses a script that has, on average, ``min_script_share`` of the letters of its
+    sampled texts. A few quotations or wrong labels therefore add none.
+    """
 
     rows_per_class: int = 1500
     feature_bits: int = 14
     cost: float = 4.0
     families: Mapping[str, str] = field(default_factory=lambda: FAMILIES)
+    min_script_share: float = 0.05
 
 
 @dataclass(frozen=True)
@@ -91,11 +103,12 @@ class Contest:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One contest among the families, one within each, and the weights of all their machines."""
+    """A contest among the families and one within each, their weights, and the known scripts."""
 
     families: Contest
     relatives: Sequence[Contest]
     weights: np.ndarray
+    scripts: frozenset[str]
 
     @property
     def languages(self) -> list[str]:
@@ -117,17 +130,25 @@ class LanguageModel:
         if len(counts) > MOST_LANGUAGES or 4 * machines << training.feature_bits > MOST_MODEL_BYTES:
             raise DataQualityError("Too many languages for one model, or too many in one family")
         weights = np.zeros((machines, 1 << training.feature_bits), np.float32)
-        if machines:
-            for machine, fitted in _fitted_machines(labelled, counts, contests, training).collect():
-                weights[machine] = np.frombuffer(fitted, np.float32)
-        return cls(contests[0], contests[1:], weights)
+        if not counts:
+            return cls(contests[0], [], weights, frozenset())
+        sample = materialize(_drawn_sample(labelled, counts, training.rows_per_class), "sample")
+        fitted, scripts = side_by_side(
+            docs.sparkSession,
+            lambda: _fitted_machines(sample, contests, training).collect() if machines else [],
+            lambda: _scripts_in_use(sample, training.min_script_share),
+        )
+        for machine, packed in fitted:
+            weights[machine] = np.frombuffer(packed, np.float32)
+        return cls(contests[0], contests[1:], weights, scripts)
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred`` and ``score``, judged from the whole ``text`` alone.
 
-        The score is the product of the two steps' confidences, each 0.5 for a toss-up. A null text,
-        one without a letter, and any text under a model without languages get ``und`` and 0. All
-        rows and columns stay, except columns named like the two added.
+        The score is the product of the two steps' confidences, each 0.5 for a toss-up, and of the
+        share of the letters that are in a learned script. A null text, one without a letter, and
+        any text under a model without languages get ``und`` and 0. All rows and columns stay,
+        except columns named like the two added.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
 
@@ -151,12 +172,14 @@ class LanguageModel:
 
     def identify(self, text: str) -> tuple[str, float]:
         """The language of one text, and its score."""
-        if not self.relatives or not any(map(str.isalpha, text)):
+        shares = script_shares(text)
+        if not self.relatives or not shares:
             return UNDETERMINED, 0.0
+        legible = min(math.fsum(shares[script] for script in shares.keys() & self.scripts), 1.0)
         vector = ngram_vector(text, self.weights.shape[1].bit_length() - 1)
         family, family_confidence = self.families.winner(self.weights, vector)
         member, confidence = self.relatives[family].winner(self.weights, vector)
-        return self.families.classes[family][member], family_confidence * confidence
+        return self.families.classes[family][member], legible * family_confidence * confidence
 
 
 def ngram_vector(text: str, bits: int) -> SparseVector:
@@ -211,17 +234,33 @@ def _entries(contests: Sequence[Contest], rows_per_class: int) -> Iterator[tuple
                     yield language, machine, sign, quota
 
 
-def _fitted_machines(
-    labelled: DataFrame, counts: Mapping[str, int], contests: Sequence[Contest], training: Training
-) -> DataFrame:
-    highest = [highest_lot(training.rows_per_class, count) for count in counts.values()]
+def _drawn_sample(labelled: DataFrame, counts: Mapping[str, int], most_rows: int) -> DataFrame:
+    """At most that many rows of each language, with their ``rank`` in the draw."""
+    highest = [highest_lot(most_rows, count) for count in counts.values()]
     highest = F.map_from_arrays(F.lit(list(counts)), F.lit(highest))[F.col("lang")]
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(lot()))
     drawn = labelled.where(lot() < highest).withColumn("rank", rank)
-    drawn = drawn.where(F.col("rank") <= training.rows_per_class)
+    return drawn.where(F.col("rank") <= most_rows)
+
+
+def _scripts_in_use(drawn: DataFrame, min_share: float) -> frozenset[str]:
+    def of_language(sample: pa.Table) -> pa.Table:
+        totals = Counter()
+        for text in sample["text"]:
+            totals.update(script_shares(text.as_py()))
+        used = [script for script, total in totals.items() if total >= min_share * len(sample)]
+        return pa.table({"script": pa.array(used, pa.string())})
+
+    found = drawn.groupBy("lang").applyInArrow(of_language, "script string")
+    return frozenset(row.script for row in found.collect())
+
+
+def _fitted_machines(
+    drawn: DataFrame, contests: Sequence[Contest], training: Training
+) -> DataFrame:
     names = ["lang", "machine", "sign", "quota"]
     entries = pa.table(list(zip(*_entries(contests, training.rows_per_class))), names)
-    rows = drawn.join(labelled.sparkSession.createDataFrame(entries), "lang").where("rank <= quota")
+    rows = drawn.join(drawn.sparkSession.createDataFrame(entries), "lang").where("rank <= quota")
 
     def fit(sample: pa.Table) -> pa.Table:
         sample = sample.sort_by([("lang", "ascending"), ("rank", "ascending")])

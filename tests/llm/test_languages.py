@@ -7,9 +7,18 @@ import pytest
 
 from outlay.llm.languages import LanguageModel, Training
 from outlay.llm.svm import fit_svm
+from tests.compare import bag
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, documents, prose, with_clashing_columns
 
 LABELLED = "doc_id bigint, text string, lang string"
+# Made-up sentences in scripts that none of the test's languages is written in.
+FOREIGN_TEXTS = [
+    "Это предложение написано по-русски, и модель его никогда не видела.",
+    "هذه جملة مكتوبة باللغة العربية ولم يرها النموذج من قبل",
+    "Αυτή η πρόταση είναι γραμμένη στα ελληνικά",
+    "这是一段模型从未见过的中文文本",
+    "यह वाक्य हिन्दी में लिखा गया है",
+]
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +80,25 @@ def test_texts_in_no_learned_language_are_rejected(spark, model):
     assert model.keep_identified(docs).collect() == docs.collect()[:1]
 
 
+@pytest.mark.parametrize("languages", [["en"], ["en", "de"], ["en", "de", "es", "pt"]])
+def test_unlearned_scripts_are_rejected_however_few_the_rivals(spark, languages):
+    rng = random.Random(28)
+    own = [(n, prose(rng, 40, lang), lang) for n, lang in enumerate(languages * 40)]
+    quoting = [(-1, f"{prose(rng, 40)} {FOREIGN_TEXTS[0]}", None)]
+    mislabelled = [(-2, FOREIGN_TEXTS[0] * 1000, "en")]
+    foreign = [(-3, text, None) for text in FOREIGN_TEXTS]
+    docs = spark.createDataFrame(own + quoting + mislabelled + foreign, LABELLED)
+    assert bag(LanguageModel.fit(docs).keep_identified(docs)) == bag(own + quoting)
+
+
+def test_a_rare_language_keeps_its_own_script(spark, labelled):
+    rare = spark.createDataFrame([(-1, FOREIGN_TEXTS[0], "ru")], LABELLED)
+    model = LanguageModel.fit(labelled.union(rare), Training(rows_per_class=100))
+    language, score = model.identify("Модель никогда не видела это предложение")
+    assert model.scripts == {"CYRILLIC", "LATIN"}
+    assert language == "ru" and score > 0.8
+
+
 @pytest.mark.parametrize(("lang", "expected"), [(None, ("und", 0)), ("xx", ("xx", 1))])
 def test_a_model_may_know_one_language_or_none(spark, lang, expected):
     docs = spark.createDataFrame([(1, "some words", lang), (2, "42", lang)], LABELLED)
