@@ -11,7 +11,6 @@ pseudonymization, not anonymization.
 
 import re
 from collections.abc import Callable, Collection, Sequence
-from datetime import date, timedelta
 from math import prod
 from string import ascii_lowercase, digits
 
@@ -22,8 +21,7 @@ from pyspark.sql import functions as F
 
 from outlay.llm.feistel import Feistel
 from outlay.llm.tasks import with_computed
-
-FIRST_DATE, LAST_DATE = date(1900, 1, 1), date(2099, 12, 31)
+from outlay.llm.written_dates import DATE_LAYOUT, permute_date
 
 # The countries whose international bank account numbers have each length.
 IBAN_COUNTRIES = {
@@ -55,7 +53,7 @@ LAYOUTS = {
     ),
     "card": r"(?<!\d\.)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
     "ssn": r"\d{3}-\d\d-\d{4}",
-    "date": r"\d{4}[-/]\d\d[-/]\d\d|\d\d[-/.]\d\d[-/.]\d{4}",
+    "date": DATE_LAYOUT,
     "ipv4": r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)",
 }
 # An international number has no fixed length, so after ten digits it yields to any other value.
@@ -65,9 +63,9 @@ LAYOUTS["phone"] = (
     rf"|\+\d(?:[ -]?\d){{7,9}}(?:(?:-| (?!{'|'.join(LAYOUTS.values())}))?\d){{0,5}}"
 )
 _ANY_VALUE = "|".join(f"(?P<{kind}>{layout})" for kind, layout in LAYOUTS.items())
-# The first lookahead only saves time: it skips the words that have no digit and no at sign.
+# The first lookahead only saves time: it skips words that lead to no digit and no at sign.
 _FINDER = re.compile(
-    rf"(?<!\w)(?=[A-Za-z_.%+(-]{{0,64}}+[\d@])(?:{_ANY_VALUE})(?=T\d\d:|\W|$)", re.ASCII
+    rf"(?<!\w)(?=[A-Za-z_.%+(-]{{0,64}}+ ?[\d@])(?:{_ANY_VALUE})(?=T\d\d:|\W|$)", re.ASCII
 )
 _OCTETS_BY_LENGTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SSN_FIELDS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
@@ -201,33 +199,8 @@ def _ssn(value: str, cipher: Feistel) -> str | None:
 
 
 def _date(value: str, cipher: Feistel) -> str | None:
-    """Year first or day first; one day gets one pseudonym in both layouts."""
-    fields, year_first = list(map(int, re.split(r"\D", value))), value[:4].isdigit()
-    day = _real_date(*(fields if year_first else reversed(fields)))
-    if day is None:
-        return None if year_first else _month_first_date(value, fields, cipher)
-    days = (LAST_DATE - FIRST_DATE).days + 1
-    other = FIRST_DATE + timedelta(cipher.derange((day - FIRST_DATE).days, days, "date"))
-    return _in_layout_of(value, other.strftime("%Y%m%d" if year_first else "%d%m%Y"))
-
-
-def _month_first_date(value: str, fields: list[int], cipher: Feistel) -> str | None:
-    """A date that can only be read month first is permuted among such dates."""
-    domains = range(1, 13), range(13, 32), range(FIRST_DATE.year, LAST_DATE.year + 1)
-    if not _real_date(fields[2], *fields[:2]):
-        return None
-    while True:
-        month, day, year = fields = _permute_fields(fields, domains, cipher, "month first")
-        if _real_date(year, month, day):
-            return _in_layout_of(value, f"{month:02d}{day:02d}{year}")
-
-
-def _real_date(year: int, month: int, day: int) -> date | None:
-    try:
-        found = date(year, month, day)
-    except ValueError:
-        return None
-    return found if FIRST_DATE <= found <= LAST_DATE else None
+    characters = permute_date(value, cipher)
+    return characters and _in_layout_of(value, characters)
 
 
 def _ipv4(value: str, cipher: Feistel) -> str | None:

@@ -2,7 +2,7 @@
 
 import random
 import re
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from ipaddress import IPv4Address
 
 import pytest
@@ -25,6 +25,13 @@ VALUES = [
     ("date", "2016-02-29", date.fromisoformat),
     ("date", "03.07.2015", lambda value: datetime.strptime(value, "%d.%m.%Y")),
     ("date", "12/25/1999", lambda value: datetime.strptime(value, "%m/%d/%Y").day > 12),
+    ("date", "3/7/1985", lambda value: datetime.strptime(value, "%d/%m/%Y")),
+    ("date", "3/25/1985", lambda value: datetime.strptime(value, "%m/%d/%Y").day > 12),
+    ("date", "1985/3/25", lambda value: datetime.strptime(value, "%Y/%m/%d")),
+    ("date", "3 March 1985", lambda value: datetime.strptime(value, "%d %B %Y")),
+    ("date", "29-FEB-2016", lambda value: datetime.strptime(value, "%d-%b-%Y")),
+    ("date", "November 30, 2001", lambda value: datetime.strptime(value, "%B %d, %Y")),
+    ("date", "Sept. 2nd, 1970", lambda value: re.search("1st|2nd|3rd|[4-9]th", value)),
     ("ipv4", "192.0.2.44", IPv4Address),
     ("phone", "+1 (017) 555-7713", lambda value: value.startswith("+1 (")),
     ("phone", "+44 20 7946 0000", lambda value: value.startswith("+44 ")),
@@ -63,6 +70,7 @@ def test_a_pseudonym_is_another_valid_value_of_the_same_shape(kind, value, is_va
     [
         "2015-02-29 31/31/2016 999.1.1.1 1.2.3.4.5 01.2.3.4 000-12-3456 GB00WEST12345698765432",
         "version 2.0, 3.1415926535897932, 1234567890123, x4111111111111111, a@b, 12:30",
+        "30 February 2016, June 31, 1990, 3th May 1985, March 1985, 3 Junk 1985, build 10.1.2.2016",
     ],
 )
 def test_values_that_fail_their_checks_stay(text):
@@ -72,11 +80,25 @@ def test_values_that_fail_their_checks_stay(text):
 def test_one_value_in_two_layouts_stays_linked_and_another_key_gives_another_pseudonym():
     assert pseudonym("4111-1111-1111-1111").replace("-", "") == pseudonym("4111111111111111")
     assert pseudonym("03.07.2015").split(".")[::-1] == pseudonym("2015-07-03").split("-")
+    spelt = datetime.strptime(pseudonym("03 Jul 2015"), "%d %b %Y")
+    assert f"{spelt:%Y-%m-%d}" == pseudonym("2015-07-03")
     assert pseudonym("ANN@EXAMPLE.COM").lower() == pseudonym("ann@example.com")
     assert pseudonym("+1 202-555-0143")[3:] == pseudonym("202-555-0143")
     assert rewrite("2015-07-03", Feistel(KEY[::-1]))[0] != pseudonym("2015-07-03")
 
 
+@pytest.mark.parametrize("layout", ["{0.month}/{0.day}/{0.year}", "{0.day} {0:%B %Y}"])
+def test_no_two_days_of_a_year_share_a_pseudonym(layout):
+    days = [layout.format(date(2016, 1, 1) + timedelta(number)) for number in range(366)]
+    others = list(map(pseudonym, days))
+    assert len(set(others)) == 366 and all(map(str.__ne__, days, others))
+    assert [rewrite(other, BACKWARDS)[0] for other in others] == days
+
+
+def test_a_card_after_a_month_and_day_is_not_taken_for_their_year():
+    assert rewrite("paid May 5 4111 1111 1111 1111", FORWARDS)[1] == [("card", 11, 30)]
+
+
 def test_values_side_by_side_are_all_replaced_and_revealed():
     rng = random.Random(11)
     for _ in range(300):
