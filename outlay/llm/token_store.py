@@ -14,6 +14,7 @@ attempt. What a lost executor leaves behind is therefore never read.
 """
 
 import json
+import re
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import lru_cache
@@ -99,7 +100,8 @@ def write_token_store(
     (folder / "dictionary.zdict").create(dictionary)
 
     shared_tokenizer = spark.sparkContext.broadcast(tokenizer)
-    writer = _ShardWriter(folder.uri(), manifest, dictionary, compression.level, shared_tokenizer)
+    uri = arrow_uri(folder.uri())
+    writer = _ShardWriter(uri, manifest, dictionary, compression.level, shared_tokenizer)
     in_order = texts.orderBy("doc_id", F.xxhash64("text"))
     in_order.mapInArrow(writer.write, _INDEX).write.parquet(f"{path}/index")
 
@@ -122,7 +124,7 @@ class TokenStore:
         self.manifest = Manifest(**json.loads((folder / "manifest.json").read_text()))
         self.index = spark.read.schema(_INDEX).parquet(f"{path}/index")
         self._starts = spark.read.schema(_SHARD_STARTS).parquet(f"{path}/shard_starts")
-        self._uri = folder.uri()
+        self._uri = arrow_uri(folder.uri())
         self._dictionary = (folder / "dictionary.zdict").read_bytes()
         if sha256(self._dictionary).hexdigest() != self.manifest.dictionary_sha256:
             raise OutputFolderError(f"The dictionary of {path} is not the one it was written with")
@@ -142,6 +144,11 @@ class TokenStore:
         return by_shard.sortWithinPartitions("shard", "offset").mapInArrow(reader.read, schema)
 
 
+def arrow_uri(hadoop_uri: str) -> str:
+    """The same place as tasks must name it: PyArrow knows S3 by another scheme than Hadoop."""
+    return re.sub(r"^s3[an]:", "s3:", hadoop_uri)
+
+
 class _Serializer:
     """Turns texts into the bytes of their ids, two bytes each where the vocabulary allows."""
 

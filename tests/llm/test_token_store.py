@@ -8,7 +8,7 @@ import pytest
 import zstandard
 
 from outlay.errors import OutputFolderError
-from outlay.llm.token_store import MAGIC, TokenStore, write_token_store
+from outlay.llm.token_store import MAGIC, TokenStore, arrow_uri, write_token_store
 from outlay.session import session_settings
 from tests.compare import bag
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose
@@ -79,3 +79,8 @@ def test_a_store_is_never_overwritten_and_a_damaged_one_is_refused(spark, output
     shard.write_bytes(shard.read_bytes().replace(store.manifest.header, MAGIC + bytes(32)))
     with pytest.raises(Exception, match="another dictionary"):
         store.read().collect()
+
+
+def test_only_the_s3_schemes_of_hadoop_are_renamed_for_arrow():
+    assert arrow_uri("s3a://example/tokens/s3a:") == "s3://example/tokens/s3a:"
+    assert arrow_uri("hdfs://example:8020/tokens") == "hdfs://example:8020/tokens"
