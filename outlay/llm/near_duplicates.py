@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from outlay.llm.arrays import cut_lists, hash_columns, owners, ranges, scramble, sorted_distinct
-from outlay.llm.columns import CarriedColumns, document_key, whole_text
+from outlay.llm.columns import CarriedColumns, document_id, whole_text
 from outlay.llm.superminhash import Banding
 from outlay.llm.tasks import ids_and_texts, materialize_and_release, slices
 from outlay.llm.union_find import LINKS, disjoint_sets, group_links
@@ -97,15 +97,21 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The first document of each group, with all its columns.
 
     Of rows that repeat both id and text, one stays. Rows without words or without an id belong to
-    no group and stay too.
+    no group and stay too. Only rows that share an id are compared for that, so the others are not
+    shuffled as long as the ids to drop are few enough for Spark to broadcast.
     """
-    groups = near_duplicate_groups(docs, similarity)
-    copies = materialize(groups.where("NOT kept").selectExpr("doc_id AS key"), "copies")
+    ids = near_duplicate_groups(docs, similarity).groupBy("doc_id")
+    ids = ids.agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
+    exceptions = materialize(ids.where("NOT kept OR rows > 1"), "exceptions")
     carried = CarriedColumns(docs)
-    rows = carried.set_aside(key=document_key(), content=F.xxhash64(whole_text()))
-    repeat = F.row_number().over(Window.partitionBy("key", "content").orderBy("key"))
-    firsts = rows.join(copies, "key", "left_anti").withColumn("repeat", repeat)
-    return carried.restore(firsts.where("repeat = 1"))
+    rows = carried.set_aside(key=document_id(), content=F.sha2(whole_text(), 256))
+    same_id = F.col("key").eqNullSafe(F.col("doc_id"))
+    singles = carried.restore(rows.join(exceptions, same_id, "left_anti"))
+    shared_ids = exceptions.where("kept")
+    if shared_ids.isEmpty():
+        return singles
+    sharing = rows.join(shared_ids, same_id, "left_semi").dropDuplicates(["key", "content"])
+    return singles.union(carried.restore(sharing))
 
 
 def _shingle_columns(words: Words, values: np.ndarray, width: int) -> tuple[Iterator, np.ndarray]:

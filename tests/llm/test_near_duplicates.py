@@ -103,3 +103,14 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert [row[:2] for row in bag(kept)] == [(None, text), (1, text), (3, None), (4, None)]
+
+
+def test_different_texts_under_one_id_or_none_all_stay_once(spark):
+    rng = random.Random(5)
+    rows = [(doc_id, prose(rng, 30)) for doc_id in (None, None, 1, 1, 2)]
+    assert bag(drop_near_duplicates(documents(spark, rows + rows[:3]))) == bag(rows)
+
+
+def test_kept_documents_with_ids_of_their_own_are_not_shuffled(spark, sample_dir):
+    kept = drop_near_duplicates(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
