@@ -5,21 +5,34 @@ from pyspark.sql import functions as F
 
 from outlay.llm.columns import document_id, whole_text
 from outlay.llm.decision_lists import Covering, DecisionList, learn_decision_list
-from outlay.llm.text_statistics import text_counts, text_ratios
+from outlay.llm.text_statistics import long_text_counts, text_counts, text_ratios
 from outlay.sources.scratch import materialize
 
 MIN_WORDS = 20
 MOST_REPEATED_PERCENT = 30
+SECTION_SIZE = 1 << 20
 
 
-def measure_documents(docs: DataFrame) -> DataFrame:
+def measure_documents(docs: DataFrame, section_size: int = SECTION_SIZE) -> DataFrame:
     """Per row: ``doc_id`` and the counts of its whole text, stored so that texts are read once.
 
-    A null text counts as empty. Ids may be null or repeat, and other columns are ignored.
+    A null text counts as empty. Ids may be null or repeat, and other columns are ignored. A text
+    of more than ``section_size`` bytes is set aside and counted in sections, with the same result.
     """
     texts = docs.select(document_id().alias("doc_id"), whole_text().alias("text"))
-    counted = texts.select("doc_id", F.inline(F.array(text_counts(F.col("text")))))
-    return materialize(counted, "statistics")
+    is_long = F.octet_length("text") > section_size
+    routed = texts.select(
+        "doc_id",
+        F.when(is_long, F.monotonically_increasing_id()).alias("row"),
+        F.when(is_long, F.col("text")).alias("text"),
+        F.when(is_long, "").otherwise(F.col("text")).alias("short"),
+    )
+    counted = routed.select("doc_id", "row", "text", F.inline(F.array(text_counts(F.col("short")))))
+    counted = materialize(counted, "statistics")
+    short = counted.where(F.col("row").isNull()).drop("row", "text")
+    long = counted.where(F.col("row").isNotNull()).select("doc_id", "row", "text")
+    long = materialize(long_text_counts(long, section_size).drop("row"), "long_statistics")
+    return short.unionByName(long)
 
 
 def learn_quality_rules(

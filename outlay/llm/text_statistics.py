@@ -1,11 +1,17 @@
-"""Statistics of a text that tell prose from junk, in built-in expressions and without a shuffle."""
+"""Statistics of a text that tell prose from junk, in built-in expressions.
 
-from pyspark.sql import Column
+An ordinary text is counted within its row, without a shuffle. That takes many times its size in
+memory, so a very long one gives the same counts from a row per word, which Spark can spill.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outlay.llm.columns import let
 
-WORD = r"[^\x20\x09-\x0D]+"
+_IN_WORD = r"[^\x20\x09-\x0D]"
+_IN_LINE = r"[^\n]"
+WORD = f"{_IN_WORD}+"
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 8
 
@@ -17,24 +23,42 @@ def text_counts(text: Column) -> Column:
     equal an earlier line. ``n_repeat_words`` lie in a run of eight that the text has twice or more.
     ``n_stutters`` are the words that equal the one before.
     """
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
     def counts(words: Column, lines: Column) -> Column:
-        figures = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
+        figures = _additive_counts(text, words) | {
+            "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words),
-            "n_lines": F.size(lines),
             "n_stutters": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_digits": F.regexp_count(text, F.lit("[0-9]")),
         }
         return F.struct(*(figure.cast("bigint").alias(name) for name, figure in figures.items()))
 
-    words = F.regexp_extract_all(text, F.lit(WORD), 0)
-    return let(words, lambda bound: let(lines, lambda with_words: counts(bound, with_words)))
+    return let(_words(text), lambda words: let(_lines(text), lambda lines: counts(words, lines)))
+
+
+def long_text_counts(texts: DataFrame, section_size: int) -> DataFrame:
+    """Replace ``text`` by the fields of ``text_counts``. The column ``row`` must be unique.
+
+    No array holds the words or lines of more than about ``section_size`` characters.
+    """
+    text = F.col("text")
+
+    def sections(unbroken: str) -> DataFrame:
+        # Possessive, since a pattern that may step back recurses on characters beyond 16 bits.
+        pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{section_size}}}+{unbroken}*+"), 0)
+        return texts.select("row", F.posexplode(pieces).alias("section", "text"))
+
+    of_words = sections(_IN_WORD).withColumn("words", _words(text))
+    additive = _additive_counts(text, F.col("words"))
+    sums = of_words.groupBy("row").agg(*(F.sum(additive[name]).alias(name) for name in additive))
+    lines = sections(_IN_LINE).select("row", F.explode(_lines(text)).alias("line"))
+    line_counts = lines.groupBy("row").agg(
+        F.count("*").alias("n_lines"),
+        (F.count("*") - F.count_distinct("line")).alias("n_dup_lines"),
+    )
+    words = of_words.select("row", "section", F.posexplode("words").alias("at", "word"))
+    counts = sums.join(line_counts, "row", "left").join(_repetition_counts(words), "row", "left")
+    return texts.drop("text").join(counts.fillna(0), "row")
 
 
 def text_ratios() -> dict[str, Column]:
@@ -52,6 +76,47 @@ def text_ratios() -> dict[str, Column]:
     return {name: F.zeroifnull(F.try_divide(*terms)) for name, terms in fractions.items()}
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(WORD), 0)
+
+
+def _lines(text: Column) -> Column:
+    return F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+
+
+def _additive_counts(text: Column, words: Column) -> dict[str, Column]:
+    """The counts that add up over the sections of a text."""
+    return {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.concat_ws("", words)),
+        "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
+        "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
+        "n_digits": F.regexp_count(text, F.lit("[0-9]")),
+    }
+
+
+def _repetition_counts(words: DataFrame) -> DataFrame:
+    """Per ``row``: ``n_repeat_words`` and ``n_stutters``, from a table of its words.
+
+    The last windows of a text are cut short, each to another length, so none of them repeats.
+    """
+    in_order = Window.partitionBy("row").orderBy("section", "at")
+    following = [F.lead("word", step).over(in_order) for step in range(1, REPEAT_WINDOW)]
+    windows = words.select(
+        "row",
+        F.row_number().over(in_order).alias("place"),
+        (F.col("word") == following[0]).alias("stutters"),
+        F.concat_ws(" ", "word", *following).alias("window"),
+    )
+    is_repeated = F.count("*").over(Window.partitionBy("row", "window")) > 1
+    marked = windows.withColumn("start", F.when(is_repeated, F.col("place")))
+    latest_start = F.max("start").over(Window.partitionBy("row").orderBy("place"))
+    marked = marked.withColumn("covered", F.col("place") < latest_start + REPEAT_WINDOW)
+    return marked.groupBy("row").agg(
+        F.count_if("covered").alias("n_repeat_words"), F.count_if("stutters").alias("n_stutters")
+    )
+
+
 def _repeated_words(words: Column) -> Column:
     windows = F.transform(
         F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1),

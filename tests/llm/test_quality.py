@@ -26,6 +26,17 @@ def test_counts_are_those_of_plain_python(spark):
     assert bag(measured) == bag((doc_id, *brute_force.text_counts(text)) for doc_id, text in rows)
 
 
+@pytest.mark.parametrize("section_size", [1, 25, 100_000])
+def test_texts_counted_in_sections_get_the_same_counts(spark, section_size):
+    rng = random.Random(29)
+    fragments = ["a ", "a ", "B7 ", "é😀\t", "\n", "\r\n", " \n", "#|", "c d e f g h "]
+    texts = ["".join(rng.choices(fragments, k=rng.randrange(60))) for _ in range(300)]
+    rows = numbered([*texts, *ODD_TEXTS, "a " * 8, "a " * 9, "a😀" * 60_000, " " * 100_001])
+    docs = documents(spark, rows + rows[:20] + [(None, text) for text in texts[:20] * 2])
+    whole, in_sections = measure_documents(docs), measure_documents(docs, section_size)
+    assert in_sections.dtypes == whole.dtypes and bag(in_sections) == bag(whole)
+
+
 @pytest.mark.parametrize("noise", [0, 0.03])
 def test_planted_rules_are_recovered_in_order_of_their_reach(spark, noise):
     rng = random.Random(20)
