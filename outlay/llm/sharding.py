@@ -60,7 +60,7 @@ def assign_shards(docs: DataFrame, shards: int, balance: Balance = Balance()) ->
         raise ValueError("There must be at least one shard")
     carried = CarriedColumns(docs, ["size", "shard", "slot"])
     size = F.zeroifnull(F.octet_length(F.col("text").cast("string"))).cast("bigint") + ROW_OVERHEAD
-    rows = carried.set_aside(key=_sort_key(), size=size)
+    rows = carried.set_aside(key=_sort_key(), size=size, id=document_id())
     keys = materialize(rows.select("key", "size"), "keys")
     end = Boundary(1 << _KEY_BITS, *keys.agg(F.zeroifnull(F.sum("size")), F.count("*")).first())
     per_shard = max(math.ceil(end.bytes_below / shards / balance.task_bytes), 1)
@@ -71,7 +71,7 @@ def assign_shards(docs: DataFrame, shards: int, balance: Balance = Balance()) ->
         for number, start in enumerate(starts)
     ]
     ranged = rows.withColumn("range", _last_at_most([start.key for start in starts], F.col("key")))
-    place = F.row_number().over(Window.partitionBy("range").orderBy("key", "size")) - 1
+    place = F.row_number().over(Window.partitionBy("range").orderBy("key", "id", "size")) - 1
     placed = ranged.repartitionById(len(starts), "range").withColumns(
         {
             "shard": F.floor(F.col("range") / per_shard).cast("int"),

@@ -59,6 +59,14 @@ def test_documents_are_exchanged_once_and_written_in_slot_order(spark, corpus, o
     assert slots == sorted(slots)
 
 
+def test_slots_of_copies_do_not_depend_on_the_order_of_the_input(spark):
+    # Among so many copies, some ids share a sort key.
+    copies = spark.range(200_000).selectExpr("id AS doc_id", "'a copy' AS text")
+    forwards = assign_shards(copies, 3)
+    backwards = assign_shards(copies.selectExpr("199999 - doc_id AS doc_id", "text"), 3)
+    assert forwards.exceptAll(backwards).count() == 0
+
+
 def test_few_rows_leave_shards_empty_and_other_columns_pass_through(spark):
     docs = with_clashing_columns(documents(spark, [(1, "x" * 2_000_000), (2, None)]))
     placed = assign_shards(docs, 40)
