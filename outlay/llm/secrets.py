@@ -20,6 +20,7 @@ from outlay.sources.scratch import materialize
 
 REACH = 300
 PLACEHOLDER = "[REDACTED]"
+_SECTION_LENGTH = 256
 
 
 @dataclass(frozen=True)
@@ -221,18 +222,25 @@ def _findings(parts: DataFrame) -> DataFrame:
 
 
 def _with_spans_replaced(text: Column, spans: Column, placeholder: str) -> Column:
-    """With starts and ends sorted apart, the text to keep lies from each end to the next start."""
+    """With starts and ends sorted apart, the text to keep lies from each end to the next start.
+
+    It is cut from sections of equal length, so that no cut has to read all that stands before it.
+    """
     gaps = F.arrays_zip(
         F.array_prepend(F.sort_array(spans["end"]), F.lit(0).cast("bigint")).alias("start"),
         F.array_append(F.sort_array(spans["start"]), F.length(text).cast("bigint")).alias("end"),
     )
 
-    def stitch(characters: Column, last: Column) -> Column:
+    def stitch(sections: Column, last: Column) -> Column:
         real = F.filter(gaps, lambda gap, at: (gap.end > gap.start) | (at == 0) | (at == last))
-        kept = F.transform(
-            real,
-            lambda gap: F.array_join(F.slice(characters, gap.start + 1, gap.end - gap.start), ""),
-        )
-        return F.array_join(kept, placeholder)
+        kept = F.transform(real, lambda gap: _between(sections, gap.start, gap.end))
+        return F.concat_ws(placeholder, kept)
+
+    sections = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_SECTION_LENGTH}}}+"), 0)
+    return let(sections, lambda bound: let(F.size(spans), lambda last: stitch(bound, last)))
+
 
-    return let(F.split(text, ""), lambda chars: let(F.size(spans), lambda n: stitch(chars, n)))
+def _between(sections: Column, start: Column, end: Column) -> Column:
+    first, beyond = F.floor(start / _SECTION_LENGTH), F.ceil(end / _SECTION_LENGTH)
+    covering = F.concat_ws("", F.slice(sections, first + 1, beyond - first))
+    return F.substring(covering, start % _SECTION_LENGTH + 1, end - start)

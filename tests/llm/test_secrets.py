@@ -81,6 +81,7 @@ def test_redaction_replaces_values_once_and_leaves_everything_else(spark):
         f"secret=x{HEX}y{ACCESS_ID}.z, then": "secret=#, then",
         "user=ann pwd=tulip": "user=ann pwd=#",
         "pwd=tulip": "pwd=tulip",
+        f"\ufeff{HEX}\ufeff😀{HEX}\ufffe\x00": "\ufeff#\ufeff😀#\ufffe\x00",
         f"{HEX} " * 3000: "# " * 3000,
         **dict(zip(ODD_TEXTS, ODD_TEXTS)),
     }
@@ -92,6 +93,12 @@ def test_redaction_replaces_values_once_and_leaves_everything_else(spark):
     assert len(pairs) == len(rows) and set(pairs) == set(cases.items())
 
 
+def test_a_value_is_redacted_at_any_distance_from_both_ends(spark):
+    texts = [f"{'😀' * n}{HEX}{'é\r\n' * n}|{HEX}{'x' * (n % 3)}" for n in range(600)]
+    redacted = redact_secrets(documents(spark, list(enumerate(texts))), placeholder="#")
+    assert [row.text for row in sorted(redacted.collect())] == [t.replace(HEX, "#") for t in texts]
+
+
 @pytest.mark.parametrize("operator", [find_secrets, redact_secrets])
 def test_no_python_runs_on_the_executors(spark, sample_dir, operator):
     result = operator(spark.read.parquet(f"{sample_dir}/documents.parquet"))
