@@ -66,6 +66,9 @@ _CONFIDENCE_SLOPE = 4.0
 class Training:
     """``rows_per_class`` bounds the documents that one side of any machine is fitted on.
 
+    A text counts as one row for each ``bytes_per_row`` begun, which bounds the sample's bytes too.
+    Longer texts are drawn last, so that they cannot crowd out the others, and are still read whole.
+
     A language uses a script that has, on average, ``min_script_share`` of the letters of its
     sampled texts. A few quotations or wrong labels therefore add none.
     """
@@ -75,6 +78,7 @@ class Training:
     cost: float = 4.0
     families: Mapping[str, str] = field(default_factory=lambda: FAMILIES)
     min_script_share: float = 0.05
+    bytes_per_row: int = 32 << 10
 
 
 @dataclass(frozen=True)
@@ -132,7 +136,7 @@ class LanguageModel:
         weights = np.zeros((machines, 1 << training.feature_bits), np.float32)
         if not counts:
             return cls(contests[0], [], weights, frozenset())
-        sample = materialize(_drawn_sample(labelled, counts, training.rows_per_class), "sample")
+        sample = materialize(draw_sample(labelled, counts, training), "sample")
         fitted, scripts = side_by_side(
             docs.sparkSession,
             lambda: _fitted_machines(sample, contests, training).collect() if machines else [],
@@ -182,6 +186,17 @@ class LanguageModel:
         return self.families.classes[family][member], legible * family_confidence * confidence
 
 
+def draw_sample(labelled: DataFrame, counts: Mapping[str, int], training: Training) -> DataFrame:
+    """The rows to fit on, given each language's count, with their first place as ``rank``."""
+    highest = [highest_lot(training.rows_per_class, count) for count in counts.values()]
+    highest = F.map_from_arrays(F.lit(list(counts)), F.lit(highest))[F.col("lang")]
+    places = F.ceil(F.octet_length("text") / training.bytes_per_row)
+    in_order = Window.partitionBy("lang").orderBy(places, lot())
+    taken = F.sum(places).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    drawn = labelled.where(lot() < highest).withColumn("rank", taken - places + 1)
+    return drawn.where(F.col("rank") <= training.rows_per_class)
+
+
 def ngram_vector(text: str, bits: int) -> SparseVector:
     """The square roots of a text's n-gram shares, a vector of unit length.
 
@@ -234,15 +249,6 @@ def _entries(contests: Sequence[Contest], rows_per_class: int) -> Iterator[tuple
                     yield language, machine, sign, quota
 
 
-def _drawn_sample(labelled: DataFrame, counts: Mapping[str, int], most_rows: int) -> DataFrame:
-    """At most that many rows of each language, with their ``rank`` in the draw."""
-    highest = [highest_lot(most_rows, count) for count in counts.values()]
-    highest = F.map_from_arrays(F.lit(list(counts)), F.lit(highest))[F.col("lang")]
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(lot()))
-    drawn = labelled.where(lot() < highest).withColumn("rank", rank)
-    return drawn.where(F.col("rank") <= most_rows)
-
-
 def _scripts_in_use(drawn: DataFrame, min_share: float) -> frozenset[str]:
     def of_language(sample: pa.Table) -> pa.Table:
         totals = Counter()

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from outlay.llm.languages import LanguageModel, Training
+from outlay.llm.languages import LanguageModel, Training, draw_sample
 from outlay.llm.svm import fit_svm
 from tests.compare import bag
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, documents, prose, with_clashing_columns
@@ -65,6 +65,17 @@ def test_the_model_does_not_depend_on_partitioning(labelled, model):
     assert np.array_equal(again.weights, model.weights)
 
 
+def test_long_texts_neither_swell_the_sample_nor_crowd_out_short_ones(spark):
+    rng, training = random.Random(30), Training(rows_per_class=30, bytes_per_row=1000)
+    short = [(n, prose(rng, 40), "en") for n in range(20)]
+    long = [(n, prose(rng, 8000, lang), lang) for n, lang in enumerate(["en", "es"] * 10, 20)]
+    docs = spark.createDataFrame(short + long, LABELLED)
+    sample = bag(draw_sample(docs, {"en": 30, "es": 10}, training).drop("rank"))
+    assert sample[:20] == short and set(sample[20:]) < set(long)
+    assert sorted(lang for *_, lang in sample[20:]) == ["en", "es"]
+    assert LanguageModel.fit(docs, training).identify(prose(rng, 40, "es"))[0] == "es"
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     docs = with_clashing_columns(documents(spark, [(None, text) for text in ODD_TEXTS]))
     for row in model.predict(docs).select("text", "lang_pred", "score").collect():
