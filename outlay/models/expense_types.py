@@ -3,10 +3,17 @@
 Three kinds of clue are multiplied, as in naive Bayes: the line's exact description, each word or
 number in it, and its supplier. The model is a table of what each clue adds to the log odds of each
 type. It is joined to the lines, so no clue has to be dropped or hashed to keep the model small.
+
+A common word lifts nearly every type, and its lifts would outweigh each line that carried them. So
+the lifts of the most used clues are broadcast, and the odds are added up after the last shuffle.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +24,9 @@ from outlay.sources.scratch import materialize, materialize_counted
 
 # A clue's own lines are blended with this many lines coded like everybody else's.
 _PRIOR_LINES = {"description": 2.0, "word": 20.0, "supplier": 0.5}
+# About 50 MB in each Python worker. The clues that do not fit take their lifts through the joins.
+MOST_BROADCAST_LIFTS = 4_000_000
+_LIFTS_ADDED_AT_ONCE = 250_000
 
 
 def recorded_type() -> Column:
@@ -35,9 +45,8 @@ def _wording_clues() -> Column:
     return F.coalesce(F.array_append(clues, _clue("description", description)), F.array())
 
 
-def _odds(log_odds: Column, expense_type: Column) -> Column:
-    """The least of these is the likeliest type, and among equals the first by name."""
-    return F.struct((-F.round(log_odds, 9)).alias("surprise"), expense_type.alias("type"))
+def _supplier_clue() -> Column:
+    return _clue("supplier", normalize_name("supplier"))
 
 
 @dataclass(frozen=True)
@@ -52,7 +61,7 @@ class ExpenseTypeModel:
     @classmethod
     def train(cls, lines: DataFrame) -> "ExpenseTypeModel":
         """Learn from all staged lines that have a recorded type."""
-        others = F.array(_clue("supplier", normalize_name("supplier")), _clue("any", F.lit("")))
+        others = F.array(_supplier_clue(), _clue("any", F.lit("")))
         clues = F.inline(F.concat(_wording_clues(), others))
         counts = lines.select(recorded_type().alias("type"), clues).dropna()
         counts, any_coded = materialize_counted(counts.groupBy(counts.columns).count(), "clues")
@@ -76,41 +85,105 @@ class ExpenseTypeModel:
         """The model that ``save`` wrote."""
         return cls(spark.read.parquet(path))
 
-    def predict(self, lines: DataFrame) -> DataFrame:
-        """The lines with a ``predicted_type``, which never looks at their own expense type."""
-        types = self.lifts.where("kind = 'any'")
-        commonest = types.agg(F.min(_odds(F.col("prior"), F.col("type"))))
-        # At most one entry per known type.
-        habits = lookup_table(
-            self.lifts.where("kind = 'supplier'"),
-            [F.col("clue").alias("name_key")],
-            F.collect_list(F.struct("type", "prior", "lift")).alias("habits"),
+    def predict(self, lines: DataFrame, most_broadcast: int = MOST_BROADCAST_LIFTS) -> DataFrame:
+        """The lines with a ``predicted_type``, which never looks at their own expense type.
+
+        At most ``most_broadcast`` lifts are sent to every task. That changes no prediction.
+        """
+        # One row per known type; its position is the type's number.
+        types = self.lifts.where("kind = 'any'").select("type", "prior").toArrow().sort_by("type")
+        descriptions = lines.select("description").distinct()
+        worded = descriptions.select(
+            F.md5("description").alias("wording"), F.inline(_wording_clues())
+        )
+        paid = lines.select(F.inline(F.array(_supplier_clue())))
+        known = self._known(worded.drop("wording").unionByName(paid), types)
+
+        is_common = _most_used(known, most_broadcast)
+        carried = (F.when(~is_common, F.col(name)).alias(name) for name in ("types", "lifts"))
+        evidence = known.select("kind", "clue", F.struct("clue_id", *carried).alias("evidence"))
+        habits = evidence.where("kind = 'supplier'").select(
+            F.col("clue").alias("name_key"), F.array("evidence").alias("by_habit")
+        )
+        wordings = lookup_table(
+            worded.join(evidence, ["kind", "clue"]),
+            ["wording"],
+            F.collect_list("evidence").alias("by_wording"),
+        )
+        joined = lines.join(habits, normalize_name("supplier") == F.col("name_key"), "left").join(
+            wordings, F.md5("description") == F.col("wording"), "left"
         )
-        evidence = lines.join(habits, normalize_name("supplier") == F.col("name_key"), "left").join(
-            self._wordings(lines), F.md5("description") == F.col("wording"), "left"
+        common = known.where(is_common).select("clue_id", "types", "lifts")
+        clues = F.flatten(F.array_compact(F.array("by_habit", "by_wording")))
+        best = _likeliest_type(clues, types, common)
+        return joined.select(*lines.columns, best.alias("predicted_type"))
+
+    def _known(self, clues: DataFrame, types: pa.Table) -> DataFrame:
+        """One row per clue that the model knows: its ``uses``, and its ``lifts`` of ``types``."""
+        numbers = self.lifts.sparkSession.createDataFrame(
+            pa.table({"type": types["type"], "number": np.arange(len(types), dtype=np.int32)})
         )
+        uses = clues.groupBy("kind", "clue").agg(F.count("*").alias("uses"))
+        known = (
+            self.lifts.join(F.broadcast(numbers), "type")
+            .join(uses, ["kind", "clue"])
+            .groupBy(uses.columns)
+            .agg(F.sort_array(F.collect_list(F.struct("number", "lift"))).alias("entries"))
+            .select(
+                *uses.columns,
+                F.monotonically_increasing_id().alias("clue_id"),
+                F.col("entries.number").alias("types"),
+                F.col("entries.lift").alias("lifts"),
+            )
+        )
+        # Writing the rows fixes their ids.
+        return materialize(known, "known-clues")
 
-        def with_wording(habit: Column) -> Column:
-            worded = F.zeroifnull(F.try_element_at("wording_lifts", habit.type))
-            return _odds(habit.prior + habit.lift + worded, habit.type)
 
-        # Clues only add to the odds, so no type can win but these.
-        by_habit = F.array_min(F.transform("habits", with_wording))
-        best = F.least(by_habit, "wording_choice", commonest.scalar())
-        return evidence.select(*lines.columns, best["type"].alias("predicted_type"))
+def _most_used(known: DataFrame, most_lifts: int) -> Column:
+    """Whether a clue is among the most used ones, which together have at most ``most_lifts``."""
+    is_worthwhile = (F.col("uses") > 1) & (F.size("lifts") > 1)
+    # One row per distinct number of uses, of which n uses in all give under sqrt(2n).
+    levels = known.where(is_worthwhile).groupBy("uses").agg(F.sum(F.size("lifts"))).collect()
+    for uses, lifts in sorted(levels, reverse=True):
+        most_lifts -= lifts
+        if most_lifts < 0:
+            return is_worthwhile & (F.col("uses") > uses)
+    return is_worthwhile
 
-    def _wordings(self, lines: DataFrame) -> DataFrame:
-        """For each distinct description, its lift for each type, and its own choice."""
-        descriptions = lines.select("description").distinct()
-        wording = F.md5("description").alias("wording")
-        clues = descriptions.select(wording, F.inline(_wording_clues()))
-        by_type = clues.join(self.lifts, ["kind", "clue"]).groupBy("wording", "type", "prior")
-        return lookup_table(
-            by_type.agg(F.sum("lift").alias("lift")),
-            ["wording"],
-            F.map_from_entries(F.collect_list(F.struct("type", "lift"))).alias("wording_lifts"),
-            F.min(_odds(F.col("prior") + F.col("lift"), F.col("type"))).alias("wording_choice"),
-        )
+
+def _likeliest_type(clues: Column, types: pa.Table, common: DataFrame) -> Column:
+    """The type with the best odds given a line's clues, and among equals the first by name.
+
+    A clue that does not carry its own lifts finds them in ``common``.
+    """
+    model = common.sparkSession.sparkContext.broadcast(
+        (types, common.toArrow().sort_by("clue_id").combine_chunks())
+    )
+
+    # Nested, so that it is sent by value and executors need not have this package.
+    @F.arrow_udf("string")
+    def likeliest(lines: pa.Array) -> pa.Array:
+        known_types, common_clues = model.value
+        priors, common_ids = known_types["prior"].to_numpy(), common_clues["clue_id"].to_numpy()
+        sizes = lines.value_lengths().to_numpy()
+        step = np.cumsum(sizes + 1) * len(priors) // _LIFTS_ADDED_AT_ONCE
+        best = np.empty(len(lines), np.int64)
+        for start, end in pairwise([*np.flatnonzero(np.diff(step, prepend=-1)), len(lines)]):
+            found = pa.Table.from_struct_array(lines[start:end].flatten())
+            first_cell = np.repeat(np.arange(end - start) * len(priors), sizes[start:end])
+            is_common = found["lifts"].is_null().to_numpy()
+            places = np.searchsorted(common_ids, found["clue_id"].to_numpy()[is_common])
+            odds = np.tile(priors, end - start)
+            sources = (found, first_cell), (common_clues.take(places), first_cell[is_common])
+            for source, firsts in sources:
+                widths = pc.list_value_length(source["types"]).fill_null(0).to_numpy()
+                cells = np.repeat(firsts, widths) + pc.list_flatten(source["types"]).to_numpy()
+                odds += np.bincount(cells, pc.list_flatten(source["lifts"]).to_numpy(), len(odds))
+            best[start:end] = odds.reshape(end - start, -1).round(9).argmax(axis=1)
+        return known_types["type"].combine_chunks().take(best)
+
+    return likeliest(clues)
 
 
 def accuracy(predictions: DataFrame) -> float | None:
