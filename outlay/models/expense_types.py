@@ -71,7 +71,7 @@ class ExpenseTypeModel:
         shares = types.select("type", (F.col("count") / F.col("lines")).alias("share"))
         blends = F.map_from_arrays(F.lit([*_PRIOR_LINES]), F.lit([*_PRIOR_LINES.values()]))
         lift = F.log1p(F.col("count") / (F.try_element_at(blends, "kind") * F.col("share")))
-        lifts = counts.join(shares, "type").select(
+        lifts = counts.join(F.broadcast(shares), "type").select(
             "kind", "clue", "type", F.log("share").alias("prior"), F.zeroifnull(lift).alias("lift")
         )
         return cls(materialize(lifts, "lifts"))

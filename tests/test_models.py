@@ -17,9 +17,11 @@ from outlay.models.supplier_matching import match_suppliers
 from outlay.operators.star import FACT_COLUMNS
 from outlay.queries import auditing, inputs, modelling
 from outlay.schemas import STAGING
+from outlay.session import session_settings
 from outlay.sources.tables import read_extracts
 from tests import awkward
 from tests.compare import assert_same_as_sql, bag, run_sql
+from tests.traffic import counted_traffic
 
 LABEL = "nullif(lower(trim(expense_type, ' ')), '')"
 
@@ -76,6 +78,39 @@ def test_digits_and_word_order_count_even_against_a_suppliers_habit(spark):
     assert proposals.where("predicted_type != expense_type").isEmpty()
 
 
+@pytest.fixture
+def wordy_lines(spark):
+    """2,000 descriptions, each with a number of its own and three words that all 50 types use."""
+    return spark.range(2000, numPartitions=2).select(
+        F.format_string("monthly fee, order %d", "id").alias("description"),
+        F.format_string("type %d", F.col("id") % 50).alias("expense_type"),
+        F.lit("Elm").alias("supplier"),
+    )
+
+
+def test_common_words_do_not_shuffle_a_row_per_description_and_type(spark, wordy_lines):
+    model = ExpenseTypeModel.train(wordy_lines)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with counted_traffic(spark) as traffic:
+            proposals = model.predict(wordy_lines).collect()
+    assert sum(row.predicted_type == row.expense_type for row in proposals) == 2000
+    assert 0 < traffic["rows_shuffled"] < 2000 * 25
+
+
+def test_training_shuffles_the_counts_of_its_clues_once(spark, wordy_lines):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with counted_traffic(spark) as traffic:
+            model = ExpenseTypeModel.train(wordy_lines)
+    assert 0 < traffic["rows_shuffled"] < 1.5 * model.lifts.count()
+
+
+@pytest.mark.parametrize("most_broadcast", [0, 2000])
+def test_proposals_do_not_depend_on_how_many_lifts_are_broadcast(spark, sample_dir, most_broadcast):
+    coded, short = read_extracts(spark, sample_dir)
+    model = ExpenseTypeModel.train(coded)
+    assert bag(model.predict(short, most_broadcast)) == bag(model.predict(short))
+
+
 def test_training_needs_one_coded_line(spark):
     lines = spark.createDataFrame([{"expense_type": " "}, {"expense_type": "Rent "}], STAGING)
     proposals = ExpenseTypeModel.train(lines).predict(lines)
