@@ -1,22 +1,28 @@
 """Screening payments against the lists of barred suppliers.
 
 The XML lists bar a raw supplier name on its trimmed form, the typed list on its normalized form.
-Both come as DataFrames with a ``supplier_name`` column. No broadcast is forced: Spark broadcasts
-the lists while they are small, and beyond that shuffles and splits the hot supplier over tasks.
+Both come as DataFrames with a ``supplier_name`` column. Spark broadcasts the lists while they are
+small, and beyond that shuffles and splits the hot supplier over tasks. Wide lines can first be
+sifted through a Bloom filter of fixed size, which spares most of them that shuffle.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.functions.names import normalize_name, trimmed_key
 from outlay.operators.cleaning import NameMask, add_clean_columns, is_blank
-from outlay.operators.skew import lookup_table
+from outlay.operators.skew import lookup_table, will_broadcast
 from outlay.operators.staging import union_all
 
 # What becomes of a staged line.
 BLANK, XML_LIST, NAME_LIST, KEPT = "blank", "xml_list", "name_list", "kept"
+# A sifted line whose supplier may be listed, and which has yet to be screened.
+UNDECIDED = "undecided"
+
+# Words of 64 bits in the Bloom filter. Longer lists leave more lines undecided, and bar no others.
+_FILTER_WORDS = 2**19
 
 
 @dataclass(frozen=True)
@@ -42,14 +48,7 @@ class BarredNames:
         """
         if self.xml is None and self.typed is None:
             return rows.withColumn("outcome", F.lit(KEPT))
-        in_xml = F.col("in_xml")
-        listings = lookup_table(
-            self.entries(),
-            [normalize_name("supplier_name").alias("listed_key")],
-            # One element per way of spacing this one name, however often it is listed.
-            F.collect_set(F.when(in_xml, trimmed_key("supplier_name"))).alias("xml_spacings"),
-            F.bool_or(~in_xml).alias("is_typed"),
-        )
+        listings = self._listings()
         outcome = (
             F.when(F.array_contains("xml_spacings", trimmed_key(column)), XML_LIST)
             .when(F.col("is_typed"), NAME_LIST)
@@ -62,6 +61,44 @@ class BarredNames:
         """The rows that no list bars. A null supplier is never barred."""
         return self.with_outcome(rows, column).where(F.col("outcome") == KEPT).select(*rows.columns)
 
+    def would_shuffle(self, rows: DataFrame) -> bool:
+        """Whether the lists are too large for ``with_outcome`` to leave the rows in place."""
+        if self.xml is None and self.typed is None:
+            return False
+        return not will_broadcast(rows, self._listings())
+
+    def sift(self, rows: DataFrame, column: str = "supplier") -> DataFrame:
+        """All rows, unshuffled, with the ``outcome`` kept if surely unlisted, or else undecided."""
+        listed = self.entries().select(F.xxhash64(normalize_name("supplier_name")).alias("hash"))
+        word, bits = _filter_position(F.col("hash"))
+        words = listed.groupBy(word.alias("listed_word")).agg(F.bit_or(bits).alias("listed_bits"))
+
+        hashed = rows.withColumn("name_hash", F.xxhash64(normalize_name(column)))
+        word, bits = _filter_position(F.col("name_hash"))
+        sifted = hashed.join(F.broadcast(words), word == F.col("listed_word"), "left")
+        outcome = F.when(F.col("listed_bits").bitwiseAND(bits) == bits, UNDECIDED).otherwise(KEPT)
+        return sifted.withColumn("outcome", outcome).drop("name_hash", *words.columns)
+
+    def _listings(self) -> DataFrame:
+        in_xml = F.col("in_xml")
+        return lookup_table(
+            self.entries(),
+            [normalize_name("supplier_name").alias("listed_key")],
+            # One element per way of spacing this one name, however often it is listed.
+            F.collect_set(F.when(in_xml, trimmed_key("supplier_name"))).alias("xml_spacings"),
+            F.bool_or(~in_xml).alias("is_typed"),
+        )
+
+
+def _filter_position(name_hash: Column) -> tuple[Column, Column]:
+    """The word of the Bloom filter that a name falls in, and the bits that it sets there."""
+
+    def bit(shift: int) -> Column:
+        place = F.shiftright(name_hash, shift).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+    return F.pmod(name_hash, F.lit(_FILTER_WORDS)), bit(40).bitwiseOR(bit(46)).bitwiseOR(bit(52))
+
 
 def clean_and_screen(
     staged: DataFrame, barred: BarredNames, mask: NameMask = NameMask()
@@ -70,5 +107,16 @@ def clean_and_screen(
 
     The typed columns are added last, so that they do not travel through a shuffle.
     """
+    return _cleaned(barred.with_outcome(staged), mask)
+
+
+def clean_and_sift(
+    staged: DataFrame, barred: BarredNames, mask: NameMask = NameMask()
+) -> DataFrame:
+    """The same without a shuffle, which leaves undecided the lines that a list may bar."""
+    return _cleaned(barred.sift(staged), mask)
+
+
+def _cleaned(judged: DataFrame, mask: NameMask) -> DataFrame:
     outcome = F.when(is_blank(), BLANK).otherwise(F.col("outcome"))
-    return add_clean_columns(barred.with_outcome(staged).withColumn("outcome", outcome), mask)
+    return add_clean_columns(judged.withColumn("outcome", outcome), mask)

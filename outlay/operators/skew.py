@@ -21,6 +21,13 @@ def lookup_table(df: DataFrame, keys: Sequence[Column | str], *aggregates: Colum
     return table.select("lookup_key.*", *table.columns[1:])
 
 
+def will_broadcast(rows: DataFrame, table: DataFrame) -> bool:
+    """Whether Spark takes the table to be small enough to join without shuffling the rows."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= settings.autoBroadcastJoinThreshold()
+
+
 def join_around_hot_keys(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
     """Inner or left join of stored rows to a table with one row per key; hot rows stay in place.
 
@@ -28,9 +35,7 @@ def join_around_hot_keys(rows: DataFrame, table: DataFrame, key: str, how: str)
     that one task may read most of a hot key. So if Spark will not broadcast the whole table, a
     one-pass sketch finds at most ``MOST_HOT_KEYS`` keys, and only their part of it is broadcast.
     """
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if size <= settings.autoBroadcastJoinThreshold():
+    if will_broadcast(rows, table):
         return rows.join(table, key, how)
     frequent = rows.freqItems([key], support=1 / MOST_HOT_KEYS).first()[0]
     is_hot = F.col(key).isin([value for value in frequent if value is not None])

@@ -14,6 +14,7 @@ from outlay.plans.corrections import merge_repeated_members, purge_barred, resta
 from outlay.plans.publishing import refresh_published
 from outlay.plans.warehouse import add_new_files, copy_warehouse
 from outlay.sources.output import Load, OutputFolder, new_load
+from outlay.sources.scratch import materialize_counted
 
 log = logging.getLogger(__name__)
 
@@ -41,17 +42,25 @@ def close_month(
             removed = run() or 0
             changes[name] = {"added": load.row_count(FACTS) - before + removed, "removed": removed}
 
-        copy_warehouse(load, stored)
-        barred = load_blocklists(load, blocklists)
-        step("purge", lambda: _purge_if_lists_changed(load, barred))
-        step("member_merge", lambda: merge_repeated_members(load))
-        step("new_extracts", lambda: add_new_files(load, staged, barred, mask))
+        with load.written_once(FACTS):
+            copy_warehouse(load, stored)
+            barred = load_blocklists(load, blocklists)
+            step("purge", lambda: _purge_if_lists_changed(load, barred))
+            step("member_merge", lambda: merge_repeated_members(load))
+        replaced = _file_names(corrected)
+        step("new_extracts", lambda: add_new_files(load, staged, barred, mask, apart=replaced))
         step("corrections", lambda: restate_lines(load, corrected, barred, mask))
         refresh_published(load, reports=True)
     log.info("Facts added and removed by the close: %s", changes)
     return load
 
 
+def _file_names(lines: DataFrame) -> DataFrame | None:
+    """Each ``source_file`` of the lines once, or None if there are no lines."""
+    names, count = materialize_counted(lines.select("source_file").distinct(), "file-names")
+    return names if count else None
+
+
 def _purge_if_lists_changed(load: Load, barred: BarredNames) -> int:
     """Whatever was loaded since the last close has been screened against that close's lists."""
     if barred.xml is None and barred.typed is None:

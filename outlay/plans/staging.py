@@ -1,7 +1,7 @@
 """Writing the staging tables: raw, cleaned, and screened."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +12,13 @@ from outlay.operators.screening import (
     BLANK,
     KEPT,
     NAME_LIST,
+    UNDECIDED,
     XML_LIST,
     BarredNames,
     clean_and_screen,
+    clean_and_sift,
 )
-from outlay.operators.staging import union_extracts
+from outlay.operators.staging import union_all, union_extracts
 from outlay.operators.star import FACTS
 from outlay.plans.blocklists import Blocklists, load_blocklists
 from outlay.sources.output import Load, OutputFolder
@@ -33,6 +35,7 @@ SCREENED_TABLES = {
     NAME_LIST: "barred_by_name_list",
     BLANK: "blank_lines",
 }
+_SIFTED_TABLES = SCREENED_TABLES | {UNDECIDED: "undecided_lines"}
 
 
 def load_staging(load: Load, extracts: Iterable[DataFrame], append: bool = False) -> DataFrame:
@@ -57,14 +60,25 @@ def append_screened(
 ) -> dict[str, DataFrame]:
     """Clean lines, append the kept ones to cleaned staging, and set the blank and barred aside.
 
-    This is a load's only pass over its input. Returns the written lines by outcome.
+    This is a load's only pass over its input. If the lists are too large to broadcast, only the
+    lines that they may bar are shuffled to meet them. Returns the written lines by outcome.
     """
-    screened = clean_and_screen(staged, barred, mask)
-    tables = F.map_from_arrays(F.lit([*SCREENED_TABLES]), F.lit([*SCREENED_TABLES.values()]))
-    columns = dict.fromkeys(SCREENED_TABLES.values(), screened.columns)
-    written = load.route(screened, tables[F.col("outcome")], columns)
-    log.info("Lines kept and removed: %s", {name: load.rows_added[name] for name in written})
-    return {outcome: written[table] for outcome, table in SCREENED_TABLES.items()}
+    written = []
+    if barred.would_shuffle(staged):
+        written.append(_route_lines(load, clean_and_sift(staged, barred, mask), _SIFTED_TABLES))
+        staged = written[0][UNDECIDED].select(*staged.columns)
+        load.forget(_SIFTED_TABLES[UNDECIDED])
+    written.append(_route_lines(load, clean_and_screen(staged, barred, mask), SCREENED_TABLES))
+    counts = {name: load.rows_added[name] for name in SCREENED_TABLES.values()}
+    log.info("Lines kept and removed: %s", counts)
+    return {outcome: union_all(lines[outcome] for lines in written) for outcome in SCREENED_TABLES}
+
+
+def _route_lines(load: Load, lines: DataFrame, tables: Mapping[str, str]) -> dict[str, DataFrame]:
+    destinations = F.map_from_arrays(F.lit([*tables]), F.lit([*tables.values()]))
+    columns = dict.fromkeys(tables.values(), lines.columns)
+    written = load.route(lines, destinations[F.col("outcome")], columns)
+    return {outcome: written[table] for outcome, table in tables.items()}
 
 
 def loaded_lines(folder: OutputFolder) -> DataFrame:

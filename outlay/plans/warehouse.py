@@ -75,14 +75,18 @@ def merge_extracts(
 
 
 def add_new_files(
-    load: Load, staged: DataFrame, barred: BarredNames, mask: NameMask = NameMask()
+    load: Load,
+    staged: DataFrame,
+    barred: BarredNames,
+    mask: NameMask = NameMask(),
+    apart: DataFrame | None = None,
 ) -> None:
     """``merge_extracts`` for lists that are already loaded."""
     claim_warehouse(load, "batch jobs")
     if LOADED_FILES in load:
         unloaded = staged.join(load.table(LOADED_FILES), "source_file", "left_anti")
         staged = unloaded.select(*staged.columns)
-    add_payments(load, staged, barred, mask)
+    add_payments(load, staged, barred, mask, apart)
 
 
 def claim_warehouse(load: Load, feeder: str) -> None:
@@ -96,35 +100,51 @@ def claim_warehouse(load: Load, feeder: str) -> None:
 
 
 def add_payments(
-    load: Load, staged: DataFrame, barred: BarredNames, mask: NameMask = NameMask()
+    load: Load,
+    staged: DataFrame,
+    barred: BarredNames,
+    mask: NameMask = NameMask(),
+    apart: DataFrame | None = None,
 ) -> None:
     """Clean and screen lines, add the members they introduce, and append one fact for each.
 
     ``staged`` is read once. Every later step reads the few columns it needs from cleaned staging.
+    For a second read, each ``source_file`` in ``apart`` is kept out of the other files' folders, so
+    that withdrawing it does not rewrite them.
     """
     if FACTS in load:
         _require_dimensions(load)
-    written = append_screened(load, staged, barred, mask)
-    files = union_all(written.values()).groupBy("source_file").agg(F.count("*").alias("row_count"))
+    parts = [staged]
+    if apart is not None:
+        joins = (staged.join(apart, "source_file", how) for how in ("left_anti", "left_semi"))
+        parts = [part.select(*staged.columns) for part in joins]
+    written = [append_screened(load, part, barred, mask) for part in parts]
+    lines = union_all(table for part in written for table in part.values())
+    files = lines.groupBy("source_file").agg(F.count("*").alias("row_count"))
     side_by_side(
         load.spark,
-        lambda: add_kept_lines(load, written[KEPT]),
+        lambda: add_kept_lines(load, *(part[KEPT] for part in written)),
         lambda: load.append(LOADED_FILES, files),
     )
 
 
-def add_kept_lines(load: Load, lines: DataFrame) -> None:
-    """Add the members and the facts of lines that are already cleaned and screened."""
+def add_kept_lines(load: Load, *parts: DataFrame) -> None:
+    """Add the members and the facts of lines that are already cleaned and screened.
+
+    The members come from all parts together. The facts of each part get a folder of their own.
+    """
+    lines = union_all(parts)
     members, _ = side_by_side(
         load.spark,
         lambda: _append_members(load, lines, DIMENSIONS),
         lambda: append_conversion_failures(load, lines),
     )
-    side_by_side(
-        load.spark,
-        lambda: validate_keys(members),
-        lambda: append_facts(load, build_fact(lines, members, carried=["source_file"])),
-    )
+
+    def add_facts() -> None:
+        for part in parts:
+            append_facts(load, build_fact(part, members, carried=["source_file"]))
+
+    side_by_side(load.spark, lambda: validate_keys(members), add_facts)
 
 
 def check_conversions(load: Load, max_failure_share: float) -> None:

@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 from typing import Any
 from uuid import uuid4
 
@@ -140,6 +141,32 @@ class Load(OutputFolder):
         self.version += 1
         self.rows_added: Counter[str] = Counter()
         self._folders_added: dict[str, list[str]] = defaultdict(list)
+        # Per table inside ``written_once``, the appended rows and how many they are.
+        self._held_back: dict[str, list[tuple[DataFrame, int]]] = {}
+
+    def table(self, name: str) -> DataFrame:
+        """The current rows of a table, written or held back."""
+        held_back = (rows for rows, _ in self._held_back.get(name, []))
+        return reduce(DataFrame.unionByName, held_back, super().table(name))
+
+    def row_count(self, name: str) -> int:
+        """The size of a table, with the rows that are held back; 0 if there is no such table."""
+        return super().row_count(name) + sum(size for _, size in self._held_back.get(name, []))
+
+    @contextmanager
+    def written_once(self, name: str) -> Iterator[None]:
+        """Hold back what the block appends to a table, and write what is left of it at the end.
+
+        Steps that each replace the whole table then share one write. Until then, only ``table``
+        and ``row_count`` see those rows.
+        """
+        held_back = self._held_back[name] = []
+        try:
+            yield
+        finally:
+            del self._held_back[name]
+        for rows, _ in held_back:
+            self._add(name, *self._write(name, rows), even_if_empty=not self.folders(name))
 
     def added(self, name: str) -> DataFrame:
         """The rows that this load has added to a table."""
@@ -158,6 +185,9 @@ class Load(OutputFolder):
         """Add rows to a table, creating it if need be, and return the added rows as written."""
         is_new = name not in self
         self._declare(name, df.schema, partition_by, format)
+        if name in self._held_back:
+            self._held_back[name].append((df, df.count()))
+            return df
         return self._add(name, *self._write(name, df), even_if_empty=is_new)
 
     def rewrite(
@@ -193,6 +223,7 @@ class Load(OutputFolder):
         for name in names:
             for per_table in (self._tables, self._folders_added, self.rows_added):
                 per_table.pop(name, None)
+            self._held_back.get(name, []).clear()
 
     def publish(self) -> None:
         """Make everything that this load wrote visible at once."""

@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from outlay import Blocklists, OutputFolder, StarSchema, new_load
 from outlay.audits.warehouse import check_keys
+from outlay.operators import screening
+from outlay.operators.staging import align_schema
 from outlay.operators.star import DIMENSIONS, FACTS, with_members
+from outlay.plans.closing import close_month
 from outlay.plans.corrections import (
     merge_repeated_members,
     purge_warehouse,
@@ -13,7 +16,7 @@ from outlay.plans.corrections import (
     restate_extracts,
     withdraw_files,
 )
-from outlay.plans.staging import CONVERSION_FAILURES, SCREENED_TABLES
+from outlay.plans.staging import CONVERSION_FAILURES, SCREENED_TABLES, append_screened
 from outlay.plans.warehouse import (
     BARRED_FACTS,
     BARRED_SUPPLIERS,
@@ -24,10 +27,14 @@ from outlay.plans.warehouse import (
     merge_extracts,
 )
 from outlay.queries import inputs, loading, publishing
+from outlay.session import session_settings
 from outlay.sources.typed_lists import literal_blocklist
 from tests.awkward import FILES, TYPED_LIST
 from tests.compare import assert_same_as_sql, bag, statement_of
 from tests.faults import Stopped, stop_after_writing
+from tests.traffic import counted_traffic
+
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture
@@ -133,6 +140,64 @@ def test_a_close_can_be_stopped_or_repeated_and_accounts_for_every_fact(spark, a
     assert bag(folder.table(RESTATED_FILES).where("version = 2").drop("version")) == bag(corrected)
 
 
+@pytest.fixture
+def many_lines(spark):
+    """Made up for the tests: 20,000 lines, dealt evenly over 20 files and 100 suppliers."""
+    lines = spark.range(20_000, numPartitions=2).select(
+        F.format_string("firm %d", F.col("id") % 100).alias("supplier"),
+        F.format_string("file-%d.csv", F.expr("id div 1000")).alias("source_file"),
+        F.lit("03-07-2015").alias("date_of_payment"),
+        F.lit("10.00").alias("amount"),
+    )
+    return align_schema(lines)
+
+
+def test_a_close_writes_the_stored_facts_once(spark, awkward_dir, staged, lists, output):
+    stored = inputs.warehouse(spark, awkward_dir)
+    folder = close_month(stored, staged.limit(0), staged.limit(0), lists, output)
+    purged = folder.row_count(BARRED_FACTS)
+    assert purged and folder.row_count("retired_supplier_keys")
+    assert folder.notes["close"]["purge"] == {"added": 0, "removed": purged}
+    assert folder.notes["close"]["member_merge"] == {"added": 0, "removed": 0}
+    ever_written = spark.read.parquet(f"{output}/{FACTS}")
+    assert ever_written.count() == folder.row_count(FACTS) == stored.facts.count() - purged
+
+
+def test_a_close_does_not_rewrite_the_files_that_it_leaves_uncorrected(
+    spark, empty_dir, many_lines, output
+):
+    corrected = many_lines.where("source_file = 'file-3.csv' AND supplier != 'firm 0'")
+    stored = inputs.warehouse(spark, empty_dir)
+    folder = close_month(stored, many_lines, corrected, Blocklists(), output)
+    assert folder.notes["close"]["new_extracts"] == {"added": 20_000, "removed": 0}
+    assert folder.notes["close"]["corrections"] == {"added": 990, "removed": 1000}
+    for name in (FACTS, SCREENED_TABLES[screening.KEPT]):
+        assert folder.table(name).count() == 19_990
+        assert spark.read.parquet(f"{output}/{name}", recursiveFileLookup=True).count() == 20_990
+
+
+def test_lists_too_large_to_broadcast_shuffle_few_unlisted_lines(spark, many_lines, output):
+    barred = screening.BarredNames(typed=literal_blocklist(spark, ["FIRM 7", "Firm8"]))
+    with session_settings(spark, NO_BROADCAST), counted_traffic(spark) as traffic:
+        with new_load(spark, output) as load:
+            append_screened(load, many_lines, barred)
+    assert load.row_counts() == dict(zip(SCREENED_TABLES.values(), (19_600, 0, 400, 0)))
+    assert traffic["rows_shuffled"] < 2000 and 20_000 <= traffic["rows_written"] < 22_000
+
+
+@pytest.mark.parametrize("filter_words", [1, 2**19])
+def test_sifting_changes_no_line_or_fact_however_full_the_filter_is(
+    spark, staged, lists, tmp_path, monkeypatch, filter_words
+):
+    never_paid = literal_blocklist(spark, [f"never paid {number}" for number in range(200)])
+    lists = Blocklists(lists.xml_documents, lists.typed_names.unionByName(never_paid))
+    expected = contents(loaded_afresh(staged, lists, tmp_path / "unsifted"))
+    monkeypatch.setattr(screening, "_FILTER_WORDS", filter_words)
+    with session_settings(spark, NO_BROADCAST):
+        sifted = loaded_afresh(staged, lists, tmp_path / "sifted")
+    assert contents(sifted) == expected
+
+
 def test_a_reinstatement_reports_what_it_restored(spark, awkward_dir, output):
     restored = loading.supplier_reinstatement(spark, awkward_dir, output).where("reinstated")
     suppliers = [row.supplier_name for row in restored.collect()]
